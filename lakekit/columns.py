@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Where and when a record arrived.
-RAW_PAYLOAD = "raw_payload"
 SOURCE_FILE = "_source_file"
 SOURCE_LINE = "_source_line"
 SOURCE_SYSTEM = "_source_system"
@@ -15,7 +14,8 @@ INGESTION_DATE = "_ingestion_date"
 RECORD_HASH = "_record_hash"
 RESCUED = "_rescued"
 
-# Why a record was quarantined.
+# A quarantined record's original text, and why it was rejected.
+RAW_PAYLOAD = "raw_payload"
 FAILED_RULES = "_failed_rules"
 QUARANTINE_REASON = "_quarantine_reason"
 QUARANTINED_AT = "_quarantine_timestamp"

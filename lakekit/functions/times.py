@@ -30,6 +30,11 @@ def epoch_micros(moment: Column) -> Column:
     return micros_between(time_literal(EPOCH), moment)
 
 
+def utc_time(instant: Column) -> Column:
+    """A timestamp with zone as the UTC time without one."""
+    return time_literal(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """The minutes from `start` to `end`, with fractions and sign."""
     return micros_between(start, end) / 60_000_000

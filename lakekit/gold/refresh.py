@@ -1,6 +1,6 @@
 """Bring stored daily revenue up to date by recomputing only the dates that changed."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.times import utc_now
 from lakekit.gold.job import stamped
-from lakekit.gold.revenue import DAY, PRODUCT_DIMENSIONS, daily_revenue
+from lakekit.gold.revenue import DAY, daily_revenue
 from lakekit.operators.dedup import latest_per_key
 from lakekit.sources.table import VersionedTable
 from lakekit.sources.updates import replace_where
@@ -26,11 +26,11 @@ def refresh_daily_revenue(
     table: VersionedTable,
     sales: DataFrame,
     corrections: DataFrame,
-    dimensions: Sequence[str] = PRODUCT_DIMENSIONS,
+    summarize: Callable[[DataFrame], DataFrame] = daily_revenue,
     refreshed_at: datetime | None = None,
     batch: Batch | None = None,
 ) -> set[date | None]:
-    """Update a table that was built from `sales`, and tell which dates were recomputed.
+    """Update a table that holds `summarize(sales)`, and tell which dates were recomputed.
 
     `corrections` has one row per transaction id, which replaces that id's sales or adds a new one;
     it is read several times, so cache it. A correction touches both the date it has and the date
@@ -42,7 +42,7 @@ def refresh_daily_revenue(
     touched = _on_any(dates)
     unaffected = sales.where(touched).join(corrections, _ID, "left_anti")
     corrected = unaffected.unionByName(corrections, allowMissingColumns=True)
-    rows = stamped(daily_revenue(corrected, dimensions), refreshed_at)
+    rows = stamped(summarize(corrected), refreshed_at)
     replace_where(table, touched, rows, at=refreshed_at, batch=batch)
     return dates
 

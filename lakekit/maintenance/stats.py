@@ -1,8 +1,10 @@
 """Describe stored tables from their version records, without reading their data."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakekit.sources.datasets import summary_frame
 from lakekit.sources.table import VersionedTable
@@ -13,6 +15,9 @@ STATS_SCHEMA = """
     size_in_bytes bigint, size_gb double, properties map<string,string>
 """
 
+# How Spark spells null in the name of a partition folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def table_stats(table: VersionedTable) -> dict:
     """The place, age, size and properties of the table's newest version."""
@@ -36,3 +41,26 @@ def table_stats(table: VersionedTable) -> dict:
 def describe_tables(tables: Sequence[VersionedTable]) -> DataFrame:
     """One row of `table_stats` for each of one or more tables."""
     return summary_frame(tables[0].spark, map(table_stats, tables), STATS_SCHEMA)
+
+
+def partition_stats(table: VersionedTable, number: int | None = None) -> DataFrame:
+    """The partition columns, `num_files` and `size_in_bytes` of each partition of a version."""
+    content = table.version(number).content
+    rows = [
+        {
+            "values": [unquote(folder.partition("=")[2]) for folder in folders],
+            "num_files": len(files),
+            "size_in_bytes": sum(file.size for file in files),
+        }
+        for folders, files in content.partitions().items()
+    ]
+    partitions = summary_frame(
+        table.spark, rows, "values array<string>, num_files bigint, size_in_bytes bigint"
+    )
+    values = [
+        F.nullif(F.col("values")[place], F.lit(_NULL_PARTITION))
+        .cast(content.schema[name].dataType)
+        .alias(name)
+        for place, name in enumerate(content.partition_by)
+    ]
+    return partitions.select(*values, "num_files", "size_in_bytes")

@@ -98,9 +98,7 @@ class GatedLoader:
     def load(self, rows: DataFrame, at: datetime | None = None) -> SuiteResult:
         """Append `rows` as a version, judge the whole table, and restore it if it fails."""
         at = at or utc_now()
-        before = self.table.latest() or self.table.append(
-            rows.limit(0), partition_by=self._partition_by, at=at
-        )
+        before = self.table.create(rows.schema, partition_by=self._partition_by, at=at)
         loaded = self.table.append(rows, at=at).content
         measurement = self._measure(before.content, loaded)
         result = self._suite.judge(measurement, self.table.name, at)

@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakekit.functions.times import utc_now
 from lakekit.sources.datasets import summary_frame
@@ -58,6 +59,10 @@ class VersionedTable:
         """Control records that are kept beside the table's data."""
         return Ledger(self.storage, f"{self.location}/_{name}")
 
+    def companion(self, name: str) -> "VersionedTable":
+        """A working table that a job keeps beside this one."""
+        return VersionedTable(self.spark, f"{self.location}/companions/{name}")
+
     def latest(self) -> Version | None:
         """The newest version, or None if the table does not exist."""
         number = len(self._versions) - 1
@@ -107,6 +112,11 @@ class VersionedTable:
         """The rows of a version. Later writes do not change the returned frame."""
         return self.readable(number, as_of).content.read(self.spark, with_file=with_file)
 
+    def row_count(self) -> int:
+        """The rows of the newest version, from its record; 0 if the table does not exist."""
+        latest = self.latest()
+        return latest.content.row_count if latest else 0
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether the micro-batch has been committed already."""
         latest = batch and self.latest()
@@ -131,6 +141,13 @@ class VersionedTable:
         ]
         return summary_frame(self.spark, rows, HISTORY_SCHEMA)
 
+    def create(
+        self, schema: StructType, *, partition_by: Sequence[str] = (), at: datetime | None = None
+    ) -> Version:
+        """Start the table without rows, unless it exists. Returns its newest version."""
+        empty = Content(schema.toNullable(), tuple(partition_by), (), 0)
+        return self.latest() or self.commit(None, empty, "create", at=at)
+
     def append(
         self,
         rows: DataFrame,

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from lakekit.columns import DATA_FILE, named
 from lakekit.session import default_settings
+from lakekit.sources.datasets import empty_frame
 from lakekit.sources.schemas import conflicts, widen
 from lakekit.sources.storage import without_globbing
 
@@ -82,9 +83,8 @@ class Content:
         for file in self.files if files is None else files:
             paths[file.base].append(without_globbing(file.path))
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            extra = [F.lit("").alias(DATA_FILE)] if with_file else []
-            return spark.range(0).select(*nulls, *extra).limit(0)
+            nothing = empty_frame(spark, self.schema)
+            return nothing.withColumn(DATA_FILE, F.lit("")) if with_file else nothing
 
         columns = [named(name) for name in self.schema.names]
         if with_file:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from lakekit.session import work_folder
 from lakekit.sources.datasets import dataset_path
+from lakekit.sources.storage import Ledger, Storage
 from lakekit.sources.table import VersionedTable
 
 _NAME = re.compile(r"[A-Za-z0-9][\w-]*(\.[A-Za-z0-9][\w-]*)*")
@@ -37,6 +38,10 @@ class Warehouse:
             self._tables[name] = VersionedTable(self.spark, self.folder(name))
         return self._tables[name]
 
+    def ledger(self, name: str) -> Ledger:
+        """Control records of this name, such as the journal of a run."""
+        return Ledger(Storage(self.spark, self.location), f"{self.folder(name)}/_records")
+
     def adopt(self, data_dir: str, name: str, at: datetime | None = None) -> VersionedTable:
         """The table `name`, started from the Parquet dataset of that name without copying it."""
         table = self.table(name)
