@@ -1,93 +1,144 @@
 """Turn a batch of a feed into typed records, losing nothing.
 
-A decoder works in three steps: `parse` does the costly reading once, `discover` tells which
-columns the batch needs, and `records` fills the columns of the stored schema. Each record also
-gets `_rescued`, a JSON object of the values that no column holds as they came, and `_readable`,
-which is false if the record is malformed or breaks a declared type.
+A decoder works in three steps: `parse` does the reading that both later steps need, `discover`
+tells which columns the batch calls for, and `records` fills the columns of the stored schema. Each
+record also gets `_rescued`, a JSON object of the values that no column holds as they came, and
+`_readable`, which is false if the record is malformed or breaks a declared type.
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
-
-from lakekit.bronze.schema import FIELDS, MAX_COLUMNS, READABLE, describe_json_fields, json_columns
+from pyspark.sql import types as T
+
+from lakekit.bronze.schema import (
+    FIELDS,
+    MAX_COLUMNS,
+    MISFITS,
+    READABLE,
+    SHAPE,
+    describe_json_fields,
+    json_columns,
+)
 from lakekit.columns import RESCUED, SOURCE_FILE, SOURCE_LINE, named
 from lakekit.functions import csv_values, json_values
+from lakekit.functions.parsing import ISO_UTC_FORMAT, parse_time
+from lakekit.functions.times import epoch_micros
 from lakekit.sources.feeds import LINE, PROVENANCE
 from lakekit.sources.schemas import conflicts
 
+# JSON has no times, so fields that are declared as such come as text in these formats.
+JSON_TIME_FORMATS = {
+    T.DateType(): "yyyy-MM-dd",
+    T.TimestampNTZType(): ISO_UTC_FORMAT,
+    T.TimestampType(): ISO_UTC_FORMAT,
+}
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but white space. Such lines are no records."""
     return ~line.rlike(r"\S")
 
 
+def _json_unless_empty(values: Column) -> Column:
+    return F.nullif(F.to_json(values), F.lit("{}"))
+
+
 class Decoder(ABC):
     """Reads one format. `declared` fixes the types of some or all fields."""
 
-    def __init__(self, declared: StructType | str | None = None):
-        schema = StructType.fromDDL(declared) if isinstance(declared, str) else declared
-        self.declared = schema or StructType()
+    def __init__(self, declared: T.StructType | str | None = None):
+        schema = T.StructType.fromDDL(declared) if isinstance(declared, str) else declared
+        self.declared = schema or T.StructType()
 
     @abstractmethod
     def parse(self, batch: DataFrame) -> DataFrame:
         """One row per record, in the form that the other two steps take."""
 
     @abstractmethod
-    def discover(self, parsed: DataFrame, known: StructType) -> Iterable[StructField]:
+    def discover(self, parsed: DataFrame, known: T.StructType) -> Iterable[T.StructField]:
         """The columns that the batch needs; those that are `known` may be left out."""
 
     @abstractmethod
-    def records(self, parsed: DataFrame, schema: StructType) -> DataFrame:
+    def records(self, parsed: DataFrame, schema: T.StructType) -> DataFrame:
         """`parsed` with the columns of `schema`, `_rescued` and `_readable`."""
 
     def _declared_fit(self, fitting: Mapping[str, Column]) -> Column:
         return reduce(and_, (fitting[name] for name in self.declared.names), F.lit(True))
 
 
-def _json_unless_empty(values: Column) -> Column:
-    return F.nullif(F.to_json(values), F.lit("{}"))
-
-
-def _fields_left_over(fitting: Mapping[str, Column], is_absent) -> Column:
-    """The JSON of the entries of `_fields` that have a value, but no column that it fits."""
-    misfits = F.array(*(F.when(~fit, name) for name, fit in fitting.items())).cast("array<string>")
-    unknown = F.array_except(F.map_keys(FIELDS), F.lit(list(fitting)).cast("array<string>"))
-
-    def left_over(names: Column) -> Column:
-        wanted = F.map_filter(FIELDS, lambda k, v: F.array_contains(names, k) & ~is_absent(v))
-        return F.when(F.size(names) > 0, wanted)
-
-    names = F.array_compact(F.concat(misfits, unknown))
-    return _json_unless_empty(F.transform(F.array(names), left_over)[0])
-
-
 class JsonDecoder(Decoder):
-    """One JSON object per line. Fields that are not declared are inferred from all records."""
+    """One JSON object per line. Fields that are not declared are inferred from all records.
+
+    Only a record whose shape does not fit the stored schema is taken apart field by field.
+    """
 
     def parse(self, batch: DataFrame) -> DataFrame:
         lines = batch.where(~is_blank(F.col(LINE)))
-        return lines.withColumn(FIELDS, json_values.parse_object(F.col(LINE)))
+        return lines.withColumn(SHAPE, F.schema_of_variant(json_values.parse_whole(F.col(LINE))))
+
+    def discover(self, parsed: DataFrame, known: T.StructType) -> Iterable[T.StructField]:
+        unusual = parsed.where(~json_values.fits(F.col(SHAPE), known))
+        return json_columns(describe_json_fields(unusual))
+
+    def records(self, parsed: DataFrame, schema: T.StructType) -> DataFrame:
+        line, sent, misfits = F.col(LINE), F.col(FIELDS), F.col(MISFITS)
+        is_record = json_values.is_object(F.col(SHAPE))
+        usual = json_values.fits(F.col(SHAPE), schema) & sent[LINE].isNull()
+        columns = {field.name: self._column(sent[field.name], field.dataType) for field in schema}
+        fitting = {
+            name: misfits[name].isNull() & (sent[name].isNull() | named(name).isNotNull())
+            for name in self.declared.names
+        }
+        return (
+            parsed.withColumn(FIELDS, F.when(is_record, self._values(line, schema)))
+            .withColumn(MISFITS, F.when(is_record & ~usual, self._misfits(line, schema)))
+            .withColumns({**columns, RESCUED: _json_unless_empty(misfits)})
+            .withColumn(READABLE, is_record & self._declared_fit(fitting))
+        )
 
-    def discover(self, parsed: DataFrame, known: StructType) -> Iterable[StructField]:
-        settled = [field.name for field in known if isinstance(field.dataType, AtomicType)]
-        return json_columns(describe_json_fields(parsed, skip=settled))
+    @staticmethod
+    def _values(line: Column, schema: T.StructType) -> Column:
+        """The fields, with times still as text. The extra field `_line` is set if one failed."""
+        as_sent = T.StructType([T.StructField(LINE, T.StringType())])
+        for field in schema:
+            is_time = field.dataType in JSON_TIME_FORMATS
+            as_sent.add(field.name, T.StringType() if is_time else field.dataType)
+        options = {"columnNameOfCorruptRecord": LINE, "allowNonNumericNumbers": "false"}
+        return F.from_json(line, as_sent, options)
+
+    @staticmethod
+    def _column(value: Column, data_type: T.DataType) -> Column:
+        if data_type not in JSON_TIME_FORMATS:
+            return value
+        moment = parse_time(value, JSON_TIME_FORMATS[data_type])
+        if data_type == T.TimestampType():
+            return F.timestamp_micros(epoch_micros(moment))
+        return moment.cast(data_type)
+
+    @staticmethod
+    def _misfits(line: Column, schema: T.StructType) -> Column:
+        """The values, by name, that have no column, are of another kind, or are too large."""
+        names_of = defaultdict(list)
+        for field in schema:
+            names_of[field.dataType].append(field.name)
 
-    def records(self, parsed: DataFrame, schema: StructType) -> DataFrame:
-        values = {field: F.col(FIELDS)[field.name] for field in schema}
-        converted = {f.name: json_values.convert(value, f.dataType) for f, value in values.items()}
-        fitting = {f.name: json_values.fits(v, named(f.name), f.dataType) for f, v in values.items()}
-        return parsed.withColumns(converted).withColumns(
-            {
-                RESCUED: _fields_left_over(fitting, json_values.is_absent),
-                READABLE: F.col(FIELDS).isNotNull() & self._declared_fit(fitting),
-            }
-        )
+        def fits(value: Column, data_type: T.DataType) -> Column:
+            right_kind = json_values.fits(F.schema_of_variant(value), data_type)
+            if isinstance(data_type, T.NumericType):
+                return right_kind & value.try_cast(data_type).isNotNull()
+            return right_kind
+
+        def is_misfit(name: Column, value: Column) -> Column:
+            fit = [F.when(name.isin(names), fits(value, kind)) for kind, names in names_of.items()]
+            return ~json_values.is_absent(value) & ~F.coalesce(*fit, F.lit(False))
+
+        return F.map_filter(json_values.members(json_values.parse_whole(line)), is_misfit)
 
 
 class CsvDecoder(Decoder):
@@ -97,19 +148,30 @@ class CsvDecoder(Decoder):
         lines = batch.where((F.col(SOURCE_LINE) != 1) & ~is_blank(F.col(LINE)))
         return lines.withColumn(FIELDS, csv_values.split_fields(F.col(LINE)))
 
-    def discover(self, parsed: DataFrame, known: StructType) -> Iterable[StructField]:
+    def discover(self, parsed: DataFrame, known: T.StructType) -> Iterable[T.StructField]:
         return ()
 
-    def records(self, parsed: DataFrame, schema: StructType) -> DataFrame:
+    def records(self, parsed: DataFrame, schema: T.StructType) -> DataFrame:
         texts = {name: F.get(FIELDS, place) for place, name in enumerate(self.declared.names)}
-        no_text = F.lit(None).cast("string")
-        converted = {f.name: csv_values.convert(texts.get(f.name, no_text), f.dataType) for f in schema}
-        fitting = {name: text.isNull() | named(name).isNotNull() for name, text in texts.items()}
+        typed, fitting = self._typed(parsed, schema, texts)
         complete = F.array_size(FIELDS).eqNullSafe(len(texts))
-        return parsed.withColumns(converted).withColumns(
-            {RESCUED: no_text, READABLE: complete & self._declared_fit(fitting)}
+        return typed.withColumns(
+            {RESCUED: F.lit(None).cast("string"), READABLE: complete & self._declared_fit(fitting)}
         )
 
+    @staticmethod
+    def _typed(
+        parsed: DataFrame, schema: T.StructType, texts: Mapping[str, Column]
+    ) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows with the texts converted, and for each text whether that has worked."""
+        no_text = F.lit(None).cast("string")
+        columns = {
+            field.name: csv_values.convert(texts.get(field.name, no_text), field.dataType)
+            for field in schema
+        }
+        fitting = {name: text.isNull() | named(name).isNotNull() for name, text in texts.items()}
+        return parsed.withColumns(columns), fitting
+
 
 class HeaderCsvDecoder(CsvDecoder):
     """CSV whose columns are named by each file's own header, and typed by their values."""
@@ -129,7 +191,7 @@ class HeaderCsvDecoder(CsvDecoder):
             .drop("_names")
         )
 
-    def discover(self, parsed: DataFrame, known: StructType) -> Iterable[StructField]:
+    def discover(self, parsed: DataFrame, known: T.StructType) -> Iterable[T.StructField]:
         found = (
             parsed.select(F.posexplode(FIELDS).alias("place", "name", "text"))
             .where(~F.col("name").isin(known.names))
@@ -138,16 +200,19 @@ class HeaderCsvDecoder(CsvDecoder):
             .orderBy("place", "name")
             .limit(MAX_COLUMNS)
         )
-        return [StructField(name, DataType.fromDDL(kind)) for name, kind, _ in found.collect()]
+        return [T.StructField(name, T.DataType.fromDDL(kind)) for name, kind, _ in found.collect()]
 
-    def records(self, parsed: DataFrame, schema: StructType) -> DataFrame:
+    def records(self, parsed: DataFrame, schema: T.StructType) -> DataFrame:
         texts = {name: F.col(FIELDS)[name] for name in schema.names}
-        converted = {f.name: csv_values.convert(texts[f.name], f.dataType) for f in schema}
-        fitting = {name: text.isNull() | named(name).isNotNull() for name, text in texts.items()}
-        return parsed.withColumns(converted).withColumns(
+        typed, fitting = self._typed(parsed, schema, texts)
+        held = F.array(*(F.when(fit, name) for name, fit in fitting.items())).cast("array<string>")
+        left_over = F.map_filter(
+            FIELDS, lambda name, text: text.isNotNull() & F.array_contains(MISFITS, name)
+        )
+        return typed.withColumn(MISFITS, F.array_except(F.map_keys(FIELDS), held)).withColumns(
             {
-                RESCUED: _fields_left_over(fitting, F.isnull),
-                READABLE: F.col(FIELDS).isNotNull() & self._declared_fit(fitting),
+                RESCUED: _json_unless_empty(left_over),
+                READABLE: F.col(MISFITS).isNotNull() & self._declared_fit(fitting),
             }
         )
 
@@ -158,10 +223,10 @@ class TextDecoder(Decoder):
     def parse(self, batch: DataFrame) -> DataFrame:
         return batch
 
-    def discover(self, parsed: DataFrame, known: StructType) -> Iterable[StructField]:
-        return [StructField("value", StringType())]
+    def discover(self, parsed: DataFrame, known: T.StructType) -> Iterable[T.StructField]:
+        return [T.StructField("value", T.StringType())]
 
-    def records(self, parsed: DataFrame, schema: StructType) -> DataFrame:
+    def records(self, parsed: DataFrame, schema: T.StructType) -> DataFrame:
         return parsed.withColumns(
             {"value": F.col(LINE), RESCUED: F.lit(None).cast("string"), READABLE: F.lit(True)}
         )
@@ -173,25 +238,25 @@ class RowDecoder(Decoder):
     def parse(self, batch: DataFrame) -> DataFrame:
         return batch
 
-    def discover(self, parsed: DataFrame, known: StructType) -> Iterable[StructField]:
+    def discover(self, parsed: DataFrame, known: T.StructType) -> Iterable[T.StructField]:
         return parsed.schema
 
-    def records(self, parsed: DataFrame, schema: StructType) -> DataFrame:
+    def records(self, parsed: DataFrame, schema: T.StructType) -> DataFrame:
         sent = {f.name.lower(): f for f in parsed.schema if f.name not in PROVENANCE}
-        converted, fitting = {}, dict.fromkeys(schema.names, F.lit(True))
+        columns, fitting = {}, dict.fromkeys(schema.names, F.lit(True))
         lost = [F.lit(None).cast("string").alias(RESCUED)]
         for field in schema:
             source, value = sent.pop(field.name.lower(), None), named(field.name)
             if source is None:
-                converted[field.name] = F.lit(None).cast(field.dataType)
+                columns[field.name] = F.lit(None).cast(field.dataType)
             elif conflicts(field.dataType, source.dataType):
-                converted[field.name] = value.try_cast(field.dataType)
-                fitting[field.name] = converted[field.name].try_cast(source.dataType).eqNullSafe(value)
+                columns[field.name] = converted = value.try_cast(field.dataType)
+                fitting[field.name] = converted.try_cast(source.dataType).eqNullSafe(value)
                 lost.append(F.when(~fitting[field.name], value).alias(field.name))
         lost += [named(field.name) for field in sent.values()]
         return parsed.withColumns(
             {
-                **converted,
+                **columns,
                 RESCUED: _json_unless_empty(F.struct(*lost)),
                 READABLE: self._declared_fit(fitting),
             }

@@ -21,8 +21,8 @@ def field_as(bronze: DataFrame, ddl: str, name: str, *inner: str) -> Column:
     value = rescued
     for step in inner:
         value = json_values.members(value)[step]
-    converted = json_values.convert(value, wanted)
-    recovered = F.when(json_values.fits(value, converted, wanted), converted)
+    right_kind = json_values.fits(F.schema_of_variant(value), wanted)
+    recovered = F.when(right_kind, F.try_variant_get(value, "$", ddl))
     return F.when(rescued.isNull(), _stored(bronze, wanted, name, *inner)).otherwise(recovered)
 
 

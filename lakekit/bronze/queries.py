@@ -35,11 +35,12 @@ def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inferred_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of the event feed with its type; the schema is stored for the job to start from."""
+    """Every field of the event feed with its type. The schema is stored for later starts."""
     lines = LineArchive.unpack(read_dataset(spark, data_dir, "landing_events"))
     with default_settings(spark, JSON_SETTINGS):
-        fields = checkpointed(describe_json_fields(JsonDecoder().parse(lines)))
-    SchemaStore(Warehouse.scratch(spark, "bronze").table("events_bronze")).grow(json_columns(fields))
+        fields = checkpointed(describe_json_fields(lines))
+    bronze = Warehouse.scratch(spark, "bronze").table("events_bronze")
+    SchemaStore(bronze).grow(json_columns(fields))
     return fields.select("field_name", "data_type", "value_count", "first_seen")
 
 

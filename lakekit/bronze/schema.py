@@ -1,6 +1,6 @@
 """Find the fields of a feed, and keep its schema between starts."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,15 @@ from lakekit import columns
 from lakekit.functions import json_values
 from lakekit.sources.feeds import LINE, PROVENANCE
 from lakekit.sources.schemas import widen
-from lakekit.sources.table import VersionedTable
+from lakekit.sources.table import WRITE_FOLDER, VersionedTable
 
 # Further fields get no column; their values are kept in `_rescued`.
 MAX_COLUMNS = 1000
 
-# The working columns of a decoder: a record's values by name, and whether it is readable.
+# The working columns of the decoders.
 FIELDS = "_fields"
+SHAPE = "_shape"
+MISFITS = "_misfits"
 READABLE = "_readable"
 
 # The bronze job's own columns. A sender's field of such a name is kept in `_rescued` too.
@@ -35,9 +37,11 @@ RESERVED_NAMES = frozenset(
         columns.DATA_FILE,
         LINE,
         FIELDS,
+        SHAPE,
+        MISFITS,
         READABLE,
+        WRITE_FOLDER,
         "_metadata",
-        "_write",
         "",
     }
 )
@@ -64,14 +68,14 @@ class SchemaStore:
         return wider
 
 
-def describe_json_fields(records: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
-    """One row for each top-level field of parsed JSON records, leaving out the names in `skip`.
+def describe_json_fields(lines: DataFrame) -> DataFrame:
+    """One row for each top-level field of those landed lines that are JSON objects.
 
     Every record counts; nothing is sampled. `variant_schema` also covers the nested fields.
     """
-    values = records.select(F.explode(FIELDS).alias("field_name", "value"), columns.ARRIVED_AT)
+    fields = json_values.members(json_values.parse_whole(F.col(LINE)))
     return (
-        values.where(~F.col("field_name").isin(list(skip)))
+        lines.select(F.explode(fields).alias("field_name", "value"), columns.ARRIVED_AT)
         .groupBy("field_name")
         .agg(
             F.schema_of_variant_agg("value").alias("variant_schema"),

@@ -19,10 +19,12 @@ def split_fields(line: Column) -> Column:
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(matches_whole(line, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(fields, unquoted))
+    well_quoted = matches_whole(line, f"{_FIELD}(?:,{_FIELD})*+")
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
+    return F.transform(fields, unquoted)
 
 
 def convert(text: Column, data_type: DataType) -> Column:

@@ -1,48 +1,49 @@
-"""Strict reading of JSON text through Spark's variant type.
+"""Strict checks of JSON text through Spark's variant type.
 
-`from_json` takes numbers for strings and ignores whatever follows the first value. Here a value
-keeps its JSON kind, so a record that breaks its feed's types can be told from one that does not.
+`from_json` takes numbers for strings, and ignores unknown fields and whatever follows the first
+value. A variant keeps each value's JSON kind. Its *shape*, such as `OBJECT<id: STRING, n: BIGINT>`,
+tells with one regular expression whether `from_json` reads a whole record as it was sent.
 """
 
 import re
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakekit.functions.parsing import ISO_UTC_FORMAT, parse_time
+from lakekit.functions.parsing import matches_whole
 
-# Lets the last value of a repeated name count; otherwise Spark refuses such an object.
-JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# The last value of a repeated name counts, and a misfitting value does not void its whole record.
+JSON_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.json.enablePartialResults": "true",
+}
 
-_OBJECT = "map<string,variant>"
 
-
-def parse_object(text: Column) -> Column:
-    """The members of `text` by name, or null unless it is exactly one well-formed JSON object.
+def parse_whole(text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one well-formed JSON value.
 
     The text is parsed inside an array that ends in the text's own hash. The hash turns up as the
-    second element only if nothing else follows the object.
+    second element only if nothing else follows the value.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
     def unsealed(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", _OBJECT))
+        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
     return F.transform(F.array(sealed), unsealed)[0]
 
 
-def members(value: Column) -> Column:
-    """A variant's members by name; null unless it is an object."""
-    return F.try_variant_get(value, "$", _OBJECT)
+def is_object(shape: Column) -> Column:
+    """Whether a shape is that of a JSON object; false for null."""
+    return shape.startswith("OBJECT").eqNullSafe(True)
 
 
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
+def members(value: Column) -> Column:
+    """A variant's members by name; null unless it is an object."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
 
 
 def is_absent(value: Column) -> Column:
@@ -50,48 +51,41 @@ def is_absent(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def convert(value: Column, data_type: T.DataType) -> Column:
-    """As much of a variant as `data_type` can hold. Text takes any value; see `fits`."""
+def fits(shape: Column, data_type: T.DataType) -> Column:
+    """Whether `data_type` has a place of the right kind for every value in a shape."""
+    return matches_whole(shape, _shapes_of(data_type))
+
+
+def _shapes_of(data_type: T.DataType) -> str:
+    """A regular expression for the shapes that fit. Shapes list their members by name."""
     match data_type:
         case T.StructType():
-            by_name = members(value)
-            fields = [convert(by_name[f.name], f.dataType).alias(f.name) for f in data_type]
-            return F.when(by_name.isNotNull(), F.struct(*fields))
+            fields = sorted(data_type, key=lambda field: field.name.encode("utf-16-be"))
+            each = (f"(?:{_spelt(f.name)}: {_shapes_of(f.dataType)}(?:, )?)?+" for f in fields)
+            shapes = f"OBJECT<{''.join(each)}>"
+        case T.MapType():
+            any_name = r"(?:\w++|(?:`[^`]*+`)++)"
+            shapes = f"OBJECT<(?:{any_name}: {_shapes_of(data_type.valueType)}(?:, )?)*+>"
         case T.ArrayType():
-            return F.transform(_elements(value), lambda item: convert(item, data_type.elementType))
-        case T.StringType():
-            return F.try_variant_get(value, "$", "string")
-        case T.TimestampNTZType() | T.TimestampType():
-            return parse_time(convert(value, T.StringType()), ISO_UTC_FORMAT).cast(data_type)
-        case T.DateType():
-            return parse_time(convert(value, T.StringType()), "yyyy-MM-dd").cast(data_type)
+            shapes = f"ARRAY<{_shapes_of(data_type.elementType)}>"
+        case T.StringType() | T.DateType() | T.TimestampNTZType() | T.TimestampType():
+            shapes = "STRING"
         case T.BooleanType():
-            right_kind = F.schema_of_variant(value) == "BOOLEAN"
+            shapes = "BOOLEAN"
         case T.IntegralType():
-            right_kind = F.schema_of_variant(value) == "BIGINT"
+            shapes = "BIGINT"
         case T.FractionalType():
-            right_kind = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+            shapes = r"BIGINT|DOUBLE|DECIMAL\([0-9,]++\)"
         case _:
             raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
-    return F.when(right_kind, F.try_variant_get(value, "$", data_type.simpleString()))
+    return f"(?:{shapes}|VOID)"
 
 
-def fits(value: Column, converted: Column, data_type: T.DataType) -> Column:
-    """Whether `converted`, the result of `convert`, holds all of the variant in its own kind."""
-    whole = converted.isNotNull()
-    match data_type:
-        case T.StructType():
-            by_name = members(value)
-            unknown = F.array_except(F.map_keys(by_name), F.lit(data_type.names))
-            parts = [fits(by_name[f.name], converted[f.name], f.dataType) for f in data_type]
-            whole = reduce(and_, parts, whole & (F.size(unknown) == 0))
-        case T.ArrayType():
-            item_type = data_type.elementType
-            parts = F.zip_with(_elements(value), converted, lambda v, c: fits(v, c, item_type))
-            whole = whole & ~F.array_contains(parts, False)
-        case T.StringType():
-            whole = F.schema_of_variant(value) == "STRING"
-    return is_absent(value) | whole
+def _spelt(name: str) -> str:
+    """A regular expression for a member's name as shapes write it."""
+    if name.isascii() and name.isidentifier():
+        return name
+    return re.escape("`" + name.replace("`", "``") + "`")
 
 
 def type_name(variant_schema: Column) -> Column:
@@ -118,9 +112,9 @@ def column_type(variant_schema: str) -> T.DataType:
 def _storable(data_type: T.DataType) -> T.DataType:
     match data_type:
         case T.StructType():
-            fields = {f.name.lower(): T.StructField(f.name, _storable(f.dataType)) for f in data_type}
-            fields.pop("", None)
-            return T.StructType(list(fields.values())) if fields else T.StringType()
+            by_name = {field.name.lower(): field for field in data_type if field.name}
+            fields = [T.StructField(f.name, _storable(f.dataType)) for f in by_name.values()]
+            return T.StructType(fields) if fields else T.StringType()
         case T.ArrayType():
             return T.ArrayType(_storable(data_type.elementType))
         case T.LongType() | T.BooleanType():

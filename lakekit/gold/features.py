@@ -7,7 +7,7 @@ from pyspark.sql.window import WindowSpec
 from lakekit.columns import IS_CURRENT, VALID_FROM, VALID_TO
 from lakekit.gold import measures
 from lakekit.operators.dedup import latest_per_key
-from lakekit.operators.history import with_version_of_day
+from lakekit.operators.history import day_blocks, with_version_of_day
 
 # The customer tiers, from lowest to highest.
 TIERS = ("basic", "plus", "premium", "business")
@@ -34,9 +34,14 @@ def transaction_features(
         ["transaction_id"],
         [VALID_FROM, *_DETAILS],
     )
-    attributes = ["tier", "region", "signup_date", "credit_amount"]
     customer_days = with_version_of_day(
-        _history(orders, "customer"), customer_versions, "customer_id", _DAY, attributes, "buyer"
+        _history(orders, "customer"),
+        customer_versions,
+        key="customer_id",
+        day=_DAY,
+        attributes=["tier", "region", "signup_date", "credit_amount"],
+        name="buyer",
+        blocks=day_blocks(sales, _DAY),
     )
     joined = orders.join(customer_days, ["customer_id", _DAY], "left").join(
         _history(orders, "merchant"), ["merchant_id", _DAY], "left"

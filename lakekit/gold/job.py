@@ -14,7 +14,7 @@ from lakekit.gold.customers import customer_360
 from lakekit.gold.kpis import operational_kpis
 from lakekit.gold.products import product_performance
 from lakekit.gold.revenue import daily_revenue
-from lakekit.maintenance.layout import compact, small_file_groups
+from lakekit.maintenance.layout import compact
 from lakekit.operators.history import current_rows
 from lakekit.session import side_by_side
 from lakekit.sources.table import VersionedTable
@@ -30,6 +30,9 @@ GOLD_TABLES = {
     "operational_kpis": ("revenue_30d", "orders_30d"),
 }
 
+# About what one shuffle partition comes to, so that a large table is not written a second time.
+GOLD_FILE_BYTES = 32 * 1024**2
+
 
 def stamped(rows: DataFrame, refreshed_at: datetime) -> DataFrame:
     """The rows with the time of their refresh."""
@@ -49,8 +52,7 @@ def publish(
     version = table.overwrite(
         stamped(rows, refreshed_at), partition_by=partition_by, at=refreshed_at
     )
-    if small_file_groups(version.content):
-        compact(table, at=refreshed_at)
+    compact(table, GOLD_FILE_BYTES, refreshed_at, only_if_needed=True)
     log.info("%s now holds %d rows", table.name, version.content.row_count)
     return version.content.row_count
 

@@ -38,7 +38,9 @@ def refresh_daily_revenue(
     files of all other dates stay as they are.
     """
     refreshed_at = refreshed_at or utc_now()
-    dates = _dates(corrections) | _dates(sales.join(corrections, _ID, "left_semi"))
+    replaced = sales.join(corrections, _ID, "left_semi")
+    changed_days = corrections.select(DAY).union(replaced.select(DAY)).distinct()
+    dates = {row[DAY] for row in changed_days.collect()}
     touched = _on_any(dates)
     unaffected = sales.where(touched).join(corrections, _ID, "left_anti")
     corrected = unaffected.unionByName(corrections, allowMissingColumns=True)
@@ -47,10 +49,6 @@ def refresh_daily_revenue(
     return dates
 
 
-def _dates(sales: DataFrame) -> set[date | None]:
-    return {row[0] for row in sales.select(DAY).distinct().collect()}
-
-
 def _on_any(dates: Collection[date | None]) -> Column:
     listed = F.col(DAY).isin([day for day in dates if day is not None])
     return listed | F.col(DAY).isNull() if None in dates else listed

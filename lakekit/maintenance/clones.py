@@ -37,7 +37,7 @@ def clone(
 
 def _owners(target: VersionedTable, content: Content) -> Iterator[VersionedTable]:
     """The other tables that wrote the files; more than one if the source is a clone itself."""
-    for base in {file.base for file in content.files} - {target.data_folder}:
+    for base in {part.base for part in content.parts} - {target.data_folder}:
         if base.endswith("/data"):
             owner = VersionedTable(target.spark, base.removesuffix("/data"))
             if owner.latest():

@@ -1,5 +1,6 @@
 """Rewrite a table's files for faster reading, without changing its rows."""
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from lakekit.columns import DATA_FILE, named
 from lakekit.operators.zorder import Z_VALUE, with_z_value
 from lakekit.sources.datasets import summary_frame
-from lakekit.sources.table import VersionedTable
+from lakekit.sources.table import VersionedTable, has_label
 from lakekit.sources.versions import Content, DataFile, Version
 
-TARGET_FILE_BYTES = 256 * 1024**2
+# A file of less than half this size counts as small.
+TARGET_FILE_BYTES = 128 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -26,52 +28,70 @@ class LayoutReport:
     bytes_before: int
     bytes_after: int
 
-
-def small_file_groups(content: Content, target_bytes: int = TARGET_FILE_BYTES) -> list[list[DataFile]]:
-    """Groups of files under half the target size that fill one file of their partition together."""
-    groups = []
-    for files in content.partitions().values():
-        room = 0
-        for file in files:
-            if 2 * file.size >= target_bytes:
-                continue
-            if file.size > room:
-                groups.append([])
-                room = target_bytes
-            groups[-1].append(file)
-            room -= file.size
-    return [group for group in groups if len(group) > 1]
+    @classmethod
+    def of(cls, before: Content, after: Content) -> "LayoutReport":
+        return cls(before.file_count, after.file_count, before.size_bytes, after.size_bytes)
 
 
 def compact(
-    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, at: datetime | None = None
+    table: VersionedTable,
+    target_bytes: int = TARGET_FILE_BYTES,
+    at: datetime | None = None,
+    only_if_needed: bool = False,
 ) -> LayoutReport:
     """Merge each partition's small files into large ones, as a new version.
 
     Files that are large enough stay where they are, so the work follows what was written since
-    the last compaction rather than the size of the table.
+    the last compaction rather than the size of the table. With `only_if_needed`, a table that has
+    nothing to merge gets no new version.
     """
     base = table.version()
     content = base.content
-    if groups := small_file_groups(content, target_bytes):
-        merged = table.write_files(_one_task_per_group(table, content, groups), content.partition_by)
+    if groups := _small_file_groups(table, content, target_bytes):
+        rows = _one_task_per_group(table, content, groups)
+        merged = table.write_files(rows, content.partition_by)
         small_files = (file for group in groups for file in group)
-        content = content.minus(small_files, merged.row_count).plus(merged)
+        content = content.minus(table.spark, small_files, merged.row_count).plus(merged)
+    elif only_if_needed:
+        return LayoutReport.of(content, content)
     return _publish(table, base, content, "compact", at)
 
 
+def _is_small(file: DataFile, target_bytes: int) -> bool:
+    return 2 * file.size < target_bytes
+
+
+def _small_file_groups(
+    table: VersionedTable, content: Content, target_bytes: int
+) -> list[list[DataFile]]:
+    """Each partition's small files, in groups of which all but the last reach the target size."""
+    groups = []
+    for files in content.partitions(table.spark).values():
+        room = 0
+        for file in files:
+            if not _is_small(file, target_bytes):
+                continue
+            if room <= 0:
+                groups.append([])
+                room = target_bytes
+            groups[-1].append(file)
+            room -= file.size
+    return [group for group in groups if len(group) > 1]
+
+
 def _one_task_per_group(
     table: VersionedTable, content: Content, groups: list[list[DataFile]]
 ) -> DataFrame:
-    if len(groups) == 1:
-        return content.read(table.spark, groups[0]).coalesce(1)
+    """The groups' rows. They are shuffled only where several partitions must be kept apart."""
     group_of = {file: number for number, group in enumerate(groups) for file in group}
+    if len(groups) == 1 or not content.partition_by:
+        return content.read(table.spark, list(group_of)).coalesce(len(groups))
     places = summary_frame(
         table.spark,
         ({DATA_FILE: table.storage.to_uri(f.path), "_group": n} for f, n in group_of.items()),
         f"{DATA_FILE} string, _group int",
     )
-    rows = content.read(table.spark, group_of, with_file=True).join(places, DATA_FILE, "left")
+    rows = content.read(table.spark, list(group_of), with_file=True).join(places, DATA_FILE, "left")
     return rows.drop(DATA_FILE).repartitionById(len(groups), "_group").drop("_group")
 
 
@@ -81,28 +101,38 @@ def cluster(
     target_bytes: int = TARGET_FILE_BYTES,
     min_files: int = 1,
     at: datetime | None = None,
+    full: bool = False,
 ) -> LayoutReport:
     """Rewrite the table compacted and in Z-order of `columns`, as a new version.
 
     Each file then spans a narrow range of every one of the columns, so Parquet's statistics let
-    a filter on any of them skip most of the data.
+    a filter on any of them skip most of the data. Unless `full` is set, the large files of an
+    earlier clustering on the same columns stay, so a nightly run rewrites only what has changed.
     """
     if not columns:
         raise ValueError("name at least one column to cluster on")
     base = table.version()
-    content = base.content
-    file_count = max(min_files, ceil(content.size_bytes / target_bytes))
-    rows = with_z_value(content.read(table.spark, with_file=True), columns, content.row_count)
-    order = [*map(named, content.partition_by), F.col(Z_VALUE), *map(named, columns)]
-    # Rows that agree in all the columns are divided by the file they come from.
-    arranged = (
-        rows.withColumn(DATA_FILE, F.hash(DATA_FILE))
-        .repartitionByRange(file_count, *order, DATA_FILE)
-        .sortWithinPartitions(*order)
-        .drop(Z_VALUE, DATA_FILE)
-    )
-    clustered = table.write_files(arranged, content.partition_by)
-    return _publish(table, base, clustered, "cluster", at, cluster_by=",".join(columns))
+    spark, content, cluster_by = table.spark, base.content, ",".join(columns)
+    label = f"z{zlib.crc32(cluster_by.encode()):08x}"
+    files = [
+        file
+        for file in content.files(spark)
+        if full or _is_small(file, target_bytes) or not has_label(file, label)
+    ]
+    if size := sum(file.size for file in files):
+        rows = content.read(spark, files, with_file=True)
+        ranked = with_z_value(rows, columns, content.row_count * size // content.size_bytes)
+        order = [*map(named, content.partition_by), F.col(Z_VALUE), *map(named, columns)]
+        # Rows that agree in all the columns are divided by the file they come from.
+        arranged = (
+            ranked.withColumn(DATA_FILE, F.hash(DATA_FILE))
+            .repartitionByRange(max(min_files, ceil(size / target_bytes)), *order, DATA_FILE)
+            .sortWithinPartitions(*order)
+            .drop(Z_VALUE, DATA_FILE)
+        )
+        clustered = table.write_files(arranged, content.partition_by, label)
+        content = content.minus(spark, files, clustered.row_count).plus(clustered)
+    return _publish(table, base, content, "cluster", at, cluster_by=cluster_by)
 
 
 def _publish(
@@ -113,8 +143,6 @@ def _publish(
     at: datetime | None,
     **details: str,
 ) -> LayoutReport:
-    report = LayoutReport(
-        len(base.content.files), len(content.files), base.content.size_bytes, content.size_bytes
-    )
+    report = LayoutReport.of(base.content, content)
     table.commit(base, content, operation, at=at, details={**asdict(report), **details})
     return report

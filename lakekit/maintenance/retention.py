@@ -76,7 +76,12 @@ def vacuum(
 def _files(table: VersionedTable, first: int, stop: int | None = None) -> set[DataFile]:
     """The files of the versions from `first` up to before `stop`, or up to the newest."""
     stop = table.version().number + 1 if stop is None else stop
-    return {file for number in range(first, stop) for file in table.version(number).content.files}
+    folders, files = set(), set()
+    for number in range(first, stop):
+        content = table.version(number).content
+        folders.update(content.folders)
+        files.update(content.single_files)
+    return files.union(*(folder.files(table.spark) for folder in folders))
 
 
 def _paths(files: set[DataFile]) -> tuple[str, ...]:

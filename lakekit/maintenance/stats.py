@@ -1,4 +1,4 @@
-"""Describe stored tables from their version records, without reading their data."""
+"""Describe stored tables from their version records and file listings, without reading rows."""
 
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -30,8 +30,8 @@ def table_stats(table: VersionedTable) -> dict:
         "created_at": table.version(0).committed_at,
         "last_modified": latest.committed_at,
         "row_count": content.row_count,
-        "num_partitions": len(content.partitions()) if content.partition_by else 0,
-        "num_files": len(content.files),
+        "num_partitions": len(content.partitions(table.spark)) if content.partition_by else 0,
+        "num_files": content.file_count,
         "size_in_bytes": content.size_bytes,
         "size_gb": round(content.size_bytes / 2**30, 2),
         "properties": latest.properties,
@@ -52,7 +52,7 @@ def partition_stats(table: VersionedTable, number: int | None = None) -> DataFra
             "num_files": len(files),
             "size_in_bytes": sum(file.size for file in files),
         }
-        for folders, files in content.partitions().items()
+        for folders, files in content.partitions(table.spark).items()
     ]
     partitions = summary_frame(
         table.spark, rows, "values array<string>, num_files bigint, size_in_bytes bigint"

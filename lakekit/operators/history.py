@@ -25,34 +25,41 @@ def state_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     return versions.where((F.col(VALID_FROM) <= at) & not_ended)
 
 
-def with_neighbour(
-    rows: DataFrame, keys: Sequence[str], name: str, value: Column, step: int, split: bool = True
+def periods(
+    rows: DataFrame, keys: Sequence[str], state: Column, end_as: str, split: bool = True
 ) -> DataFrame:
-    """Add `value` of the key's next (`step` 1) or previous (-1) row by `_valid_from`.
+    """Each key's first row and those whose `state` differs from the row before, by `_valid_from`.
 
-    A key has at most one row per time. With `split`, a hot key is never sorted in one task: rows
-    first look within their own hour, and only each hour's first and last row meet the key's other
-    hours. Turn it off where the calendar already bounds a key's rows, to save a shuffle.
+    The column `end_as` tells when the key's next such row starts. A key has at most one row per
+    time, and `state` is never null.
+
+    With `split`, a hot key is never sorted in one task: its rows are first compared within their
+    own hour, and only each hour's first and last period meet those of the other hours. Turn it off
+    where the calendar already bounds a key's rows, to save a shuffle.
     """
-    if not split:
-        whole = Window.partitionBy(*keys).orderBy(VALID_FROM)
-        return rows.withColumn(name, F.lead(value, step).over(whole))
-
-    hour = start_of_hour(F.col(VALID_FROM))
-    within = Window.partitionBy(*keys, "_hour").orderBy(VALID_FROM)
-    looks_out = F.lead(VALID_FROM, step).over(within).isNull()
-    is_edge = looks_out | F.lag(VALID_FROM, step).over(within).isNull()
-    local = rows.withColumn("_hour", hour).withColumns(
-        {
-            "_nearby": F.lead(value, step).over(within),
-            "_looks_out": looks_out,
-            "_lane": F.when(~is_edge, F.col("_hour")),
-        }
+    start, end = F.col(VALID_FROM), F.col(end_as)
+    within = Window.partitionBy(*keys, *(["_hour"] if split else [])).orderBy(start)
+    local = (
+        rows.withColumn("_hour", start_of_hour(start))
+        .withColumn("_before", F.lag(state).over(within))
+        .where(~state.eqNullSafe(F.col("_before")))
+        .withColumns({end_as: F.lead(start).over(within), "_first": F.col("_before").isNull()})
+        .drop("_before")
     )
-    across = Window.partitionBy(*keys, "_lane").orderBy(VALID_FROM)
-    neighbour = F.when(F.col("_looks_out"), F.lead(value, step).over(across))
-    return local.withColumn(name, neighbour.otherwise(F.col("_nearby"))).drop(
-        "_hour", "_nearby", "_looks_out", "_lane"
+    if not split:
+        return local.drop("_hour", "_first")
+
+    # The inner periods of an hour are final, and stay in a lane of their own.
+    lane = Window.partitionBy(*keys, "_lane")
+    later = lane.orderBy(start.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carries_on = F.col("_first") & state.eqNullSafe(F.lag(state).over(lane.orderBy(start)))
+    next_start = F.min(F.when(F.col("_carries_on"), end).otherwise(start)).over(later)
+    return (
+        local.withColumn("_lane", F.when(~F.col("_first") & end.isNotNull(), F.col("_hour")))
+        .withColumn("_carries_on", carries_on)
+        .withColumn(end_as, F.coalesce(end, next_start))
+        .where(~F.col("_carries_on"))
+        .drop("_hour", "_first", "_lane", "_carries_on")
     )
 
 
@@ -60,16 +67,32 @@ def versions_from_sightings(sightings: DataFrame, spec: MergeSpec, split: bool =
     """The gapless history of keys that were seen at the times in `_valid_from`.
 
     A sighting starts a version if its tracked values differ from the key's sighting before.
-    See `with_neighbour` for `split`.
+    See `periods` for `split`.
     """
-    compared = with_neighbour(sightings, spec.keys, "_before", spec.tracked_values(), -1, split)
-    starts = compared.where(~spec.tracked_values().eqNullSafe(F.col("_before"))).drop("_before")
-    periods = with_neighbour(starts, spec.keys, VALID_TO, F.col(VALID_FROM), 1, split)
-    return with_checksum(periods.withColumn(IS_CURRENT, F.col(VALID_TO).isNull()), spec.tracked)
+    versions = periods(sightings, spec.keys, spec.tracked_values(), VALID_TO, split)
+    return with_checksum(versions.withColumn(IS_CURRENT, F.col(VALID_TO).isNull()), spec.tracked)
+
+
+def _block_of(day: str) -> Column:
+    """The first day, counted from 1970, of the block of 64 days that holds a date."""
+    day_number = F.unix_date(named(day))
+    return day_number - F.pmod(day_number, F.lit(_BLOCK_DAYS))
+
+
+def day_blocks(rows: DataFrame, day: str) -> list[int]:
+    """The blocks of days in which the rows lie. The calendar bounds them: under six a year."""
+    blocks = rows.select(_block_of(day).alias("block"))
+    return [row[0] for row in blocks.dropna().distinct().collect()]
 
 
 def with_version_of_day(
-    facts: DataFrame, versions: DataFrame, key: str, day: str, attributes: Sequence[str], name: str
+    facts: DataFrame,
+    versions: DataFrame,
+    key: str,
+    day: str,
+    attributes: Sequence[str],
+    name: str,
+    blocks: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add, as the struct `name`, the version of the fact's key that held at 23:59:59 on its day.
 
@@ -78,12 +101,12 @@ def with_version_of_day(
 
     Facts and versions meet on the key and a block of 64 days. Within a block, the versions with
     the same first and last day are reduced to their winner. The candidates of one fact are thus
-    bounded by the block's length, however many versions a key has.
+    bounded by the block's length, however many versions a key has. Where the facts are costly to
+    compute, pass the `day_blocks` of the rows that they come from.
     """
+    blocks = day_blocks(facts, day) if blocks is None else list(blocks)
     day_number = F.unix_date(named(day))
-    located = facts.withColumn("_block", day_number - F.pmod(day_number, F.lit(_BLOCK_DAYS)))
-    # Bounded by the calendar: fewer than six blocks a year.
-    blocks = [row[0] for row in located.select("_block").dropna().distinct().collect()]
+    located = facts.withColumn("_block", _block_of(day))
 
     def first_day_from(moment: str) -> Column:
         return F.unix_date((F.col(moment) + F.lit(timedelta(seconds=1) - MICROSECOND)).cast("date"))

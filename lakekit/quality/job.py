@@ -113,6 +113,6 @@ class GatedLoader:
         """The figures of the whole table; from the new files alone where they can be added up."""
         accepted, known = self._accepted or (None, None)
         if self._suite.additive and accepted == before and len(loaded.schema) == len(before.schema):
-            new_files = set(loaded.files) - set(before.files)
-            return known + self._suite.measure(loaded.read(self.table.spark, new_files))
+            new_folders = loaded.folders[len(before.folders) :]
+            return known + self._suite.measure(loaded.read(self.table.spark, new_folders))
         return self._suite.measure(loaded.read(self.table.spark))

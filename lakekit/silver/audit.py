@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.columns import IS_CURRENT, VALID_FROM, VALID_TO
-from lakekit.operators.history import with_neighbour
+from lakekit.operators.history import periods
 
 FAULTS = ("bad_flags", "bad_periods", "overlap_count", "gap_count")
 
@@ -44,7 +44,7 @@ def broken_histories(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     ]
     row_counts = ("versions", "current_rows", "bad_flags", "bad_periods")
     return (
-        with_neighbour(starts, keys, "next_start", start, step=1)
+        periods(starts, keys, start, end_as="next_start")
         .groupBy(*keys)
         .agg(
             *(F.sum(name).alias(name) for name in row_counts),

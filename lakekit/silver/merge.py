@@ -15,8 +15,8 @@ from lakekit.operators.scd2 import MergeSpec
 from lakekit.session import SPLIT_HOT_JOIN_KEYS, cached, default_settings
 from lakekit.sources.schemas import conflicts, widen
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.updates import files_named
-from lakekit.sources.versions import Version
+from lakekit.sources.updates import key_range
+from lakekit.sources.versions import Content, Version
 
 # Closed versions get files of their own, which later merges and gold jobs never open.
 VERSION_PARTITIONS = (IS_CURRENT,)
@@ -54,7 +54,8 @@ def merge_into(
     added to an existing one, and a merge that changes nothing writes nothing.
 
     The batch is cached before it is joined, so Spark broadcasts it when its measured size allows
-    and the target is then not shuffled at all. Only files that hold a row to close are rewritten.
+    and the target is then not shuffled at all. Only current rows within the batch's range of keys
+    are compared, and only files that hold a row to close are rewritten.
     """
     base = target.latest()
     if base:
@@ -121,17 +122,19 @@ def _merge(
     stored = replace(base.content, schema=widen(base.content.schema, incoming.schema))
     properties = {**base.properties, **checksum_property(spec)}
 
-    with cached(scd2.decide(stored.read(spark, with_file=True), incoming, spec)) as decisions:
+    nearby = stored.read(spark, with_file=True).where(key_range(incoming, spec.keys[0]))
+    with cached(scd2.decide(nearby, incoming, spec)) as decisions:
         outcome, touched = _summarize(decisions)
         added = outcome["inserted"] + outcome["updated"]
         counts = MergeCounts(**intake, **outcome, target_rows=stored.row_count + added)
 
-        if properties != base.properties:
-            # The table came from elsewhere, or tracks other columns now: renew every checksum.
-            files, partition_by = stored.files, stored.partition_by or VERSION_PARTITIONS
+        # A table that came from elsewhere, or tracks other columns now, needs all its checksums.
+        renew_all = properties != base.properties
+        if renew_all:
+            partition_by = stored.partition_by or VERSION_PARTITIONS
             outdated = scd2.with_checksum(stored.read(spark), spec.tracked)
         elif added or counts.closed or len(stored.schema) > len(base.content.schema):
-            files, partition_by = files_named(stored, touched), stored.partition_by
+            files, partition_by = stored.files_at(spark, touched), stored.partition_by
             outdated = stored.read(spark, files)
         else:
             return counts
@@ -142,14 +145,17 @@ def _merge(
             rows.unionByName(opened, allowMissingColumns=True), partition_by
         )
 
-    untouched = stored.minus(files, written.row_count - added)
+    if renew_all:
+        untouched = Content(stored.schema, partition_by)
+    else:
+        untouched = stored.minus(spark, files, written.row_count - added)
     target.commit(
         base,
-        replace(untouched, partition_by=partition_by).plus(written),
+        untouched.plus(written),
         "merge",
         rows_added=added,
         at=run_time,
-        details={**asdict(counts), "files_rewritten": len(files)},
+        details={**asdict(counts), "files_rewritten": stored.file_count - untouched.file_count},
         properties=properties,
     )
     return counts

@@ -5,7 +5,6 @@ import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -30,11 +29,6 @@ class Storage:
         """A qualified path as Spark reports it in `_metadata.file_path`."""
         return self._path(path).toUri().toString()
 
-    @staticmethod
-    def from_uri(uri: str) -> str:
-        """The inverse of `to_uri`."""
-        return unquote(uri)
-
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -1,7 +1,7 @@
 """Parquet tables whose writes become visible all at once, and whose older versions stay readable.
 
 Spark writes each change into a new folder under `<location>/data`. One small record under
-`<location>/_versions` then lists the files of the new version. A job that dies before that record
+`<location>/_versions` then names the folders of the new version. A job that dies before that record
 exists has changed nothing that a reader can see. A table has one writer at a time.
 """
 
@@ -17,13 +17,16 @@ from pyspark.sql.types import StructType
 from lakekit.functions.times import utc_now
 from lakekit.sources.datasets import summary_frame
 from lakekit.sources.storage import Ledger, Storage, without_globbing
-from lakekit.sources.versions import Batch, Content, DataFile, Version
+from lakekit.sources.versions import Batch, Content, DataFile, DataFolder, Version, list_files
 
 HISTORY_SCHEMA = """
     version bigint, position int, committed_at timestamp_ntz, operation string, rows_added bigint,
     row_count bigint, num_files bigint, size_bytes bigint, details map<string,string>
 """
 
+# Write folders are named like partitions, so that Spark finds the real partitions below them.
+WRITE_FOLDER = "_write"
+
 
 class TableError(Exception):
     """A table cannot do what was asked of it."""
@@ -133,7 +136,7 @@ class VersionedTable:
                 "operation": version.operation,
                 "rows_added": version.rows_added,
                 "row_count": version.content.row_count,
-                "num_files": len(version.content.files),
+                "num_files": version.content.file_count,
                 "size_bytes": version.content.size_bytes,
                 "details": version.details,
             }
@@ -145,7 +148,7 @@ class VersionedTable:
         self, schema: StructType, *, partition_by: Sequence[str] = (), at: datetime | None = None
     ) -> Version:
         """Start the table without rows, unless it exists. Returns its newest version."""
-        empty = Content(schema.toNullable(), tuple(partition_by), (), 0)
+        empty = Content(schema.toNullable(), tuple(partition_by))
         return self.latest() or self.commit(None, empty, "create", at=at)
 
     def append(
@@ -189,16 +192,16 @@ class VersionedTable:
         )
 
     def adopt(self, path: str, *, at: datetime | None = None) -> Version:
-        """Take an existing Parquet file or folder as the content, without copying or changing it."""
+        """Take an existing Parquet file or folder as the content; it is not copied or changed."""
         rows = self.spark.read.parquet(without_globbing(path))
         source = Storage(self.spark, path)
         base = source.qualify(path)
         if source.is_file(path):
             base = base.rpartition("/")[0]
-        files = _files_below(base, source.data_files(path))
+        files = list_files(self.spark, base, path)
         folders = files[0].name.split("/")[:-1]
         partition_by = tuple(folder.partition("=")[0] for folder in folders if "=" in folder)
-        content = Content(rows.schema, partition_by, files, rows.count())
+        content = Content(rows.schema, partition_by, rows.count(), single_files=tuple(files))
         return self.commit(
             self.latest(),
             content,
@@ -228,20 +231,26 @@ class VersionedTable:
             properties=earlier.properties,
         )
 
-    def write_files(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Content:
-        """Write rows into a new folder of the table, where no reader finds them until `commit`."""
-        # Named like a partition, so that Spark finds the real partitions below several such folders.
-        folder = f"{self.data_folder}/_write=w{uuid.uuid4().hex[:16]}"
+    def write_files(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "rows"
+    ) -> Content:
+        """Write rows into a new folder of the table, where no reader finds them until `commit`.
+
+        `label` becomes part of the folder's name; see `has_label`.
+        """
+        name = f"{WRITE_FOLDER}={label}-{uuid.uuid4().hex[:16]}"
+        path = f"{self.data_folder}/{name}"
         written = Observation()
         counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(folder)
+        counted.write.partitionBy(*partition_by).parquet(path)
         row_count = written.get["rows"]
-        files = _files_below(self.data_folder, self.storage.data_files(folder))
+        files = list_files(self.spark, self.data_folder, path)
         self._written.update(files)
         if row_count == 0:
             self.delete_own(files)
-            files = ()
-        return Content(rows.schema, tuple(partition_by), files, row_count)
+            return Content(rows.schema, tuple(partition_by))
+        folder = DataFolder(self.data_folder, name, sum(file.size for file in files), len(files))
+        return Content(rows.schema, tuple(partition_by), row_count, (folder,))
 
     def commit(
         self,
@@ -298,5 +307,6 @@ class VersionedTable:
         return own
 
 
-def _files_below(base: str, listing: Iterable[tuple[str, int]]) -> tuple[DataFile, ...]:
-    return tuple(sorted(DataFile(base, path[len(base) + 1 :], size) for path, size in listing))
+def has_label(file: DataFile, label: str) -> bool:
+    """Whether the file was written under this label."""
+    return file.name.startswith(f"{WRITE_FOLDER}={label}-")

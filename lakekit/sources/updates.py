@@ -1,22 +1,31 @@
 """Replace some rows of a versioned table, rewriting only the files that hold them."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
-from lakekit.columns import DATA_FILE
-from lakekit.sources.storage import Storage
+from lakekit.columns import DATA_FILE, named
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.versions import Batch, Content, DataFile, Version
+from lakekit.sources.versions import Batch, Version
 
 Selection = Callable[[DataFrame], DataFrame]
 
 
-def files_named(content: Content, uris: Iterable[str]) -> list[DataFile]:
-    """The files of `content` behind values of the `_data_file` column."""
-    by_path = {file.path: file for file in content.files}
-    return [by_path[Storage.from_uri(uri)] for uri in uris]
+def key_range(rows: DataFrame, key: str) -> Column:
+    """True from the least to the greatest `key` of `rows`.
+
+    Put on a large table before it is joined with `rows`, this reaches the Parquet scan. Where keys
+    grow with time, a batch of recent keys then leaves most of the table unread.
+    """
+    key_type = rows.schema[key].dataType
+    if not isinstance(key_type, IntegralType | StringType | DateType):
+        return F.lit(True)
+    # As bytes, so that even text which is no valid UTF-8 comes back as it is.
+    ends = rows.agg(*(end(named(key)).cast("string").cast("binary") for end in (F.min, F.max)))
+    return named(key).between(*(F.lit(end).cast("string").cast(key_type) for end in ends.first()))
 
 
 def replace_where(
@@ -43,20 +52,23 @@ def replace_keys(
     keys: Sequence[str],
     rows: DataFrame,
     *,
+    within: Column | None = None,
     at: datetime | None = None,
     batch: Batch | None = None,
 ) -> Version:
     """Put `rows` in place of all stored rows of the same non-null keys.
 
-    `rows` is used three times. Cache it first: Spark then also knows its size, and joins without
-    shuffling the table when it is small enough.
+    `within` is the `key_range` of `rows`, for callers who have it already. `rows` is used several
+    times. Cache it first: Spark then also knows its size, and joins without shuffling the table
+    when it is small enough.
     """
     keys = list(keys)
     wanted = rows.select(*keys)
+    within = key_range(rows, keys[0]) if within is None else within
     return _replace(
         table,
         rows,
-        replaced=lambda stored: stored.join(wanted, keys, "left_semi"),
+        replaced=lambda stored: stored.where(within).join(wanted, keys, "left_semi"),
         kept=lambda stored: stored.join(wanted, keys, "left_anti"),
         at=at,
         batch=batch,
@@ -72,24 +84,26 @@ def _replace(
     batch: Batch | None,
 ) -> Version:
     base = table.latest()
-    if base is None or table.holds(batch):
-        return table.append(rows.hint("rebalance"), at=at, batch=batch)
+    if table.row_count() == 0 or table.holds(batch):
+        partition_by = base.content.partition_by if base else ()
+        return table.append(rows.hint("rebalance", *partition_by), at=at, batch=batch)
 
-    content = base.content
-    hits = replaced(content.read(table.spark, with_file=True)).select(DATA_FILE).distinct()
-    touched = files_named(content, (row[0] for row in hits.collect()))
-    outdated = content.read(table.spark, touched)
+    spark, content = table.spark, base.content
+    hits = dict(replaced(content.read(spark, with_file=True)).groupBy(DATA_FILE).count().collect())
+    touched = content.files_at(spark, hits)
+    outdated = content.read(spark, touched)
     renewed = rows.unionByName(kept(outdated), allowMissingColumns=True)
     written = table.write_files(
         renewed.hint("rebalance", *content.partition_by), content.partition_by
     )
-    result = content.minus(touched, outdated.count() if touched else 0).plus(written)
+    result = content.minus(spark, touched, outdated.count() if touched else 0).plus(written)
+    rows_replaced = sum(hits.values())
     return table.commit(
         base,
         result,
         "replace",
-        rows_added=result.row_count - content.row_count,
+        rows_added=result.row_count - content.row_count + rows_replaced,
         at=at,
         batch=batch,
-        details={"files_rewritten": len(touched)},
+        details={"rows_replaced": rows_replaced, "files_rewritten": len(touched)},
     )

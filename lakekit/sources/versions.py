@@ -1,11 +1,12 @@
 """What a version of a table consists of, and how it is read."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from lakekit.columns import DATA_FILE, named
 from lakekit.session import default_settings
 from lakekit.sources.datasets import empty_frame
 from lakekit.sources.schemas import conflicts, widen
-from lakekit.sources.storage import without_globbing
+from lakekit.sources.storage import Storage, without_globbing
 
 
 class Batch(NamedTuple):
@@ -37,23 +38,70 @@ class DataFile(NamedTuple):
         return f"{self.base}/{self.name}"
 
 
+class DataFolder(NamedTuple):
+    """The folder that one write has filled, as long as all of its files are in use."""
+
+    base: str
+    name: str
+    size: int
+    file_count: int
+
+    @property
+    def path(self) -> str:
+        return f"{self.base}/{self.name}"
+
+    def files(self, spark: SparkSession) -> list[DataFile]:
+        return list_files(spark, self.base, self.path)
+
+
+def list_files(spark: SparkSession, base: str, path: str) -> list[DataFile]:
+    """The data files at or under `path`, which lies below the qualified path `base`."""
+    found = Storage(spark, path).data_files(path)
+    return sorted(DataFile(base, file[len(base) + 1 :], size) for file, size in found)
+
+
 @dataclass(frozen=True)
 class Content:
-    """A set of Parquet files that are read as one table."""
+    """Parquet folders and single files that are read as one table.
+
+    A write counts as one folder however many files it has, so a version record stays small and
+    Spark lists the files itself. Only a folder that has lost some files is named file by file.
+    """
 
     schema: StructType
     partition_by: tuple[str, ...]
-    files: tuple[DataFile, ...]
-    row_count: int
+    row_count: int = 0
+    folders: tuple[DataFolder, ...] = ()
+    single_files: tuple[DataFile, ...] = ()
+
+    @property
+    def parts(self) -> tuple[DataFolder | DataFile, ...]:
+        return self.folders + self.single_files
 
     @property
     def size_bytes(self) -> int:
-        return sum(file.size for file in self.files)
+        return sum(part.size for part in self.parts)
 
-    def partitions(self) -> dict[tuple[str, ...], list[DataFile]]:
+    @property
+    def file_count(self) -> int:
+        return sum(folder.file_count for folder in self.folders) + len(self.single_files)
+
+    def files(self, spark: SparkSession) -> list[DataFile]:
+        """Every file, found by listing the folders."""
+        listed = [file for folder in self.folders for file in folder.files(spark)]
+        return [*self.single_files, *listed]
+
+    def files_at(self, spark: SparkSession, uris: Iterable[str]) -> list[DataFile]:
+        """The files behind values of the `_data_file` column."""
+        paths = set(map(unquote, uris))
+        nearby = replace(self, folders=self._folders_holding(paths)).files(spark)
+        by_path = {file.path: file for file in nearby}
+        return [by_path[path] for path in sorted(paths)]
+
+    def partitions(self, spark: SparkSession) -> dict[tuple[str, ...], list[DataFile]]:
         """The files by their `column=value` folders; one group if the table is unpartitioned."""
         groups = defaultdict(list)
-        for file in self.files:
+        for file in self.files(spark):
             groups[tuple(file.name.split("/")[-1 - len(self.partition_by) : -1])].append(file)
         return dict(groups)
 
@@ -65,32 +113,43 @@ class Content:
         return Content(
             widen(self.schema, added.schema),
             self.partition_by,
-            self.files + added.files,
             self.row_count + added.row_count,
+            self.folders + added.folders,
+            self.single_files + added.single_files,
         )
 
-    def minus(self, files: Iterable[DataFile], row_count: int) -> "Content":
+    def minus(self, spark: SparkSession, files: Iterable[DataFile], row_count: int) -> "Content":
         """This content without `files`, which hold `row_count` rows."""
-        dropped = set(files)
-        kept = tuple(file for file in self.files if file not in dropped)
-        return replace(self, files=kept, row_count=self.row_count - row_count)
+        dropped = {file.path for file in files}
+        opened = self._folders_holding(dropped)
+        nearby = replace(self, folders=opened).files(spark)
+        return replace(
+            self,
+            row_count=self.row_count - row_count,
+            folders=tuple(folder for folder in self.folders if folder not in opened),
+            single_files=tuple(file for file in nearby if file.path not in dropped),
+        )
 
     def read(
-        self, spark: SparkSession, files: Iterable[DataFile] | None = None, with_file: bool = False
+        self,
+        spark: SparkSession,
+        parts: Sequence[DataFolder | DataFile] | None = None,
+        with_file: bool = False,
     ) -> DataFrame:
-        """The rows of all files or of some; `with_file` adds each row's file as `_data_file`."""
-        paths = defaultdict(list)
-        for file in self.files if files is None else files:
-            paths[file.base].append(without_globbing(file.path))
-        if not paths:
+        """All rows or those of some parts; `with_file` adds each row's file as `_data_file`."""
+        parts = self.parts if parts is None else parts
+        if not parts:
             nothing = empty_frame(spark, self.schema)
             return nothing.withColumn(DATA_FILE, F.lit("")) if with_file else nothing
 
+        paths = defaultdict(list)
+        for part in parts:
+            paths[part.base].append(without_globbing(part.path))
         columns = [named(name) for name in self.schema.names]
         if with_file:
             columns.append(F.col("_metadata.file_path").alias(DATA_FILE))
         # Left alone, Spark starts one task per path just to look at the files.
-        listing_tasks = max(spark.sparkContext.defaultParallelism, len(self.files) // 100)
+        listing_tasks = max(spark.sparkContext.defaultParallelism, len(parts) // 100)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
         with default_settings(spark, listing):
             scans = [self._scan(spark, *group).select(*columns) for group in paths.items()]
@@ -100,6 +159,10 @@ class Content:
         options = {"basePath": base} if self.partition_by else {}
         return spark.read.schema(self.schema).options(**options).parquet(*paths)
 
+    def _folders_holding(self, paths: Iterable[str]) -> tuple[DataFolder, ...]:
+        parents = {path.rsplit("/", 1 + len(self.partition_by))[0] for path in paths}
+        return tuple(folder for folder in self.folders if folder.path in parents)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -115,10 +178,7 @@ class Version:
     batches: dict[str, int]
 
     def to_record(self) -> dict:
-        files = defaultdict(dict)
-        for file in self.content.files:
-            files[file.base][file.name] = file.size
-        content = {**vars(self.content), "schema": self.content.schema.jsonValue(), "files": files}
+        content = {**vars(self.content), "schema": self.content.schema.jsonValue()}
         return {**vars(self), "committed_at": self.committed_at.isoformat(), "content": content}
 
     @classmethod
@@ -127,12 +187,9 @@ class Version:
         content = Content(
             StructType.fromJson(stored["schema"]),
             tuple(stored["partition_by"]),
-            tuple(
-                DataFile(base, name, size)
-                for base, sizes in stored["files"].items()
-                for name, size in sizes.items()
-            ),
             stored["row_count"],
+            tuple(DataFolder(*folder) for folder in stored["folders"]),
+            tuple(DataFile(*file) for file in stored["single_files"]),
         )
         committed_at = datetime.fromisoformat(record["committed_at"])
         return cls(**{**record, "committed_at": committed_at, "content": content})

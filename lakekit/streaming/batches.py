@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakekit.session import default_settings
 from lakekit.sources.storage import Ledger, Storage
 from lakekit.sources.table import VersionedTable
 from lakekit.sources.versions import Batch
@@ -57,6 +56,22 @@ def start_batches(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def append_stream(
+    stream: DataFrame,
+    target: VersionedTable,
+    checkpoint: str,
+    trigger_interval: str | None = DEFAULT_TRIGGER_INTERVAL,
+    partition_by: Sequence[str] = (),
+) -> StreamingQuery:
+    """Append each row of any stream to `target` exactly once. The table exists from the start."""
+    target.create(stream.schema, partition_by=partition_by)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        target.append(rows, batch=batch)
+
+    return start_batches(stream, write, target, checkpoint, trigger_interval)
+
+
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """In update mode, each key in the one micro-batch that first brings it, however late that is.
 

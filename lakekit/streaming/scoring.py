@@ -9,8 +9,7 @@ from lakekit.fraud.features import ROW_KEY
 from lakekit.fraud.model import PREDICTION, SCORE, FraudModel
 from lakekit.operators.history import current_rows
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.versions import Batch
-from lakekit.streaming.batches import DEFAULT_TRIGGER_INTERVAL, start_batches
+from lakekit.streaming.batches import DEFAULT_TRIGGER_INTERVAL, append_stream
 
 
 def score_stream(
@@ -23,9 +22,4 @@ def score_stream(
 ) -> StreamingQuery:
     """Append to `target` the columns `keep`, the score and the prediction of each current row."""
     scores = model.score(current_rows(features)).select(*keep, SCORE, PREDICTION)
-    target.create(scores.schema)
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        target.append(rows, batch=batch)
-
-    return start_batches(scores, write, target, checkpoint, trigger_interval)
+    return append_stream(scores, target, checkpoint, trigger_interval)

@@ -11,7 +11,7 @@ from lakekit.operators.history import versions_from_sightings
 from lakekit.operators.scd2 import MergeSpec
 from lakekit.session import cached
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.updates import replace_keys
+from lakekit.sources.updates import key_range, replace_keys
 from lakekit.sources.versions import Batch
 from lakekit.streaming.batches import DEFAULT_TRIGGER_INTERVAL, start_batches
 
@@ -41,8 +41,10 @@ def maintain_versions(
         earlier = sightings.read()
         with cached(one_per_time(rows)) as arrived:
             sightings.append(arrived.hint("rebalance"), batch=batch)
-            related = earlier.join(arrived, list(spec.keys), "left_semi").unionByName(arrived)
-            with cached(versions_from_sightings(one_per_time(related), spec)) as histories:
-                replace_keys(target, spec.keys, histories, batch=batch)
+            nearby = key_range(arrived, spec.keys[0])
+            related = earlier.where(nearby).join(arrived, list(spec.keys), "left_semi")
+            seen = one_per_time(related.unionByName(arrived))
+            with cached(versions_from_sightings(seen, spec)) as histories:
+                replace_keys(target, spec.keys, histories, within=nearby, batch=batch)
 
     return start_batches(keyed, write, target, checkpoint, trigger_interval)
