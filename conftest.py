@@ -21,7 +21,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -53,3 +53,12 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def other_time_zone(spark: SparkSession) -> Iterator[None]:
+    """A session zone with daylight saving time, in which 2025-03-09 02:30 does not exist."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)

@@ -15,8 +15,8 @@ from lakekit.bronze.lineage import with_ingestion_metadata
 from lakekit.bronze.schema import READABLE, SchemaStore
 from lakekit.columns import FAILED_RULES, RECORD_HASH, RESCUED, named
 from lakekit.functions.json_values import JSON_SETTINGS
-from lakekit.functions.times import MICROSECOND, time_literal, utc_now
-from lakekit.operators.rules import Rule, broken_rules
+from lakekit.functions.times import MICROSECOND, utc_now
+from lakekit.operators.rules import Split, broken_rules, split_judged
 from lakekit.session import cached, default_settings
 from lakekit.sources.datasets import empty_frame
 from lakekit.sources.feeds import LINE, PROVENANCE, Feed, LineFiles, RecordFiles
@@ -28,7 +28,6 @@ log = logging.getLogger(__name__)
 
 # The rule that a record fails, alone, if it is malformed or breaks a declared type.
 SCHEMA_RULE = "schema"
-QUARANTINE_REASON_TEXT = "Failed validation rules"
 
 # A value that a rule cannot convert must fail that rule, not the whole stream.
 _BATCH_SETTINGS = {**JSON_SETTINGS, "spark.sql.ansi.enabled": "false"}
@@ -53,7 +52,7 @@ class BronzeJob:
         self.feed = feed
         self.decoder = decoder
         self.source_name = source_name
-        self.rules = [Rule(*rule) for rule in rules]
+        self.rules = list(rules)
         self.clock = clock
         self.bronze = target.table(f"{source_name}_bronze")
         self.quarantine = target.table(f"{source_name}_quarantine")
@@ -100,25 +99,20 @@ class BronzeJob:
         """The columns that are stored, and the rules that each record breaks."""
         failed = F.when(F.col(READABLE), broken_rules(self.rules)).otherwise(F.lit([SCHEMA_RULE]))
         origin = [name for name in (*PROVENANCE, LINE) if name in records.columns]
-        return records.select(*map(named, schema.names), RESCUED, *origin, failed.alias(FAILED_RULES))
+        fields = map(named, schema.names)
+        return records.select(*fields, RESCUED, *origin, failed.alias(FAILED_RULES))
 
-    def _split(
-        self, judged: DataFrame, schema: StructType, now: datetime
-    ) -> tuple[DataFrame, DataFrame]:
+    def _split(self, judged: DataFrame, schema: StructType, now: datetime) -> Split:
         """The rows for the bronze table and those for the quarantine."""
         stamped = with_ingestion_metadata(judged, [*schema.names, RESCUED], self.source_name, now)
-        passed = F.size(FAILED_RULES) == 0
-        verdict = {
-            columns.QUARANTINE_REASON: F.lit(QUARANTINE_REASON_TEXT),
-            columns.QUARANTINED_AT: time_literal(now),
-        }
+        valid, rejected = split_judged(stamped, now)
         if LINE in judged.columns:
-            unreadable = F.array_contains(FAILED_RULES, SCHEMA_RULE)
-            verdict[columns.RAW_PAYLOAD] = F.col(LINE)
-            verdict[RECORD_HASH] = F.when(unreadable, F.sha2(LINE, 256)).otherwise(F.col(RECORD_HASH))
+            # An unreadable line has no fields to tell it from another, so its text is hashed.
+            of_text = F.when(F.array_contains(FAILED_RULES, SCHEMA_RULE), F.sha2(LINE, 256))
+            rejected = rejected.withColumn(RECORD_HASH, F.coalesce(of_text, RECORD_HASH))
         # The few rejects of each task are gathered, or each would become a tiny file.
-        rejected = stamped.where(~passed).withColumns(verdict).drop(LINE).hint("rebalance")
-        return stamped.where(passed).drop(FAILED_RULES, LINE), rejected
+        rejected = rejected.withColumnRenamed(LINE, columns.RAW_PAYLOAD).hint("rebalance")
+        return Split(valid.drop(LINE), rejected)
 
 
 def ingest(

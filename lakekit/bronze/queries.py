@@ -4,8 +4,9 @@ The datasets are only read. Tables are written to a scratch warehouse, and read
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakekit.bronze.decoders import JsonDecoder, RowDecoder
+from lakekit.bronze.decoders import HeaderCsvDecoder, JsonDecoder, RowDecoder
 from lakekit.bronze.job import BronzeJob
 from lakekit.bronze.lineage import redeliveries, with_ingestion_metadata
 from lakekit.bronze.schema import SchemaStore, describe_json_fields, json_columns
@@ -16,8 +17,10 @@ from lakekit.columns import (
     RECORD_HASH,
     SOURCE_FILE,
     SOURCE_NAME,
+    named,
 )
 from lakekit.functions.json_values import JSON_SETTINGS
+from lakekit.operators.rules import split_by_rules
 from lakekit.retail import EVENT_FIELDS, EVENT_RULES, RUN_TIME, TRANSACTION_COLUMNS
 from lakekit.session import checkpointed, default_settings
 from lakekit.sources.datasets import dataset_path, read_dataset
@@ -44,6 +47,20 @@ def inferred_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select("field_name", "data_type", "value_count", "first_seen")
 
 
+def inferred_customer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns, types and filled values of the CSV feed when it is ingested without a schema."""
+    feed = LineArchive(dataset_path(data_dir, "landing_customers"))
+    job = BronzeJob(feed, HeaderCsvDecoder(), Warehouse.scratch(spark, "bronze"), "customers")
+    job.drain()
+    columns = [
+        F.struct(F.lit(f.name), F.lit(f.dataType.simpleString()), F.count(named(f.name)))
+        for f in job.schemas.load()
+    ]
+    layout = "array<struct<column_name: string, data_type: string, value_count: bigint>>"
+    described = job.bronze.read().agg(F.array(*columns).cast(layout).alias("columns"))
+    return described.select(F.inline("columns"))
+
+
 def ingested_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table of a typed Parquet feed without rules, which takes every row as it is."""
     feed = RecordFiles(dataset_path(data_dir, "events"), "parquet")
@@ -59,6 +76,13 @@ def transaction_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stamped.select("transaction_id", RECORD_HASH)
 
 
+def invalid_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that were loaded into bronze without rules, and that the rules would reject."""
+    events = read_dataset(spark, data_dir, "events_bronze")
+    rejected = split_by_rules(events, EVENT_RULES, RUN_TIME).rejected
+    return rejected.select("id", "event_time", "amount", SOURCE_FILE, RECORD_HASH, FAILED_RULES)
+
+
 def redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze events that were delivered more than once, and where they first came from."""
     return redeliveries(read_dataset(spark, data_dir, "events_bronze"))

@@ -89,6 +89,14 @@ TRANSACTION_HASHES = f"""
 SELECT transaction_id, {fingerprint_of(_TRANSACTION_JSON)} AS _record_hash FROM transactions_silver
 """
 
+INVALID_STORED_EVENTS = """
+SELECT id, event_time, amount, _source_file, _record_hash,
+       if(id <> '', [], ['id']) || if(event_time IS NOT NULL, [], ['event_time'])
+           || if(amount >= 0 AND NOT isnan(amount), [], ['amount']) AS _failed_rules
+FROM events_bronze
+WHERE len(_failed_rules) > 0
+"""
+
 REDELIVERED_EVENTS = """
 SELECT _record_hash, count(*) AS deliveries, count(DISTINCT _source_file) AS file_count,
        min(_ingestion_timestamp) AS first_ingested, max(_ingestion_timestamp) AS last_ingested,

@@ -1,0 +1,305 @@
+"""The command line: one command per job, on the tables of one warehouse."""
+
+import argparse
+import json
+import logging
+import sys
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame
+
+from lakekit.bronze.job import ingest
+from lakekit.columns import INGESTED_AT, INGESTION_ORDER
+from lakekit.fraud.features import LABEL
+from lakekit.fraud.job import train
+from lakekit.fraud.search import DEFAULT_TRIALS
+from lakekit.fraud.tracking import ModelStore
+from lakekit.gold.features import transaction_features
+from lakekit.gold.job import build_gold, control_totals, publish
+from lakekit.maintenance.clones import clone
+from lakekit.maintenance.job import MaintenanceError, Upkeep, maintain
+from lakekit.maintenance.retention import DEFAULT_RETAIN_HOURS, vacuum
+from lakekit.maintenance.stats import describe_tables
+from lakekit.operators.history import current_rows
+from lakekit.operators.scd2 import MergeSpec
+from lakekit.plans.nightly import STAGES, NightlyRun
+from lakekit.plans.stages import FAILED
+from lakekit.quality.expectations import SILVER_SUITE
+from lakekit.quality.job import REPORTS_TABLE, QualityGateError, QualityJob
+from lakekit.quality.profile import profile_numeric
+from lakekit.quality.targets import DEFAULT_MAX_LAG_MINUTES
+from lakekit.session import build_session
+from lakekit.silver.job import DEFAULT_BATCH_SIZE, SilverJob
+from lakekit.sources.feeds import LineFiles
+from lakekit.sources.table import TableError
+from lakekit.sources.warehouse import Warehouse
+from lakekit.streaming.batches import DEFAULT_TRIGGER_INTERVAL
+
+Handler = Callable[[Warehouse, Namespace], int | None]
+
+_PARSER = argparse.ArgumentParser(prog="lakekit", description=__doc__)
+_PARSER.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+_COMMANDS = _PARSER.add_subparsers(required=True, metavar="command")
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit code is 1 if a table, a gate or a stage reports a failure."""
+    options = _PARSER.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lakekit").setLevel(logging.INFO)
+    try:
+        return options.handler(Warehouse(build_session(), options.warehouse), options) or 0
+    except (TableError, QualityGateError, MaintenanceError) as error:
+        print(error, file=sys.stderr)
+        return 1
+
+
+def _command(name: str, *arguments: tuple[str, dict]) -> Callable[[Handler], Handler]:
+    """Register the decorated function as a command; its docstring is the help text."""
+
+    def register(handler: Handler) -> Handler:
+        parser = _COMMANDS.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        for flag, settings in arguments:
+            parser.add_argument(flag, **settings)
+        parser.set_defaults(handler=handler)
+        return handler
+
+    return register
+
+
+def _arg(flag: str, **settings: object) -> tuple[str, dict]:
+    return flag, settings
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _time(text: str) -> datetime:
+    """An ISO time as UTC, which it is taken to be unless it names a zone."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _print(report: DataFrame) -> None:
+    """Print a report of a few rows, each as one line of JSON."""
+    for row in report.collect():
+        print(json.dumps(row.asDict(), default=str))
+
+
+@_command("adopt", _arg("table"), _arg("path"))
+def _adopt(warehouse: Warehouse, options: Namespace) -> None:
+    """Make a table of existing Parquet files, without copying them."""
+    warehouse.table(options.table).adopt(options.path)
+
+
+@_command(
+    "ingest",
+    _arg("path", help="the landing folder"),
+    _arg("source", help="the feed's name, which starts the names of its two tables"),
+    _arg("--format", default="json", choices=("json", "csv", "text", "parquet", "orc", "xml")),
+    _arg("--schema", help="declared fields, such as 'id string, amount double'"),
+    _arg("--rule", type=_pair, action="append", default=[], metavar="NAME=CONDITION"),
+    _arg("--option", type=_pair, action="append", default=[], metavar="NAME=VALUE"),
+    _arg("--trigger", default=DEFAULT_TRIGGER_INTERVAL, help="the time between batches"),
+    _arg("--once", action="store_true", help="stop when the present files are in"),
+)
+def _ingest(warehouse: Warehouse, options: Namespace) -> None:
+    """Stream landed files into a bronze table and a quarantine."""
+    ingest(
+        options.path,
+        warehouse,
+        options.source,
+        file_format=options.format,
+        rules=options.rule,
+        schema=options.schema,
+        trigger_interval=None if options.once else options.trigger,
+        options=dict(options.option),
+    ).awaitTermination()
+
+
+@_command(
+    "merge",
+    _arg("source"),
+    _arg("target"),
+    _arg("--keys", nargs="+", required=True),
+    _arg("--tracked", nargs="+", required=True, help="columns whose change starts a version"),
+    _arg("--stale-by", help="discard records that are older in this column than the stored row"),
+    _arg("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="0 takes all rows at once"),
+    _arg("--rebuild", action="store_true", help="derive the whole history anew from the source"),
+)
+def _merge(warehouse: Warehouse, options: Namespace) -> None:
+    """Cleanse the new rows of a bronze table and merge them into a table of versions."""
+    order = (options.stale_by, *INGESTION_ORDER) if options.stale_by else INGESTION_ORDER
+    spec = MergeSpec(options.keys, options.tracked, order, options.stale_by)
+    source, target = warehouse.table(options.source), warehouse.table(options.target)
+    job = SilverJob(source, target, spec, options.batch_size or None)
+    if options.rebuild:
+        job.rebuild()
+        return
+    if target.latest() and INGESTED_AT in target.version().content.schema.names:
+        job.resume_from_target()
+    job.catch_up()
+
+
+@_command(
+    "gold",
+    _arg("--transactions", default="transactions_silver"),
+    _arg("--customers", default="customers_silver"),
+    _arg("--snapshot-date", type=date.fromisoformat, help="default: today"),
+)
+def _gold(warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild the four gold tables and print their control totals."""
+    silver = (warehouse.table(name).read() for name in (options.transactions, options.customers))
+    build_gold(*silver, warehouse, options.snapshot_date)
+    _print(control_totals(warehouse))
+
+
+@_command(
+    "features",
+    _arg("target"),
+    _arg("--transactions", default="transactions_silver"),
+    _arg("--customers", default="customers_silver"),
+    _arg("--labels", help="a table with one row of labels per transaction_id"),
+)
+def _features(warehouse: Warehouse, options: Namespace) -> None:
+    """Build a table of risk signals per transaction."""
+    sales = current_rows(warehouse.table(options.transactions).read())
+    labels = warehouse.table(options.labels).read() if options.labels else None
+    signals = transaction_features(sales, warehouse.table(options.customers).read(), labels)
+    publish(signals, warehouse.table(options.target))
+
+
+@_command(
+    "check",
+    _arg("table"),
+    _arg("--suite", type=Path, help="a JSON list of expectations; default: the silver suite"),
+    _arg("--current-only", action="store_true", help="leave out closed versions"),
+    _arg("--time-column", help="also check the freshness of this column"),
+    _arg("--max-lag-minutes", type=int, default=DEFAULT_MAX_LAG_MINUTES),
+    _arg("--at", type=_time, help="the time of the check; default: now"),
+    _arg("--fail-on-error", action="store_true"),
+)
+def _check(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a suite of checks on a table and store the report."""
+    rows = warehouse.table(options.table).read()
+    rows = current_rows(rows) if options.current_only else rows
+    suite = json.loads(options.suite.read_text()) if options.suite else SILVER_SUITE
+    job = QualityJob(warehouse.table(REPORTS_TABLE))
+    settings = {"suite": suite, "at": options.at, "fail_on_error": options.fail_on_error}
+    if options.time_column:
+        settings["max_lag_minutes"] = options.max_lag_minutes
+        result, age = job.inspect(rows, options.table, options.time_column, **settings)
+        report = {**result.report_row(), **age.asDict()}
+    else:
+        report = job.validate(rows, options.table, **settings).report_row()
+    print(json.dumps(report, default=str))
+
+
+@_command("profile", _arg("table"))
+def _profile(warehouse: Warehouse, options: Namespace) -> None:
+    """Print statistics of a table's numeric columns."""
+    _print(profile_numeric(warehouse.table(options.table).read()))
+
+
+@_command(
+    "train",
+    _arg("table"),
+    _arg("--label", default=LABEL),
+    _arg("--features", nargs="+", help="default: the numeric columns that are no ids"),
+    _arg("--trials", type=int, default=DEFAULT_TRIALS),
+)
+def _train(warehouse: Warehouse, options: Namespace) -> None:
+    """Search parameters, then fit, evaluate, log and save the fraud model."""
+    rows = warehouse.table(options.table).read()
+    run = train(rows, warehouse, options.table, options.label, options.trials, options.features)
+    print(json.dumps({"run_id": run.run_id, "model_version": run.model_version, **run.metrics}))
+
+
+@_command(
+    "score",
+    _arg("table"),
+    _arg("target"),
+    _arg("--model-version", type=int, help="default: the newest"),
+)
+def _score(warehouse: Warehouse, options: Namespace) -> None:
+    """Score the current rows of a feature table with a saved model."""
+    model = ModelStore(warehouse).load(options.model_version)
+    rows = current_rows(warehouse.table(options.table).read())
+    publish(model.score(rows), warehouse.table(options.target))
+
+
+@_command(
+    "maintain",
+    _arg("tables", nargs="+"),
+    _arg("--cluster-by", nargs="+", default=()),
+    _arg("--retain-hours", type=float, default=DEFAULT_RETAIN_HOURS),
+)
+def _maintain(warehouse: Warehouse, options: Namespace) -> None:
+    """Compact or cluster tables, expire their old versions and print their statistics."""
+    upkeep = Upkeep(options.cluster_by, options.retain_hours)
+    _print(maintain(warehouse, dict.fromkeys(options.tables, upkeep)))
+
+
+@_command(
+    "vacuum",
+    _arg("table"),
+    _arg("--retain-hours", type=float, default=DEFAULT_RETAIN_HOURS),
+    _arg("--dry-run", action="store_true"),
+)
+def _vacuum(warehouse: Warehouse, options: Namespace) -> None:
+    """Expire a table's old versions and print the files that nothing needs any more."""
+    report = vacuum(warehouse.table(options.table), options.retain_hours, dry_run=options.dry_run)
+    for path in report.released:
+        print(path)
+
+
+@_command("history", _arg("table"), _arg("--limit", type=int, default=10))
+def _history(warehouse: Warehouse, options: Namespace) -> None:
+    """Print a table's latest versions."""
+    _print(warehouse.table(options.table).history(options.limit))
+
+
+@_command("stats", _arg("tables", nargs="+"))
+def _stats(warehouse: Warehouse, options: Namespace) -> None:
+    """Print the place, age, size and properties of tables."""
+    _print(describe_tables([warehouse.table(name) for name in options.tables]))
+
+
+@_command("restore", _arg("table"), _arg("--version", type=int), _arg("--as-of", type=_time))
+def _restore(warehouse: Warehouse, options: Namespace) -> None:
+    """Bring back an earlier version of a table, as a new version."""
+    if options.version is None and options.as_of is None:
+        _PARSER.error("restore needs --version or --as-of")
+    warehouse.table(options.table).restore(options.version, options.as_of)
+
+
+@_command("clone", _arg("source"), _arg("target"), _arg("--deep", action="store_true"))
+def _clone(warehouse: Warehouse, options: Namespace) -> None:
+    """Copy a table: its files too if deep, else only their list."""
+    clone(warehouse.table(options.source), warehouse.table(options.target), options.deep)
+
+
+@_command(
+    "nightly",
+    _arg("path", help="the landing folder of the payment events"),
+    _arg("--run-time", type=_time, required=True, help="names the night; repeat it to repair one"),
+    _arg("--stage", choices=[stage.name for stage in STAGES], help="run only this stage"),
+    _arg("--trials", type=int, default=DEFAULT_TRIALS),
+    _arg("--retry-seconds", type=float, default=300, help="the wait before a stage is retried"),
+)
+def _nightly(warehouse: Warehouse, options: Namespace) -> int:
+    """Run the stages of a night that have not succeeded yet."""
+    night = NightlyRun(LineFiles(options.path), warehouse, options.run_time, options.trials)
+    if options.stage:
+        print(json.dumps({"stage": options.stage, "row_count": night.run_stage(options.stage)}))
+        return 0
+    outcomes = night.start(options.retry_seconds)
+    _print(night.outcomes())
+    return int(any(outcome.status == FAILED for outcome in outcomes))

@@ -10,18 +10,31 @@ from pyspark.sql import functions as F
 
 from lakekit.columns import DATA_FILE
 from lakekit.maintenance.layout import cluster
+from lakekit.maintenance.stats import file_ranges
 from lakekit.retail import RUN_TIME
+from lakekit.sources.table import VersionedTable
 from lakekit.sources.warehouse import Warehouse
 
+CLUSTER_COLUMNS = ("merchant_id", "transaction_date")
+MIN_FILES = 16
+
+
+def _clustered(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> VersionedTable:
+    table = Warehouse.scratch(spark, "maintenance").adopt(data_dir, "transactions_silver", RUN_TIME)
+    cluster(table, columns, min_files=MIN_FILES, at=RUN_TIME)
+    return table
+
 
 def clustered_transactions(
-    spark: SparkSession,
-    data_dir: str,
-    columns: Sequence[str] = ("merchant_id", "transaction_date"),
-    min_files: int = 16,
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = CLUSTER_COLUMNS
 ) -> DataFrame:
     """All transaction versions after clustering, each with the name of the file that holds it."""
-    table = Warehouse.scratch(spark, "maintenance").adopt(data_dir, "transactions_silver", RUN_TIME)
-    cluster(table, columns, min_files=min_files, at=RUN_TIME)
-    file_name = F.substring_index(DATA_FILE, "/", -1)
-    return table.read(with_file=True).withColumn("file_name", file_name).drop(DATA_FILE)
+    rows = _clustered(spark, data_dir, columns).read(with_file=True)
+    return rows.withColumn("file_name", F.substring_index(DATA_FILE, "/", -1)).drop(DATA_FILE)
+
+
+def clustered_file_ranges(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = CLUSTER_COLUMNS
+) -> DataFrame:
+    """The range of the cluster columns in each file of the clustered transactions."""
+    return file_ranges(_clustered(spark, data_dir, columns), columns)

@@ -1,4 +1,4 @@
-"""Describe stored tables from their version records and file listings, without reading rows."""
+"""Describe stored tables, their partitions and their files."""
 
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -6,6 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.columns import DATA_FILE, named
 from lakekit.sources.datasets import summary_frame
 from lakekit.sources.table import VersionedTable
 
@@ -20,7 +21,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def table_stats(table: VersionedTable) -> dict:
-    """The place, age, size and properties of the table's newest version."""
+    """The place, age, size and properties of the table's newest version. Reads no rows."""
     latest = table.version()
     content = latest.content
     return {
@@ -64,3 +65,17 @@ def partition_stats(table: VersionedTable, number: int | None = None) -> DataFra
         for place, name in enumerate(content.partition_by)
     ]
     return partitions.select(*values, "num_files", "size_in_bytes")
+
+
+def file_ranges(table: VersionedTable, columns: Sequence[str]) -> DataFrame:
+    """Each file's rows, and its least and greatest value of each of the columns.
+
+    A filter skips the files whose range it misses, so this shows what clustering has achieved.
+    """
+    ends = [
+        end(named(column)).alias(f"{name}_{column}")
+        for column in columns
+        for name, end in (("min", F.min), ("max", F.max))
+    ]
+    by_file = table.read(with_file=True).groupBy(F.col(DATA_FILE).alias("file"))
+    return by_file.agg(F.count(F.lit(1)).alias("row_count"), *ends)

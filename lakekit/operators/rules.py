@@ -1,11 +1,17 @@
-"""Named conditions that a record has to meet."""
+"""Named conditions that a record has to meet, and the quarantine of those that do not."""
 
 from collections.abc import Iterable
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.columns import FAILED_RULES, QUARANTINE_REASON, QUARANTINED_AT
+from lakekit.functions.times import time_literal, utc_now
+
+QUARANTINE_REASON_TEXT = "Failed validation rules"
+
 
 class Rule(NamedTuple):
     """A SQL condition under the name by which reports list it."""
@@ -18,7 +24,28 @@ class Rule(NamedTuple):
         return ~F.expr(self.condition).eqNullSafe(True)
 
 
-def broken_rules(rules: Iterable[Rule]) -> Column:
+class Split(NamedTuple):
+    """Every row of the input is in exactly one of the two."""
+
+    valid: DataFrame
+    rejected: DataFrame
+
+
+def broken_rules(rules: Iterable[tuple[str, str]]) -> Column:
     """The names of the rules that a row breaks, in the given order; empty for a valid row."""
-    names = [F.when(rule.broken(), rule.name) for rule in rules]
+    names = [F.when(Rule(name, condition).broken(), name) for name, condition in rules]
     return F.array_compact(F.array(*names).cast("array<string>"))
+
+
+def split_by_rules(
+    rows: DataFrame, rules: Iterable[tuple[str, str]], at: datetime | None = None
+) -> Split:
+    """The rows that meet all rules, and the others with the rules they broke and the time."""
+    return split_judged(rows.withColumn(FAILED_RULES, broken_rules(rules)), at or utc_now())
+
+
+def split_judged(rows: DataFrame, at: datetime) -> Split:
+    """`split_by_rules` for rows that have their `_failed_rules` already."""
+    passed = F.size(FAILED_RULES) == 0
+    verdict = {QUARANTINE_REASON: F.lit(QUARANTINE_REASON_TEXT), QUARANTINED_AT: time_literal(at)}
+    return Split(rows.where(passed).drop(FAILED_RULES), rows.where(~passed).withColumns(verdict))

@@ -4,6 +4,8 @@ import logging
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import count
 
 from lakekit.quality.job import QualityGateError
 from lakekit.sources.storage import Ledger
@@ -22,10 +24,9 @@ OUTCOME_SCHEMA = """
 
 @dataclass(frozen=True)
 class Stage:
-    """A step that is safe to repeat. Its action tells how many rows it has dealt with."""
+    """A step that is safe to repeat, and the step that must have succeeded before it."""
 
     name: str
-    action: Callable[[], int]
     needs: str | None = None
     retries: int = 0
 
@@ -42,10 +43,13 @@ class Outcome:
     error: str | None = None
 
 
-def run_stages(stages: Iterable[Stage], journal: Ledger, retry_seconds: float = 0) -> list[Outcome]:
+def run_stages(
+    stages: Iterable[Stage], run: Callable[[str], int], journal: Ledger, retry_seconds: float = 0
+) -> list[Outcome]:
     """Run each stage that has not succeeded yet, provided that the one it needs has.
 
-    Every outcome goes into `journal` at once, which is all that a later start needs to resume.
+    `run` takes a stage's name and tells how many rows it has dealt with. Every outcome goes into
+    `journal` at once, which is all that a later start needs to resume.
     """
     earlier = [Outcome(**record) for record in journal]
     start_no = 1 + max((outcome.start_no for outcome in earlier), default=0)
@@ -57,7 +61,7 @@ def run_stages(stages: Iterable[Stage], journal: Ledger, retry_seconds: float =
         elif stage.needs and stage.needs not in done:
             outcome = Outcome(start_no, stage.name, SKIPPED)
         else:
-            outcome = _attempt(stage, start_no, retry_seconds)
+            outcome = _attempt(stage, run, start_no, retry_seconds)
         if outcome.status == SUCCEEDED:
             done[stage.name] = outcome.row_count
         journal.append(asdict(outcome))
@@ -65,15 +69,18 @@ def run_stages(stages: Iterable[Stage], journal: Ledger, retry_seconds: float =
     return outcomes
 
 
-def _attempt(stage: Stage, start_no: int, retry_seconds: float, attempt: int = 1) -> Outcome:
+def _attempt(
+    stage: Stage, run: Callable[[str], int], start_no: int, retry_seconds: float
+) -> Outcome:
     """Try the stage, again after a crash while retries are left. A failed gate is final."""
-    try:
-        return Outcome(start_no, stage.name, SUCCEEDED, attempt, stage.action())
-    except QualityGateError as error:
-        return Outcome(start_no, stage.name, FAILED, attempt, error.result.total_rows, str(error))
-    except Exception as error:
-        log.exception("attempt %d of %s crashed", attempt, stage.name)
-        if attempt > stage.retries:
-            return Outcome(start_no, stage.name, FAILED, attempt, error=repr(error))
-    time.sleep(retry_seconds)
-    return _attempt(stage, start_no, retry_seconds, attempt + 1)
+    for attempt in count(1):
+        outcome = partial(Outcome, start_no, stage.name, attempts=attempt)
+        try:
+            return outcome(SUCCEEDED, row_count=run(stage.name))
+        except QualityGateError as error:
+            return outcome(FAILED, row_count=error.result.total_rows, error=str(error))
+        except Exception as error:
+            log.exception("attempt %d of %s crashed", attempt, stage.name)
+            if attempt > stage.retries:
+                return outcome(FAILED, error=repr(error))
+        time.sleep(retry_seconds)

@@ -17,7 +17,7 @@ from lakekit.quality import profile, targets
 from lakekit.quality.expectations import expect
 from lakekit.quality.job import REPORTS_TABLE, GatedLoader, QualityJob
 from lakekit.quality.registry import ColumnStatus, compare_layout
-from lakekit.retail import RUN_TIME
+from lakekit.retail import RUN_TIME, SNAPSHOT_DATE, STATUSES
 from lakekit.sources.datasets import read_dataset, summary_frame
 from lakekit.sources.warehouse import Warehouse
 
@@ -58,6 +58,15 @@ DAILY_LOAD_SUITE = (
         "column_values_to_be_between", column="amount", min_value=0, max_value=10**6, mostly=0.99
     ),
 )
+TRANSACTION_SUITE = (
+    expect("column_values_to_not_be_null", column="transaction_id", mostly=0.99),
+    expect("column_values_to_be_unique", column="transaction_id"),
+    expect("compound_columns_to_be_unique", column_list=["transaction_id", VALID_FROM]),
+    expect("column_values_to_be_in_set", column="status", value_set=STATUSES, mostly=0.99),
+    expect("column_values_to_match_regex", column="channel", regex="[a-z_]+", whole=True),
+    expect("column_values_to_be_between", column="amount", min_value=0, max_value=10**6),
+    expect("column_values_to_be_between", column="transaction_date", max_value=SNAPSHOT_DATE),
+)
 
 
 def _live_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,6 +105,19 @@ def event_checks(
     return summary_frame(spark, rows, schema)
 
 
+def transaction_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What gold relies on in the current transactions: each check, and the rows that fail it."""
+    name = "transactions_silver"
+    sales = _live_rows(spark, data_dir, name)
+    result = _job(spark).validate(sales, name, TRANSACTION_SUITE, RUN_TIME)
+    rows = [
+        {"check_no": number, **check._asdict(), "expectation": check.expectation["expectation"]}
+        for number, check in enumerate(result.checks, start=1)
+    ]
+    schema = "check_no int, expectation string, observed double, success boolean"
+    return summary_frame(spark, rows, schema)
+
+
 def suite_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring table after the standard suite has run on three tables."""
     job = _job(spark)
@@ -120,7 +142,7 @@ def gated_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
                 "load_rows": row_count,
                 "checks_failed": len(result.failures),
                 "rolled_back": not result.passed,
-                "table_rows": loader.table.version().content.row_count,
+                "table_rows": loader.table.row_count(),
             }
         )
     schema = """

@@ -52,6 +52,32 @@ SELECT load_date, load_rows, checks_failed, checks_failed > 0 AS rolled_back, ta
 FROM loads JOIN kept USING (turn)
 """
 
+TRANSACTION_CHECKS = """
+WITH sales AS (
+    SELECT *, count(transaction_id) OVER (PARTITION BY transaction_id) AS same_id,
+           count(transaction_id) OVER (PARTITION BY transaction_id, _valid_from) AS same_version
+    FROM transactions_silver WHERE _is_current
+), checks(check_no, name, bad, allowed) AS (
+    SELECT 1, 'column_values_to_not_be_null', count(*) - count(transaction_id), count(*) // 100
+    FROM sales
+    UNION ALL SELECT 2, 'column_values_to_be_unique', count(*) FILTER (same_id > 1), 0 FROM sales
+    UNION ALL SELECT 3, 'compound_columns_to_be_unique', count(*) FILTER (same_version > 1), 0
+    FROM sales
+    UNION ALL SELECT 4, 'column_values_to_be_in_set',
+        count(*) FILTER (status NOT IN ('pending', 'completed', 'failed', 'cancelled', 'refunded')),
+        count(status) // 100 FROM sales
+    UNION ALL SELECT 5, 'column_values_to_match_regex',
+        count(*) FILTER (NOT regexp_full_match(channel, '[a-z_]+')), 0 FROM sales
+    UNION ALL SELECT 6, 'column_values_to_be_between',
+        count(*) FILTER (amount NOT BETWEEN 0 AND 1000000), 0 FROM sales
+    UNION ALL SELECT 7, 'column_values_to_be_between',
+        count(*) FILTER (transaction_date > DATE '2025-06-30'), 0 FROM sales
+)
+SELECT check_no, 'expect_' || name AS expectation, bad::DOUBLE AS observed,
+       bad <= allowed AS success
+FROM checks
+"""
+
 LAYER_FRESHNESS = _stacked(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, {limit} AS limit_minutes,

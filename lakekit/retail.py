@@ -27,6 +27,9 @@ CUSTOMER_VERSIONS = MergeSpec(
     keys=("customer_id",), tracked=("full_name", "email", "region", "tier")
 )
 
+# What has become of a payment event or a transaction.
+STATUSES = ("pending", "completed", "failed", "cancelled", "refunded")
+
 TRANSACTION_COLUMNS = (
     "transaction_id",
     "transaction_date",

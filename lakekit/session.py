@@ -14,16 +14,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Splits a hot join key over several tasks even where that costs one more shuffle.
 SPLIT_HOT_JOIN_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-DEFAULT_SETTINGS = {
+# Fixed when Spark starts. The last two let micro-batches and merges reuse their compiled code.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
-    # Micro-batches and merges repeat their plans; these two let them reuse the compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Applied only where the cluster or the caller has not chosen otherwise.
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     **SPLIT_HOT_JOIN_KEYS,
 }
 
@@ -31,19 +34,27 @@ DEFAULT_SETTINGS = {
 def build_session(name: str = "lakekit", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for; `settings` win over them."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_missing(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session does not set itself, and tell which they were."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, except those that the session sets itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    applied = _set_missing(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 

@@ -184,7 +184,7 @@ def transaction_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def caught_up_transactions(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """The transaction versions after working off the backlog in equal batches, a minute apart."""
     job = _transaction_job(spark, data_dir)
-    job.batch_size = max(1, ceil(job.source.version().content.row_count / batches))
+    job.batch_size = max(1, ceil(job.source.row_count() / batches))
     run_times = (RUN_TIME + timedelta(minutes=number) for number in count(1))
     job.catch_up(lambda: next(run_times))
     return job.versions().select(*TRANSACTION_COLUMNS, *_PERIOD)

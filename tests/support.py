@@ -1,12 +1,13 @@
 """Helpers that the tests share."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakekit.sources.datasets import summary_frame
@@ -31,6 +32,23 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return summary_frame(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
 
 
+def results(
+    spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, ddl: str = "string"
+) -> dict:
+    """What a column function gives for each of the inputs."""
+    rows = frame(spark, f"input {ddl}", ((value,) for value in inputs))
+    return dict(rows.select("input", function(F.col("input"))).collect())
+
+
+class Crash(Exception):
+    """Stands for a job that dies."""
+
+
+def crash(*_args: object, **_kwargs: object) -> None:
+    """Takes the place of the method at which a job is to die."""
+    raise Crash
+
+
 def _sort_key(value: object) -> str:
     if isinstance(value, float):
         return f"{value + 0.0:.6e}"
@@ -38,7 +56,7 @@ def _sort_key(value: object) -> str:
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
-    """The rows as tuples, sorted by their exact values first so that float noise cannot reorder them."""
+    """The rows as tuples, sorted by their exact values first, so float noise cannot mix them up."""
 
     def key(row: tuple) -> tuple:
         exact = ["" if isinstance(value, float) else _sort_key(value) for value in row]
