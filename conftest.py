@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from lakekit.operators import joins
 from lakekit.session import build_session
 from lakekit.sources.warehouse import Warehouse
+from tests.odd_tables import write_odd_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -41,6 +43,34 @@ def data_dir(samples: Path, pytestconfig: pytest.Config) -> str:
     return str(samples / pytestconfig.getoption("--sample"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small made-up datasets that are full of nulls, repeats, ties and extreme values."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, like=samples / "sf0.001")
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """The sample datasets, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(
+    spark: SparkSession, request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch
+) -> Iterator[None]:
+    """Once as with small batches, and once as if nothing were small enough to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    if request.param == "shuffle":
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+        spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse, at a path whose characters need escaping in a URI."""

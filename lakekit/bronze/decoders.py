@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from lakekit.columns import RESCUED, SOURCE_FILE, SOURCE_LINE, named
 from lakekit.functions import csv_values, json_values
 from lakekit.functions.parsing import ISO_UTC_FORMAT, parse_time
 from lakekit.functions.times import epoch_micros
+from lakekit.operators.joins import broadcast_if_small
+from lakekit.session import checkpointed
 from lakekit.sources.feeds import LINE, PROVENANCE
 from lakekit.sources.schemas import conflicts
 
@@ -52,6 +55,9 @@ def _json_unless_empty(values: Column) -> Column:
 class Decoder(ABC):
     """Reads one format. `declared` fixes the types of some or all fields."""
 
+    # Whether `discover` reads the parsed records, so that they are worth keeping for `records`.
+    reads_twice: ClassVar[bool] = False
+
     def __init__(self, declared: T.StructType | str | None = None):
         schema = T.StructType.fromDDL(declared) if isinstance(declared, str) else declared
         self.declared = schema or T.StructType()
@@ -78,6 +84,8 @@ class JsonDecoder(Decoder):
     Only a record whose shape does not fit the stored schema is taken apart field by field.
     """
 
+    reads_twice = True
+
     def parse(self, batch: DataFrame) -> DataFrame:
         lines = batch.where(~is_blank(F.col(LINE)))
         return lines.withColumn(SHAPE, F.schema_of_variant(json_values.parse_whole(F.col(LINE))))
@@ -176,6 +184,8 @@ class CsvDecoder(Decoder):
 class HeaderCsvDecoder(CsvDecoder):
     """CSV whose columns are named by each file's own header, and typed by their values."""
 
+    reads_twice = True
+
     def parse(self, batch: DataFrame) -> DataFrame:
         names = F.col("_names")
         headers = batch.where(F.col(SOURCE_LINE) == 1).select(
@@ -186,7 +196,7 @@ class HeaderCsvDecoder(CsvDecoder):
         return (
             super()
             .parse(batch)
-            .join(headers, SOURCE_FILE, "left")
+            .join(broadcast_if_small(checkpointed(headers)), SOURCE_FILE, "left")
             .withColumn(FIELDS, F.when(complete, F.map_from_arrays(names, FIELDS)))
             .drop("_names")
         )

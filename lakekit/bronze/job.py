@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from lakekit.columns import FAILED_RULES, RECORD_HASH, RESCUED, named
 from lakekit.functions.json_values import JSON_SETTINGS
 from lakekit.functions.times import MICROSECOND, utc_now
 from lakekit.operators.rules import Split, broken_rules, split_judged
-from lakekit.session import cached, default_settings
+from lakekit.session import WRITE_UNSORTED, cached, default_settings, listing_settings
 from lakekit.sources.datasets import empty_frame
 from lakekit.sources.feeds import LINE, PROVENANCE, Feed, LineFiles, RecordFiles
 from lakekit.sources.versions import Batch
@@ -30,7 +31,7 @@ log = logging.getLogger(__name__)
 SCHEMA_RULE = "schema"
 
 # A value that a rule cannot convert must fail that rule, not the whole stream.
-_BATCH_SETTINGS = {**JSON_SETTINGS, "spark.sql.ansi.enabled": "false"}
+_BATCH_SETTINGS = {**JSON_SETTINGS, **WRITE_UNSORTED, "spark.sql.ansi.enabled": "false"}
 
 
 class BronzeJob:
@@ -38,6 +39,9 @@ class BronzeJob:
 
     One stream fills both tables, so the files are read once and every record lands in exactly one
     of the two. New fields widen the stored schema before the batch that brings them is written.
+
+    A rule on a field that is neither declared nor sent yet stops the job before it writes, since
+    a misspelt name would otherwise quarantine the whole feed.
     """
 
     def __init__(
@@ -70,13 +74,14 @@ class BronzeJob:
 
     def drain(self) -> None:
         """Ingest the files that have arrived so far, and return."""
-        self.start(trigger_interval=None).awaitTermination()
+        with default_settings(self.bronze.spark, listing_settings(self.bronze.spark)):
+            self.start(trigger_interval=None).awaitTermination()
 
     def _create_tables(self, schema: StructType) -> None:
-        working = StructType.fromDDL(f"{self.feed.columns}, {RESCUED} string, {READABLE} boolean")
-        nothing = empty_frame(self.bronze.spark, StructType([*schema, *working]))
+        own = f"{RESCUED} string, {self.feed.columns}, {FAILED_RULES} array<string>"
+        nothing = empty_frame(self.bronze.spark, StructType([*schema, *StructType.fromDDL(own)]))
         now = self.clock()
-        valid, rejected = self._split(self._judged(nothing, schema), schema, now)
+        valid, rejected = self._split(nothing, schema, now)
         for table, rows in ((self.quarantine, rejected), (self.bronze, valid)):
             table.create(rows.schema, partition_by=[columns.INGESTION_DATE], at=now)
 
@@ -84,23 +89,29 @@ class BronzeJob:
         # Each batch gets a later time than the last, so a high-water mark cannot skip one.
         last = self.bronze.version()
         now = max(self.clock(), last.committed_at + MICROSECOND * bool(last.number))
-        with (
-            default_settings(rows.sparkSession, _BATCH_SETTINGS),
-            cached(self.decoder.parse(self.feed.unpack(rows))) as parsed,
-        ):
+        with default_settings(rows.sparkSession, _BATCH_SETTINGS), ExitStack() as caches:
+            parsed = self.decoder.parse(self.feed.unpack(rows))
+            if self.decoder.reads_twice:
+                caches.enter_context(cached(parsed))
             schema = self.schemas.grow(self.decoder.discover(parsed, self.schemas.load()))
-            with cached(self._judged(self.decoder.records(parsed, schema), schema)) as judged:
-                valid, rejected = self._split(judged, schema, now)
-                quarantined = self.quarantine.append(rejected, at=now, batch=batch).rows_added
-                accepted = self.bronze.append(valid, at=now, batch=batch).rows_added
+            judged = self._judged(self.decoder.records(parsed, schema), schema)
+            # Lines are decoded once for both tables; typed files are cheaper to read again.
+            if LINE in judged.columns:
+                caches.enter_context(cached(judged))
+            valid, rejected = self._split(judged, schema, now)
+            quarantined = self.quarantine.append(rejected, at=now, batch=batch).rows_added
+            accepted = self.bronze.append(valid, at=now, batch=batch).rows_added
         log.info("%s: %d accepted, %d quarantined", self.source_name, accepted, quarantined)
 
     def _judged(self, records: DataFrame, schema: StructType) -> DataFrame:
-        """The columns that are stored, and the rules that each record breaks."""
+        """The columns that are stored, the rules that each record breaks, and a reject's text."""
         failed = F.when(F.col(READABLE), broken_rules(self.rules)).otherwise(F.lit([SCHEMA_RULE]))
         origin = [name for name in (*PROVENANCE, LINE) if name in records.columns]
         fields = map(named, schema.names)
-        return records.select(*fields, RESCUED, *origin, failed.alias(FAILED_RULES))
+        judged = records.select(*fields, RESCUED, *origin, failed.alias(FAILED_RULES))
+        if LINE in origin:
+            judged = judged.withColumn(LINE, F.when(F.size(FAILED_RULES) > 0, F.col(LINE)))
+        return judged
 
     def _split(self, judged: DataFrame, schema: StructType, now: datetime) -> Split:
         """The rows for the bronze table and those for the quarantine."""

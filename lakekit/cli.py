@@ -256,8 +256,7 @@ def _maintain(warehouse: Warehouse, options: Namespace) -> None:
 def _vacuum(warehouse: Warehouse, options: Namespace) -> None:
     """Expire a table's old versions and print the files that nothing needs any more."""
     report = vacuum(warehouse.table(options.table), options.retain_hours, dry_run=options.dry_run)
-    for path in report.released:
-        print(path)
+    print(json.dumps({"expired": list(report.expired), "released": report.released}))
 
 
 @_command("history", _arg("table"), _arg("--limit", type=int, default=10))

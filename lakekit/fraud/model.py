@@ -22,6 +22,9 @@ VALIDATION_SHARE = 0.2
 # level of every tree is a pass over the data, so trees that gain next to nothing are dear.
 MIN_IMPROVEMENT = 0.005
 
+# A split that gains less than this has found only floating-point error.
+_NOISE_GAIN = 1e-12
+
 _VECTOR, _LABEL, _HELD_OUT = "_vector", "_label", "_held_out"
 
 
@@ -131,6 +134,7 @@ class Trainer:
             subsamplingRate=params.subsample,
             featureSubsetStrategy=str(float(params.colsample)),
             minInstancesPerNode=max(1, math.ceil(params.min_child_weight / row_weight)),
+            minInfoGain=_NOISE_GAIN,
             validationTol=self.min_improvement,
             seed=self.seed,
         )

@@ -13,7 +13,11 @@ from lakekit.fraud.model import Trainer, TreeParams
 from lakekit.session import checkpointed, side_by_side
 
 DEFAULT_TRIALS = 30
-CONCURRENT_TRIALS = 10
+
+# Small fits mostly wait for their next job, so many can share the cluster. Each keeps its own
+# binned copy of the rows there, so large ones go two at a time.
+_FEWEST_AT_ONCE, _MOST_AT_ONCE = 2, 10
+_ROWS_PER_CORE = 500_000
 
 
 @dataclass(frozen=True)
@@ -63,29 +67,28 @@ class Trial:
 
 
 def draw_settings(count: int, seed: int) -> list[TreeParams]:
-    """A Latin hypercube: each parameter is tried once in each of `count` equal parts of its range."""
+    """A Latin hypercube: each parameter is tried once in each `count`-th part of its range."""
     chance = random.Random(seed)
-    drawn = {
-        name: [values.at((part + chance.random()) / count) for part in chance.sample(range(count), count)]
-        for name, values in SEARCH_SPACE.items()
-    }
+    drawn = {}
+    for name, values in SEARCH_SPACE.items():
+        parts = chance.sample(range(count), count)
+        drawn[name] = [values.at((part + chance.random()) / count) for part in parts]
     return [TreeParams(**dict(zip(drawn, setting))) for setting in zip(*drawn.values())]
 
 
 def search(
-    spark: SparkSession,
-    trainer: Trainer,
-    trials: int = DEFAULT_TRIALS,
-    at_once: int = CONCURRENT_TRIALS,
+    spark: SparkSession, trainer: Trainer, trials: int = DEFAULT_TRIALS, at_once: int | None = None
 ) -> list[Trial]:
     """Fit and evaluate `trials` settings, numbered from 1.
 
-    Each trial is a distributed fit of many short jobs, so `at_once` of them share the cluster.
-    Each keeps its own binned copy of the rows there; lower the number where memory is short.
+    Each trial is a distributed fit over all rows. `at_once` of them run together; by default, as
+    many as the cluster has room for.
     """
     if trials < 1:
         raise ValueError("a search needs at least one trial")
     settings = dict(enumerate(draw_settings(trials, trainer.seed), start=1))
+    room = _ROWS_PER_CORE * spark.sparkContext.defaultParallelism // trainer.row_count
+    at_once = at_once or min(max(room, _FEWEST_AT_ONCE), _MOST_AT_ONCE)
 
     def fit(number: int) -> tuple[int, DataFrame]:
         model = trainer.fit(settings[number])

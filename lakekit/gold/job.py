@@ -14,9 +14,14 @@ from lakekit.gold.customers import customer_360
 from lakekit.gold.kpis import operational_kpis
 from lakekit.gold.products import product_performance
 from lakekit.gold.revenue import daily_revenue
-from lakekit.maintenance.layout import compact
+from lakekit.maintenance.layout import merge_fragments
 from lakekit.operators.history import current_rows
-from lakekit.session import side_by_side
+from lakekit.session import (
+    SPLIT_HOT_JOIN_KEYS,
+    SPREAD_PARTITION_WRITES,
+    default_settings,
+    side_by_side,
+)
 from lakekit.sources.table import VersionedTable
 from lakekit.sources.warehouse import Warehouse
 
@@ -30,8 +35,8 @@ GOLD_TABLES = {
     "operational_kpis": ("revenue_30d", "orders_30d"),
 }
 
-# About what one shuffle partition comes to, so that a large table is not written a second time.
-GOLD_FILE_BYTES = 32 * 1024**2
+# Each task gets enough rows for a file worth opening, so the table need not be written twice.
+_SIZED_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "6m"}
 
 
 def stamped(rows: DataFrame, refreshed_at: datetime) -> DataFrame:
@@ -47,12 +52,12 @@ def publish(
 ) -> int:
     """Replace a gold table with stamped rows, leave it compacted, and tell how many it has."""
     refreshed_at = refreshed_at or utc_now()
+    rows, sizing = stamped(rows, refreshed_at), _SIZED_WRITES
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    version = table.overwrite(
-        stamped(rows, refreshed_at), partition_by=partition_by, at=refreshed_at
-    )
-    compact(table, GOLD_FILE_BYTES, refreshed_at, only_if_needed=True)
+        rows, sizing = rows.hint("rebalance", *partition_by), SPREAD_PARTITION_WRITES
+    with default_settings(table.spark, {**sizing, **SPLIT_HOT_JOIN_KEYS}):
+        version = table.overwrite(rows, partition_by=partition_by, at=refreshed_at)
+    merge_fragments(table, refreshed_at)
     log.info("%s now holds %d rows", table.name, version.content.row_count)
     return version.content.row_count
 
@@ -78,7 +83,9 @@ def build_gold(
     def build(name: str) -> int:
         return publish(builders[name](), target.table(name), refreshed_at)
 
-    return dict(zip(builders, side_by_side(target.spark, build, builders)))
+    # Set once for all builds, or the first to finish would take the settings from the others.
+    with default_settings(target.spark, {**_SIZED_WRITES, **SPLIT_HOT_JOIN_KEYS}):
+        return dict(zip(builders, side_by_side(target.spark, build, builders)))
 
 
 def control_totals(gold: Warehouse) -> DataFrame:

@@ -1,7 +1,7 @@
 """Bring stored daily revenue up to date by recomputing only the dates that changed."""
 
 from collections.abc import Callable, Collection
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from lakekit.functions.times import utc_now
 from lakekit.gold.job import stamped
 from lakekit.gold.revenue import DAY, daily_revenue
 from lakekit.operators.dedup import latest_per_key
+from lakekit.operators.joins import KeySet
+from lakekit.session import SPLIT_HOT_JOIN_KEYS, default_settings
 from lakekit.sources.table import VersionedTable
 from lakekit.sources.updates import replace_where
 from lakekit.sources.versions import Batch
@@ -27,28 +29,34 @@ def refresh_daily_revenue(
     sales: DataFrame,
     corrections: DataFrame,
     summarize: Callable[[DataFrame], DataFrame] = daily_revenue,
+    *,
+    ids: KeySet | None = None,
     refreshed_at: datetime | None = None,
     batch: Batch | None = None,
-) -> set[date | None]:
-    """Update a table that holds `summarize(sales)`, and tell which dates were recomputed.
+) -> int:
+    """Update a table that holds `summarize(sales)`, and tell how many dates were recomputed.
 
-    `corrections` has one row per transaction id, which replaces that id's sales or adds a new one;
-    it is read several times, so cache it. A correction touches both the date it has and the date
-    it had. Groups that lose all their sales disappear. If the table is partitioned by date, the
-    files of all other dates stay as they are.
+    `corrections` has one row per transaction id, which replaces that id's sales or adds a new one.
+    It is read several times, so cache it, and pass its `ids` if they have been measured already.
+
+    A correction touches both the date it has and the date it had. Groups that lose all their sales
+    disappear. If the table is partitioned by date, the files of all other dates stay as they are.
     """
     refreshed_at = refreshed_at or utc_now()
-    replaced = sales.join(corrections, _ID, "left_semi")
-    changed_days = corrections.select(DAY).union(replaced.select(DAY)).distinct()
-    dates = {row[DAY] for row in changed_days.collect()}
-    touched = _on_any(dates)
-    unaffected = sales.where(touched).join(corrections, _ID, "left_anti")
-    corrected = unaffected.unionByName(corrections, allowMissingColumns=True)
-    rows = stamped(summarize(corrected), refreshed_at)
-    replace_where(table, touched, rows, at=refreshed_at, batch=batch)
-    return dates
-
-
-def _on_any(dates: Collection[date | None]) -> Column:
-    listed = F.col(DAY).isin([day for day in dates if day is not None])
-    return listed | F.col(DAY).isNull() if None in dates else listed
+    ids = ids or KeySet.of(corrections, [_ID])
+    changed = corrections.select(DAY).union(ids.matching(sales).select(DAY))
+    with default_settings(table.spark, SPLIT_HOT_JOIN_KEYS):
+        days = [day for (day,) in changed.select(F.unix_date(DAY)).distinct().collect()]
+        touched = _on_any(days)
+        unaffected = ids.others(sales.where(touched))
+        corrected = unaffected.unionByName(corrections, allowMissingColumns=True)
+        rows = stamped(summarize(corrected), refreshed_at)
+        replace_where(table, touched, rows, at=refreshed_at, batch=batch)
+    return len(days)
+
+
+def _on_any(days: Collection[int | None]) -> Column:
+    """True on the days, counted from 1970. As constants, they prune partitions and row groups."""
+    dates = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
+    listed = F.expr(f"{DAY} IN ({dates})") if dates else F.lit(False)
+    return listed | F.col(DAY).isNull() if None in days else listed

@@ -1,9 +1,10 @@
 """Rewrite a table's files for faster reading, without changing its rows."""
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from itertools import chain
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakekit.columns import DATA_FILE, named
 from lakekit.operators.zorder import Z_VALUE, with_z_value
+from lakekit.session import WRITE_UNSORTED, default_settings
 from lakekit.sources.datasets import summary_frame
 from lakekit.sources.table import VersionedTable, has_label
 from lakekit.sources.versions import Content, DataFile, Version
@@ -18,6 +20,13 @@ from lakekit.sources.versions import Content, DataFile, Version
 # A file of less than half this size counts as small.
 TARGET_FILE_BYTES = 128 * 1024**2
 
+# A file of less than this size is a fragment: opening it takes longer than reading it.
+FRAGMENT_BYTES = 1024**2
+
+# One or two full files leave a filter nothing to skip, so a modest table is clustered into more.
+_FILES_TO_SKIP_AMONG = 16
+_LEAST_CLUSTERED_BYTES = 2 * FRAGMENT_BYTES
+
 
 @dataclass(frozen=True)
 class LayoutReport:
@@ -34,49 +43,60 @@ class LayoutReport:
 
 
 def compact(
-    table: VersionedTable,
-    target_bytes: int = TARGET_FILE_BYTES,
-    at: datetime | None = None,
-    only_if_needed: bool = False,
+    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, at: datetime | None = None
 ) -> LayoutReport:
     """Merge each partition's small files into large ones, as a new version.
 
     Files that are large enough stay where they are, so the work follows what was written since
-    the last compaction rather than the size of the table. With `only_if_needed`, a table that has
-    nothing to merge gets no new version.
+    the last compaction rather than the size of the table.
     """
     base = table.version()
-    content = base.content
-    if groups := _small_file_groups(table, content, target_bytes):
-        rows = _one_task_per_group(table, content, groups)
-        merged = table.write_files(rows, content.partition_by)
-        small_files = (file for group in groups for file in group)
-        content = content.minus(table.spark, small_files, merged.row_count).plus(merged)
-    elif only_if_needed:
-        return LayoutReport.of(content, content)
+    content = _merged(table, base.content, target_bytes // 2, target_bytes)
     return _publish(table, base, content, "compact", at)
 
 
-def _is_small(file: DataFile, target_bytes: int) -> bool:
-    return 2 * file.size < target_bytes
+def merge_fragments(table: VersionedTable, at: datetime | None = None) -> None:
+    """A light `compact` for right after a write. A table without fragments gets no new version."""
+    base = table.version()
+    content = _merged(table, base.content, FRAGMENT_BYTES, TARGET_FILE_BYTES)
+    if content != base.content:
+        _publish(table, base, content, "compact", at)
+
+
+def _merged(table: VersionedTable, content: Content, below: int, target_bytes: int) -> Content:
+    """The content with its files of less than `below` bytes merged into larger ones."""
+    if content.file_count < 2:
+        return content
+    groups = [
+        group
+        for files in content.partitions(table.spark).values()
+        for group in _packed((file for file in files if file.size < below), target_bytes)
+        if len(group) > 1
+    ]
+    if not groups:
+        return content
+    merged = table.write_files(_one_task_per_group(table, content, groups), content.partition_by)
+    return _exchanged(table, content, chain(*groups), merged)
+
+
+def _packed(files: Iterable[DataFile], target_bytes: int) -> list[list[DataFile]]:
+    """The files in groups of which all but the last reach the target size."""
+    groups, room = [], 0
+    for file in files:
+        if room <= 0:
+            groups.append([])
+            room = target_bytes
+        groups[-1].append(file)
+        room -= file.size
+    return groups
 
 
-def _small_file_groups(
-    table: VersionedTable, content: Content, target_bytes: int
-) -> list[list[DataFile]]:
-    """Each partition's small files, in groups of which all but the last reach the target size."""
-    groups = []
-    for files in content.partitions(table.spark).values():
-        room = 0
-        for file in files:
-            if not _is_small(file, target_bytes):
-                continue
-            if room <= 0:
-                groups.append([])
-                room = target_bytes
-            groups[-1].append(file)
-            room -= file.size
-    return [group for group in groups if len(group) > 1]
+def _exchanged(
+    table: VersionedTable, content: Content, files: Iterable[DataFile], rewritten: Content
+) -> Content:
+    """The content with `rewritten` in place of the files whose rows it holds."""
+    _, others = content.split(table.spark, (file.path for file in files))
+    return content.keeping(others, rewritten.row_count).plus(rewritten)
 
 
 def _one_task_per_group(
@@ -117,21 +137,24 @@ def cluster(
     files = [
         file
         for file in content.files(spark)
-        if full or _is_small(file, target_bytes) or not has_label(file, label)
+        if full or file.size < target_bytes // 2 or not has_label(file, label)
     ]
     if size := sum(file.size for file in files):
+        worth_skipping = min(_FILES_TO_SKIP_AMONG, size // _LEAST_CLUSTERED_BYTES)
+        file_count = max(min_files, worth_skipping, ceil(size / target_bytes))
         rows = content.read(spark, files, with_file=True)
         ranked = with_z_value(rows, columns, content.row_count * size // content.size_bytes)
         order = [*map(named, content.partition_by), F.col(Z_VALUE), *map(named, columns)]
         # Rows that agree in all the columns are divided by the file they come from.
         arranged = (
             ranked.withColumn(DATA_FILE, F.hash(DATA_FILE))
-            .repartitionByRange(max(min_files, ceil(size / target_bytes)), *order, DATA_FILE)
+            .repartitionByRange(file_count, *order, DATA_FILE)
             .sortWithinPartitions(*order)
             .drop(Z_VALUE, DATA_FILE)
         )
-        clustered = table.write_files(arranged, content.partition_by, label)
-        content = content.minus(spark, files, clustered.row_count).plus(clustered)
+        with default_settings(spark, WRITE_UNSORTED):
+            clustered = table.write_files(arranged, content.partition_by, label)
+        content = _exchanged(table, content, files, clustered)
     return _publish(table, base, content, "cluster", at, cluster_by=cluster_by)
 
 

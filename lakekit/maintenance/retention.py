@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from lakekit.functions.times import MICROSECOND, utc_now
 from lakekit.maintenance.clones import shallow_clones
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.versions import DataFile
+from lakekit.sources.versions import DataFile, files_of
 
 DEFAULT_RETAIN_HOURS = 168
 
@@ -76,12 +76,8 @@ def vacuum(
 def _files(table: VersionedTable, first: int, stop: int | None = None) -> set[DataFile]:
     """The files of the versions from `first` up to before `stop`, or up to the newest."""
     stop = table.version().number + 1 if stop is None else stop
-    folders, files = set(), set()
-    for number in range(first, stop):
-        content = table.version(number).content
-        folders.update(content.folders)
-        files.update(content.single_files)
-    return files.union(*(folder.files(table.spark) for folder in folders))
+    parts = {part for number in range(first, stop) for part in table.version(number).content.parts}
+    return set(files_of(table.spark, parts))
 
 
 def _paths(files: set[DataFile]) -> tuple[str, ...]:

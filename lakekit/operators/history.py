@@ -10,7 +10,7 @@ from lakekit.columns import IS_CURRENT, VALID_FROM, VALID_TO, named
 from lakekit.functions.times import MICROSECOND, start_of_hour, time_literal
 from lakekit.operators.scd2 import MergeSpec, with_checksum
 
-_BLOCK_DAYS = 64
+_BLOCK_DAYS = 256
 
 
 def current_rows(versions: DataFrame) -> DataFrame:
@@ -74,13 +74,13 @@ def versions_from_sightings(sightings: DataFrame, spec: MergeSpec, split: bool =
 
 
 def _block_of(day: str) -> Column:
-    """The first day, counted from 1970, of the block of 64 days that holds a date."""
+    """The first day, counted from 1970, of the block of days that holds a date."""
     day_number = F.unix_date(named(day))
     return day_number - F.pmod(day_number, F.lit(_BLOCK_DAYS))
 
 
 def day_blocks(rows: DataFrame, day: str) -> list[int]:
-    """The blocks of days in which the rows lie. The calendar bounds them: under six a year."""
+    """The blocks of days in which the rows lie. The calendar bounds them: under two a year."""
     blocks = rows.select(_block_of(day).alias("block"))
     return [row[0] for row in blocks.dropna().distinct().collect()]
 
@@ -99,7 +99,7 @@ def with_version_of_day(
     The struct holds `_valid_from` and the attributes, and is null without such a version. Of
     overlapping versions the greatest struct wins, so every fact stays exactly one row.
 
-    Facts and versions meet on the key and a block of 64 days. Within a block, the versions with
+    Facts and versions meet on the key and a block of 256 days. Within a block, the versions with
     the same first and last day are reduced to their winner. The candidates of one fact are thus
     bounded by the block's length, however many versions a key has. Where the facts are costly to
     compute, pass the `day_blocks` of the rows that they come from.

@@ -91,19 +91,26 @@ class _Search(NamedTuple):
 
 
 def nth_smallest(
-    rows: DataFrame, value: Column, rank_of: Callable[[int], int], group: Column | None = None
+    rows: DataFrame,
+    value: Column,
+    rank_of: Callable[[int], int],
+    group: Column | None = None,
+    copies: Column | None = None,
 ) -> dict[Hashable, int]:
     """The exact n-th smallest 64-bit `value` in each of a few groups, without sorting any rows.
 
     `rank_of` turns a group's number of values into the wanted rank, from 1; a group whose rank is
-    0 is left out. Without `group`, the result's only key is None.
+    0 is left out. Without `group`, the result's only key is None. `copies` tells how many values
+    a row stands for, if not one.
 
     Each pass counts the values in a few thousand buckets and keeps the bucket with the wanted
     rank, until that bucket holds a single value. This takes at most six passes, mostly two.
     """
     group = F.lit(None).cast("int") if group is None else group
-    values = rows.select(group.alias("group"), value.alias("value")).dropna(subset=["value"])
-    spread = [F.min("value"), F.max("value"), F.count("value")]
+    copies = F.lit(1) if copies is None else copies
+    present = rows.where(value.isNotNull())
+    values = present.select(group.alias("group"), value.alias("value"), copies.alias("copies"))
+    spread = [F.min("value"), F.max("value"), F.sum("copies")]
     searches = {
         name: _narrowed(low, high, rank_of(count), count)
         for name, low, high, count in values.groupBy("group").agg(*spread).collect()

@@ -33,8 +33,9 @@ class Split(NamedTuple):
 
 def broken_rules(rules: Iterable[tuple[str, str]]) -> Column:
     """The names of the rules that a row breaks, in the given order; empty for a valid row."""
-    names = [F.when(Rule(name, condition).broken(), name) for name, condition in rules]
-    return F.array_compact(F.array(*names).cast("array<string>"))
+    none = F.array().cast("array<string>")
+    names = [F.when(Rule(name, condition).broken(), F.lit([name])) for name, condition in rules]
+    return F.concat(none, *(name.otherwise(none) for name in names))
 
 
 def split_by_rules(

@@ -19,12 +19,12 @@ from lakekit.columns import (
 from lakekit.functions.hashing import fingerprint
 from lakekit.functions.times import time_literal
 
-# The columns that `decide` adds to each incoming row.
+# The columns of a result of `compare`, besides the keys.
 ACTION = "_action"
 CLOSES = "_closes"
 CLOSES_IN = "_closes_in"
+SPARED = "_spared"
 
-INSERT = "insert"
 UPDATE = "update"
 UNCHANGED = "unchanged"
 STALE = "stale"
@@ -49,6 +49,11 @@ class MergeSpec:
         if not self.keys or not self.tracked:
             raise ValueError("name at least one key column and one tracked column")
 
+    @property
+    def compared(self) -> list[str]:
+        """The columns by which a record is held against the stored rows."""
+        return [*self.keys, *self.tracked, *([self.stale_by] if self.stale_by else [])]
+
     def tracked_values(self) -> Column:
         """The tracked columns as one value, in which null equals null.
 
@@ -72,51 +77,59 @@ def open_versions(rows: DataFrame, spec: MergeSpec, run_time: datetime) -> DataF
     return with_checksum(rows.withColumns(period), spec.tracked)
 
 
-def decide(target: DataFrame, incoming: DataFrame, spec: MergeSpec) -> DataFrame:
-    """`incoming`, which has one row per key, with what merging it does to `target`.
+def apply_changes(
+    target: DataFrame, incoming: DataFrame, spec: MergeSpec, run_time: datetime
+) -> DataFrame:
+    """All versions after merging `incoming`, which has one row per key, into `target`.
 
-    `_action` is insert, update, unchanged or stale. `_closes` counts the current rows that the
-    record closes, and `_closes_in` lists their files if `target` has `_data_file`. The target may
-    hold any number of current rows per key: each meets one incoming row, and the outcomes are
-    added up before they are joined back.
+    For a stored table use `lakekit.silver.merge.merge_into`, which rewrites only what changes.
+    """
+    matches = compare(target, incoming, spec)
+    known = with_checksum(close_replaced(target, matches, spec, run_time), spec.tracked)
+    opened = new_versions(incoming, matches, spec, run_time)
+    return known.unionByName(opened, allowMissingColumns=True)
+
+
+def compare(target: DataFrame, incoming: DataFrame, spec: MergeSpec) -> DataFrame:
+    """One narrow row for each key of `incoming` that has current rows in `target`.
+
+    `_action` is update, unchanged or stale. `_closes` counts the current rows that the record
+    closes, and `_closes_in` lists their files if `target` has `_data_file`. `_spared` holds the
+    record's tracked values if it closes some current rows but equals others.
+
+    The target may hold any number of current rows per key: each meets one incoming row, and the
+    outcomes are added up before they are shuffled.
     """
     keys = list(spec.keys)
-    age = named(spec.stale_by) if spec.stale_by else F.lit(0)
-    offered = incoming.select(
-        *keys, spec.tracked_values().alias("_offered"), F.struct(age.alias("at")).alias("_age")
-    )
+    age = F.struct((named(spec.stale_by) if spec.stale_by else F.lit(0)).alias("at"))
+    offered = incoming.select(*keys, spec.tracked_values().alias("_offered"), age.alias("_age"))
     differs = spec.tracked_values() != F.col("_offered")
-    outcome = [
-        F.count_if(differs).alias("_differing"),
-        F.bool_or(~differs).alias("_has_equal"),
-        F.bool_or(F.struct(age.alias("at")) > F.col("_age")).alias("_has_newer"),
-    ]
-    if DATA_FILE in target.columns:
-        outcome.append(F.collect_set(F.when(differs, F.col(DATA_FILE))).alias(CLOSES_IN))
-    matches = target.where(IS_CURRENT).join(offered, keys).groupBy(*keys).agg(*outcome)
-
-    action = (
-        F.when(F.col("_differing").isNull(), INSERT)
-        .when(F.col("_has_newer"), STALE)
-        .when(F.col("_has_equal"), UNCHANGED)
-        .otherwise(UPDATE)
-    )
-    closes = F.when(~F.col("_has_newer"), F.col("_differing")).otherwise(0)
+    is_stale = F.bool_or(age > F.col("_age"))
+    file = F.col(DATA_FILE) if DATA_FILE in target.columns else F.lit(None).cast("string")
     return (
-        incoming.join(matches, keys, "left")
-        .withColumns({ACTION: action, CLOSES: closes})
-        .drop("_differing", "_has_equal", "_has_newer")
+        target.where(IS_CURRENT)
+        .join(offered, keys)
+        .groupBy(*keys)
+        .agg(
+            F.when(is_stale, STALE)
+            .when(F.bool_and(differs), UPDATE)
+            .otherwise(UNCHANGED)
+            .alias(ACTION),
+            F.when(is_stale, 0).otherwise(F.count_if(differs)).alias(CLOSES),
+            F.when(~is_stale, F.collect_set(F.when(differs, file))).alias(CLOSES_IN),
+            F.first(F.when(~differs, F.col("_offered")), ignorenulls=True).alias(SPARED),
+        )
+        .withColumn(SPARED, F.when(F.col(CLOSES) > 0, F.col(SPARED)))
     )
 
 
 def close_replaced(
-    target: DataFrame, decisions: DataFrame, spec: MergeSpec, run_time: datetime
+    target: DataFrame, matches: DataFrame, spec: MergeSpec, run_time: datetime
 ) -> DataFrame:
-    """All rows of `target`, with those closed at `run_time` that the decisions replace."""
-    closing = decisions.where(F.col(CLOSES) > 0).select(
-        *spec.keys, spec.tracked_values().alias("_offered")
-    )
-    replaced = F.col(IS_CURRENT) & (spec.tracked_values() != F.col("_offered"))
+    """All rows of `target`, with those closed at `run_time` that the matches replace."""
+    closing = matches.where(F.col(CLOSES) > 0).select(*spec.keys, CLOSES, SPARED)
+    spared = spec.tracked_values().eqNullSafe(F.col(SPARED))
+    replaced = F.col(IS_CURRENT) & F.col(CLOSES).isNotNull() & ~spared
     period = {
         VALID_TO: F.when(replaced, time_literal(run_time)).otherwise(F.col(VALID_TO)),
         IS_CURRENT: F.when(replaced, False).otherwise(F.col(IS_CURRENT)),
@@ -125,7 +138,10 @@ def close_replaced(
     return joined.withColumns(period).select(*map(named, target.columns))
 
 
-def new_versions(decisions: DataFrame, spec: MergeSpec, run_time: datetime) -> DataFrame:
-    """The versions that the decisions open: new keys, reopened keys and changed keys."""
-    added = decisions.where(F.col(ACTION).isin(INSERT, UPDATE)).drop(ACTION, CLOSES, CLOSES_IN)
-    return open_versions(added, spec, run_time)
+def new_versions(
+    incoming: DataFrame, matches: DataFrame, spec: MergeSpec, run_time: datetime
+) -> DataFrame:
+    """The versions that `incoming` opens: of new keys, reopened keys and changed keys."""
+    settled = matches.where(F.col(ACTION) != UPDATE)
+    added = incoming.join(settled, list(spec.keys), "left_anti")
+    return open_versions(added.select(*map(named, incoming.columns)), spec, run_time)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -99,20 +100,20 @@ class GatedLoader:
         """Append `rows` as a version, judge the whole table, and restore it if it fails."""
         at = at or utc_now()
         before = self.table.create(rows.schema, partition_by=self._partition_by, at=at)
-        loaded = self.table.append(rows, at=at).content
-        measurement = self._measure(before.content, loaded)
+        measurement = self._append_and_measure(rows, before.content, at)
         result = self._suite.judge(measurement, self.table.name, at)
         self._job.record(result)
         if result.passed:
-            self._accepted = (loaded, measurement)
+            self._accepted = (self.table.version().content, measurement)
         else:
             self.table.restore(before.number, at=at)
         return result
 
-    def _measure(self, before: Content, loaded: Content) -> Measurement:
-        """The figures of the whole table; from the new files alone where they can be added up."""
+    def _append_and_measure(self, rows: DataFrame, before: Content, at: datetime) -> Measurement:
+        """The figures of the whole table; from the new rows alone where they can be added up."""
+        append = partial(self.table.append, at=at)
         accepted, known = self._accepted or (None, None)
-        if self._suite.additive and accepted == before and len(loaded.schema) == len(before.schema):
-            new_folders = loaded.folders[len(before.folders) :]
-            return known + self._suite.measure(loaded.read(self.table.spark, new_folders))
-        return self._suite.measure(loaded.read(self.table.spark))
+        same_columns = set(rows.columns) == set(before.schema.names)
+        if self._suite.additive and accepted == before and same_columns:
+            return known + self._suite.measure_in_passing(rows, append)
+        return self._suite.measure(append(rows).content.read(self.table.spark))

@@ -17,7 +17,7 @@ PROFILE_SCHEMA = """
 """
 PERCENTILES = {"p50": 0.5, "p95": 0.95}
 
-# A KLL sketch of this size misses the wanted rank by less than 0.04% of the values, 99 times in 100.
+# A KLL sketch of this size misses the wanted rank by under 0.04% of the values, 99 times in 100.
 _SKETCH_SIZE = 8192
 
 
@@ -31,6 +31,10 @@ def profile_numeric(rows: DataFrame) -> DataFrame:
     if not columns:
         return summary_frame(rows.sparkSession, [], PROFILE_SCHEMA)
 
+    values = rows.select(*(finite(named(column)).alias(column) for column in columns))
+    # Deviations are taken around one of the values, or large ones such as ids would lose digits.
+    origins = dict(zip(columns, values.first() or ()))
+
     def statistics(column: str) -> Column:
         value = named(column)
         return F.struct(
@@ -40,14 +44,14 @@ def profile_numeric(rows: DataFrame) -> DataFrame:
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
             F.avg(value).alias("mean_value"),
-            F.stddev_samp(value).alias("stddev_value"),
+            F.stddev_samp(value - (origins.get(column) or 0.0)).alias("stddev_value"),
             F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch"),
         )
 
-    values = rows.select(*(finite(named(column)).alias(column) for column in columns))
     profiles = values.agg(F.array(*map(statistics, columns)).alias("profiles"))
+    has_values = F.col("value_count") > 0
     percentiles = {
-        name: F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(at)))
+        name: F.when(has_values, F.kll_sketch_get_quantile_double("sketch", F.lit(at)))
         for name, at in PERCENTILES.items()
     }
     return profiles.select(F.inline("profiles")).withColumns(percentiles).drop("sketch")

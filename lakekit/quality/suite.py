@@ -2,16 +2,17 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakekit.quality.expectations import Check, Expectation, Verdict, arguments_of, build_check
 from lakekit.quality.targets import duplicate_keys
+from lakekit.session import side_by_side
 
 
 class CheckResult(NamedTuple):
@@ -92,6 +93,22 @@ class Suite:
 
     def measure(self, rows: DataFrame) -> Measurement:
         """Take all figures in one scan, plus one aggregation for each key that must be unique."""
+        return self._measure(rows, lambda aggregates: rows.agg(*aggregates).first())
+
+    def measure_in_passing(
+        self, rows: DataFrame, write: Callable[[DataFrame], object]
+    ) -> Measurement:
+        """`measure` without a scan of its own: the figures are taken while the rows are written."""
+
+        def observed(aggregates: list[Column]) -> list:
+            seen = Observation()
+            write(rows.observe(seen, *(a.alias(str(n)) for n, a in enumerate(aggregates))))
+            figures = seen.get
+            return [figures[str(n)] for n in range(len(aggregates))]
+
+        return self._measure(rows, observed)
+
+    def _measure(self, rows: DataFrame, compute: Callable[[list[Column]], Sequence]) -> Measurement:
         present = set(rows.columns)
         runnable = {n: c for n, c in enumerate(self._checks) if present.issuperset(c.columns)}
         aggregates = {
@@ -99,11 +116,12 @@ class Suite:
             for number, check in runnable.items()
             for name, aggregate in _aggregates(check).items()
         }
-        total_rows, *values = rows.agg(F.count(F.lit(1)), *aggregates.values()).first()
-        keys = {check.columns for check in runnable.values() if check.by_key}
-        by_key = {key: duplicate_keys(rows, key).first().asDict() for key in keys}
+        total_rows, *values = compute([F.count(F.lit(1)), *aggregates.values()])
+        keys = list({check.columns for check in runnable.values() if check.by_key})
+        repeats = side_by_side(rows.sparkSession, lambda k: duplicate_keys(rows, k).first(), keys)
+        by_key = dict(zip(keys, repeats))
 
-        figures = {n: dict(by_key[c.columns]) if c.by_key else {} for n, c in runnable.items()}
+        figures = {n: by_key[c.columns].asDict() if c.by_key else {} for n, c in runnable.items()}
         for (number, name), value in zip(aggregates, values):
             figures[number][name] = value
         return Measurement(total_rows, tuple(map(figures.get, range(len(self._checks)))))

@@ -11,8 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Splits a hot join key over several tasks even where that costs one more shuffle.
-SPLIT_HOT_JOIN_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Splits a hot join key as soon as it fills more than one task, even at the cost of a shuffle.
+SPLIT_HOT_JOIN_KEYS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+# Keeps all cores writing where many table partitions get a few rows each.
+SPREAD_PARTITION_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+# Lets a task write to a few table partitions at once instead of sorting its rows by partition.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 # Fixed when Spark starts. The last two let micro-batches and merges reuse their compiled code.
 _START_SETTINGS = {
@@ -30,15 +40,24 @@ _SQL_DEFAULTS = {
     **SPLIT_HOT_JOIN_KEYS,
 }
 
+# A cluster that grows on demand may have next to no cores yet when it is asked.
+_MIN_LISTING_TASKS = 16
+
 
 def build_session(name: str = "lakekit", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for; `settings` win over them."""
     builder = SparkSession.builder.appName(name)
     spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_missing(spark, _SQL_DEFAULTS)
+    _set_missing(spark, {**_SQL_DEFAULTS, **listing_settings(spark)})
     return spark
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Lists files with one task per core; left alone, Spark starts one for every path."""
+    tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session does not set itself, and tell which they were."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
@@ -89,7 +108,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block; lost partitions are computed again."""
-    rows = rows.persist()
+    # Cached rows get partitions that suit their size, like any other result of a shuffle.
+    resized = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, resized):
+        rows = rows.persist()
     try:
         yield rows
     finally:

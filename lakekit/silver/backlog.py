@@ -1,5 +1,6 @@
 """Which bronze rows the silver layer has yet to take."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from lakekit.columns import INGESTED_AT, INGESTION_DATE
 from lakekit.functions.times import EPOCH, MICROSECOND, epoch_micros, time_literal
 from lakekit.operators.ranking import nth_smallest
+from lakekit.session import checkpointed
 from lakekit.sources.table import VersionedTable
 
 
@@ -29,15 +31,28 @@ class HighWaterMark:
         self._ledger.append({"mark": mark.isoformat()})
 
 
-def rows_past(bronze: VersionedTable, mark: datetime | None) -> DataFrame:
-    """The rows ingested strictly after `mark`. Earlier date partitions are not opened."""
+def rows_past(
+    bronze: VersionedTable, mark: datetime | None, cut_off: datetime | None = None
+) -> DataFrame:
+    """The rows ingested after `mark` and up to `cut_off`. Other date partitions are not opened."""
     content = bronze.version().content
-    rows = content.read(bronze.spark)
-    if mark is None:
-        return rows
-    if INGESTION_DATE in content.partition_by:
+    rows = ingested_between(content.read(bronze.spark), mark, cut_off)
+    if INGESTION_DATE in content.partition_by and mark:
         rows = rows.where(F.col(INGESTION_DATE) >= mark.date())
-    return rows.where(F.col(INGESTED_AT) > time_literal(mark))
+    if INGESTION_DATE in content.partition_by and cut_off:
+        rows = rows.where(F.col(INGESTION_DATE) <= cut_off.date())
+    return rows
+
+
+def ingested_between(
+    rows: DataFrame, mark: datetime | None, cut_off: datetime | None = None
+) -> DataFrame:
+    """The rows ingested strictly after `mark`, and at or before `cut_off`. None is no limit."""
+    if mark:
+        rows = rows.where(F.col(INGESTED_AT) > time_literal(mark))
+    if cut_off:
+        rows = rows.where(F.col(INGESTED_AT) <= time_literal(cut_off))
+    return rows
 
 
 def last_ingested(rows: DataFrame) -> datetime | None:
@@ -45,14 +60,21 @@ def last_ingested(rows: DataFrame) -> datetime | None:
     return rows.agg(F.max(INGESTED_AT).cast("timestamp_ntz")).first()[0]
 
 
-def batch_cut_off(backlog: DataFrame, batch_size: int | None) -> datetime | None:
-    """The ingestion time of the `batch_size`-th earliest row, or of the last if there are fewer.
+def cut_offs(backlog: DataFrame, batch_size: int | None) -> Iterator[datetime]:
+    """The times that cut the backlog into batches, earliest first. Without a size it is one batch.
 
-    A batch takes every row up to this time, ties included, so the next mark skips nothing.
+    A batch ends at the ingestion time of its `batch_size`-th row and takes all rows that tie with
+    it, so the next mark skips nothing. The backlog is scanned once, however many batches it makes.
     """
     if batch_size is None:
-        return last_ingested(backlog)
+        if newest := last_ingested(backlog):
+            yield newest
+        return
     if batch_size < 1:
         raise ValueError("the batch size must be at least 1")
-    found = nth_smallest(backlog, epoch_micros(F.col(INGESTED_AT)), lambda _: batch_size)
-    return EPOCH + found[None] * MICROSECOND if found else None
+    arrivals = checkpointed(backlog.groupBy(INGESTED_AT).count())
+    remaining, moment = arrivals, epoch_micros(F.col(INGESTED_AT))
+    while found := nth_smallest(remaining, moment, lambda _: batch_size, copies=F.col("count")):
+        cut_off = EPOCH + found[None] * MICROSECOND
+        yield cut_off
+        remaining = ingested_between(arrivals, cut_off)

@@ -13,7 +13,7 @@ from lakekit.operators.cleanse import has_key, standardize_types
 from lakekit.operators.dedup import latest_per_key
 from lakekit.operators.history import versions_from_sightings
 from lakekit.operators.scd2 import MergeSpec
-from lakekit.silver.backlog import HighWaterMark, batch_cut_off, last_ingested, rows_past
+from lakekit.silver.backlog import HighWaterMark, cut_offs, last_ingested, rows_past
 from lakekit.silver.merge import VERSION_PARTITIONS, MergeCounts, checksum_property, merge_into
 from lakekit.sources.table import VersionedTable
 
@@ -57,27 +57,27 @@ class SilverJob:
 
         `before` leaves rows ingested at or after that time for a later run.
         """
-        backlog = rows_past(self.source, self.mark.read())
+        mark = self.mark.read()
+        backlog = rows_past(self.source, mark)
         if before:
             backlog = backlog.where(F.col(INGESTED_AT) < time_literal(before))
-        cut_off = batch_cut_off(backlog, self.batch_size)
-        return backlog.where(F.col(INGESTED_AT) <= time_literal(cut_off)), cut_off
+        cut_off = next(cut_offs(backlog, self.batch_size), None)
+        return rows_past(self.source, mark, cut_off) if cut_off else backlog.limit(0), cut_off
 
     def run(
         self, run_time: datetime | None = None, before: datetime | None = None
     ) -> MergeCounts | None:
         """Merge one batch. Without new rows nothing is written, and None is returned."""
         batch, cut_off = self.next_batch(before)
-        if cut_off is None:
-            return None
-        counts = merge_into(self.target, self.cleanse(batch), self.spec, run_time or utc_now())
-        self.mark.store(cut_off)
-        log.info("%s has taken rows up to %s: %s", self.target.name, cut_off, counts)
-        return counts
+        return self._merge(batch, cut_off, run_time or utc_now()) if cut_off else None
 
     def catch_up(self, clock: Callable[[], datetime] = utc_now) -> list[MergeCounts]:
-        """Merge batch after batch, each at the time `clock` gives, until no backlog is left."""
-        return list(iter(lambda: self.run(clock()), None))
+        """Merge the whole backlog batch by batch, each at the time that `clock` gives."""
+        merges = []
+        for cut_off in cut_offs(rows_past(self.source, self.mark.read()), self.batch_size):
+            batch = rows_past(self.source, self.mark.read(), cut_off)
+            merges.append(self._merge(batch, cut_off, clock()))
+        return merges
 
     def rebuild(self, run_time: datetime | None = None, delay: timedelta = NIGHTLY_DELAY) -> None:
         """Replace the target with the history that one run per ingestion date would have left.
@@ -101,6 +101,12 @@ class SilverJob:
             return self.target.read()
         return self._nightly_history(self.source.read().limit(0), NIGHTLY_DELAY)
 
+    def _merge(self, batch: DataFrame, cut_off: datetime, run_time: datetime) -> MergeCounts:
+        counts = merge_into(self.target, self.cleanse(batch), self.spec, run_time)
+        self.mark.store(cut_off)
+        log.info("%s has taken rows up to %s: %s", self.target.name, cut_off, counts)
+        return counts
+
     def _nightly_history(self, bronze: DataFrame, delay: timedelta) -> DataFrame:
         records = self.cleanse(bronze)
         keyed = records.where(has_key(records, self.spec.keys))

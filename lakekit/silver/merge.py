@@ -2,21 +2,22 @@
 
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakekit.columns import IS_CURRENT, named
-from lakekit.operators import scd2
+from lakekit.operators import joins, scd2
 from lakekit.operators.cleanse import has_key
 from lakekit.operators.dedup import latest_per_key
 from lakekit.operators.scd2 import MergeSpec
-from lakekit.session import SPLIT_HOT_JOIN_KEYS, cached, default_settings
+from lakekit.session import SPLIT_HOT_JOIN_KEYS, WRITE_UNSORTED, cached, default_settings
 from lakekit.sources.schemas import conflicts, widen
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.updates import key_range
-from lakekit.sources.versions import Content, Version
+from lakekit.sources.versions import Content
 
 # Closed versions get files of their own, which later merges and gold jobs never open.
 VERSION_PARTITIONS = (IS_CURRENT,)
@@ -39,6 +40,29 @@ class MergeCounts:
     closed: int = 0
     target_rows: int = 0
 
+    @property
+    def added(self) -> int:
+        """The number of versions that the merge opened."""
+        return self.inserted + self.updated
+
+
+class _Batch(NamedTuple):
+    """One record per key, and what a pass over the records has found out."""
+
+    rows: DataFrame
+    intake: dict[str, int]
+    in_range: Column
+    size_bytes: int
+
+
+class _Matches(NamedTuple):
+    """A result of `scd2.compare`, its counts, and the files that hold rows to close."""
+
+    rows: DataFrame
+    outcome: dict[str, int]
+    files: list[str]
+    size_bytes: int
+
 
 def checksum_property(spec: MergeSpec) -> dict[str, str]:
     """The table property that tells which columns the stored checksums cover."""
@@ -53,21 +77,37 @@ def merge_into(
     Records with a null or empty key are rejected. A missing target is created, new columns are
     added to an existing one, and a merge that changes nothing writes nothing.
 
-    The batch is cached before it is joined, so Spark broadcasts it when its measured size allows
-    and the target is then not shuffled at all. Only current rows within the batch's range of keys
-    are compared, and only files that hold a row to close are rewritten.
+    Only current rows within the batch's range of keys are compared, and only files that hold a
+    row to close are rewritten. While the batch is small enough to broadcast, the target is not
+    shuffled at all. A table that came from elsewhere, or tracks other columns now, is rewritten
+    once in full, so that all its rows have their checksum.
     """
     base = target.latest()
+    properties = {**(base.properties if base else {}), **checksum_property(spec)}
     if base:
         records = _typed_like(records, base.content.schema)
     latest = latest_per_key(records, spec.keys, spec.latest_by, count_as=_RECORDS)
-    if base is None:
-        return _first_load(target, latest, spec, run_time)
 
-    keyed = has_key(latest, spec.keys)
-    with default_settings(target.spark, SPLIT_HOT_JOIN_KEYS), cached(latest):
-        intake = latest.agg(*_intake_counts(keyed)).first().asDict()
-        return _merge(target, base, latest.where(keyed).drop(_RECORDS), intake, spec, run_time)
+    with default_settings(target.spark, {**SPLIT_HOT_JOIN_KEYS, **WRITE_UNSORTED}):
+        if base is None:
+            content, counts = _first_load(target, latest, spec, run_time)
+        else:
+            renew_all = properties != base.properties
+            with cached(latest):
+                batch = _measured_batch(latest, spec)
+                content, counts = _merge(target, base.content, batch, spec, run_time, renew_all)
+
+    if base is None or (content, properties) != (base.content, base.properties):
+        target.commit(
+            base,
+            content,
+            "merge",
+            rows_added=counts.added,
+            at=run_time,
+            details=asdict(counts),
+            properties=properties,
+        )
+    return counts
 
 
 def _typed_like(records: DataFrame, stored: StructType) -> DataFrame:
@@ -93,91 +133,85 @@ def _intake_counts(keyed: Column) -> list[Column]:
 
 def _first_load(
     target: VersionedTable, latest: DataFrame, spec: MergeSpec, run_time: datetime
-) -> MergeCounts:
+) -> tuple[Content, MergeCounts]:
     keyed, intake = has_key(latest, spec.keys), Observation()
     incoming = latest.observe(intake, *_intake_counts(keyed)).where(keyed).drop(_RECORDS)
     content = target.write_files(scd2.open_versions(incoming, spec, run_time), VERSION_PARTITIONS)
-    counts = MergeCounts(**intake.get, inserted=content.row_count, target_rows=content.row_count)
-    target.commit(
-        None,
-        content,
-        "merge",
-        rows_added=counts.inserted,
-        at=run_time,
-        details=asdict(counts),
-        properties=checksum_property(spec),
-    )
-    return counts
+    rows = content.row_count
+    return content, MergeCounts(**intake.get, inserted=rows, target_rows=rows)
 
 
 def _merge(
     target: VersionedTable,
-    base: Version,
-    incoming: DataFrame,
-    intake: dict[str, int],
+    before: Content,
+    batch: _Batch,
     spec: MergeSpec,
     run_time: datetime,
-) -> MergeCounts:
+    renew_all: bool,
+) -> tuple[Content, MergeCounts]:
+    """Write the files that the batch changes, and return the table's content with them."""
     spark = target.spark
-    stored = replace(base.content, schema=widen(base.content.schema, incoming.schema))
-    properties = {**base.properties, **checksum_property(spec)}
-
-    nearby = stored.read(spark, with_file=True).where(key_range(incoming, spec.keys[0]))
-    with cached(scd2.decide(nearby, incoming, spec)) as decisions:
-        outcome, touched = _summarize(decisions)
-        added = outcome["inserted"] + outcome["updated"]
-        counts = MergeCounts(**intake, **outcome, target_rows=stored.row_count + added)
+    stored = replace(before, schema=widen(before.schema, batch.rows.schema))
+    nearby = stored.read(spark, with_file=True).where(batch.in_range)
+    offered = joins.broadcast_if_small(batch.rows, batch.size_bytes)
 
-        # A table that came from elsewhere, or tracks other columns now, needs all its checksums.
-        renew_all = properties != base.properties
+    with cached(scd2.compare(nearby, offered, spec)) as compared:
+        matches = _measured_matches(compared)
+        counts = _counts(batch.intake, matches.outcome, stored.row_count)
         if renew_all:
-            partition_by = stored.partition_by or VERSION_PARTITIONS
-            outdated = scd2.with_checksum(stored.read(spark), spec.tracked)
-        elif added or counts.closed or len(stored.schema) > len(base.content.schema):
-            files, partition_by = stored.files_at(spark, touched), stored.partition_by
-            outdated = stored.read(spark, files)
+            touched, untouched = stored.parts, []
+        elif counts.added or counts.closed or len(stored.schema) > len(before.schema):
+            touched, untouched = stored.split(spark, matches.files)
         else:
-            return counts
-
-        opened = scd2.new_versions(decisions, spec, run_time).hint("rebalance")
-        rows = scd2.close_replaced(outdated, decisions, spec, run_time)
-        written = target.write_files(
-            rows.unionByName(opened, allowMissingColumns=True), partition_by
-        )
-
-    if renew_all:
-        untouched = Content(stored.schema, partition_by)
-    else:
-        untouched = stored.minus(spark, files, written.row_count - added)
-    target.commit(
-        base,
-        untouched.plus(written),
-        "merge",
-        rows_added=added,
-        at=run_time,
-        details={**asdict(counts), "files_rewritten": stored.file_count - untouched.file_count},
-        properties=properties,
-    )
-    return counts
-
+            return before, counts
 
-def _summarize(decisions: DataFrame) -> tuple[dict[str, int], list[str]]:
-    """The counts of the decisions, and the files that hold rows to close."""
-    per_file = decisions.select(
-        scd2.ACTION, scd2.CLOSES, F.posexplode_outer(scd2.CLOSES_IN).alias("position", "file")
-    )
-    once = F.coalesce("position", F.lit(0)) == 0
-    actions = {
-        "inserted": scd2.INSERT,
-        "updated": scd2.UPDATE,
-        "unchanged": scd2.UNCHANGED,
-        "stale": scd2.STALE,
-    }
-    summary = per_file.agg(
+        rows = _closed(stored.read(spark, touched), batch, matches, spec, run_time)
+        if renew_all:
+            rows = scd2.with_checksum(rows, spec.tracked)
+            stored = replace(stored, partition_by=stored.partition_by or VERSION_PARTITIONS)
+        known = joins.broadcast_if_small(matches.rows, matches.size_bytes)
+        opened = scd2.new_versions(batch.rows, known, spec, run_time)
+        rows = rows.unionByName(opened, allowMissingColumns=True)
+        written = target.write_files(rows, stored.partition_by)
+    return stored.keeping(untouched, written.row_count - counts.added).plus(written), counts
+
+
+def _closed(
+    rows: DataFrame, batch: _Batch, matches: _Matches, spec: MergeSpec, run_time: datetime
+) -> DataFrame:
+    """`scd2.close_replaced`. If it takes a shuffle, the rows that cannot match stay out of it."""
+    if joins.is_small(matches.size_bytes):
+        return scd2.close_replaced(rows, F.broadcast(matches.rows), spec, run_time)
+    at_stake = F.col(IS_CURRENT) & batch.in_range
+    compared = scd2.close_replaced(rows.where(at_stake), matches.rows, spec, run_time)
+    return compared.unionByName(rows.where(~at_stake.eqNullSafe(True)))
+
+
+def _measured_batch(latest: DataFrame, spec: MergeSpec) -> _Batch:
+    keyed, key = has_key(latest, spec.keys), spec.keys[0]
+    intake, ends, size_bytes = latest.agg(
+        F.struct(*_intake_counts(keyed)), joins.key_ends(key), joins.size_in_bytes(spec.compared)
+    ).first()
+    in_range = joins.key_range(latest.schema[key], ends)
+    return _Batch(latest.where(keyed).drop(_RECORDS), intake.asDict(), in_range, size_bytes)
+
+
+def _measured_matches(matches: DataFrame) -> _Matches:
+    actions = {"updated": scd2.UPDATE, "unchanged": scd2.UNCHANGED, "stale": scd2.STALE}
+    once = F.coalesce("_position", F.lit(0)) == 0
+    outcome = F.struct(
         *(F.count_if(once & (F.col(scd2.ACTION) == a)).alias(name) for name, a in actions.items()),
         F.coalesce(F.sum(F.when(once, F.col(scd2.CLOSES))), F.lit(0)).alias("closed"),
-        F.collect_set("file").alias("files"),
     )
-    outcome = summary.first().asDict()
-    files = outcome.pop("files")
-    return outcome, files
+    size = joins.size_in_bytes([name for name in matches.columns if name != scd2.CLOSES_IN])
+    per_file = matches.select("*", F.posexplode_outer(scd2.CLOSES_IN).alias("_position", "_file"))
+    counts, uris, size_bytes = per_file.agg(outcome, F.collect_set("_file"), size).first()
+    return _Matches(matches, counts.asDict(), [unquote(uri) for uri in uris], size_bytes)
+
+
+def _counts(intake: dict[str, int], outcome: dict[str, int], stored_rows: int) -> MergeCounts:
+    """All counts of a merge. The keys that were taken in and matched nothing are the inserted."""
+    taken = intake["source_rows"] - intake["rejected_rows"] - intake["superseded_rows"]
+    added = taken - outcome["unchanged"] - outcome["stale"]
+    inserted = added - outcome["updated"]
+    return MergeCounts(**intake, **outcome, inserted=inserted, target_rows=stored_rows + added)

@@ -1,6 +1,6 @@
 """Streams of arriving files. Each file is taken once, also from nested and from older folders.
 
-A feed opens its `stream`, and `unpack`s each micro-batch into rows that have at least its `columns`.
+A feed opens its `stream`, and `unpack`s each micro-batch into rows with at least its `columns`.
 """
 
 from collections.abc import Mapping
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from lakekit.columns import ARRIVED_AT, SOURCE_FILE, SOURCE_LINE, SOURCE_SYSTEM
 from lakekit.functions.times import utc_time
+from lakekit.operators.joins import broadcast_if_small
+from lakekit.session import checkpointed
 from lakekit.sources.storage import Storage, without_globbing
 
 MAX_FILES_PER_BATCH = 10_000
@@ -60,7 +62,8 @@ class LineFiles:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         lines = file_stream(spark, self.path, f"{LINE} string", "text", self.max_files)
-        return lines.withColumns({**_file_provenance(), "_split": F.col("_metadata.file_block_start")})
+        split = F.col("_metadata.file_block_start")
+        return lines.withColumns({**_file_provenance(), "_split": split})
 
     def unpack(self, batch: DataFrame) -> DataFrame:
         """The batch's lines, numbered from 1 in each file without shuffling them.
@@ -70,14 +73,13 @@ class LineFiles:
         """
         lines = batch.withColumn("_serial", F.monotonically_increasing_id())
         so_far = F.sum("_lines").over(Window.partitionBy(SOURCE_FILE).orderBy("_split"))
-        # One row per split: the same list from which Spark has planned this batch's tasks.
-        offsets = (
+        offsets = checkpointed(
             lines.groupBy(SOURCE_FILE, "_split")
             .agg(F.count(F.lit(1)).alias("_lines"), F.max("_serial").alias("_last"))
             .select(SOURCE_FILE, "_split", (so_far - F.col("_last")).alias("_offset"))
         )
         return (
-            lines.join(F.broadcast(offsets), [SOURCE_FILE, "_split"])
+            lines.join(broadcast_if_small(offsets), [SOURCE_FILE, "_split"])
             .withColumn(SOURCE_LINE, F.col("_serial") + F.col("_offset"))
             .drop("_split", "_serial", "_offset")
         )

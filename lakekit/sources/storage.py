@@ -1,4 +1,4 @@
-"""Listings and small control files, on whichever file system Spark reads a path from."""
+"""Sizes and small control files, on whichever file system Spark reads a path from."""
 
 import json
 import re
@@ -35,22 +35,10 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def data_files(self, path: str) -> Iterator[tuple[str, int]]:
-        """The qualified path and size of each file at or under `path` that Spark would read."""
-        folders = [self._path(path)]
-        while folders:
-            statuses = self._fs.listStatus(folders.pop())
-            for index in range(len(statuses)):
-                status = statuses[index]
-                entry = status.getPath()
-                location = entry.toString()
-                name = location.rpartition("/")[2]
-                if name.startswith(".") or (name.startswith("_") and "=" not in name):
-                    continue
-                if status.isDirectory():
-                    folders.append(entry)
-                else:
-                    yield location, status.getLen()
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The total size and the number of the files under a folder."""
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getLength(), summary.getFileCount()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

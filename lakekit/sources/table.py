@@ -56,7 +56,7 @@ class VersionedTable:
         self.expiries = self.ledger("expiries")
         self._versions = self.ledger("versions")
         self._latest: Version | None = None
-        self._written: set[DataFile] = set()
+        self._own_folders: set[str] = set()
 
     def ledger(self, name: str) -> Ledger:
         """Control records that are kept beside the table's data."""
@@ -198,7 +198,7 @@ class VersionedTable:
         base = source.qualify(path)
         if source.is_file(path):
             base = base.rpartition("/")[0]
-        files = list_files(self.spark, base, path)
+        files = list_files(self.spark, base, [path])
         folders = files[0].name.split("/")[:-1]
         partition_by = tuple(folder.partition("=")[0] for folder in folders if "=" in folder)
         content = Content(rows.schema, partition_by, rows.count(), single_files=tuple(files))
@@ -242,14 +242,14 @@ class VersionedTable:
         path = f"{self.data_folder}/{name}"
         written = Observation()
         counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(path)
+        # The version record tells that the write is complete, so only data files are wanted.
+        writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*partition_by).parquet(path)
+        self._own_folders.add(name)
         row_count = written.get["rows"]
-        files = list_files(self.spark, self.data_folder, path)
-        self._written.update(files)
         if row_count == 0:
-            self.delete_own(files)
             return Content(rows.schema, tuple(partition_by))
-        folder = DataFolder(self.data_folder, name, sum(file.size for file in files), len(files))
+        folder = DataFolder(self.data_folder, name, *self.storage.usage(path))
         return Content(rows.schema, tuple(partition_by), row_count, (folder,))
 
     def commit(
@@ -299,11 +299,13 @@ class VersionedTable:
 
         Files from earlier runs, adopted files and other tables' files are never deleted.
         """
-        unneeded = set(files)
-        own = {file for file in self._written if file in unneeded}
+        own = {
+            file
+            for file in files
+            if file.base == self.data_folder and file.name.partition("/")[0] in self._own_folders
+        }
         for file in own:
             self.storage.delete_file(file.path)
-        self._written -= own
         return own
 
 

@@ -1,33 +1,20 @@
 """Replace some rows of a versioned table, rewriting only the files that hold them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType
 
-from lakekit.columns import DATA_FILE, named
+from lakekit.columns import DATA_FILE
+from lakekit.operators.joins import KeySet
+from lakekit.session import SPREAD_PARTITION_WRITES, default_settings
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.versions import Batch, Version
+from lakekit.sources.versions import Batch, Content, Version
 
 Selection = Callable[[DataFrame], DataFrame]
 
 
-def key_range(rows: DataFrame, key: str) -> Column:
-    """True from the least to the greatest `key` of `rows`.
-
-    Put on a large table before it is joined with `rows`, this reaches the Parquet scan. Where keys
-    grow with time, a batch of recent keys then leaves most of the table unread.
-    """
-    key_type = rows.schema[key].dataType
-    if not isinstance(key_type, IntegralType | StringType | DateType):
-        return F.lit(True)
-    # As bytes, so that even text which is no valid UTF-8 comes back as it is.
-    ends = rows.agg(*(end(named(key)).cast("string").cast("binary") for end in (F.min, F.max)))
-    return named(key).between(*(F.lit(end).cast("string").cast(key_type) for end in ends.first()))
-
-
 def replace_where(
     table: VersionedTable,
     condition: Column,
@@ -49,30 +36,14 @@ def replace_where(
 
 def replace_keys(
     table: VersionedTable,
-    keys: Sequence[str],
+    keys: KeySet,
     rows: DataFrame,
     *,
-    within: Column | None = None,
     at: datetime | None = None,
     batch: Batch | None = None,
 ) -> Version:
-    """Put `rows` in place of all stored rows of the same non-null keys.
-
-    `within` is the `key_range` of `rows`, for callers who have it already. `rows` is used several
-    times. Cache it first: Spark then also knows its size, and joins without shuffling the table
-    when it is small enough.
-    """
-    keys = list(keys)
-    wanted = rows.select(*keys)
-    within = key_range(rows, keys[0]) if within is None else within
-    return _replace(
-        table,
-        rows,
-        replaced=lambda stored: stored.where(within).join(wanted, keys, "left_semi"),
-        kept=lambda stored: stored.join(wanted, keys, "left_anti"),
-        at=at,
-        batch=batch,
-    )
+    """Put `rows` in place of all stored rows that have one of the keys."""
+    return _replace(table, rows, keys.matching, keys.others, at, batch)
 
 
 def _replace(
@@ -83,20 +54,16 @@ def _replace(
     at: datetime | None,
     batch: Batch | None,
 ) -> Version:
-    base = table.latest()
-    if table.row_count() == 0 or table.holds(batch):
-        partition_by = base.content.partition_by if base else ()
-        return table.append(rows.hint("rebalance", *partition_by), at=at, batch=batch)
+    base = table.create(rows.schema, at=at)
+    if table.holds(batch):
+        return base
 
     spark, content = table.spark, base.content
     hits = dict(replaced(content.read(spark, with_file=True)).groupBy(DATA_FILE).count().collect())
-    touched = content.files_at(spark, hits)
+    touched, untouched = content.split(spark, map(unquote, hits))
     outdated = content.read(spark, touched)
-    renewed = rows.unionByName(kept(outdated), allowMissingColumns=True)
-    written = table.write_files(
-        renewed.hint("rebalance", *content.partition_by), content.partition_by
-    )
-    result = content.minus(spark, touched, outdated.count() if touched else 0).plus(written)
+    written = _write(table, rows.unionByName(kept(outdated), allowMissingColumns=True), content)
+    result = content.keeping(untouched, outdated.count() if touched else 0).plus(written)
     rows_replaced = sum(hits.values())
     return table.commit(
         base,
@@ -105,5 +72,13 @@ def _replace(
         rows_added=result.row_count - content.row_count + rows_replaced,
         at=at,
         batch=batch,
-        details={"rows_replaced": rows_replaced, "files_rewritten": len(touched)},
+        details={"rows_replaced": rows_replaced, "files_rewritten": len(hits)},
     )
+
+
+def _write(table: VersionedTable, rows: DataFrame, like: Content) -> Content:
+    """Write the rows in the table's layout. They are shuffled only to gather its partitions."""
+    if not like.partition_by:
+        return table.write_files(rows)
+    with default_settings(table.spark, SPREAD_PARTITION_WRITES):
+        return table.write_files(rows.hint("rebalance", *like.partition_by), like.partition_by)

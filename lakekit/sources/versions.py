@@ -1,22 +1,21 @@
 """What a version of a table consists of, and how it is read."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakekit.columns import DATA_FILE, named
-from lakekit.session import default_settings
+from lakekit.session import default_settings, listing_settings
 from lakekit.sources.datasets import empty_frame
 from lakekit.sources.schemas import conflicts, widen
-from lakekit.sources.storage import Storage, without_globbing
+from lakekit.sources.storage import without_globbing
 
 
 class Batch(NamedTuple):
@@ -50,14 +49,31 @@ class DataFolder(NamedTuple):
     def path(self) -> str:
         return f"{self.base}/{self.name}"
 
-    def files(self, spark: SparkSession) -> list[DataFile]:
-        return list_files(spark, self.base, self.path)
 
+Part = DataFolder | DataFile
+
+
+def list_files(spark: SparkSession, base: str, paths: Sequence[str]) -> list[DataFile]:
+    """The data files at or under `paths`, which lie below the qualified path `base`."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    with default_settings(spark, listing_settings(spark)):
+        listing = reader.load([without_globbing(path) for path in paths]).select("path", "length")
+    found = listing.coalesce(spark.sparkContext.defaultParallelism).collect()
+    return sorted(DataFile(base, path[len(base) + 1 :], size) for path, size in found)
+
+
+def files_of(spark: SparkSession, parts: Collection[Part]) -> list[DataFile]:
+    """The single files among `parts`, and the files in its folders."""
+    folders = _paths_by_base(part for part in parts if isinstance(part, DataFolder))
+    listed = [file for base, paths in folders.items() for file in list_files(spark, base, paths)]
+    return [part for part in parts if isinstance(part, DataFile)] + listed
 
-def list_files(spark: SparkSession, base: str, path: str) -> list[DataFile]:
-    """The data files at or under `path`, which lies below the qualified path `base`."""
-    found = Storage(spark, path).data_files(path)
-    return sorted(DataFile(base, file[len(base) + 1 :], size) for file, size in found)
+
+def _paths_by_base(parts: Iterable[Part]) -> dict[str, list[str]]:
+    paths = defaultdict(list)
+    for part in parts:
+        paths[part.base].append(part.path)
+    return paths
 
 
 @dataclass(frozen=True)
@@ -75,7 +91,7 @@ class Content:
     single_files: tuple[DataFile, ...] = ()
 
     @property
-    def parts(self) -> tuple[DataFolder | DataFile, ...]:
+    def parts(self) -> tuple[Part, ...]:
         return self.folders + self.single_files
 
     @property
@@ -88,15 +104,7 @@ class Content:
 
     def files(self, spark: SparkSession) -> list[DataFile]:
         """Every file, found by listing the folders."""
-        listed = [file for folder in self.folders for file in folder.files(spark)]
-        return [*self.single_files, *listed]
-
-    def files_at(self, spark: SparkSession, uris: Iterable[str]) -> list[DataFile]:
-        """The files behind values of the `_data_file` column."""
-        paths = set(map(unquote, uris))
-        nearby = replace(self, folders=self._folders_holding(paths)).files(spark)
-        by_path = {file.path: file for file in nearby}
-        return [by_path[path] for path in sorted(paths)]
+        return files_of(spark, self.parts)
 
     def partitions(self, spark: SparkSession) -> dict[tuple[str, ...], list[DataFile]]:
         """The files by their `column=value` folders; one group if the table is unpartitioned."""
@@ -118,50 +126,47 @@ class Content:
             self.single_files + added.single_files,
         )
 
-    def minus(self, spark: SparkSession, files: Iterable[DataFile], row_count: int) -> "Content":
-        """This content without `files`, which hold `row_count` rows."""
-        dropped = {file.path for file in files}
-        opened = self._folders_holding(dropped)
-        nearby = replace(self, folders=opened).files(spark)
+    def split(self, spark: SparkSession, paths: Iterable[str]) -> tuple[list[Part], list[Part]]:
+        """The parts that the files at `paths` make up, and all other parts.
+
+        Only a folder that has files on both sides is listed and taken apart.
+        """
+        chosen = set(paths)
+        chosen_in = Counter(path.rsplit("/", 1 + len(self.partition_by))[0] for path in chosen)
+        divided = {f for f in self.folders if 0 < chosen_in[f.path] < f.file_count}
+        parts = [part for part in self.parts if part not in divided] + files_of(spark, divided)
+        chosen.update(chosen_in)
+        return [p for p in parts if p.path in chosen], [p for p in parts if p.path not in chosen]
+
+    def keeping(self, parts: Sequence[Part], rows_dropped: int) -> "Content":
+        """This content with only `parts` left; the others held `rows_dropped` rows."""
         return replace(
             self,
-            row_count=self.row_count - row_count,
-            folders=tuple(folder for folder in self.folders if folder not in opened),
-            single_files=tuple(file for file in nearby if file.path not in dropped),
+            row_count=self.row_count - rows_dropped,
+            folders=tuple(part for part in parts if isinstance(part, DataFolder)),
+            single_files=tuple(part for part in parts if isinstance(part, DataFile)),
         )
 
     def read(
-        self,
-        spark: SparkSession,
-        parts: Sequence[DataFolder | DataFile] | None = None,
-        with_file: bool = False,
+        self, spark: SparkSession, parts: Sequence[Part] | None = None, with_file: bool = False
     ) -> DataFrame:
-        """All rows or those of some parts; `with_file` adds each row's file as `_data_file`."""
-        parts = self.parts if parts is None else parts
-        if not parts:
+        """All rows or those of some parts; `with_file` adds the URI of each as `_data_file`."""
+        paths = _paths_by_base(self.parts if parts is None else parts)
+        if not paths:
             nothing = empty_frame(spark, self.schema)
             return nothing.withColumn(DATA_FILE, F.lit("")) if with_file else nothing
 
-        paths = defaultdict(list)
-        for part in parts:
-            paths[part.base].append(without_globbing(part.path))
         columns = [named(name) for name in self.schema.names]
         if with_file:
             columns.append(F.col("_metadata.file_path").alias(DATA_FILE))
-        # Left alone, Spark starts one task per path just to look at the files.
-        listing_tasks = max(spark.sparkContext.defaultParallelism, len(parts) // 100)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-        with default_settings(spark, listing):
+        with default_settings(spark, listing_settings(spark)):
             scans = [self._scan(spark, *group).select(*columns) for group in paths.items()]
         return reduce(DataFrame.union, scans)
 
     def _scan(self, spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
         options = {"basePath": base} if self.partition_by else {}
-        return spark.read.schema(self.schema).options(**options).parquet(*paths)
-
-    def _folders_holding(self, paths: Iterable[str]) -> tuple[DataFolder, ...]:
-        parents = {path.rsplit("/", 1 + len(self.partition_by))[0] for path in paths}
-        return tuple(folder for folder in self.folders if folder.path in parents)
+        reader = spark.read.schema(self.schema).options(**options)
+        return reader.parquet(*map(without_globbing, paths))
 
 
 @dataclass(frozen=True)

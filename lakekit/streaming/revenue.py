@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakekit.gold.refresh import latest_corrections, refresh_daily_revenue
 from lakekit.gold.revenue import OUTLET_DIMENSIONS, daily_revenue
+from lakekit.operators.joins import KeySet
 from lakekit.session import cached
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.updates import key_range, replace_keys
+from lakekit.sources.updates import replace_keys
 from lakekit.sources.versions import Batch
 from lakekit.streaming.batches import DEFAULT_TRIGGER_INTERVAL, start_batches
 
@@ -35,10 +36,9 @@ def maintain_daily_revenue(
     target.create(_outlet_revenue(latest.read()).schema)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        known, nearby = latest.read(), key_range(rows, "transaction_id")
-        rivals = known.where(nearby).join(rows, "transaction_id", "left_semi").unionByName(rows)
-        with cached(latest_corrections(rivals)) as winners:
-            refresh_daily_revenue(target, known, winners, _outlet_revenue, batch=batch)
-            replace_keys(latest, ["transaction_id"], winners, within=nearby, batch=batch)
+        known, ids = latest.read(), KeySet.of(rows, ["transaction_id"])
+        with cached(latest_corrections(ids.matching(known).unionByName(rows))) as winners:
+            refresh_daily_revenue(target, known, winners, _outlet_revenue, ids=ids, batch=batch)
+            replace_keys(latest, ids, winners, batch=batch)
 
     return start_batches(bronze, write, latest, checkpoint, trigger_interval)

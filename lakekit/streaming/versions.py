@@ -8,10 +8,10 @@ from lakekit.columns import INGESTED_AT, VALID_FROM
 from lakekit.operators.cleanse import has_key
 from lakekit.operators.dedup import latest_per_key
 from lakekit.operators.history import versions_from_sightings
+from lakekit.operators.joins import KeySet
 from lakekit.operators.scd2 import MergeSpec
-from lakekit.session import cached
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.updates import key_range, replace_keys
+from lakekit.sources.updates import replace_keys
 from lakekit.sources.versions import Batch
 from lakekit.streaming.batches import DEFAULT_TRIGGER_INTERVAL, start_batches
 
@@ -34,17 +34,11 @@ def maintain_versions(
     sightings.create(keyed.schema)
     target.create(versions_from_sightings(sightings.read(), spec, split=False).schema)
 
-    def one_per_time(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [*spec.keys, VALID_FROM], spec.latest_by)
-
     def write(rows: DataFrame, batch: Batch) -> None:
-        earlier = sightings.read()
-        with cached(one_per_time(rows)) as arrived:
-            sightings.append(arrived.hint("rebalance"), batch=batch)
-            nearby = key_range(arrived, spec.keys[0])
-            related = earlier.where(nearby).join(arrived, list(spec.keys), "left_semi")
-            seen = one_per_time(related.unionByName(arrived))
-            with cached(versions_from_sightings(seen, spec)) as histories:
-                replace_keys(target, spec.keys, histories, within=nearby, batch=batch)
+        sightings.append(rows, batch=batch)
+        keys = KeySet.of(rows, spec.keys)
+        related = keys.matching(sightings.read())
+        one_per_time = latest_per_key(related, [*spec.keys, VALID_FROM], spec.latest_by)
+        replace_keys(target, keys, versions_from_sightings(one_per_time, spec), batch=batch)
 
     return start_batches(keyed, write, target, checkpoint, trigger_interval)

@@ -1,16 +1,23 @@
 """Helpers that the tests share."""
 
+import io
+import json
 import math
-from collections.abc import Callable, Iterable, Sequence
+import random
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakekit.sources.datasets import summary_frame
+from lakekit.sources.table import VersionedTable
 
 _SQL_TYPES = {
     "VARCHAR": "string",
@@ -40,6 +47,19 @@ def results(
     return dict(rows.select("input", function(F.col("input"))).collect())
 
 
+def labelled_signals(spark: SparkSession, count: int) -> DataFrame:
+    """A made-up feature table in which fraud follows `risk`, and `noise` tells nothing."""
+    chance = random.Random(count)
+    risks = [chance.random() for _ in range(count)]
+    rows = [
+        (key, risk if key % 50 else None, chance.random(), int(chance.gauss(risk, 0.1) > 0.75))
+        for key, risk in enumerate(risks)
+    ]
+    signals = frame(spark, "transaction_id bigint, risk double, noise double, is_fraud int", rows)
+    period = "TIMESTAMP_NTZ '2025-01-01' AS _valid_from", "true AS _is_current"
+    return signals.selectExpr("*", *period)
+
+
 class Crash(Exception):
     """Stands for a job that dies."""
 
@@ -108,5 +128,33 @@ def pairwise_auc(scored: Iterable[tuple[int, float]]) -> float | None:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    return rows._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as text, with nothing cut short."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def paths_of(table: VersionedTable, number: int | None = None) -> set[str]:
+    """The data files of a version; by default the newest."""
+    return {file.path for file in table.version(number).content.files(table.spark)}
+
+
+def land(folder: Path, name: str, *lines: str | dict) -> None:
+    """Write a text file of the lines, dicts as JSON, making the folders that it needs."""
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
+    path.write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
+
+
+def near_rank(value: object, ascending: Sequence, share: float) -> bool:
+    """Whether the value occurs within a thousandth of the values, plus one, of a percentile."""
+    first, last = bisect_left(ascending, value) + 1, bisect_right(ascending, value)
+    wanted, leeway = share * len(ascending), len(ascending) / 1000 + 1
+    return first <= last and first - leeway <= wanted <= last + leeway
+
+
+def each_query(statements: Mapping[Callable, str]) -> pytest.MarkDecorator:
+    """Runs a test once for each `query` and its SQL `statement`."""
+    names = [query.__name__ for query in statements]
+    return pytest.mark.parametrize("query, statement", list(statements.items()), ids=names)

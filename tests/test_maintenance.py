@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from lakekit.maintenance import queries
 from lakekit.maintenance.clones import clone
 from lakekit.maintenance.job import MaintenanceError, Upkeep, maintain
-from lakekit.maintenance.layout import cluster, compact
+from lakekit.maintenance.layout import cluster, compact, merge_fragments
 from lakekit.maintenance.retention import vacuum
 from lakekit.maintenance.stats import file_ranges, partition_stats, table_stats
 from lakekit.sources.datasets import read_dataset
 from lakekit.sources.table import ExpiredVersionError, VersionedTable
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, frame, paths_of
 
 DAY = timedelta(days=1)
 START = at("2025-01-01")
@@ -31,10 +31,6 @@ def points(spark, count, files=4):
     return spark.range(count, numPartitions=files).select("id", x.alias("x"), y.alias("y"))
 
 
-def paths(table, number=None):
-    return {file.path for file in table.version(number).content.files(table.spark)}
-
-
 def test_compaction_leaves_one_file_per_partition_and_the_same_rows(spark, table):
     rows = points(spark, 120).withColumn("part", F.nullif(F.col("id") % 3, F.lit(0)))
     table.append(rows, partition_by=["part"])
@@ -49,10 +45,15 @@ def test_compaction_does_not_touch_large_files(spark, table):
     large = table.append(points(spark, 5000, files=1)).content.size_bytes
     table.append(points(spark, 8))
     assert compact(table, target_bytes=large).files_after == 2
-    assert paths(table, 0) < paths(table)
+    assert paths_of(table, 0) < paths_of(table)
     assert table.row_count() == table.read().count() == 5008
-    compact(table, target_bytes=large, only_if_needed=True)
-    assert table.version().number == 2
+
+
+def test_a_table_without_fragments_gets_no_new_version(spark, table):
+    table.append(points(spark, 8))
+    for _ in range(2):
+        merge_fragments(table)
+    assert (table.version().number, len(paths_of(table)), table.read().count()) == (1, 1, 8)
 
 
 def test_clustering_lets_a_box_filter_skip_most_files(spark, table):
@@ -70,12 +71,12 @@ def test_clustering_lets_a_box_filter_skip_most_files(spark, table):
 def test_a_second_clustering_rewrites_only_what_came_since(spark, table):
     table.append(points(spark, 8000))
     target = cluster(table, ["x", "y"], min_files=2).bytes_after // 2
-    settled = paths(table)
+    settled = paths_of(table)
     table.append(points(spark, 40))
     assert cluster(table, ["x", "y"], target).files_after == 3
-    assert settled < paths(table)
+    assert settled < paths_of(table)
     cluster(table, ["y", "id"], target)
-    assert not settled & paths(table)
+    assert not settled & paths_of(table)
     assert table.row_count() == table.read().count() == 8040
 
 
@@ -120,7 +121,7 @@ def rewritten_daily(spark, table):
 
 
 def test_a_version_expires_once_it_was_replaced_longer_ago_than_the_retention(rewritten_daily):
-    table, first_files = rewritten_daily, paths(rewritten_daily, 0)
+    table, first_files = rewritten_daily, paths_of(rewritten_daily, 0)
     assert not vacuum(table, 24, at=START + 2 * DAY).expired
     report = vacuum(table, 24, at=START + 3 * DAY)
     assert (list(report.expired), set(report.deleted)) == ([0], first_files)
@@ -172,10 +173,10 @@ def test_a_deep_clone_outlives_the_files_of_its_source(spark, warehouse, table):
 def test_a_shallow_clone_shares_files_until_neither_side_needs_them(spark, warehouse, table):
     copy, copy_of_copy = warehouse.table("copy"), warehouse.table("copy_of_copy")
     table.append(points(spark, 5), at=START)
-    shared = paths(table)
+    shared = paths_of(table)
     clone(table, copy, at=START)
     clone(copy, copy_of_copy, at=START)
-    assert paths(copy_of_copy) == shared
+    assert paths_of(copy_of_copy) == shared
 
     table.overwrite(points(spark, 1), at=START)
     copy.overwrite(points(spark, 2), at=START)

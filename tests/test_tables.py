@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakekit.operators.joins import KeySet
 from lakekit.sources.table import ConcurrentWriteError, NoSuchVersionError, VersionedTable
-from lakekit.sources.updates import key_range, replace_keys, replace_where
+from lakekit.sources.updates import replace_keys, replace_where
 from lakekit.sources.versions import Batch
 from tests.support import assert_rows, at, frame
 
@@ -141,15 +142,16 @@ def test_replacing_rewrites_only_the_files_that_hold_a_replaced_row(spark, table
 
 def test_replacing_keys_takes_all_their_rows_and_spares_null_keys(spark, table):
     table.append(frame(spark, SCHEMA, [(1, "a"), (1, "b"), (2, "c"), (None, "d")]))
-    replace_keys(table, ["id"], frame(spark, SCHEMA, [(1, "x"), (5, "y")]))
+    rows = frame(spark, SCHEMA, [(1, "x"), (5, "y")])
+    replace_keys(table, KeySet.of(rows, ["id"]), rows)
     assert_rows(table.read(), [(1, "x"), (5, "y"), (2, "c"), (None, "d")])
     assert table.row_count() == 4
 
 
 def test_a_key_range_holds_even_text_that_is_no_valid_unicode(spark):
     keys = frame(spark, "id binary", [(b"\x80",), (b"\xff",)]).selectExpr("string(id) AS id")
-    assert keys.where(key_range(keys, "id")).count() == 2
-    assert keys.where(key_range(keys.limit(0), "id")).count() == 0
+    assert KeySet.of(keys, ["id"]).matching(keys).count() == 2
+    assert KeySet.of(keys.limit(0), ["id"]).matching(keys).count() == 0
 
 
 @pytest.mark.parametrize("name", ["", "../other", "a/b", "a..b", "_versions"])
