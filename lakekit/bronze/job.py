@@ -60,7 +60,7 @@ class BronzeJob:
         self.clock = clock
         self.bronze = target.table(f"{source_name}_bronze")
         self.quarantine = target.table(f"{source_name}_quarantine")
-        self.checkpoint = target.folder(f"checkpoints.{source_name}_bronze")
+        self.checkpoint = target.checkpoint(f"{source_name}_bronze")
         self.schemas = SchemaStore(self.bronze)
 
     def start(self, trigger_interval: str | None = DEFAULT_TRIGGER_INTERVAL) -> StreamingQuery:

@@ -19,7 +19,7 @@ from lakekit.fraud.features import (
     stratified_split,
 )
 from lakekit.fraud.metrics import METRICS, class_report, evaluate
-from lakekit.fraud.model import SCORE, FraudModel, Trainer
+from lakekit.fraud.model import MIN_IMPROVEMENT, SCORE, FraudModel, Trainer
 from lakekit.fraud.search import DEFAULT_TRIALS, best_trial, search
 from lakekit.fraud.tracking import MODEL_NAME, ModelStore, Run, log_run
 from lakekit.session import cached
@@ -48,6 +48,7 @@ def train(
     features: Sequence[str] | None = None,
     key: Sequence[str] = ROW_KEY,
     model_name: str | None = MODEL_NAME,
+    min_improvement: float = MIN_IMPROVEMENT,
 ) -> TrainingResult:
     """Train on the feature table called `data_source`, and keep the outcome in `warehouse`.
 
@@ -57,7 +58,7 @@ def train(
     """
     features = features or feature_columns(table.schema, label)
     rows = stratified_split(labelled_rows(table, label), label, key)
-    trainer = Trainer(side(rows, TRAIN), features, label, id_column=key[0])
+    trainer = Trainer(side(rows, TRAIN), features, label, key[0], min_improvement=min_improvement)
     tried = search(warehouse.spark, trainer, trials)
     best = best_trial(tried)
     model = trainer.fit(replace(best.params, n_estimators=best.tree_count), stop_early=False)

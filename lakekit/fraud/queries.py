@@ -50,7 +50,7 @@ def stratified_split(
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled rows, standardised by a scaling that is learned from the train rows and saved."""
+    """The labelled rows, standardised by a saved scaling that the train rows have set."""
     rows = features.hash_split(_labelled(spark, data_dir))
     names = features.feature_columns(rows.schema)
     store = ModelStore(Warehouse.scratch(spark, "fraud"), "feature_scaling")
@@ -92,8 +92,8 @@ def parameter_trials(spark: SparkSession, data_dir: str, trials: int = DEFAULT_T
     best = best_trial(tried)
     log_run(Warehouse.scratch(spark, "fraud"), Run(asdict(best.params), best.metrics), tried)
     rows = [
-        {"trial_no": trial.number, **asdict(trial.params), **trial.metrics, "is_best": trial is best}
-        for trial in tried
+        {"trial_no": each.number, **asdict(each.params), **each.metrics, "is_best": each is best}
+        for each in tried
     ]
     return summary_frame(spark, rows, _TRIAL_SCHEMA)
 
@@ -101,7 +101,7 @@ def parameter_trials(spark: SparkSession, data_dir: str, trials: int = DEFAULT_T
 def trained_model_scores(
     spark: SparkSession, data_dir: str, trials: int = DEFAULT_TRIALS
 ) -> DataFrame:
-    """The labelled rows with their split, scored by the model that the whole training job ends with."""
+    """The labelled rows with their split, scored by the final model of the training job."""
     table = read_dataset(spark, data_dir, FEATURE_TABLE)
     result = train(table, Warehouse.scratch(spark, "fraud"), FEATURE_TABLE, trials=trials)
     return result.scored.select(*ROW_KEY, LABEL, SPLIT, SCORE, PREDICTION)

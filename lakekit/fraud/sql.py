@@ -5,11 +5,14 @@ _FEATURES = """
     new_device session_ms fee_rate
 """.split()
 
-_FILLED = ", ".join(f"if(isfinite({name}::DOUBLE), {name}::DOUBLE, 0) AS {name}" for name in _FEATURES)
+_FILLED = ", ".join(
+    f"if(isfinite({name}::DOUBLE), {name}::DOUBLE, 0) AS {name}" for name in _FEATURES
+)
 
 _SCALED = ", ".join(
     f"""CASE WHEN (SELECT count(DISTINCT {name}) FROM train) > 1
-             THEN ({name} - (SELECT avg({name}) FROM train)) / (SELECT stddev_pop({name}) FROM train)
+             THEN ({name} - (SELECT avg({name}) FROM train))
+                  / (SELECT stddev_pop({name}) FROM train)
              ELSE {name} - (SELECT min({name}) FROM train) END AS {name}"""
     for name in _FEATURES
 )

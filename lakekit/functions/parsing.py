@@ -1,4 +1,4 @@
-"""Strict conversions of typed-in values. A value that does not convert gives null, never an error."""
+"""Strict conversions of typed-in values. What does not convert gives null, never an error."""
 
 import re
 

@@ -1,4 +1,4 @@
-"""The conversions of this package in DuckDB's SQL, for the statements that the tests compare with."""
+"""The conversions of this package in DuckDB's SQL, for the statements that tests compare with."""
 
 
 def time_of(text: str, time_format: str = "%Y-%m-%d %H:%M:%S") -> str:
@@ -17,7 +17,7 @@ def money_of_text(text: str) -> str:
     """A plainly written number, to two decimals."""
     plain = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     digits = f"trim({text}, ' ')"
-    return f"CASE WHEN regexp_full_match({digits}, '{plain}') THEN TRY_CAST({digits} AS DECIMAL(18,2)) END"
+    return f"if(regexp_full_match({digits}, '{plain}'), TRY_CAST({digits} AS DECIMAL(18,2)), NULL)"
 
 
 def fingerprint_of(json_values: dict[str, str]) -> str:

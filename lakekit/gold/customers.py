@@ -1,4 +1,4 @@
-"""Recency, frequency and monetary (RFM) scores and segments. `sales` are current transaction rows."""
+"""Recency, frequency and monetary (RFM) scores and segments. `sales` are current transactions."""
 
 from datetime import date
 

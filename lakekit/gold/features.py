@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from lakekit.columns import IS_CURRENT, VALID_FROM, VALID_TO
 from lakekit.gold import measures
@@ -96,18 +95,22 @@ def _history(orders: DataFrame, party: str) -> DataFrame:
         )
     )
     in_order = Window.partitionBy(key).orderBy(F.unix_date(_DAY))
-    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
 
-    def total(name: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(name).over(window), F.lit(0))
+    def before(name: str, days_ago: int = 0) -> Column:
+        earlier = in_order.rangeBetween(Window.unboundedPreceding, -days_ago - 1)
+        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
-    mean_amount = measures.mean(total("spend", earlier), total("amounts", earlier))
+    # The difference of two running totals, because Spark adds up a sliding frame anew for each row.
+    def of_last(name: str, day_count: int) -> Column:
+        return before(name) - before(name, day_count)
+
+    mean_amount = measures.mean(before("spend"), before("amounts"))
     return days.select(
         key,
         _DAY,
-        total("orders", earlier).alias(f"{party}_orders_before"),
-        total("orders", in_order.rangeBetween(-7, -1)).alias(f"{party}_orders_7d"),
-        total("spend", in_order.rangeBetween(-30, -1)).cast("double").alias(f"{party}_spend_30d"),
+        before("orders").alias(f"{party}_orders_before"),
+        of_last("orders", 7).alias(f"{party}_orders_7d"),
+        of_last("spend", 30).cast("double").alias(f"{party}_spend_30d"),
         F.datediff(_DAY, F.lag(_DAY).over(in_order)).alias(f"{party}_idle_days"),
         mean_amount.alias(f"{party}_mean_amount"),
     )

@@ -89,7 +89,7 @@ def build_gold(
 
 
 def control_totals(gold: Warehouse) -> DataFrame:
-    """The rows, revenue and orders of each stored gold table, for checking them against each other."""
+    """The rows, revenue and orders of each stored gold table, to check against each other."""
     totals = [
         gold.table(name)
         .read()

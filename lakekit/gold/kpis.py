@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakekit.functions.sketches import estimate, sketch_of
 from lakekit.gold import measures
 
 LOOKBACK_DAYS = 30
@@ -69,32 +70,30 @@ def _per_snapshot(days: DataFrame, first: date, last: date) -> DataFrame:
 def kpi_backfill(sales: DataFrame, first: date, last: date) -> DataFrame:
     """The figures of every snapshot from `first` to `last`, with exact active customers.
 
-    The sales are scanned once and never repeated per snapshot. A purchase makes its customer
-    active until it leaves the window or the customer's next purchase takes over. Those spans do
-    not overlap, so distinct customers become a plain sum over totals that the calendar bounds.
+    No sale is repeated per snapshot. A purchase makes its customer active until it leaves the
+    window or the customer's next purchase takes over. Those spans do not overlap, so distinct
+    customers become a plain sum, like the other figures, over totals that the calendar bounds.
     """
     if first > last:
         raise ValueError("the first snapshot date must not lie after the last")
-    customer_days = in_window(sales, first, last).groupBy("customer_id", _DAY).agg(*sales_totals())
+    recent = in_window(sales, first, last)
+    days = recent.groupBy(_DAY).agg(*sales_totals())
     next_purchase = F.lead(_DAY).over(Window.partitionBy("customer_id").orderBy(_DAY))
     spans = (
-        customer_days.withColumns(
-            {
-                "span_end": F.least(next_purchase, F.date_add(_DAY, LOOKBACK_DAYS + 1)),
-                "customers": F.col("customer_id").isNotNull().cast("bigint"),
-            }
-        )
+        recent.where(F.col("customer_id").isNotNull())
+        .select("customer_id", _DAY)
+        .distinct()
+        .withColumn("span_end", F.least(next_purchase, F.date_add(_DAY, LOOKBACK_DAYS + 1)))
         .groupBy(_DAY, "span_end")
-        .agg(*summed_totals())
+        .agg(F.count(F.lit(1)).alias("customers"))
     )
-    active = F.when(F.col("snapshot_date") < F.col("span_end"), F.col("customers"))
     calendar = sales.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("snapshot_date")
     )
+    active = _per_snapshot(spans, first, last).where(F.col("snapshot_date") < F.col("span_end"))
     return (
-        _per_snapshot(spans, first, last)
-        .withColumn("customers", active)
-        .unionByName(calendar, allowMissingColumns=True)
+        calendar.unionByName(_per_snapshot(days, first, last), allowMissingColumns=True)
+        .unionByName(active, allowMissingColumns=True)
         .groupBy("snapshot_date")
         .agg(*summed_totals())
         .select("snapshot_date", *figures())
@@ -113,7 +112,7 @@ def estimated_active_customers(
         .groupBy(_DAY, *dimensions)
         .agg(
             measures.orders().alias("orders"),
-            F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
+            sketch_of(F.col("customer_id"), SKETCH_BITS).alias("customers"),
         )
     )
     return (
@@ -121,6 +120,6 @@ def estimated_active_customers(
         .groupBy("snapshot_date", *dimensions)
         .agg(
             F.sum("orders").alias("orders_30d"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("active_customers_30d"),
+            estimate(F.hll_union_agg("customers")).alias("active_customers_30d"),
         )
     )

@@ -47,7 +47,7 @@ def customer_360(
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue, orders and buyers per product, with growth over its last month with sales."""
+    """Monthly revenue, orders and buyers per product, and growth over its last month with sales."""
     return _published(products.product_performance(_sales(spark, data_dir)), "product_performance")
 
 
@@ -72,7 +72,7 @@ def totals_after_rebuild(
 
 
 def refreshed_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yesterday's daily revenue after the corrections in bronze, with the rewritten dates marked."""
+    """Yesterday's daily revenue after the corrections in bronze, with rewritten dates marked."""
     sales = _sales(spark, data_dir)
     table = Warehouse.scratch(spark, "gold").table("daily_revenue_summary")
     job.publish(revenue.daily_revenue(sales), table, RUN_TIME - timedelta(days=1), [revenue.DAY])

@@ -12,7 +12,8 @@ _GROWTH = """
 _KPIS = f"""
     {_REVENUE} AS revenue_30d, count(transaction_id) AS orders_30d,
     count(DISTINCT customer_id) AS active_customers_30d, avg(amount) AS aov_30d,
-    (sum(if(status = 'completed', amount, 0)) FILTER (_is_current))::DECIMAL(28,2) AS net_revenue_30d
+    (sum(if(status = 'completed', amount, 0)) FILTER (_is_current))::DECIMAL(28,2)
+        AS net_revenue_30d
 """
 
 
@@ -25,9 +26,11 @@ def _scored_buyers(condition: str) -> str:
         FROM {_SALES} WHERE {condition} GROUP BY customer_id
     ), scored AS (
         SELECT *,
-            ntile(4) OVER (ORDER BY recency_days DESC NULLS FIRST, customer_id NULLS FIRST)::INT AS r_score,
+            ntile(4) OVER (ORDER BY recency_days DESC NULLS FIRST, customer_id NULLS FIRST)::INT
+                AS r_score,
             ntile(4) OVER (ORDER BY frequency, customer_id NULLS FIRST)::INT AS f_score,
-            ntile(4) OVER (ORDER BY monetary_value NULLS FIRST, customer_id NULLS FIRST)::INT AS m_score
+            ntile(4) OVER (ORDER BY monetary_value NULLS FIRST, customer_id NULLS FIRST)::INT
+                AS m_score
         FROM buyers
     )
     SELECT *, r_score + f_score + m_score AS rfm_score,
@@ -98,7 +101,8 @@ WITH applied AS {latest("transactions_bronze", "transaction_id")}, touched AS (
     UNION SELECT transaction_date FROM {_SALES} SEMI JOIN applied USING (transaction_id)
 ), rebuilt AS (
     SELECT transaction_date, product_id, region, channel, {_REVENUE} AS total_revenue,
-           count(transaction_id) AS transaction_count, count(DISTINCT customer_id) AS unique_customers
+           count(transaction_id) AS transaction_count,
+           count(DISTINCT customer_id) AS unique_customers
     FROM (FROM {_SALES} ANTI JOIN applied USING (transaction_id) UNION ALL BY NAME FROM applied)
     GROUP BY ALL
 )
@@ -111,8 +115,9 @@ WITH monthly AS (
     SELECT product_id, date_trunc('month', transaction_date) AS month, {_REVENUE} AS revenue
     FROM {_SALES} WHERE transaction_date IS NOT NULL GROUP BY ALL
 )
-SELECT this.product_id, strftime(this.month, '%Y-%m') AS year_month, this.revenue AS monthly_revenue,
-       before.revenue AS prev_month_revenue, {_GROWTH} AS mom_growth_pct
+SELECT this.product_id, strftime(this.month, '%Y-%m') AS year_month,
+       this.revenue AS monthly_revenue, before.revenue AS prev_month_revenue,
+       {_GROWTH} AS mom_growth_pct
 FROM monthly AS this
 LEFT JOIN monthly AS before
     ON this.product_id IS NOT DISTINCT FROM before.product_id
@@ -120,7 +125,8 @@ LEFT JOIN monthly AS before
 """
 
 _SALES_PER_SNAPSHOT = f"""
-    (SELECT range::DATE AS snapshot_date FROM range(DATE '2024-01-01', DATE '2025-07-01', INTERVAL 1 DAY))
+    (SELECT range::DATE AS snapshot_date
+     FROM range(DATE '2024-01-01', DATE '2025-07-01', INTERVAL 1 DAY))
     LEFT JOIN {_SALES} ON transaction_date BETWEEN snapshot_date - 30 AND snapshot_date
 """
 
@@ -208,7 +214,8 @@ WITH sale AS (
 SELECT transaction_id, customer_id, merchant_id, transaction_date, channel, amount,
        isodow(transaction_date)::INT AS day_of_week,
        (transaction_date - signup_date::DATE)::INT AS account_age_days,
-       if(tier NOTNULL, list_position(['basic', 'plus', 'premium', 'business'], tier), NULL) AS tier_level,
+       if(tier NOTNULL, list_position(['basic', 'plus', 'premium', 'business'], tier), NULL)
+           AS tier_level,
        amount::DOUBLE / nullif(credit_amount, 0) AS amount_to_credit,
        (lower(trim(region, ' ')) <> lower(trim(home_region, ' ')))::INT AS away_from_home,
        {_history_signals("customer")}, {_history_signals("merchant")},

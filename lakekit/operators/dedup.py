@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from lakekit.columns import INGESTION_ORDER, named
 
@@ -16,15 +17,30 @@ def latest_per_key(
 ) -> DataFrame:
     """Each key's row with the greatest `order`; null is a key, and sorts lowest in `order`.
 
+    The other columns break ties, so a task that is run again picks the same row. `count_as` names
+    an extra column with the key's number of rows.
+
     This is an aggregation rather than a window, so each task sends on one row per key however
-    many copies a hot key has. `count_as` names an extra column with the key's number of rows.
+    many copies a hot key has.
     """
-    others = [named(name) for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*map(named, order))).alias("_winner")
-    grouped = rows.groupBy(*map(named, keys)).agg(winner, F.count(F.lit(1)).alias("_rows"))
-    columns = [
-        named(name) if name in keys else F.col("_winner")[name].alias(name) for name in rows.columns
-    ]
+    others = [field for field in rows.schema if field.name not in (*keys, *order)]
+    ranked = [*dict.fromkeys(order), *(field.name for field in others if _sorts(field.dataType))]
+    rank = F.struct(*map(named, ranked))
+    carried = [F.max_by(named(f.name), rank).alias(f.name) for f in others if f.name not in ranked]
+    grouped = rows.groupBy(*map(named, keys)).agg(
+        F.max(rank).alias("_winner"), *carried, F.count(F.lit(1)).alias("_rows")
+    )
+    winner = F.col("_winner")
+    columns = [winner[name].alias(name) if name in ranked else named(name) for name in rows.columns]
     if count_as:
         columns.append(F.col("_rows").alias(count_as))
     return grouped.select(*columns)
+
+
+def _sorts(data_type: DataType) -> bool:
+    match data_type:
+        case StructType():
+            return all(_sorts(field.dataType) for field in data_type)
+        case ArrayType():
+            return _sorts(data_type.elementType)
+    return not isinstance(data_type, MapType | VariantType)

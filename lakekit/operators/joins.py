@@ -12,14 +12,16 @@ from lakekit.session import checkpointed
 
 BROADCAST_LIMIT_BYTES = 128 * 1024**2
 
-# What a join's hash table spends on each row, apart from its values.
-_ROW_OVERHEAD_BYTES = 64
+# What a join's hash table spends on each row and on each value, apart from the value's text.
+_ROW_OVERHEAD_BYTES = 48
+_VALUE_OVERHEAD_BYTES = 8
 
 
 def size_in_bytes(columns: Sequence[str]) -> Column:
-    """An aggregate: the memory that these columns of all rows would take in a broadcast."""
+    """An aggregate: about the memory that these columns of all rows would take in a broadcast."""
     values = F.octet_length(F.struct(*map(named, columns)).cast("string"))
-    return F.coalesce(F.sum(values + _ROW_OVERHEAD_BYTES), F.lit(0))
+    overhead = _ROW_OVERHEAD_BYTES + _VALUE_OVERHEAD_BYTES * len(columns)
+    return F.coalesce(F.sum(values + overhead), F.lit(0))
 
 
 def is_small(size_bytes: int) -> bool:

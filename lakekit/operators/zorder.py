@@ -32,7 +32,8 @@ def with_z_value(rows: DataFrame, columns: Sequence[str], row_count: int) -> Dat
         steps = {}
         for rank, column, bound in zip(ranks, columns, bounds):
             higher = F.col(rank) + 2**bit
-            steps[rank] = F.when(F.get(bound, higher) <= named(column), higher).otherwise(F.col(rank))
+            reached = F.get(bound, higher) <= named(column)
+            steps[rank] = F.when(reached, higher).otherwise(F.col(rank))
         ranked = ranked.withColumns(steps)
 
     spread = F.lit(",".join(str(_spread(rank, len(ranks))) for rank in range(2**bits)))
@@ -53,8 +54,8 @@ def _quantiles(rows: DataFrame, columns: Sequence[str], count: int, row_count: i
     ordered = sample.agg(*(F.sort_array(F.collect_list(named(c))).alias(c) for c in columns))
 
     def evenly_spaced(values: Column) -> Column:
-        places = F.sequence(F.lit(0), F.lit(count - 1))
-        return F.transform(places, lambda i: F.get(values, (i * F.size(values) / count).cast("int")))
+        steps, stride = F.sequence(F.lit(0), F.lit(count - 1)), F.size(values) / count
+        return F.transform(steps, lambda step: F.get(values, (step * stride).cast("int")))
 
     # As JSON, a whole array becomes one constant instead of a thousand.
     texts = ordered.select(*(F.to_json(evenly_spaced(named(c))) for c in columns)).first()

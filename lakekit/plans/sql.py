@@ -10,6 +10,7 @@ _VALID = f"""(
     FROM ({JUDGED_EVENTS}) WHERE len(failed) = 0)"""
 _LOADED = latest(_VALID, "id", order="ingestion_date DESC, source_file DESC, line_no DESC")
 _TRACKED = "status, amount, customer_id, updated_at"
+_MERGED = merged("events_silver", _LOADED, "id", _TRACKED, f"id, event_time, {_TRACKED}")
 
 LANDED_EVENT_REVENUE = f"""
 SELECT event_time::DATE AS event_date, status, count(*) AS event_count,
@@ -34,7 +35,7 @@ GROUP BY ALL
 def nightly_outcomes(gated_rows: str) -> str:
     """The stages of an undisturbed night whose gate checks the versions that meet a condition."""
     return f"""
-    WITH versions AS {merged("events_silver", _LOADED, "id", _TRACKED, f"id, event_time, {_TRACKED}")},
+    WITH versions AS {_MERGED},
     gate AS (
         SELECT count(*) AS checked,
                count(DISTINCT id) = checked AND count(event_time) = checked

@@ -127,7 +127,7 @@ def suite_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze events day by day, and take back the days that drag the table below its targets."""
+    """Load bronze events day by day, and take back each day after which the table fails."""
     events = read_dataset(spark, data_dir, "events_bronze")
     warehouse = Warehouse.scratch(spark, "quality")
     job = QualityJob(warehouse.table(REPORTS_TABLE))

@@ -47,7 +47,7 @@ def layout(layer: str) -> dict[str, str]:
 
 
 def compare_layout(schema: StructType, layer: str) -> list[ColumnStatus]:
-    """The status of every column that is expected or present; order and nullability do not count."""
+    """The status of every expected or present column; order and nullability do not count."""
     expected = layout(layer)
     actual = {
         field.name: field.dataType.simpleString().replace("timestamp_ntz", "timestamp")

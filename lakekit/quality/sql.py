@@ -22,7 +22,8 @@ WITH figures AS (
     FROM (SELECT *, count(*) OVER (PARTITION BY id) AS copies FROM events_silver)
 ), checks AS (
     SELECT unnest(range(1, 10))::INT AS check_no,
-           unnest([1, null_ids, repeated, 1, null_times, outside, row_count, share, lag]) AS observed,
+           unnest([1, null_ids, repeated, 1, null_times, outside, row_count, share, lag])
+               AS observed,
            unnest([true, null_ids = 0, repeated = 0, true, null_times = 0, outside = 0,
                    row_count BETWEEN 1 AND 100000000, share >= 0.99, lag <= 30]) IS TRUE AS success
     FROM figures
@@ -36,7 +37,8 @@ WITH RECURSIVE loads AS (
            count(*) AS load_rows,
            100 * count(id) - 99 * count(*) AS id_margin,
            100 * count(event_time) - 99 * count(*) AS time_margin,
-           100 * count(*) FILTER (amount BETWEEN 0 AND 1000000) - 99 * count(amount) AS amount_margin
+           100 * count(*) FILTER (amount BETWEEN 0 AND 1000000) - 99 * count(amount)
+               AS amount_margin
     FROM events_bronze GROUP BY _ingestion_date
 ), kept(turn, checks_failed, table_rows, ids, times, amounts) AS (
     SELECT 0::BIGINT, 0, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT
@@ -116,13 +118,17 @@ DUPLICATE_BUSINESS_KEYS = _stacked(
            count(*) AS key_count, count(*) FILTER (copies > 1) AS duplicate_keys,
            coalesce(sum(copies) FILTER (copies > 1), 0)::BIGINT AS duplicate_rows,
            coalesce(max(copies), 0) AS max_copies, duplicate_keys = 0 AS success
-    FROM (SELECT count(*) AS copies FROM {table} WHERE {rows} AND {key} NOTNULL GROUP BY {key}{start})"""
+    FROM (SELECT count(*) AS copies FROM {table}
+          WHERE {rows} AND {key} NOTNULL GROUP BY {key}{start})"""
     for table, key in (
         ("events_silver", "id"),
         ("transactions_silver", "transaction_id"),
         ("customers_silver", "customer_id"),
     )
-    for scope, rows, start in (("current", "_is_current", ""), ("versions", "true", ", _valid_from"))
+    for scope, rows, start in (
+        ("current", "_is_current", ""),
+        ("versions", "true", ", _valid_from"),
+    )
 )
 
 # The true numbers that `estimated_unique_ids` comes close to.

@@ -128,9 +128,11 @@ class Suite:
 
     def judge(self, measurement: Measurement, table_name: str, at: datetime) -> SuiteResult:
         """Decide every check; one that fails does not stop the others."""
-        verdicts = map(_verdict, self._checks, measurement.figures)
-        checks = (CheckResult(entry, *verdict) for entry, verdict in zip(self.expectations, verdicts))
-        return SuiteResult(table_name, at, measurement.total_rows, tuple(checks))
+        results = tuple(
+            CheckResult(entry, *_verdict(check, figures))
+            for entry, check, figures in zip(self.expectations, self._checks, measurement.figures)
+        )
+        return SuiteResult(table_name, at, measurement.total_rows, results)
 
     def run(self, rows: DataFrame, table_name: str, at: datetime) -> SuiteResult:
         """Measure and judge."""

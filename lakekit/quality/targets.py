@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakekit.columns import named
 from lakekit.functions.parsing import matches_whole, parse_money, parse_time
+from lakekit.functions.sketches import estimate, sketch_of
 from lakekit.functions.times import minutes_between, time_literal, utc_now
 
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
@@ -64,9 +65,7 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def estimated_distinct(value: Column) -> Column:
     """The number of distinct non-null values to well within 1%, without shuffling the values."""
-    # Hashed first, because the sketch takes few types and would skip empty text.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.least(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)), F.count(value))
+    return F.least(estimate(sketch_of(value, _SKETCH_BITS)), F.count(value))
 
 
 def estimated_unique_share(rows: DataFrame, column: str, least_share: float = 0.99) -> DataFrame:

@@ -50,7 +50,7 @@ _PERIOD = (VALID_FROM, VALID_TO, IS_CURRENT)
 def _job(
     spark: SparkSession, data_dir: str, source: str, spec: MergeSpec, target: str | None = None
 ) -> SilverJob:
-    """A job without batch limit from the dataset `source` into the dataset `target`, or a new table."""
+    """A job without batch limit from the dataset `source` into `target`, or into a new table."""
     warehouse = Warehouse.scratch(spark, "silver")
     silver = warehouse.adopt(data_dir, target, RUN_TIME) if target else warehouse.table("versions")
     return SilverJob(warehouse.adopt(data_dir, source, RUN_TIME), silver, spec, batch_size=None)
@@ -58,8 +58,9 @@ def _job(
 
 def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently ingested bronze record of each event id."""
-    latest = latest_per_key(read_dataset(spark, data_dir, "events_bronze"), ["id"])
-    return latest.select(*_EVENT, "note", INGESTED_AT, SOURCE_FILE, RECORD_HASH)
+    events = read_dataset(spark, data_dir, "events_bronze")
+    shown = events.select(*_EVENT, "note", INGESTED_AT, SOURCE_FILE, RECORD_HASH)
+    return latest_per_key(shown, ["id"])
 
 
 def standardized_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def customer_product_versions(
 def merged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer versions after merging a feed that has gained the column `newsletter`."""
     job = _job(spark, data_dir, "customers_bronze", CUSTOMER_VERSIONS, "customers_silver")
-    job.run(RUN_TIME)
+    merge_into(job.target, standardize_types(job.source.read()), job.spec, RUN_TIME)
     attributes = (*CUSTOMER_VERSIONS.tracked, "updated_at", "newsletter")
     return job.versions().select("customer_id", *attributes, *_PERIOD)
 

@@ -4,7 +4,8 @@ from lakekit.functions.sql import fingerprint_of, money_of_number, money_of_text
 
 NEWEST_FIRST = "_ingestion_timestamp DESC, _record_hash DESC, _source_file DESC"
 TRANSACTION_VALUES = (
-    "transaction_date, product_id, category, merchant_id, region, channel, amount, customer_id, status"
+    "transaction_date, product_id, category, merchant_id, region, channel, amount, customer_id, "
+    "status"
 )
 
 _RUN_TIME = "TIMESTAMP '2025-07-01 02:00:00'"
@@ -40,7 +41,8 @@ def merged(
     WITH t AS MATERIALIZED (FROM {target}), k AS MATERIALIZED (FROM {kept})
     SELECT {columns}, _valid_from, if(ends, {run_time}, _valid_to) AS _valid_to,
            _is_current AND NOT ends AS _is_current
-    FROM (SELECT *, _is_current AND EXISTS (FROM k WHERE {same_key} AND NOT ({equal})) AS ends FROM t)
+    FROM (SELECT *, _is_current AND EXISTS (FROM k WHERE {same_key} AND NOT ({equal})) AS ends
+          FROM t)
     UNION ALL {first_load(unmatched, columns, run_time)})"""
 
 
@@ -57,7 +59,8 @@ _CLEAN_EVENTS = f"""(
     FROM events_bronze)"""
 
 _PAST_THE_MARK = """
-    _ingestion_timestamp > (SELECT coalesce(max(_ingestion_timestamp), '-infinity') FROM events_silver)
+    _ingestion_timestamp
+        > (SELECT coalesce(max(_ingestion_timestamp), '-infinity') FROM events_silver)
 """
 
 LATEST_EVENTS = f"""
@@ -143,13 +146,16 @@ MERGED_EVENTS = merged(
     f"{_EVENT}, customer_email, _ingestion_timestamp",
 )
 
-_NEWEST_UPDATES = latest(_CLEAN_EVENTS, "id", "id <> ''", f"updated_at DESC NULLS LAST, {NEWEST_FIRST}")
+_NEWEST_UPDATES = latest(
+    _CLEAN_EVENTS, "id", "id <> ''", f"updated_at DESC NULLS LAST, {NEWEST_FIRST}"
+)
 
 MERGED_EVENTS_IN_SENDER_ORDER = merged(
     "events_silver",
     f"""(FROM {_NEWEST_UPDATES} AS n WHERE NOT EXISTS (
         FROM events_silver AS s
-        WHERE s._is_current AND s.id = n.id AND s.updated_at > coalesce(n.updated_at, '-infinity')))""",
+        WHERE s._is_current AND s.id = n.id
+          AND s.updated_at > coalesce(n.updated_at, '-infinity')))""",
     "id",
     _EVENT_TRACKED,
     f"{_EVENT}, _ingestion_timestamp",
@@ -182,9 +188,11 @@ CUSTOMER_PRODUCT_VERSIONS = merged(
     f"{_PAIR}, id, status, channel",
 )
 
+_CLEAN_CUSTOMERS = "(SELECT * REPLACE (lower(trim(email, ' ')) AS email) FROM customers_bronze)"
+
 MERGED_CUSTOMERS = merged(
     "(SELECT *, NULL::BOOLEAN AS newsletter FROM customers_silver)",
-    latest("(SELECT * REPLACE (lower(trim(email, ' ')) AS email) FROM customers_bronze)", "customer_id"),
+    latest(_CLEAN_CUSTOMERS, "customer_id"),
     "customer_id",
     "full_name, email, region, tier",
     "customer_id, full_name, email, region, tier, updated_at, newsletter",

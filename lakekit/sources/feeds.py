@@ -44,6 +44,14 @@ def file_stream(
     return reader.options(maxFilesPerTrigger=max_files, recursiveFileLookup=True).load(path)
 
 
+def parquet_stream(
+    spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """A `file_stream` of Parquet files, with the columns of those that are there already."""
+    schema = spark.read.option("recursiveFileLookup", True).parquet(path).schema
+    return file_stream(spark, path, schema, "parquet", max_files)
+
+
 def _file_provenance() -> dict[str, Column]:
     return {
         SOURCE_FILE: F.col("_metadata.file_path"),
@@ -98,8 +106,7 @@ class LineArchive:
     columns: ClassVar[str] = f"{_LINE_COLUMNS}, {SOURCE_SYSTEM} string"
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        schema = spark.read.option("recursiveFileLookup", True).parquet(self.path).schema
-        return file_stream(spark, self.path, schema, "parquet", self.max_files)
+        return parquet_stream(spark, self.path, self.max_files)
 
     @staticmethod
     def unpack(batch: DataFrame) -> DataFrame:

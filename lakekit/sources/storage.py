@@ -60,9 +60,9 @@ class Storage:
             self._fs.delete(draft, False)
             raise FileExistsError(path)
 
-    def delete_file(self, path: str) -> bool:
-        """Delete one file, never a folder with content. Tells whether it was there."""
-        return self._fs.delete(self._path(path), False)
+    def delete(self, path: str, with_content: bool = False) -> None:
+        """Delete a file; or a folder, if `with_content` says that all in it may go."""
+        self._fs.delete(self._path(path), with_content)
 
 
 class Ledger:

@@ -245,10 +245,11 @@ class VersionedTable:
         # The version record tells that the write is complete, so only data files are wanted.
         writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.partitionBy(*partition_by).parquet(path)
-        self._own_folders.add(name)
         row_count = written.get["rows"]
         if row_count == 0:
+            self.storage.delete(path, with_content=True)
             return Content(rows.schema, tuple(partition_by))
+        self._own_folders.add(name)
         folder = DataFolder(self.data_folder, name, *self.storage.usage(path))
         return Content(rows.schema, tuple(partition_by), row_count, (folder,))
 
@@ -305,7 +306,7 @@ class VersionedTable:
             if file.base == self.data_folder and file.name.partition("/")[0] in self._own_folders
         }
         for file in own:
-            self.storage.delete_file(file.path)
+            self.storage.delete(file.path)
         return own
 
 

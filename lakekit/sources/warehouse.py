@@ -38,6 +38,10 @@ class Warehouse:
             self._tables[name] = VersionedTable(self.spark, self.folder(name))
         return self._tables[name]
 
+    def checkpoint(self, name: str) -> str:
+        """Where the stream that fills the table `name` keeps its progress."""
+        return self.folder(f"checkpoints.{name}")
+
     def ledger(self, name: str) -> Ledger:
         """Control records of this name, such as the journal of a run."""
         return Ledger(Storage(self.spark, self.location), f"{self.folder(name)}/_records")

@@ -33,7 +33,8 @@ def test_a_feed_is_ingested_merged_and_checked(lakekit, warehouse, tmp_path):
 
     suite.write_text('[{"expectation": "expect_column_values_to_be_unique", "column": "id"}]')
     lakekit("check orders_silver --fail-on-error --suite", suite, exit_code=1)
-    (report,) = lakekit("check orders_silver --current-only --time-column _valid_from --suite", suite)
+    current = "check orders_silver --current-only --time-column _valid_from"
+    (report,) = lakekit(current, "--suite", suite)
     assert (report["pass_rate"], report["is_fresh"]) == (1, True)
 
 
@@ -44,7 +45,8 @@ def test_tables_are_described_copied_maintained_and_restored(spark, lakekit, war
     assert lakekit("maintain numbers --cluster-by id")[0]["num_files"] == 1
     lakekit("restore numbers --version 0")
     lakekit("restore numbers --as-of 2001-01-01T00:00+02:00", exit_code=1)
-    assert [row["operation"] for row in lakekit("history numbers --limit 2")] == ["restore", "cluster"]
+    history = lakekit("history numbers --limit 2")
+    assert [row["operation"] for row in history] == ["restore", "cluster"]
     assert [row["row_count"] for row in lakekit("stats numbers backup")] == [10, 10]
     (report,) = lakekit("vacuum numbers --retain-hours 0")
     assert (report["expired"], len(report["released"])) == ([0, 1], 1)
@@ -61,8 +63,30 @@ def test_gold_tables_and_signals_are_built_from_adopted_files(lakekit, warehouse
     assert warehouse.table("signals").row_count() > 0
 
 
-def test_a_model_is_trained_and_then_scores_a_table(spark, lakekit, warehouse):
-    warehouse.table("signals").append(labelled_signals(spark, 300))
+@pytest.mark.parametrize(
+    "command, dataset, settings",
+    [
+        ("stream-merge", "events_bronze", "--keys id --tracked status"),
+        ("stream-dedup", "events_bronze", ""),
+        ("stream-monitor", "events_bronze", "--rule amount=amount>=0"),
+        ("stream-revenue", "transactions_bronze", ""),
+        ("stream-kpis", "transactions_silver", "--snapshot-date 2025-06-30"),
+    ],
+)
+def test_streams_take_the_files_that_are_there(
+    lakekit, warehouse, odd_dir, command, dataset, settings
+):
+    lakekit(command, dataset_path(odd_dir, dataset), "target", "--once", *settings.split())
+    version = warehouse.table("target").version()
+    assert version.content.row_count > 0 and list(version.batches.values()) == [0]
+
+
+def test_a_model_is_trained_and_then_scores_tables_and_streams(spark, lakekit, warehouse, tmp_path):
+    labelled_signals(spark, 300).write.parquet(str(tmp_path / "signals"))
+    lakekit("adopt signals", tmp_path / "signals")
     assert lakekit("train signals --trials 1")[0]["model_version"] == 1
     lakekit("score signals scores")
-    assert warehouse.table("scores").read().where("score BETWEEN 0 AND 1").count() == 300
+    lakekit("stream-score --once", tmp_path / "signals", "live_scores")
+    scores, live = (warehouse.table(name).read() for name in ("scores", "live_scores"))
+    assert scores.where("score BETWEEN 0 AND 1").count() == 300
+    assert_rows(live, scores.select(live.columns))

@@ -113,12 +113,14 @@ def test_a_loaded_model_scores_every_current_row(spark, enough_fraud):
     assert pairwise_auc((row.is_fraud, row.score) for row in scores if row.split == "test") >= 0.75
 
 
-def test_importances_add_up_to_one_and_a_constant_has_none(spark, data_dir):
-    ranked = queries.feature_importances(spark, data_dir).orderBy("importance_rank").collect()
+def test_importances_tell_signal_from_noise_and_constants(spark, samples):
+    importances = queries.feature_importances(spark, str(samples / "sf0.1"))
+    ranked = importances.orderBy("importance_rank").collect()
     assert [row.importance_rank for row in ranked] == list(range(1, 11))
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature))
     shares = {row.feature: row.importance for row in ranked}
     assert sum(shares.values()) == pytest.approx(1) and shares["fee_rate"] == 0
+    assert min(shares["failed_logins"], shares["orders_24h"]) > shares["session_ms"]
 
 
 def test_drawn_settings_differ_repeat_and_cover_their_ranges():
@@ -160,7 +162,7 @@ def test_the_training_job_logs_its_run_and_saves_a_model_that_scores_alike(spark
     assert result.metrics["class_0_support"] + result.metrics["class_1_support"] == len(tested)
 
     run, *trials = warehouse.table(RUNS_TABLE).read().orderBy("trial_no").collect()
-    assert [(trial.run_id, trial.trial_no) for trial in trials] == [(run.run_id, 1), (run.run_id, 2)]
+    assert [(row.run_id, row.trial_no) for row in trials] == [(run.run_id, 1), (run.run_id, 2)]
     assert run.params == trials[int(run.tags["best_trial"]) - 1].params
     assert (run.run_id, run.metrics) == (result.run_id, result.metrics)
     assert int(run.tags["train_rows"]) == 1500 - len(tested)

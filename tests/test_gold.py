@@ -48,7 +48,8 @@ def test_queries_return_what_their_sql_states(spark, any_dir, query, statement):
 
 
 def test_estimated_customers_are_close_to_the_true_numbers(spark, any_dir):
-    true = {row[:2]: row[2:] for row in connect(any_dir).sql(sql.EXACT_REGIONAL_CUSTOMERS).fetchall()}
+    exact = connect(any_dir).sql(sql.EXACT_REGIONAL_CUSTOMERS)
+    true = {row[:2]: row[2:] for row in exact.fetchall()}
     estimates = queries.estimated_regional_customers(spark, any_dir).collect()
     assert len(estimates) == len(true)
     for day, region, orders, estimate in estimates:
@@ -56,18 +57,20 @@ def test_estimated_customers_are_close_to_the_true_numbers(spark, any_dir):
         assert orders == true_orders and abs(estimate - customers) <= max(2, customers / 20)
 
 
-def test_estimates_hold_for_many_customers_and_ignore_repeats(spark):
-    day = NOON.date()
-    sales = spark.range(200_000).select(
-        F.col("id").alias("transaction_id"),
-        F.col("id").alias("customer_id"),
-        F.lit(day).alias("transaction_date"),
-    )
-    once, twice = (
-        estimated_active_customers(rows, day, day, dimensions=()).first().active_customers_30d
-        for rows in (sales, sales.union(sales))
-    )
-    assert once == twice == pytest.approx(200_000, rel=0.03)
+@pytest.mark.parametrize("customers", [9_000, 200_000])
+def test_estimates_hold_for_many_customers_whatever_their_order_and_repeats(spark, customers):
+    last = NOON.date()
+
+    def sales(days):
+        day = F.date_sub(F.lit(last), (F.col("id") % days).cast("int"))
+        rows = spark.range(customers).select("id", "id", day)
+        return rows.toDF("transaction_id", "customer_id", "transaction_date")
+
+    estimates = {
+        estimated_active_customers(rows, last, last, dimensions=()).first().active_customers_30d
+        for rows in (sales(1), sales(31), sales(17).union(sales(31)))
+    }
+    assert list(estimates) == [pytest.approx(customers, rel=0.03)]
 
 
 def test_publishing_again_replaces_the_rows_and_leaves_no_fragments(spark, warehouse):
@@ -79,8 +82,11 @@ def test_publishing_again_replaces_the_rows_and_leaves_no_fragments(spark, wareh
 
 
 def test_without_sales_the_summary_still_has_its_one_row(spark, data_dir, warehouse):
-    silver = (read_dataset(spark, data_dir, f"{name}_silver") for name in ("transactions", "customers"))
-    build_gold(*(rows.where("_valid_from IS NULL") for rows in silver), warehouse, NOON.date())
+    no_sales, no_customers = (
+        read_dataset(spark, data_dir, name).where("_valid_from IS NULL")
+        for name in ("transactions_silver", "customers_silver")
+    )
+    build_gold(no_sales, no_customers, warehouse, NOON.date())
     summary = warehouse.table("operational_kpis").read().drop("_gold_updated_at")
     assert_rows(summary, [("2025-06-30", None, 0, 0, None, None)])
     assert_rows(control_totals(warehouse).drop("table_name"), [(0, 0, 0)] * 3 + [(1, 0, 0)])
@@ -89,9 +95,9 @@ def test_without_sales_the_summary_still_has_its_one_row(spark, data_dir, wareho
 def test_a_refresh_rewrites_only_the_dates_that_corrections_touch(spark, warehouse, either_join):
     def sales(*rows):
         days = [(key, day and date(2025, 6, day), Decimal(amount)) for key, day, amount in rows]
-        dated = frame(spark, "transaction_id bigint, transaction_date date, amount decimal(18,2)", days)
+        schema = "transaction_id bigint, transaction_date date, amount decimal(18,2)"
         others = ("product_id", "customer_id", "region", "channel", "status")
-        return dated.withColumns(dict.fromkeys(others, F.lit("same")))
+        return frame(spark, schema, days).withColumns(dict.fromkeys(others, F.lit("same")))
 
     before = sales((1, 1, 10), (None, 1, 5), (2, 2, 20), (2, 2, 20), (3, None, 30), (4, None, 1))
     corrections = sales((2, 3, 25), (3, None, 31), (5, 3, 1))

@@ -57,6 +57,13 @@ def test_the_latest_row_of_each_key_is_kept_whole(spark):
     )
 
 
+def test_rows_that_tie_are_decided_by_their_values_and_keep_their_maps(spark):
+    rows = [(1, 5, note, [{note: 1}]) for note in "bca"]
+    for arrival in (rows, rows[::-1]):
+        records = frame(spark, "id int, time int, note string, by array<map<string,int>>", arrival)
+        assert_rows(latest_per_key(records, ["id"], ["time"]), [rows[1]])
+
+
 def test_columns_are_standardised_by_name_and_type(spark):
     schema = """
         Signup_DATE string, load_date date, amount double, face_value float, tax_amount string,

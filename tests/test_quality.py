@@ -52,11 +52,9 @@ def job(warehouse):
 
 
 def test_each_expectation_observes_its_figure(spark):
-    rows = frame(
-        spark,
-        "id string, n int, x double, nothing int",
-        [("a", 1, 0.0, None), ("a", 2, math.nan, None), ("12", 3, None, None), (None, 6, 9.0, None)],
-    )
+    values = [("a", 1, 0.0), ("a", 2, math.nan), ("12", 3, None), (None, 6, 9.0)]
+    filled = frame(spark, "id string, n int, x double", values)
+    rows = filled.withColumn("nothing", F.lit(None).cast("int"))
     cases = [
         ("column_to_exist", {"column": "id"}, True, 1),
         ("column_to_exist", {"column": "ID"}, False, 0),
@@ -107,9 +105,8 @@ def test_the_gate_fails_only_after_all_checks_have_run_and_been_stored(spark, jo
     with pytest.raises(QualityGateError, match="event_time"):
         job.validate(spark.range(3), "ids_only", at=NOON, fail_on_error=True)
     reports = job.reports.read()
-    assert_rows(
-        reports.drop("details"), [("unchecked", NOON, 3, 0, 0, 0.0), ("ids_only", NOON, 3, 5, 3, 5 / 8)]
-    )
+    expected = [("unchecked", NOON, 3, 0, 0, 0.0), ("ids_only", NOON, 3, 5, 3, 5 / 8)]
+    assert_rows(reports.drop("details"), expected)
     details = json.loads(reports.where("checks_failed > 0").first().details)
     assert [check["success"] for check in details] == [True] * 3 + [False] * 3 + [True] * 2
 
@@ -218,7 +215,8 @@ def test_the_monthly_profile_agrees_with_plain_python(spark, any_dir):
     for row in read_dataset(spark, any_dir, "transactions_silver").where("_is_current").collect():
         month = row.transaction_date and f"{row.transaction_date:%Y-%m}"
         groups[month, row.channel].append(row.amount)
-    for month, channel, *figures, mean, p50, p95 in queries.monthly_amount_profile(spark, any_dir).collect():
+    profiles = queries.monthly_amount_profile(spark, any_dir).collect()
+    for month, channel, *figures, mean, p50, p95 in profiles:
         amounts = groups.pop((month, channel))
         values = sorted(amount for amount in amounts if amount is not None)
         ends = min(values, default=None), max(values, default=None)

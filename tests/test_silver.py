@@ -132,10 +132,19 @@ def test_a_merge_rewrites_only_files_with_rows_to_close_and_is_repeatable(spark,
     assert paths_of(table, 1) & paths_of(table, 2) == paths_of(table, 0)
 
 
+def test_a_new_column_joins_the_table_even_if_no_row_changes(spark, warehouse):
+    table, records = warehouse.table("versions"), frame(spark, RECORDS, [("a", "x", 1, 1)])
+    merge_into(table, records, SPEC, START)
+    merge_into(table, records.withColumn("gift", F.lit(True)).where("age > 1"), SPEC, START)
+    assert_rows(table.read().select("id", "gift"), [("a", None)])
+    assert paths_of(table) == paths_of(table, 0)
+
+
 def test_a_change_within_one_millisecond_starts_a_version(spark, warehouse):
     table, spec = warehouse.table("versions"), MergeSpec(["id"], ["seen"], latest_by=["seen"])
     for seen in (START, START + timedelta(microseconds=1)):
-        counts = merge_into(table, frame(spark, "id int, seen timestamp_ntz", [(1, seen)]), spec, seen)
+        records = frame(spark, "id int, seen timestamp_ntz", [(1, seen)])
+        counts = merge_into(table, records, spec, seen)
     assert (counts.updated, counts.closed) == (1, 1)
 
 
@@ -153,7 +162,7 @@ def test_a_batch_ends_after_the_rows_that_tie_with_its_last(spark, size, ends):
 def job(spark, warehouse):
     """A job on three days of bronze rows, in which one id changes and then changes back."""
     schema = "id string, amount double, _ingestion_timestamp timestamp_ntz, _ingestion_date date"
-    sent = [("a", 1.0, 0), ("b", 5.0, 0), (None, 0.0, 0), ("a", 2.0, 1), ("b", 5.001, 1), ("a", 1.0, 2)]
+    sent = [("a", 1, 0), ("b", 5, 0), (None, 0, 0), ("a", 2, 1), ("b", 5.001, 1), ("a", 1, 2)]
     rows = [(key, amount, START + day * DAY, START.date() + day * DAY) for key, amount, day in sent]
     bronze = warehouse.table("bronze")
     bronze.append(frame(spark, schema, rows), partition_by=["_ingestion_date"])

@@ -87,7 +87,8 @@ def test_a_late_row_splits_the_version_that_it_falls_into(spark, deliver):
         wave((3, "y", 2), (2, None, 0)),
     )
     shown = ("id", "state", "_valid_from", "_valid_to", "_is_current")
-    assert_rows(first.select(*shown), [(1, "a", hour(1), None, True), (2, None, hour(1), None, True)])
+    since_one = (hour(1), None, True)
+    assert_rows(first.select(*shown), [(1, "a", *since_one), (2, None, *since_one)])
     assert_rows(
         last.select(*shown),
         [
@@ -116,7 +117,7 @@ def test_only_the_first_delivery_of_a_record_passes(spark, deliver):
 
 def test_a_correction_takes_back_what_the_earlier_row_added(spark, deliver):
     def wave(*rows):
-        schema = "transaction_id bigint, transaction_date date, amount decimal(18,2), customer_id int"
+        schema = "transaction_id int, transaction_date date, amount decimal(18,2), customer_id int"
         same = dict.fromkeys(("region", "channel", "status"), F.lit("same"))
         return bronze(spark, schema, *rows).withColumns(same)
 
