@@ -92,7 +92,9 @@ class JsonDecoder(Decoder):
 
     def discover(self, parsed: DataFrame, known: T.StructType) -> Iterable[T.StructField]:
         unusual = parsed.where(~json_values.fits(F.col(SHAPE), known))
-        return json_columns(describe_json_fields(unusual))
+        # Records of one shape tell the same about the types, so one of them speaks for all.
+        examples = unusual.withColumn(SHAPE, F.xxhash64(SHAPE)).dropDuplicates([SHAPE])
+        return json_columns(describe_json_fields(examples))
 
     def records(self, parsed: DataFrame, schema: T.StructType) -> DataFrame:
         line, sent, misfits = F.col(LINE), F.col(FIELDS), F.col(MISFITS)

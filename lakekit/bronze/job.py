@@ -88,7 +88,7 @@ class BronzeJob:
     def _ingest(self, rows: DataFrame, batch: Batch) -> None:
         # Each batch gets a later time than the last, so a high-water mark cannot skip one.
         last = self.bronze.version()
-        now = max(self.clock(), last.committed_at + MICROSECOND * bool(last.number))
+        now = max(self.clock(), last.committed_at + MICROSECOND) if last.batches else self.clock()
         with default_settings(rows.sparkSession, _BATCH_SETTINGS), ExitStack() as caches:
             parsed = self.decoder.parse(self.feed.unpack(rows))
             if self.decoder.reads_twice:

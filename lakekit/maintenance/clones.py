@@ -17,7 +17,7 @@ def clone(
     A deep clone gets data files of its own. A shallow clone copies nothing: it lists the source's
     files, and is recorded with their owners so that retention keeps them.
     """
-    original = source.version()
+    original, base = source.version(), target.latest()
     content = original.content
     if deep:
         content = target.write_files(content.read(source.spark), content.partition_by)
@@ -25,7 +25,7 @@ def clone(
         for owner in _owners(target, content):
             owner.ledger(_CLONES).append({"location": target.location})
     return target.commit(
-        target.latest(),
+        base,
         content,
         "deep_clone" if deep else "shallow_clone",
         rows_added=content.row_count,

@@ -142,15 +142,15 @@ def cluster(
     if size := sum(file.size for file in files):
         worth_skipping = min(_FILES_TO_SKIP_AMONG, size // _LEAST_CLUSTERED_BYTES)
         file_count = max(min_files, worth_skipping, ceil(size / target_bytes))
-        rows = content.read(spark, files, with_file=True)
+        rows = content.read(spark, files)
         ranked = with_z_value(rows, columns, content.row_count * size // content.size_bytes)
         order = [*map(named, content.partition_by), F.col(Z_VALUE), *map(named, columns)]
-        # Rows that agree in all the columns are divided by the file they come from.
+        # Rows that agree in all the columns are divided by their place in the scan.
         arranged = (
-            ranked.withColumn(DATA_FILE, F.hash(DATA_FILE))
-            .repartitionByRange(file_count, *order, DATA_FILE)
+            ranked.withColumn("_place", F.monotonically_increasing_id())
+            .repartitionByRange(file_count, *order, "_place")
             .sortWithinPartitions(*order)
-            .drop(Z_VALUE, DATA_FILE)
+            .drop(Z_VALUE, "_place")
         )
         with default_settings(spark, WRITE_UNSORTED):
             clustered = table.write_files(arranged, content.partition_by, label)

@@ -1,12 +1,13 @@
-"""Let old versions expire, and free the files that only they need."""
+"""Let old versions expire, and free the files that nothing needs any more."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from lakekit.functions.times import MICROSECOND, utc_now
 from lakekit.maintenance.clones import shallow_clones
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.versions import DataFile, files_of
+from lakekit.sources.versions import DataFile
 
 DEFAULT_RETAIN_HOURS = 168
 
@@ -34,51 +35,39 @@ def vacuum(
     """Expire the versions that were replaced more than `retain_hours` before `at`.
 
     The newest version never expires. A file is freed only if the table wrote it and neither a
-    kept version nor a shallow clone lists it; one that a clone holds is looked at again next time.
+    kept version nor a shallow clone lists it. That includes what a crashed write has left behind.
 
     This library deletes only what it wrote in the same run. Freed files from earlier runs are
-    therefore *released*: returned, and recorded under `_expiries`, for the storage's own tools to
-    remove. A dry run changes nothing and reports every file it would free as released.
+    therefore *released*: every clean-up lists them until the storage's own tools have removed them.
+    A dry run changes nothing and reports every file it would free as released.
     """
     if retain_hours < 0:
         raise ValueError("the retention cannot be negative")
     at = at or utc_now()
-    previous = table.expiries.last() or {"first_kept": 0, "held": []}
+    oldest = table.first_readable()
     in_force = table.number_at(at - timedelta(hours=retain_hours) - MICROSECOND) or 0
-    first_kept = max(previous["first_kept"], in_force)
-    expired = range(previous["first_kept"], first_kept)
-
-    candidates = _files(table, expired.start, expired.stop)
-    candidates |= {DataFile(*file) for file in previous["held"]}
-    candidates = {file for file in candidates if file.base == table.data_folder}
-    held = set()
-    if candidates:
-        candidates -= _files(table, first_kept)
-        for other in shallow_clones(table):
-            held |= candidates & _files(other, other.first_readable())
-    freed = candidates - held
-
-    if dry_run or not (expired or freed):
+    expired = range(oldest, max(oldest, in_force))
+
+    written = table.settled_files()
+    needed = _paths_in_use(table, expired.stop)
+    for other in shallow_clones(table):
+        needed |= _paths_in_use(other, other.first_readable())
+    freed = {file for file in written if needed.isdisjoint((file.path, file.folder))}
+
+    if dry_run:
         return VacuumReport(expired, released=_paths(freed))
     # Recorded first, so that no reader is sent to a version whose files are half gone.
-    table.expiries.append(
-        {
-            "at": at.isoformat(),
-            "first_kept": first_kept,
-            "held": sorted(held),
-            "freed": _paths(freed),
-        }
-    )
+    if expired:
+        table.expire_before(expired.stop, at)
     deleted = table.delete_own(freed)
     return VacuumReport(expired, _paths(deleted), _paths(freed - deleted))
 
 
-def _files(table: VersionedTable, first: int, stop: int | None = None) -> set[DataFile]:
-    """The files of the versions from `first` up to before `stop`, or up to the newest."""
-    stop = table.version().number + 1 if stop is None else stop
-    parts = {part for number in range(first, stop) for part in table.version(number).content.parts}
-    return set(files_of(table.spark, parts))
+def _paths_in_use(table: VersionedTable, first: int) -> set[str]:
+    """The folders and single files of the versions from `first` on."""
+    versions = map(table.version, range(first, table.version().number + 1))
+    return {part.path for version in versions for part in version.content.parts}
 
 
-def _paths(files: set[DataFile]) -> tuple[str, ...]:
+def _paths(files: Iterable[DataFile]) -> tuple[str, ...]:
     return tuple(sorted(file.path for file in files))

@@ -35,6 +35,10 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def written_millis(self, path: str) -> int:
+        """When a file was written, by the storage's own clock."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
     def usage(self, folder: str) -> tuple[int, int]:
         """The total size and the number of the files under a folder."""
         summary = self._fs.getContentSummary(self._path(folder))
@@ -94,6 +98,9 @@ class Ledger:
     def read(self, number: int) -> dict:
         return json.loads(self._storage.read_text(self._file(number)))
 
+    def written_millis(self, number: int) -> int:
+        return self._storage.written_millis(self._file(number))
+
     def last(self) -> dict | None:
         """The newest record, or None if there is none. Any other failure is raised."""
         count = len(self)

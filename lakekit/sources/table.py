@@ -53,7 +53,7 @@ class VersionedTable:
         self.location = self.storage.qualify(location)
         self.name = self.location.rpartition("/")[2]
         self.data_folder = f"{self.location}/data"
-        self.expiries = self.ledger("expiries")
+        self._expiries = self.ledger("expiries")
         self._versions = self.ledger("versions")
         self._latest: Version | None = None
         self._own_folders: set[str] = set()
@@ -92,9 +92,13 @@ class VersionedTable:
 
     def first_readable(self) -> int:
         """The lowest version that has not expired."""
-        expiry = self.expiries.last()
+        expiry = self._expiries.last()
         return expiry["first_kept"] if expiry else 0
 
+    def expire_before(self, number: int, at: datetime) -> None:
+        """Make the versions below `number` unreadable for good."""
+        self._expiries.append({"first_kept": number, "at": at.isoformat()})
+
     def readable(self, number: int | None = None, as_of: datetime | None = None) -> Version:
         """A version that has not expired: by number, else by time, else the newest."""
         if number is None and as_of is not None:
@@ -249,7 +253,7 @@ class VersionedTable:
         if row_count == 0:
             self.storage.delete(path, with_content=True)
             return Content(rows.schema, tuple(partition_by))
-        self._own_folders.add(name)
+        self._own_folders.add(path)
         folder = DataFolder(self.data_folder, name, *self.storage.usage(path))
         return Content(rows.schema, tuple(partition_by), row_count, (folder,))
 
@@ -295,16 +299,23 @@ class VersionedTable:
         self._latest = version
         return version
 
+    def settled_files(self) -> list[DataFile]:
+        """The files that the table wrote before its newest commit, whether in use or not.
+
+        Those that no version names by now never will be: their write has lost to that commit.
+        """
+        committed = self._versions.written_millis(self.version().number)
+        if not self.storage.exists(self.data_folder):
+            return []
+        files = list_files(self.spark, self.data_folder, [self.data_folder], committed)
+        return [file for file in files if file.name.startswith(f"{WRITE_FOLDER}=")]
+
     def delete_own(self, files: Iterable[DataFile]) -> set[DataFile]:
         """Delete those of `files` that were written through this very object, and return them.
 
         Files from earlier runs, adopted files and other tables' files are never deleted.
         """
-        own = {
-            file
-            for file in files
-            if file.base == self.data_folder and file.name.partition("/")[0] in self._own_folders
-        }
+        own = {file for file in files if file.folder in self._own_folders}
         for file in own:
             self.storage.delete(file.path)
         return own

@@ -36,6 +36,11 @@ class DataFile(NamedTuple):
     def path(self) -> str:
         return f"{self.base}/{self.name}"
 
+    @property
+    def folder(self) -> str:
+        """The path of the `DataFolder` that a write has put the file into."""
+        return f"{self.base}/{self.name.partition('/')[0]}"
+
 
 class DataFolder(NamedTuple):
     """The folder that one write has filled, as long as all of its files are in use."""
@@ -53,12 +58,19 @@ class DataFolder(NamedTuple):
 Part = DataFolder | DataFile
 
 
-def list_files(spark: SparkSession, base: str, paths: Sequence[str]) -> list[DataFile]:
-    """The data files at or under `paths`, which lie below the qualified path `base`."""
+def list_files(
+    spark: SparkSession, base: str, paths: Sequence[str], before_millis: int | None = None
+) -> list[DataFile]:
+    """The data files at or under `paths`, which lie below the qualified path `base`.
+
+    `before_millis` leaves out those written at or after that time of the storage's own clock.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     with default_settings(spark, listing_settings(spark)):
-        listing = reader.load([without_globbing(path) for path in paths]).select("path", "length")
-    found = listing.coalesce(spark.sparkContext.defaultParallelism).collect()
+        files = reader.load([without_globbing(path) for path in paths])
+    if before_millis is not None:
+        files = files.where(F.unix_millis("modificationTime") < before_millis)
+    found = files.select("path", "length").coalesce(spark.sparkContext.defaultParallelism).collect()
     return sorted(DataFile(base, path[len(base) + 1 :], size) for path, size in found)
 
 

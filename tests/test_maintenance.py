@@ -15,6 +15,7 @@ from lakekit.maintenance.retention import vacuum
 from lakekit.maintenance.stats import file_ranges, partition_stats, table_stats
 from lakekit.sources.datasets import read_dataset
 from lakekit.sources.table import ExpiredVersionError, VersionedTable
+from lakekit.sources.updates import replace_where
 from tests.support import assert_rows, at, frame, paths_of
 
 DAY = timedelta(days=1)
@@ -80,6 +81,21 @@ def test_a_second_clustering_rewrites_only_what_came_since(spark, table):
     assert table.row_count() == table.read().count() == 8040
 
 
+def test_clustering_spreads_a_hot_pair_of_values_over_several_files(spark, table):
+    hot = {name: F.when(F.col("id") % 2 == 0, 7).otherwise(F.col(name)) for name in ("x", "y")}
+    table.append(points(spark, 8000, files=1).withColumns(hot))
+    cluster(table, ["x", "y"], min_files=16)
+    assert file_ranges(table, []).agg(F.max("row_count")).first()[0] < 1000
+
+
+def test_clustering_keeps_partitions_apart_and_each_in_z_order(spark, table):
+    rows = points(spark, 2000).withColumn("even", F.col("id") % 2 == 0)
+    table.append(rows, partition_by=["even"])
+    assert cluster(table, ["x"]).files_after == 2
+    stored = [row.x for row in table.read().where("even").collect()]
+    assert stored == sorted(row.x for row in rows.where("even").collect())
+
+
 def test_clustering_keeps_nulls_constants_and_empty_tables(spark, table):
     rows = frame(spark, "a string, b double, c int", [(None, float("nan"), 1), (None, None, 1)] * 3)
     table.create(rows.schema)
@@ -152,6 +168,23 @@ def test_files_of_an_earlier_run_are_released_but_not_deleted(spark, rewritten_d
     assert all(map(later_run.storage.exists, report.released))
 
 
+def test_files_of_a_crashed_write_are_freed_but_not_those_of_a_running_one(spark, table):
+    (crashed,) = table.write_files(points(spark, 1, files=1)).files(spark)
+    base = table.append(points(spark, 2))
+    running = table.write_files(points(spark, 3))
+    assert vacuum(table).deleted == (crashed.path,)
+    table.commit(base, base.content.plus(running), "append")
+    assert table.read().count() == 5
+
+
+def test_a_folder_keeps_the_files_that_a_later_version_still_has(spark, table):
+    rows = points(spark, 40)
+    table.append(rows, at=START)
+    replace_where(table, F.col("id") == 0, rows.limit(0), at=START)
+    assert len(vacuum(table, 0, at=START + DAY).deleted) == 1
+    assert_rows(table.read(), rows.where("id > 0"))
+
+
 def test_adopted_files_are_never_freed(spark, table, tmp_path):
     points(spark, 4).write.parquet(str(tmp_path / "given"))
     table.adopt(str(tmp_path / "given"), at=START)
