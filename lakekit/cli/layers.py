@@ -89,7 +89,7 @@ def _merge(warehouse: Warehouse, options: Namespace) -> None:
 )
 def _gold(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the four gold tables and print their control totals."""
-    silver = (warehouse.table(name).read() for name in (options.transactions, options.customers))
+    silver = (warehouse.read(name) for name in (options.transactions, options.customers))
     build_gold(*silver, warehouse, options.snapshot_date)
     print_report(control_totals(warehouse))
 
@@ -106,7 +106,7 @@ def _gold(warehouse: Warehouse, options: Namespace) -> None:
 )
 def _check(warehouse: Warehouse, options: Namespace) -> None:
     """Run a suite of checks on a table and store the report."""
-    rows = warehouse.table(options.table).read()
+    rows = warehouse.read(options.table)
     rows = current_rows(rows) if options.current_only else rows
     suite = json.loads(options.suite.read_text()) if options.suite else SILVER_SUITE
     job = QualityJob(warehouse.table(REPORTS_TABLE))

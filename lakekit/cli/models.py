@@ -22,9 +22,9 @@ from lakekit.sources.warehouse import Warehouse
 )
 def _features(warehouse: Warehouse, options: Namespace) -> None:
     """Build a table of risk signals per transaction."""
-    sales = current_rows(warehouse.table(options.transactions).read())
-    labels = warehouse.table(options.labels).read() if options.labels else None
-    signals = transaction_features(sales, warehouse.table(options.customers).read(), labels)
+    sales = current_rows(warehouse.read(options.transactions))
+    labels = warehouse.read(options.labels) if options.labels else None
+    signals = transaction_features(sales, warehouse.read(options.customers), labels)
     publish(signals, warehouse.table(options.target))
 
 
@@ -43,7 +43,7 @@ def _features(warehouse: Warehouse, options: Namespace) -> None:
 )
 def _train(warehouse: Warehouse, options: Namespace) -> None:
     """Search parameters, then fit, evaluate, log and save the fraud model."""
-    rows = warehouse.table(options.table).read()
+    rows = warehouse.read(options.table)
     run = train(
         rows,
         warehouse,
@@ -60,7 +60,7 @@ def _train(warehouse: Warehouse, options: Namespace) -> None:
 def _score(warehouse: Warehouse, options: Namespace) -> None:
     """Score the current rows of a feature table with a saved model."""
     model = ModelStore(warehouse).load(options.model_version)
-    rows = current_rows(warehouse.table(options.table).read())
+    rows = current_rows(warehouse.read(options.table))
     publish(model.score(rows), warehouse.table(options.target))
 
 

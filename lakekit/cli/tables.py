@@ -23,7 +23,7 @@ def _adopt(warehouse: Warehouse, options: Namespace) -> None:
 @command("profile", _TABLE)
 def _profile(warehouse: Warehouse, options: Namespace) -> None:
     """Print statistics of a table's numeric columns."""
-    print_report(profile_numeric(warehouse.table(options.table).read()))
+    print_report(profile_numeric(warehouse.read(options.table)))
 
 
 @command("history", _TABLE, argument("--limit", type=int, default=10))

@@ -3,12 +3,13 @@
 import re
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from lakekit.session import work_folder
 from lakekit.sources.datasets import dataset_path
 from lakekit.sources.storage import Ledger, Storage
-from lakekit.sources.table import VersionedTable
+from lakekit.sources.table import NoSuchVersionError, VersionedTable
 
 _NAME = re.compile(r"[A-Za-z0-9][\w-]*(\.[A-Za-z0-9][\w-]*)*")
 
@@ -38,6 +39,18 @@ class Warehouse:
             self._tables[name] = VersionedTable(self.spark, self.folder(name))
         return self._tables[name]
 
+    def read(self, name: str) -> DataFrame:
+        """The rows of the table of this name, or else of that table or view in Spark's catalog."""
+        table = self.table(name)
+        if table.latest():
+            return table.read()
+        try:
+            return self.spark.table(".".join(f"`{part}`" for part in name.split(".")))
+        except AnalysisException as error:
+            raise NoSuchVersionError(
+                f"{name} is not in {self.location}, and the catalog says {error.getCondition()}"
+            ) from error
+
     def checkpoint(self, name: str) -> str:
         """Where the stream that fills the table `name` keeps its progress."""
         return self.folder(f"checkpoints.{name}")

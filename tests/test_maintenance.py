@@ -120,9 +120,14 @@ def test_clustered_transactions_are_whole_and_narrow_in_both_columns(spark, data
         assert mean(covering) <= 0.5 * len(files)
 
 
-def test_file_ranges_add_up_to_the_whole_table(spark, data_dir):
-    ranges = queries.clustered_file_ranges(spark, data_dir)
-    rows = read_dataset(spark, data_dir, "transactions_silver")
+def test_clustering_returns_odd_rows_as_they_were(spark, odd_dir):
+    clustered = queries.clustered_transactions(spark, odd_dir)
+    assert_rows(clustered.drop("file_name"), read_dataset(spark, odd_dir, "transactions_silver"))
+
+
+def test_file_ranges_add_up_to_the_whole_table(spark, any_dir):
+    ranges = queries.clustered_file_ranges(spark, any_dir)
+    rows = read_dataset(spark, any_dir, "transactions_silver")
     assert_rows(
         ranges.selectExpr("sum(row_count)", "min(min_merchant_id)", "max(max_transaction_date)"),
         rows.selectExpr("count(*)", "min(merchant_id)", "max(transaction_date)"),

@@ -154,6 +154,15 @@ def test_a_key_range_holds_even_text_that_is_no_valid_unicode(spark):
     assert KeySet.of(keys.limit(0), ["id"]).matching(keys).count() == 0
 
 
+def test_a_name_is_looked_up_in_the_warehouse_and_then_in_the_catalog(spark, warehouse):
+    spark.range(2).createOrReplaceTempView("`in-catalog`")
+    assert warehouse.read("in-catalog").count() == 2
+    warehouse.table("in-catalog").append(spark.range(5))
+    assert warehouse.read("in-catalog").count() == 5
+    with pytest.raises(NoSuchVersionError, match="shop.silver.missing"):
+        warehouse.read("shop.silver.missing")
+
+
 @pytest.mark.parametrize("name", ["", "../other", "a/b", "a..b", "_versions"])
 def test_a_name_cannot_lead_out_of_its_folder(warehouse, name):
     with pytest.raises(ValueError):
