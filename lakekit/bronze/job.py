@@ -20,7 +20,14 @@ from lakekit.functions.times import MICROSECOND, utc_now
 from lakekit.operators.rules import Split, broken_rules, split_judged
 from lakekit.session import WRITE_UNSORTED, cached, default_settings, listing_settings
 from lakekit.sources.datasets import empty_frame
-from lakekit.sources.feeds import LINE, PROVENANCE, Feed, LineFiles, RecordFiles
+from lakekit.sources.feeds import (
+    LINE,
+    MAX_FILES_PER_BATCH,
+    PROVENANCE,
+    Feed,
+    LineFiles,
+    RecordFiles,
+)
 from lakekit.sources.versions import Batch
 from lakekit.sources.warehouse import Warehouse
 from lakekit.streaming.batches import DEFAULT_TRIGGER_INTERVAL, start_batches
@@ -135,12 +142,14 @@ def ingest(
     schema: StructType | str | None = None,
     trigger_interval: str | None = DEFAULT_TRIGGER_INTERVAL,
     options: Mapping[str, str] | None = None,
+    max_files: int = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the bronze job on a folder of json, csv, text, parquet, orc or xml files.
 
     `rules` are pairs of a name and a SQL condition. `schema` declares field types: for CSV all
     columns in order, otherwise any of the fields. `options` go to the reader of parquet, orc or
-    xml files. With `trigger_interval` None the query ends once the present files are in.
+    xml files. With `trigger_interval` None the query ends once the present files are in. A batch
+    of lines is kept on the executors while it is written; lower `max_files` if files are large.
     """
     line_decoders = {
         "json": decoders.JsonDecoder,
@@ -148,9 +157,10 @@ def ingest(
         "text": decoders.TextDecoder,
     }
     if file_format not in line_decoders:
-        feed, decoder = RecordFiles(source_path, file_format, options or {}), decoders.RowDecoder
+        feed = RecordFiles(source_path, file_format, options or {}, max_files)
     elif options:
         raise ValueError(f"{file_format} files are read line by line, and take no reader options")
     else:
-        feed, decoder = LineFiles(source_path), line_decoders[file_format]
-    return BronzeJob(feed, decoder(schema), target, source_name, rules).start(trigger_interval)
+        feed = LineFiles(source_path, max_files)
+    decoder = line_decoders.get(file_format, decoders.RowDecoder)(schema)
+    return BronzeJob(feed, decoder, target, source_name, rules).start(trigger_interval)

@@ -3,6 +3,7 @@
 import json
 from argparse import Namespace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from lakekit.bronze.job import ingest
@@ -21,7 +22,9 @@ from lakekit.cli.command import (
 )
 from lakekit.columns import INGESTED_AT, INGESTION_ORDER
 from lakekit.fraud.search import DEFAULT_TRIALS
+from lakekit.functions.parsing import STANDARD_TIME_FORMAT
 from lakekit.gold.job import build_gold, control_totals
+from lakekit.operators.cleanse import standardize_types
 from lakekit.operators.history import current_rows
 from lakekit.operators.scd2 import MergeSpec
 from lakekit.plans.nightly import STAGES, NightlyRun
@@ -30,7 +33,7 @@ from lakekit.quality.expectations import SILVER_SUITE
 from lakekit.quality.job import REPORTS_TABLE, QualityJob
 from lakekit.quality.targets import DEFAULT_MAX_LAG_MINUTES
 from lakekit.silver.job import DEFAULT_BATCH_SIZE, SilverJob
-from lakekit.sources.feeds import LineFiles
+from lakekit.sources.feeds import MAX_FILES_PER_BATCH, LineFiles
 from lakekit.sources.warehouse import Warehouse
 
 
@@ -41,6 +44,7 @@ from lakekit.sources.warehouse import Warehouse
     argument("--format", default="json", choices=("json", "csv", "text", "parquet", "orc", "xml")),
     argument("--schema", help="declared fields, such as 'id string, amount double'"),
     argument("--option", type=pair, action="append", default=[], metavar="NAME=VALUE"),
+    argument("--max-files", type=int, default=MAX_FILES_PER_BATCH, help="per batch"),
     RULES,
     *TRIGGER,
 )
@@ -55,6 +59,7 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
         schema=options.schema,
         trigger_interval=trigger_interval(options),
         options=dict(options.option),
+        max_files=options.max_files,
     ).awaitTermination()
 
 
@@ -65,6 +70,15 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     *VERSIONED_COLUMNS,
     argument("--latest-by", nargs="+", default=INGESTION_ORDER, help="picks one record per key"),
     argument("--stale-by", help="discard records that are older than the stored row in this"),
+    argument("--time-formats", nargs="+", default=[STANDARD_TIME_FORMAT], help="tried in order"),
+    argument(
+        "--role",
+        type=pair,
+        action="append",
+        default=[],
+        metavar="COLUMN=ROLE",
+        help="cleanse a column as time, money or email, or keep it, whatever its name suggests",
+    ),
     argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="0 takes all rows at once"),
     argument("--rebuild", action="store_true", help="derive the whole history anew"),
 )
@@ -73,7 +87,10 @@ def _merge(warehouse: Warehouse, options: Namespace) -> None:
     order = (options.stale_by, *options.latest_by) if options.stale_by else options.latest_by
     spec = MergeSpec(options.keys, options.tracked, order, options.stale_by)
     source, target = warehouse.table(options.source), warehouse.table(options.target)
-    job = SilverJob(source, target, spec, options.batch_size or None)
+    cleanse = partial(
+        standardize_types, time_formats=options.time_formats, roles=dict(options.role)
+    )
+    job = SilverJob(source, target, spec, options.batch_size or None, cleanse)
     if options.rebuild:
         job.rebuild()
         return

@@ -15,10 +15,14 @@ from lakekit.columns import ARRIVED_AT, SOURCE_FILE, SOURCE_LINE, SOURCE_SYSTEM
 from lakekit.functions.times import utc_time
 from lakekit.operators.joins import broadcast_if_small
 from lakekit.session import checkpointed
+from lakekit.sources.datasets import empty_frame
 from lakekit.sources.storage import Storage, without_globbing
 
 MAX_FILES_PER_BATCH = 10_000
 
+# By default Spark silently skips a file that is dated over a week before the newest one.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 # The text of a landed line.
 LINE = "_line"
 
@@ -41,7 +45,7 @@ def file_stream(
         # Spark streams folders and patterns, so a single file is named by a pattern.
         path = f"{without_globbing(path[:-1])}[{without_globbing(path[-1])}]"
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(maxFilesPerTrigger=max_files, recursiveFileLookup=True).load(path)
+    return reader.options(maxFilesPerTrigger=max_files, **_EVERY_FILE).load(path)
 
 
 def parquet_stream(
@@ -142,6 +146,8 @@ class RecordFiles:
     def unpack(self, batch: DataFrame) -> DataFrame:
         """The rows of the batch's files, of which there are at most `max_files`."""
         paths = [without_globbing(row.path) for row in batch.collect()]
+        if not paths:
+            return empty_frame(batch.sparkSession, StructType.fromDDL(self.columns))
         reader = batch.sparkSession.read.format(self.file_format)
         rows = reader.options(**{"mergeSchema": "true", **self.options}).load(paths)
         return rows.withColumns(_file_provenance())

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from datetime import date
 
 import pytest
@@ -187,6 +188,15 @@ def test_a_restart_after_a_crash_stores_each_record_once(
     assert job.bronze.version().number == version
 
 
+def test_a_file_is_taken_however_old_it_is_when_it_lands(drain, landing):
+    land(landing, "new.txt", "new")
+    drain("text")
+    land(landing, "old.txt", "old")
+    os.utime(landing / "old.txt", (0, 86_400))
+    bronze, _ = drain("text")
+    assert_rows(bronze.where("value = 'old'").select("_arrived_at"), [(at("1970-01-02"),)])
+
+
 def test_a_running_job_takes_files_as_they_arrive(warehouse, landing):
     query = ingest(str(landing), warehouse, "feed", trigger_interval="100 milliseconds")
     try:
@@ -264,6 +274,8 @@ def test_typed_files_may_gain_columns(spark, drain, landing, file_format):
 
 
 def test_without_rules_the_quarantine_is_empty_but_has_all_its_columns(spark, drain, landing):
+    land(landing, "empty.parquet")
+    drain("parquet")
     spark.range(3).write.mode("append").parquet(str(landing))
     bronze, quarantine = drain("parquet")
     assert (bronze.count(), quarantine.count()) == (3, 0)
