@@ -31,7 +31,7 @@ from lakekit.functions import csv_values, json_values
 from lakekit.functions.parsing import ISO_UTC_FORMAT, parse_time
 from lakekit.functions.times import epoch_micros
 from lakekit.operators.joins import broadcast_if_small
-from lakekit.session import checkpointed
+from lakekit.session import checkpointed, spread
 from lakekit.sources.feeds import LINE, PROVENANCE
 from lakekit.sources.schemas import conflicts
 
@@ -87,7 +87,7 @@ class JsonDecoder(Decoder):
     reads_twice = True
 
     def parse(self, batch: DataFrame) -> DataFrame:
-        lines = batch.where(~is_blank(F.col(LINE)))
+        lines = spread(batch).where(~is_blank(F.col(LINE)))
         return lines.withColumn(SHAPE, F.schema_of_variant(json_values.parse_whole(F.col(LINE))))
 
     def discover(self, parsed: DataFrame, known: T.StructType) -> Iterable[T.StructField]:

@@ -22,7 +22,7 @@ from lakekit.columns import (
 from lakekit.functions.json_values import JSON_SETTINGS
 from lakekit.operators.rules import split_by_rules
 from lakekit.retail import EVENT_FIELDS, EVENT_RULES, RUN_TIME, TRANSACTION_COLUMNS
-from lakekit.session import checkpointed, default_settings
+from lakekit.session import checkpointed, default_settings, spread
 from lakekit.sources.datasets import dataset_path, read_dataset
 from lakekit.sources.feeds import LineArchive, RecordFiles
 from lakekit.sources.warehouse import Warehouse
@@ -41,7 +41,7 @@ def inferred_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the event feed with its type. The schema is stored for later starts."""
     lines = LineArchive.unpack(read_dataset(spark, data_dir, "landing_events"))
     with default_settings(spark, JSON_SETTINGS):
-        fields = checkpointed(describe_json_fields(lines))
+        fields = checkpointed(describe_json_fields(spread(lines)))
     bronze = Warehouse.scratch(spark, "bronze").table("events_bronze")
     SchemaStore(bronze).grow(json_columns(fields))
     return fields.select("field_name", "data_type", "value_count", "first_seen")

@@ -25,6 +25,8 @@ MIN_IMPROVEMENT = 0.005
 # A split that gains less than this has found only floating-point error.
 _NOISE_GAIN = 1e-12
 
+_FEWEST_PER_TASK, _MOST_PER_TASK = 25_000, 1_000_000
+
 _VECTOR, _LABEL, _HELD_OUT = "_vector", "_label", "_held_out"
 
 
@@ -107,18 +109,21 @@ class Trainer:
         self.min_improvement = min_improvement
         self.scaler = Scaler.fit(rows, features)
         held_out = in_hash_share(id_column, VALIDATION_SHARE, f"validation:{seed}")
-        self._examples = checkpointed(
-            rows.select(
-                _vector(self.scaler),
-                named(label).cast("int").alias(_LABEL),
-                held_out.eqNullSafe(True).alias(_HELD_OUT),
-            )
+        examples = rows.select(
+            _vector(self.scaler),
+            named(label).cast("int").alias(_LABEL),
+            held_out.eqNullSafe(True).alias(_HELD_OUT),
         )
-        self.row_count, self._held_out_count, self._fraud_rate = self._examples.agg(
+        self.row_count, self._held_out_count, self._fraud_rate = examples.agg(
             F.count(F.lit(1)), F.count_if(_HELD_OUT), F.avg(_LABEL)
         ).first()
         if self.row_count == 0:
             raise ValueError("there are no labelled rows to train on")
+        # Hundreds of passes follow, so the rows are evened out once, however the files cut them.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows_per_task = min(max(self.row_count / cores, _FEWEST_PER_TASK), _MOST_PER_TASK)
+        tasks = max(round(self.row_count / rows_per_task), 1)
+        self._examples = checkpointed(examples.repartition(tasks))
 
     def fit(self, params: TreeParams = TreeParams(), stop_early: bool = True) -> FraudModel:
         """Fit until the validation rows stop improving; or, without `stop_early`, on all rows."""

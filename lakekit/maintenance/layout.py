@@ -7,7 +7,6 @@ from datetime import datetime
 from itertools import chain
 from math import ceil
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.columns import DATA_FILE, named
@@ -75,7 +74,7 @@ def _merged(table: VersionedTable, content: Content, below: int, target_bytes: i
     ]
     if not groups:
         return content
-    merged = table.write_files(_one_task_per_group(table, content, groups), content.partition_by)
+    merged = _write_groups(table, content, groups, target_bytes)
     return _exchanged(table, content, chain(*groups), merged)
 
 
@@ -99,20 +98,30 @@ def _exchanged(
     return content.keeping(others, rewritten.row_count).plus(rewritten)
 
 
-def _one_task_per_group(
-    table: VersionedTable, content: Content, groups: list[list[DataFile]]
-) -> DataFrame:
-    """The groups' rows. They are shuffled only where several partitions must be kept apart."""
+def _write_groups(
+    table: VersionedTable, content: Content, groups: list[list[DataFile]], target_bytes: int
+) -> Content:
+    """Write a file per group. Rows are shuffled only where partitions must be kept apart."""
+    spark = table.spark
     group_of = {file: number for number, group in enumerate(groups) for file in group}
-    if len(groups) == 1 or not content.partition_by:
-        return content.read(table.spark, list(group_of)).coalesce(len(groups))
-    places = summary_frame(
-        table.spark,
-        ({DATA_FILE: table.storage.to_uri(f.path), "_group": n} for f, n in group_of.items()),
-        f"{DATA_FILE} string, _group int",
-    )
-    rows = content.read(table.spark, list(group_of), with_file=True).join(places, DATA_FILE, "left")
-    return rows.drop(DATA_FILE).repartitionById(len(groups), "_group").drop("_group")
+    rows = content.read(spark, list(group_of), with_file=True)
+    if len(groups) > 1 and content.partition_by:
+        places = summary_frame(
+            spark,
+            ({DATA_FILE: table.storage.to_uri(f.path), "_group": n} for f, n in group_of.items()),
+            f"{DATA_FILE} string, _group int",
+        )
+        grouped = rows.join(places, DATA_FILE, "left").repartitionById(len(groups), "_group")
+        return table.write_files(grouped.drop(DATA_FILE, "_group"), content.partition_by)
+
+    # The scan fills its tasks by bytes alone, so that a mix of sizes still gives even files.
+    by_bytes = {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    with default_settings(spark, by_bytes):
+        return table.write_files(rows.drop(DATA_FILE).coalesce(len(groups)), content.partition_by)
 
 
 def cluster(

@@ -9,11 +9,12 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from lakekit.columns import named
 from lakekit.functions.parsing import matches_whole, parse_money, parse_time
 from lakekit.functions.sketches import estimate, sketch_of
-from lakekit.functions.times import minutes_between, time_literal, utc_now
+from lakekit.functions.times import minutes_between, time_literal, utc_now, utc_time
 
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 DEFAULT_MAX_LAG_MINUTES = 60
@@ -87,7 +88,9 @@ def freshness(
     at: datetime | None = None,
 ) -> DataFrame:
     """One row on whether the newest time in `column` is recent enough. No time is not fresh."""
-    newest = F.max(named(column)).cast("timestamp_ntz")
+    newest = F.max(named(column))
+    has_zone = rows.select(named(column)).schema[0].dataType == TimestampType()
+    newest = utc_time(newest) if has_zone else newest.cast("timestamp_ntz")
     lag = minutes_between(newest, time_literal(at or utc_now()))
     return rows.agg(
         F.lit(column).alias("column_name"),

@@ -118,6 +118,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """`rows` for costly work on each: dealt out by size if their few splits could leave cores idle.
+
+    An input with more splits than there are cores is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() > cores else rows.hint("rebalance")
+
+
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable, at_once: int = 4) -> list:
     """`job(item)` for each item, submitted together so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:

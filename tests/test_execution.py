@@ -16,7 +16,7 @@ from lakekit.operators.cleanse import standardize_types
 from lakekit.operators.dedup import latest_per_key
 from lakekit.operators.history import current_rows
 from lakekit.retail import FIRST_DATE, SNAPSHOT_DATE
-from lakekit.session import default_settings, shared_folder, work_folder
+from lakekit.session import default_settings, shared_folder, spread, work_folder
 from lakekit.silver.audit import broken_histories
 from lakekit.sources.datasets import read_dataset
 from tests.support import plan_of
@@ -72,6 +72,12 @@ def test_rows_are_broadcast_by_their_measured_size(spark, monkeypatch):
     assert joins.broadcast_if_small(wide) is wide
 
 
+def test_only_an_input_of_few_splits_is_spread(spark):
+    many = spark.sparkContext.defaultParallelism + 1
+    assert "Exchange" in plan_of(spread(spark.range(many, numPartitions=1)))
+    assert "Exchange" not in plan_of(spread(spark.range(many, numPartitions=many)))
+
+
 def test_defaults_give_way_to_the_session_and_end_with_their_block(spark):
     chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with default_settings(spark, {chosen: "1", free: "1"}):

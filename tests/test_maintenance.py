@@ -50,6 +50,15 @@ def test_compaction_does_not_touch_large_files(spark, table):
     assert table.row_count() == table.read().count() == 5008
 
 
+def test_compaction_gives_even_files_from_a_mix_of_sizes(spark, table):
+    medium = table.append(points(spark, 120_000, files=12)).content.size_bytes // 12
+    table.append(points(spark, 60, files=60))
+    compact(table, target_bytes=3 * medium)
+    sizes = [file.size for file in table.version().content.files(spark)]
+    assert len(sizes) <= 6 and max(sizes) <= 7 * medium
+    assert table.read().count() == table.row_count() == 120_060
+
+
 def test_a_table_without_fragments_gets_no_new_version(spark, table):
     table.append(points(spark, 8))
     for _ in range(2):

@@ -157,6 +157,11 @@ def test_freshness_holds_up_to_exactly_the_limit(spark):
     assert_rows(targets.freshness(rows.limit(0), "at", 30, limit), [("at", 30, None, None, False)])
 
 
+def test_the_age_of_a_time_with_a_zone_ignores_the_session_zone(spark, other_time_zone):
+    rows = spark.sql("SELECT TIMESTAMP '2025-06-01 13:30:00+02:00' AS at")
+    assert targets.freshness(rows, "at", at=NOON).first().lag_minutes == 30
+
+
 def test_exactly_99_in_100_are_complete_and_so_is_an_empty_table(spark):
     rows = spark.range(100).selectExpr("nullif(id, 0) AS one", "nullif(id % 50, 0) AS two")
     report = targets.completeness(rows, rows.columns)
