@@ -7,6 +7,7 @@ from datetime import datetime
 from itertools import chain
 from math import ceil
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.columns import DATA_FILE, named
@@ -151,22 +152,23 @@ def cluster(
     if size := sum(file.size for file in files):
         worth_skipping = min(_FILES_TO_SKIP_AMONG, size // _LEAST_CLUSTERED_BYTES)
         file_count = max(min_files, worth_skipping, ceil(size / target_bytes))
-        rows = content.read(spark, files)
-        ranked = with_z_value(rows, columns, content.row_count * size // content.size_bytes)
-        order = [*map(named, content.partition_by), F.col(Z_VALUE), *map(named, columns)]
-        # Rows that agree in all the columns are divided by their place in the scan.
-        arranged = (
-            ranked.withColumn("_place", F.monotonically_increasing_id())
-            .repartitionByRange(file_count, *order, "_place")
-            .sortWithinPartitions(*order)
-            .drop(Z_VALUE, "_place")
-        )
+        row_count = content.row_count * size // content.size_bytes
+        ranked = with_z_value(content.read(spark, files), columns, row_count)
+        arranged = _in_ranges(ranked, [*content.partition_by, Z_VALUE, *columns], file_count)
         with default_settings(spark, WRITE_UNSORTED):
-            clustered = table.write_files(arranged, content.partition_by, label)
+            clustered = table.write_files(arranged.drop(Z_VALUE), content.partition_by, label)
         content = _exchanged(table, content, files, clustered)
     return _publish(table, base, content, "cluster", at, cluster_by=cluster_by)
 
 
+def _in_ranges(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """The rows sorted into `count` even partitions. Ties are divided by their place in the scan."""
+    order = [named(column) for column in columns]
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    ranges = placed.repartitionByRange(count, *order, "_place")
+    return ranges.sortWithinPartitions(*order).drop("_place")
+
+
 def _publish(
     table: VersionedTable,
     base: Version,

@@ -1,7 +1,7 @@
 """Which bronze rows the silver layer has yet to take."""
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from lakekit.operators.ranking import nth_smallest
 from lakekit.session import checkpointed
 from lakekit.sources.table import VersionedTable
 
+# An adopted table may have been partitioned by the local date rather than that in UTC.
+_ZONE_MARGIN = timedelta(days=1)
+
 
 class HighWaterMark:
     """The ingestion time up to which a table has taken its source's rows.
@@ -34,13 +37,13 @@ class HighWaterMark:
 def rows_past(
     bronze: VersionedTable, mark: datetime | None, cut_off: datetime | None = None
 ) -> DataFrame:
-    """The rows ingested after `mark` and up to `cut_off`. Other date partitions are not opened."""
+    """The rows ingested after `mark` and up to `cut_off`. Distant partitions are not opened."""
     content = bronze.version().content
     rows = ingested_between(content.read(bronze.spark), mark, cut_off)
     if INGESTION_DATE in content.partition_by and mark:
-        rows = rows.where(F.col(INGESTION_DATE) >= mark.date())
+        rows = rows.where(F.col(INGESTION_DATE) >= mark.date() - _ZONE_MARGIN)
     if INGESTION_DATE in content.partition_by and cut_off:
-        rows = rows.where(F.col(INGESTION_DATE) <= cut_off.date())
+        rows = rows.where(F.col(INGESTION_DATE) <= cut_off.date() + _ZONE_MARGIN)
     return rows
 
 

@@ -54,7 +54,7 @@ def test_the_summary_reads_only_its_dates_and_columns(sales):
 
 def test_copies_of_a_key_are_combined_before_the_shuffle(spark):
     rows = spark.range(9).withColumn("key", F.col("id") % 2)
-    assert "partial_max_by" in plan_of(latest_per_key(rows, ["key"], ["id"]))
+    assert "partial_max(" in plan_of(latest_per_key(rows, ["key"], ["id"]))
 
 
 def test_a_lookup_reads_only_the_range_of_its_keys(spark, sales):

@@ -66,6 +66,18 @@ def test_a_missing_table_is_told_from_a_damaged_one(spark, table):
         table.latest()
 
 
+def test_a_ledger_finds_its_length_whoever_has_added_to_it(warehouse):
+    writer, reader = warehouse.ledger("journal"), warehouse.ledger("journal")
+    for number in range(20):
+        assert len(warehouse.ledger("journal")) == number
+        writer.append({"number": number})
+        if number % 7 == 0:
+            assert reader.last() == {"number": number}
+    with pytest.raises(FileExistsError):
+        reader.append({"number": "taken"}, 19)
+    assert [record["number"] for record in reader] == list(range(20))
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.append(spark.range(3))
     failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("no")).cast("bigint"))
