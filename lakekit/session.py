@@ -48,7 +48,7 @@ def build_session(name: str = "lakekit", settings: Mapping[str, str] | None = No
     """A session with the settings the jobs are tuned for; `settings` win over them."""
     builder = SparkSession.builder.appName(name)
     spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_missing(spark, {**_SQL_DEFAULTS, **listing_settings(spark)})
+    set_missing(spark, {**_SQL_DEFAULTS, **listing_settings(spark)})
     return spark
 
 
@@ -58,7 +58,7 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session does not set itself, and tell which they were."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
@@ -69,7 +69,7 @@ def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, except those that the session sets itself."""
-    applied = _set_missing(spark, settings)
+    applied = set_missing(spark, settings)
     try:
         yield
     finally:

@@ -52,12 +52,15 @@ class Storage:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         folder, _, name = path.rpartition("/")
         draft = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
