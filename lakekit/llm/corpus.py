@@ -8,7 +8,8 @@ with a hash of the text. Ids may therefore be null, or be shared by different te
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY_FIELD = "key struct<doc_id: bigint, text_hash: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+KEY_FIELD = f"key {_KEY_TYPE}"
 
 
 def _text() -> Column:
@@ -16,8 +17,8 @@ def _text() -> Column:
 
 
 def _key() -> Column:
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(_text()).alias("text_hash")).alias("key")
+    """In exactly the type that it has when stored, or a join would cast it and shuffle again."""
+    return F.struct("doc_id", F.xxhash64(_text())).cast(_KEY_TYPE).alias("key")
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
