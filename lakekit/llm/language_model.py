@@ -122,7 +122,7 @@ class _Scorer:
         self._numbers = {word: number for number, word in enumerate(frequent["word"].to_pylist())}
         parts = (batch["word"].to_pylist() for batch in frequent.to_batches(20_000))
         # A last entry of zero stands for every other word.
-        self._likelihoods = np.concatenate([*map(subwords.log_likelihoods, parts), [0]])
+        self._likelihoods = np.concatenate([*map(subwords.log_likelihoods, parts), [0.0]])
         self._log_counts = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
 
     def score(self, batch: pa.RecordBatch) -> Columns:
