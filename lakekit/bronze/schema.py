@@ -1,5 +1,6 @@
 """Find the fields of a feed, and keep its schema between starts."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from lakekit import columns
 from lakekit.functions import json_values
 from lakekit.sources.feeds import LINE, PROVENANCE
+from lakekit.sources.ranges import RANGE_FOLDER
 from lakekit.sources.schemas import widen
 from lakekit.sources.table import WRITE_FOLDER, VersionedTable
 
@@ -41,6 +43,7 @@ RESERVED_NAMES = frozenset(
         MISFITS,
         READABLE,
         WRITE_FOLDER,
+        RANGE_FOLDER,
         "_metadata",
         "",
     }
@@ -51,12 +54,12 @@ class SchemaStore:
     """Every schema that a table's feed has had; the last one counts."""
 
     def __init__(self, table: VersionedTable):
-        self._ledger = table.ledger("schemas")
+        self._records = table.records("schemas", "schema string")
 
     def load(self) -> StructType:
         """The stored schema, which has no fields before the first start."""
-        record = self._ledger.last()
-        return StructType.fromJson(record) if record else StructType()
+        record = self._records.last()
+        return StructType.fromJson(json.loads(record["schema"])) if record else StructType()
 
     def grow(self, found: Iterable[StructField]) -> StructType:
         """Append the fields that are new, at any depth, and return the schema now stored."""
@@ -64,7 +67,7 @@ class SchemaStore:
         allowed = [field for field in found if field.name.lower() not in RESERVED_NAMES]
         wider = StructType(widen(stored, StructType(allowed)).fields[:MAX_COLUMNS])
         if wider != stored:
-            self._ledger.append(wider.jsonValue())
+            self._records.append({"schema": wider.json()})
         return wider
 
 

@@ -142,7 +142,6 @@ def _check(warehouse: Warehouse, options: Namespace) -> None:
     argument("--run-time", type=moment, required=True, help="names the night; repeat it to repair"),
     argument("--stage", choices=[stage.name for stage in STAGES], help="run only this stage"),
     argument("--trials", type=int, default=DEFAULT_TRIALS),
-    argument("--retry-seconds", type=float, default=300, help="the wait before a stage is retried"),
 )
 def _nightly(warehouse: Warehouse, options: Namespace) -> int:
     """Run the stages of a night that have not succeeded yet."""
@@ -150,7 +149,7 @@ def _nightly(warehouse: Warehouse, options: Namespace) -> int:
     if options.stage:
         print_record({"stage": options.stage, "row_count": night.run_stage(options.stage)})
         return 0
-    outcomes = night.start(options.retry_seconds)
+    outcomes = night.start()
     print_report(night.outcomes())
     return int(any(outcome.status == FAILED for outcome in outcomes))
 

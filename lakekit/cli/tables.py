@@ -47,9 +47,10 @@ def _maintain(warehouse: Warehouse, options: Namespace) -> None:
 
 @command("vacuum", _TABLE, _RETENTION, argument("--dry-run", action="store_true"))
 def _vacuum(warehouse: Warehouse, options: Namespace) -> None:
-    """Expire a table's old versions and print the files that nothing needs any more."""
+    """Expire a table's old versions and store a list of the files that nothing needs any more."""
     report = vacuum(warehouse.table(options.table), options.retain_hours, dry_run=options.dry_run)
-    print_record({"expired": list(report.expired), "released": report.released})
+    freed = {"released": report.released, "listing": report.listing}
+    print_record({"expired": list(report.expired), **freed})
 
 
 @command("restore", _TABLE, argument("--version", type=int), argument("--as-of", type=moment))
@@ -62,7 +63,7 @@ def _restore(warehouse: Warehouse, options: Namespace) -> None:
 
 @command("clone", argument("source"), argument("target"), argument("--deep", action="store_true"))
 def _clone(warehouse: Warehouse, options: Namespace) -> None:
-    """Copy a table: its files too if deep, else only their list."""
+    """Copy a table: its files too if deep, else only the names of their folders."""
     clone(warehouse.table(options.source), warehouse.table(options.target), options.deep)
 
 

@@ -35,6 +35,11 @@ DATA_FILE = "_data_file"
 INGESTION_ORDER = (INGESTED_AT, RECORD_HASH, SOURCE_FILE)
 
 
+def quoted(name: str) -> str:
+    """A name as SQL takes it literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The top-level column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))

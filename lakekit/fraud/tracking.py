@@ -19,6 +19,10 @@ RUNS_SCHEMA = """
     run_id string, trial_no int, logged_at timestamp_ntz, params map<string,double>,
     metrics map<string,double>, importances map<string,double>, tags map<string,string>
 """
+_MODEL_SCHEMA = """
+    scaler struct<means: map<string,double>, deviations: map<string,double>>, trees string,
+    run_id string
+"""
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class ModelStore:
     def __init__(self, warehouse: Warehouse, name: str = MODEL_NAME):
         self.name = name
         self._folder = warehouse.folder(f"models.{name}")
-        self._versions = warehouse.ledger(f"models.{name}")
+        self._versions = warehouse.records(f"models.{name}", _MODEL_SCHEMA)
 
     def save(self, model: FraudModel, run_id: str | None = None) -> int:
         """Save the trees with their scaling and input columns, and return the new version."""

@@ -6,7 +6,7 @@ from datetime import datetime
 from lakekit.sources.table import VersionedTable
 from lakekit.sources.versions import Content, Version
 
-_CLONES = "clones"
+_CLONES = ("clones", "location string")
 
 
 def clone(
@@ -14,16 +14,17 @@ def clone(
 ) -> Version:
     """Replace the content of `target` with that of `source`; later writes affect only one of them.
 
-    A deep clone gets data files of its own. A shallow clone copies nothing: it lists the source's
-    files, and is recorded with their owners so that retention keeps them.
+    A deep clone gets data files of its own. A shallow clone copies nothing: it names the source's
+    folders, and is recorded with their owners so that retention keeps them.
     """
     original, base = source.version(), target.latest()
     content = original.content
     if deep:
-        content = target.write_files(content.read(source.spark), content.partition_by)
+        rows = content.read(source.spark)
+        content = target.write_files(rows, content.partition_by, content.sort_by)
     else:
         for owner in _owners(target, content):
-            owner.ledger(_CLONES).append({"location": target.location})
+            owner.records(*_CLONES).append({"location": target.location})
     return target.commit(
         base,
         content,
@@ -37,7 +38,7 @@ def clone(
 
 def _owners(target: VersionedTable, content: Content) -> Iterator[VersionedTable]:
     """The other tables that wrote the files; more than one if the source is a clone itself."""
-    for base in {part.base for part in content.parts} - {target.data_folder}:
+    for base in {folder.base for folder in content.folders} - {target.data_folder}:
         if base.endswith("/data"):
             owner = VersionedTable(target.spark, base.removesuffix("/data"))
             if owner.latest():
@@ -45,7 +46,8 @@ def _owners(target: VersionedTable, content: Content) -> Iterator[VersionedTable
 
 
 def shallow_clones(table: VersionedTable) -> list[VersionedTable]:
-    """The tables that have at some time listed files of `table`."""
-    locations = sorted({record["location"] for record in table.ledger(_CLONES)})
-    tables = (VersionedTable(table.spark, location) for location in locations)
+    """The tables that have at some time named folders of `table`."""
+    clones = table.records(*_CLONES)
+    locations = clones.rows().distinct().collect() if len(clones) else []
+    tables = (VersionedTable(table.spark, location) for (location,) in locations)
     return [other for other in tables if other.latest()]

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = f"""
     {STATS_SCHEMA}, files_before bigint, bytes_before bigint, versions_expired int,
-    files_deleted bigint, files_released bigint
+    files_deleted bigint, files_released bigint, freed_listing string
 """
 
 
@@ -61,6 +61,7 @@ def _maintain_table(table: VersionedTable, upkeep: Upkeep, at: datetime) -> dict
         "files_before": layout.files_before,
         "bytes_before": layout.bytes_before,
         "versions_expired": len(cleaned.expired),
-        "files_deleted": len(cleaned.deleted),
-        "files_released": len(cleaned.released),
+        "files_deleted": cleaned.deleted,
+        "files_released": cleaned.released,
+        "freed_listing": cleaned.listing,
     }

@@ -1,21 +1,23 @@
 """Rewrite a table's files for faster reading, without changing its rows."""
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from itertools import chain
+from itertools import accumulate, chain
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakekit.columns import DATA_FILE, named
+from lakekit.columns import DATA_FILE, IS_CURRENT, named
 from lakekit.operators.zorder import Z_VALUE, with_z_value
 from lakekit.session import WRITE_UNSORTED, default_settings
 from lakekit.sources.datasets import summary_frame
+from lakekit.sources.ranges import RANGE_FOLDER, in_ranges
 from lakekit.sources.table import VersionedTable, has_label
-from lakekit.sources.versions import Content, DataFile, Version
+from lakekit.sources.versions import Content, Folder, Version, folder_of, leaves
 
 # A file of less than half this size counts as small.
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -47,8 +49,8 @@ def compact(
 ) -> LayoutReport:
     """Merge each partition's small files into large ones, as a new version.
 
-    Files that are large enough stay where they are, so the work follows what was written since
-    the last compaction rather than the size of the table.
+    Folders whose files are large enough stay where they are, so the work follows what was written
+    since the last compaction rather than the size of the table. Ranges of keys stay in order.
     """
     base = table.version()
     content = _merged(table, base.content, target_bytes // 2, target_bytes)
@@ -64,56 +66,52 @@ def merge_fragments(table: VersionedTable, at: datetime | None = None) -> None:
 
 
 def _merged(table: VersionedTable, content: Content, below: int, target_bytes: int) -> Content:
-    """The content with its files of less than `below` bytes merged into larger ones."""
+    """The content with the leaves whose files average less than `below` bytes merged."""
     if content.file_count < 2:
         return content
-    groups = [
-        group
-        for files in content.partitions(table.spark).values()
-        for group in _packed((file for file in files if file.size < below), target_bytes)
-        if len(group) > 1
-    ]
+    small = defaultdict(list)
+    for leaf in leaves(table.spark, content.folders):
+        if leaf.size < below * leaf.file_count:
+            small[tuple(leaf.path.rsplit("/", len(content.partition_by))[1:])].append(leaf)
+    groups = [group for group in small.values() if len(group) > 1 or group[0].file_count > 1]
     if not groups:
         return content
     merged = _write_groups(table, content, groups, target_bytes)
     return _exchanged(table, content, chain(*groups), merged)
 
 
-def _packed(files: Iterable[DataFile], target_bytes: int) -> list[list[DataFile]]:
-    """The files in groups of which all but the last reach the target size."""
-    groups, room = [], 0
-    for file in files:
-        if room <= 0:
-            groups.append([])
-            room = target_bytes
-        groups[-1].append(file)
-        room -= file.size
-    return groups
-
-
 def _exchanged(
-    table: VersionedTable, content: Content, files: Iterable[DataFile], rewritten: Content
+    table: VersionedTable, content: Content, old: Iterable[Folder], rewritten: Content
 ) -> Content:
-    """The content with `rewritten` in place of the files whose rows it holds."""
-    _, others = content.split(table.spark, (file.path for file in files))
+    """The content with `rewritten` in place of the leaves whose rows it holds."""
+    if rewritten.row_count == content.row_count:
+        return rewritten
+    _, others = content.split(table.spark, (leaf.path for leaf in old))
     return content.keeping(others, rewritten.row_count).plus(rewritten)
 
 
 def _write_groups(
-    table: VersionedTable, content: Content, groups: list[list[DataFile]], target_bytes: int
+    table: VersionedTable, content: Content, groups: list[list[Folder]], target_bytes: int
 ) -> Content:
-    """Write a file per group. Rows are shuffled only where partitions must be kept apart."""
+    """Write each partition's leaves as full files, with a shuffle only where the layout needs one."""
     spark = table.spark
-    group_of = {file: number for number, group in enumerate(groups) for file in group}
-    rows = content.read(spark, list(group_of), with_file=True)
-    if len(groups) > 1 and content.partition_by:
-        places = summary_frame(
-            spark,
-            ({DATA_FILE: table.storage.to_uri(f.path), "_group": n} for f, n in group_of.items()),
-            f"{DATA_FILE} string, _group int",
+    files = [ceil(sum(leaf.size for leaf in group) / target_bytes) for group in groups]
+    rows = content.read(spark, list(chain(*groups)), with_file=True)
+    if content.sort_by:
+        order = [named(name) for name in (*content.partition_by, *content.sort_by)]
+        ranged = in_ranges(rows.drop(DATA_FILE), order, sum(files) - len(groups) + 1)
+        return table.write_files(ranged, content.partition_by, content.sort_by)
+    if len(groups) > 1:
+        shares = (
+            {"_leaf": table.storage.to_uri(leaf.path), "_first": first, "_files": count}
+            for group, first, count in zip(groups, accumulate(files, initial=0), files)
+            for leaf in group
         )
-        grouped = rows.join(places, DATA_FILE, "left").repartitionById(len(groups), "_group")
-        return table.write_files(grouped.drop(DATA_FILE, "_group"), content.partition_by)
+        places = summary_frame(spark, shares, "_leaf string, _first int, _files int")
+        file = (F.col("_first") + F.col("_turn") % F.col("_files")).cast("int")
+        marks = {"_leaf": folder_of(DATA_FILE), "_turn": F.monotonically_increasing_id()}
+        dealt = rows.withColumns(marks).join(places, "_leaf", "left").repartitionById(sum(files), file)
+        return table.write_files(dealt.drop(DATA_FILE, *marks, *places.columns), content.partition_by)
 
     # The scan fills its tasks by bytes alone, so that a mix of sizes still gives even files.
     by_bytes = {
@@ -122,7 +120,7 @@ def _write_groups(
         "spark.sql.files.minPartitionNum": "1",
     }
     with default_settings(spark, by_bytes):
-        return table.write_files(rows.drop(DATA_FILE).coalesce(len(groups)), content.partition_by)
+        return table.write_files(rows.drop(DATA_FILE).coalesce(sum(files)), content.partition_by)
 
 
 def cluster(
@@ -138,35 +136,46 @@ def cluster(
     Each file then spans a narrow range of every one of the columns, so Parquet's statistics let
     a filter on any of them skip most of the data. Unless `full` is set, the large files of an
     earlier clustering on the same columns stay, so a nightly run rewrites only what has changed.
+
+    Rows that merges look up by key stay in their ranges of keys, and are in Z-order within each
+    file. In a table of versions that applies only to the current rows.
     """
     if not columns:
         raise ValueError("name at least one column to cluster on")
     base = table.version()
     spark, content, cluster_by = table.spark, base.content, ",".join(columns)
     label = f"z{zlib.crc32(cluster_by.encode()):08x}"
-    files = [
-        file
-        for file in content.files(spark)
-        if full or file.size < target_bytes // 2 or not has_label(file, label)
+    old = [
+        leaf
+        for leaf in leaves(spark, content.folders)
+        if full or leaf.size < target_bytes // 2 * leaf.file_count or not has_label(leaf, label)
     ]
-    if size := sum(file.size for file in files):
+    if size := sum(leaf.size for leaf in old):
         worth_skipping = min(_FILES_TO_SKIP_AMONG, size // _LEAST_CLUSTERED_BYTES)
         file_count = max(min_files, worth_skipping, ceil(size / target_bytes))
         row_count = content.row_count * size // content.size_bytes
-        ranked = with_z_value(content.read(spark, files), columns, row_count)
-        arranged = _in_ranges(ranked, [*content.partition_by, Z_VALUE, *columns], file_count)
+        # Rows that tie are divided among files by their place in the scan.
+        ranked = with_z_value(content.read(spark, old), columns, row_count)
+        placed = ranked.withColumn("_place", F.monotonically_increasing_id())
+        partitions = [named(name) for name in content.partition_by]
+        z_order = [named(name) for name in (Z_VALUE, *columns, "_place")]
+        arranged = in_ranges(placed, [*partitions, *_lookup_keys(content), *z_order], file_count)
+        if content.sort_by:
+            arranged = arranged.sortWithinPartitions(*partitions, *z_order).drop(Z_VALUE, "_place")
+        else:
+            arranged = arranged.drop(Z_VALUE, "_place", RANGE_FOLDER)
         with default_settings(spark, WRITE_UNSORTED):
-            clustered = table.write_files(arranged.drop(Z_VALUE), content.partition_by, label)
-        content = _exchanged(table, content, files, clustered)
+            clustered = table.write_files(arranged, content.partition_by, content.sort_by, label)
+        content = _exchanged(table, content, old, clustered)
     return _publish(table, base, content, "cluster", at, cluster_by=cluster_by)
 
 
-def _in_ranges(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
-    """The rows sorted into `count` even partitions. Ties are divided by their place in the scan."""
-    order = [named(column) for column in columns]
-    placed = rows.withColumn("_place", F.monotonically_increasing_id())
-    ranges = placed.repartitionByRange(count, *order, "_place")
-    return ranges.sortWithinPartitions(*order).drop("_place")
+def _lookup_keys(content: Content) -> list[Column]:
+    """The keys of the rows that can still change; null for closed versions in files of their own."""
+    keys = [named(name) for name in content.sort_by]
+    if IS_CURRENT not in content.partition_by:
+        return keys
+    return [F.when(F.col(IS_CURRENT), key) for key in keys]
 
 
 def _publish(

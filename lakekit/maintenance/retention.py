@@ -1,13 +1,17 @@
 """Let old versions expire, and free the files that nothing needs any more."""
 
-from collections.abc import Iterable
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakekit.functions.times import MICROSECOND, utc_now
 from lakekit.maintenance.clones import shallow_clones
+from lakekit.sources.storage import without_globbing
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.versions import DataFile
 
 DEFAULT_RETAIN_HOURS = 168
 
@@ -17,13 +21,16 @@ class VacuumReport:
     """What a clean-up did.
 
     expired: the numbers of the versions that expired.
-    deleted: the files that were deleted.
-    released: the files that nothing needs any more, but that were left in place.
+    files: `path` and `size` of each file that nothing needs any more, and whether it was `deleted`.
+    deleted, released: how many of them were deleted, and how many left in place.
+    listing: the Parquet folder that holds `files`; None for a dry run.
     """
 
     expired: range
-    deleted: tuple[str, ...] = ()
-    released: tuple[str, ...] = ()
+    files: DataFrame
+    deleted: int
+    released: int
+    listing: str | None = None
 
 
 def vacuum(
@@ -35,11 +42,11 @@ def vacuum(
     """Expire the versions that were replaced more than `retain_hours` before `at`.
 
     The newest version never expires. A file is freed only if the table wrote it and neither a
-    kept version nor a shallow clone lists it. That includes what a crashed write has left behind.
+    kept version nor a shallow clone needs it. That includes what a crashed write has left behind.
 
     This library deletes only what it wrote in the same run. Freed files from earlier runs are
-    therefore *released*: every clean-up lists them until the storage's own tools have removed them.
-    A dry run changes nothing and reports every file it would free as released.
+    therefore *released*: every clean-up stores their paths until the storage's own tools have
+    removed them. A dry run changes nothing and reports every file it would free as released.
     """
     if retain_hours < 0:
         raise ValueError("the retention cannot be negative")
@@ -47,27 +54,30 @@ def vacuum(
     oldest = table.first_readable()
     in_force = table.number_at(at - timedelta(hours=retain_hours) - MICROSECOND) or 0
     expired = range(oldest, max(oldest, in_force))
-
-    written = table.settled_files()
-    needed = _paths_in_use(table, expired.stop)
-    for other in shallow_clones(table):
-        needed |= _paths_in_use(other, other.first_readable())
-    freed = {file for file in written if needed.isdisjoint((file.path, file.folder))}
-
+    freed = _unneeded_files(table, expired.stop)
     if dry_run:
-        return VacuumReport(expired, released=_paths(freed))
+        return VacuumReport(expired, freed.withColumn("deleted", F.lit(False)), 0, freed.count())
+
     # Recorded first, so that no reader is sent to a version whose files are half gone.
     if expired:
         table.expire_before(expired.stop, at)
-    deleted = table.delete_own(freed)
-    return VacuumReport(expired, _paths(deleted), _paths(freed - deleted))
-
-
-def _paths_in_use(table: VersionedTable, first: int) -> set[str]:
-    """The folders and single files of the versions from `first` on."""
-    versions = map(table.version, range(first, table.version().number + 1))
-    return {part.path for version in versions for part in version.content.parts}
-
-
-def _paths(files: Iterable[DataFile]) -> tuple[str, ...]:
-    return tuple(sorted(file.path for file in files))
+    listing = table.control_folder(f"freed/{at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+    freed.write.parquet(listing)
+    files = table.spark.read.schema(freed.schema).parquet(without_globbing(listing))
+    own_leaves = F.collect_set(F.when(F.col("deleted"), F.col("folder")))
+    folders, deleted, total = files.agg(own_leaves, F.count_if("deleted"), F.count("path")).first()
+    table.delete_own(folders)
+    return VacuumReport(expired, files, deleted, total - deleted, listing)
+
+
+def _unneeded_files(table: VersionedTable, first_kept: int) -> DataFrame:
+    """The table's files in no folder that one of its kept versions, or of its clones', names."""
+    kept = [(table, first_kept), *((other, other.first_readable()) for other in shallow_clones(table))]
+    histories = (each.versions().where(F.col("version") >= first) for each, first in kept)
+    needed = reduce(DataFrame.union, histories).select(F.explode("folders.path")).distinct()
+    return (
+        table.settled_files()
+        .join(needed.toDF("write"), "write", "left_anti")
+        .join(needed.toDF("folder"), "folder", "left_anti")
+        .select("path", "size", "folder", F.col("is_own").alias("deleted"))
+    )

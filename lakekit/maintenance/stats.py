@@ -1,14 +1,14 @@
 """Describe stored tables, their partitions and their files."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.columns import DATA_FILE, named
-from lakekit.sources.datasets import summary_frame
 from lakekit.sources.table import VersionedTable
+from lakekit.sources.versions import Content, list_files
 
 STATS_SCHEMA = """
     table_name string, format string, location string, created_at timestamp_ntz,
@@ -20,51 +20,56 @@ STATS_SCHEMA = """
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def describe_tables(tables: Sequence[VersionedTable]) -> DataFrame:
+    """The place, age, size and properties of each table's newest version.
+
+    They come from its history and a listing of its files; no row of the table is read.
+    """
+    return reduce(DataFrame.union, map(_described, tables))
+
+
 def table_stats(table: VersionedTable) -> dict:
-    """The place, age, size and properties of the table's newest version. Reads no rows."""
-    latest = table.version()
-    content = latest.content
-    return {
-        "table_name": table.name,
-        "format": "parquet",
-        "location": table.location,
-        "created_at": table.version(0).committed_at,
-        "last_modified": latest.committed_at,
-        "row_count": content.row_count,
-        "num_partitions": len(content.partitions(table.spark)) if content.partition_by else 0,
-        "num_files": content.file_count,
-        "size_in_bytes": content.size_bytes,
-        "size_gb": round(content.size_bytes / 2**30, 2),
-        "properties": latest.properties,
-    }
+    """One table's row of `describe_tables`."""
+    return _described(table).first().asDict()
 
 
-def describe_tables(tables: Sequence[VersionedTable]) -> DataFrame:
-    """One row of `table_stats` for each of one or more tables."""
-    return summary_frame(tables[0].spark, map(table_stats, tables), STATS_SCHEMA)
+def _described(table: VersionedTable) -> DataFrame:
+    content = table.version().content
+    facts = table.versions().unionByName(_partition_sizes(table, content), allowMissingColumns=True)
+    size = F.coalesce(F.sum("size_in_bytes"), F.lit(0))
+    return facts.agg(
+        F.lit(table.name).alias("table_name"),
+        F.lit("parquet").alias("format"),
+        F.lit(table.location).alias("location"),
+        F.min("committed_at").alias("created_at"),
+        F.max("committed_at").alias("last_modified"),
+        F.max_by("row_count", "version").alias("row_count"),
+        F.count_if(F.col("partition") != "").alias("num_partitions"),
+        F.coalesce(F.sum("num_files"), F.lit(0)).alias("num_files"),
+        size.alias("size_in_bytes"),
+        F.round(size / 2**30, 2).alias("size_gb"),
+        F.max_by("properties", "version").alias("properties"),
+    )
 
 
 def partition_stats(table: VersionedTable, number: int | None = None) -> DataFrame:
     """The partition columns, `num_files` and `size_in_bytes` of each partition of a version."""
     content = table.version(number).content
-    rows = [
-        {
-            "values": [unquote(folder.partition("=")[2]) for folder in folders],
-            "num_files": len(files),
-            "size_in_bytes": sum(file.size for file in files),
-        }
-        for folders, files in content.partitions(table.spark).items()
-    ]
-    partitions = summary_frame(
-        table.spark, rows, "values array<string>, num_files bigint, size_in_bytes bigint"
-    )
-    values = [
-        F.nullif(F.col("values")[place], F.lit(_NULL_PARTITION))
-        .cast(content.schema[name].dataType)
-        .alias(name)
-        for place, name in enumerate(content.partition_by)
-    ]
-    return partitions.select(*values, "num_files", "size_in_bytes")
+
+    def value(place: int, name: str) -> Column:
+        escaped = F.substring_index(F.split("partition", "/")[place], "=", -1)
+        text = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return F.nullif(text, F.lit(_NULL_PARTITION)).cast(content.schema[name].dataType).alias(name)
+
+    values = [value(place, name) for place, name in enumerate(content.partition_by)]
+    return _partition_sizes(table, content).select(*values, "num_files", "size_in_bytes")
+
+
+def _partition_sizes(table: VersionedTable, content: Content) -> DataFrame:
+    """Files and bytes by `partition` folders, which are the empty text if there are none."""
+    partition = F.substring_index("folder", "/", -len(content.partition_by)).alias("partition")
+    totals = F.count("path").alias("num_files"), F.sum("size").alias("size_in_bytes")
+    return list_files(table.spark, content.folders).groupBy(partition).agg(*totals)
 
 
 def file_ranges(table: VersionedTable, columns: Sequence[str]) -> DataFrame:

@@ -94,7 +94,7 @@ def compare(target: DataFrame, incoming: DataFrame, spec: MergeSpec) -> DataFram
     """One narrow row for each key of `incoming` that has current rows in `target`.
 
     `_action` is update, unchanged or stale. `_closes` counts the current rows that the record
-    closes, and `_closes_in` lists their files if `target` has `_data_file`. `_spared` holds the
+    closes, and `_closes_in` lists their `_data_file` if `target` has one. `_spared` holds the
     record's tracked values if it closes some current rows but equals others.
 
     The target may hold any number of current rows per key: each meets one incoming row, and the

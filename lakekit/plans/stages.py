@@ -1,14 +1,14 @@
 """Run dependent stages in order, and pick up where an earlier start broke off."""
 
 import logging
-import time
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import count
+
+from pyspark.sql import functions as F
 
 from lakekit.quality.job import QualityGateError
-from lakekit.sources.storage import Ledger
+from lakekit.sources.records import RecordTable
 
 log = logging.getLogger(__name__)
 
@@ -44,16 +44,17 @@ class Outcome:
 
 
 def run_stages(
-    stages: Iterable[Stage], run: Callable[[str], int], journal: Ledger, retry_seconds: float = 0
+    stages: Iterable[Stage], run: Callable[[str], int], stored: RecordTable
 ) -> list[Outcome]:
     """Run each stage that has not succeeded yet, provided that the one it needs has.
 
-    `run` takes a stage's name and tells how many rows it has dealt with. Every outcome goes into
-    `journal` at once, which is all that a later start needs to resume.
+    `run` takes a stage's name and tells how many rows it has dealt with. Every outcome is added to
+    `stored` at once, which is all that a later start needs to resume. When to start is left to
+    whatever schedules the job.
     """
-    earlier = [Outcome(**record) for record in journal]
-    start_no = 1 + max((outcome.start_no for outcome in earlier), default=0)
-    done = {outcome.stage: outcome.row_count for outcome in earlier if outcome.status == SUCCEEDED}
+    earlier = stored.rows()
+    start_no = 1 + (earlier.agg(F.max("start_no")).first()[0] or 0)
+    done = dict(earlier.where(F.col("status") == SUCCEEDED).select("stage", "row_count").collect())
     outcomes = []
     for stage in stages:
         if stage.name in done:
@@ -61,19 +62,17 @@ def run_stages(
         elif stage.needs and stage.needs not in done:
             outcome = Outcome(start_no, stage.name, SKIPPED)
         else:
-            outcome = _attempt(stage, run, start_no, retry_seconds)
+            outcome = _attempt(stage, run, start_no)
         if outcome.status == SUCCEEDED:
             done[stage.name] = outcome.row_count
-        journal.append(asdict(outcome))
+        stored.append(asdict(outcome))
         outcomes.append(outcome)
     return outcomes
 
 
-def _attempt(
-    stage: Stage, run: Callable[[str], int], start_no: int, retry_seconds: float
-) -> Outcome:
+def _attempt(stage: Stage, run: Callable[[str], int], start_no: int) -> Outcome:
     """Try the stage, again after a crash while retries are left. A failed gate is final."""
-    for attempt in count(1):
+    for attempt in range(1, stage.retries + 2):
         outcome = partial(Outcome, start_no, stage.name, attempts=attempt)
         try:
             return outcome(SUCCEEDED, row_count=run(stage.name))
@@ -81,6 +80,5 @@ def _attempt(
             return outcome(FAILED, row_count=error.result.total_rows, error=str(error))
         except Exception as error:
             log.exception("attempt %d of %s crashed", attempt, stage.name)
-            if attempt > stage.retries:
-                return outcome(FAILED, error=repr(error))
-        time.sleep(retry_seconds)
+            crashed = outcome(FAILED, error=repr(error))
+    return crashed

@@ -1,5 +1,6 @@
 """Which bronze rows the silver layer has yet to take."""
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 
@@ -20,18 +21,35 @@ class HighWaterMark:
     """The ingestion time up to which a table has taken its source's rows.
 
     It is stored rather than read off the table, because rows that change nothing leave no trace
-    there and would be taken again by every run.
+    there and would be taken again by every run. Each mark is stored with the table's version, so
+    when the table is restored, its mark goes back with it.
     """
 
     def __init__(self, table: VersionedTable):
-        self._ledger = table.ledger("marks")
+        self._table = table
+        self._marks = table.records("marks", "version bigint, mark timestamp_ntz")
 
     def read(self) -> datetime | None:
-        record = self._ledger.last()
-        return datetime.fromisoformat(record["mark"]) if record else None
+        return self._of_version(self._newest_version())
 
     def store(self, mark: datetime) -> None:
-        self._ledger.append({"mark": mark.isoformat()})
+        self._marks.append({"version": self._newest_version(), "mark": mark})
+
+    def _newest_version(self) -> int:
+        latest = self._table.latest()
+        return latest.number if latest else -1
+
+    def _of_version(self, number: int) -> datetime | None:
+        """The last mark stored up to a version, unless a restore has come in between."""
+        marks = self._marks
+        count = bisect_right(range(len(marks)), number, key=lambda at: marks.read(at)["version"])
+        if not count:
+            return None
+        last = marks.read(count - 1)
+        for version in map(self._table.version, range(number, last["version"], -1)):
+            if version.operation == "restore":
+                return self._of_version(int(version.details["restored_version"]))
+        return last["mark"]
 
 
 def rows_past(

@@ -89,6 +89,7 @@ class SilverJob:
         self.target.overwrite(
             self._nightly_history(bronze, delay),
             partition_by=VERSION_PARTITIONS,
+            sort_by=self.spec.keys,
             at=run_time,
             properties=checksum_property(self.spec),
         )

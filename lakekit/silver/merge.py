@@ -1,5 +1,6 @@
 """Merge a batch of records into a stored table of versions."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
@@ -9,15 +10,16 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakekit.columns import IS_CURRENT, named
+from lakekit.columns import CHECKSUM, DATA_FILE, IS_CURRENT, named
 from lakekit.operators import joins, scd2
 from lakekit.operators.cleanse import has_key
 from lakekit.operators.dedup import latest_per_key
 from lakekit.operators.scd2 import MergeSpec
-from lakekit.session import SPLIT_HOT_JOIN_KEYS, WRITE_UNSORTED, cached, default_settings
+from lakekit.session import SPLIT_HOT_JOIN_KEYS, cached, default_settings
+from lakekit.sources.ranges import in_ranges
 from lakekit.sources.schemas import conflicts, widen
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.versions import Content
+from lakekit.sources.versions import Content, folder_of
 
 # Closed versions get files of their own, which later merges and gold jobs never open.
 VERSION_PARTITIONS = (IS_CURRENT,)
@@ -56,11 +58,11 @@ class _Batch(NamedTuple):
 
 
 class _Matches(NamedTuple):
-    """A result of `scd2.compare`, its counts, and the files that hold rows to close."""
+    """A result of `scd2.compare`, its counts, and the folders that hold rows to close."""
 
     rows: DataFrame
     outcome: dict[str, int]
-    files: list[str]
+    folders: list[str]
     size_bytes: int
 
 
@@ -77,10 +79,10 @@ def merge_into(
     Records with a null or empty key are rejected. A missing target is created, new columns are
     added to an existing one, and a merge that changes nothing writes nothing.
 
-    Only current rows within the batch's range of keys are compared, and only files that hold a
-    row to close are rewritten. While the batch is small enough to broadcast, the target is not
-    shuffled at all. A table that came from elsewhere, or tracks other columns now, is rewritten
-    once in full, so that all its rows have their checksum.
+    The table is kept in ranges of its keys. Only current rows within the batch's range are compared,
+    only ranges with a row to close are rewritten, and closed rows are only ever added. While the
+    batch is small enough to broadcast, the rest of the target is not shuffled. A table that came from
+    elsewhere, or tracks other columns now, is rewritten once, for its ranges and checksums.
     """
     base = target.latest()
     properties = {**(base.properties if base else {}), **checksum_property(spec)}
@@ -88,14 +90,13 @@ def merge_into(
         records = _typed_like(records, base.content.schema)
     latest = latest_per_key(records, spec.keys, spec.latest_by, count_as=_RECORDS)
 
-    with default_settings(target.spark, {**SPLIT_HOT_JOIN_KEYS, **WRITE_UNSORTED}):
+    with default_settings(target.spark, SPLIT_HOT_JOIN_KEYS), cached(latest):
+        batch = _measured_batch(latest, spec)
         if base is None:
-            content, counts = _first_load(target, latest, spec, run_time)
+            content, counts = _first_load(target, batch, spec, run_time)
         else:
-            renew_all = properties != base.properties
-            with cached(latest):
-                batch = _measured_batch(latest, spec)
-                content, counts = _merge(target, base.content, batch, spec, run_time, renew_all)
+            renew_all = properties != base.properties or base.content.sort_by != tuple(spec.keys)
+            content, counts = _merge(target, base.content, batch, spec, run_time, renew_all)
 
     if base is None or (content, properties) != (base.content, base.properties):
         target.commit(
@@ -132,13 +133,20 @@ def _intake_counts(keyed: Column) -> list[Column]:
 
 
 def _first_load(
-    target: VersionedTable, latest: DataFrame, spec: MergeSpec, run_time: datetime
+    target: VersionedTable, batch: _Batch, spec: MergeSpec, run_time: datetime
 ) -> tuple[Content, MergeCounts]:
-    keyed, intake = has_key(latest, spec.keys), Observation()
-    incoming = latest.observe(intake, *_intake_counts(keyed)).where(keyed).drop(_RECORDS)
-    content = target.write_files(scd2.open_versions(incoming, spec, run_time), VERSION_PARTITIONS)
+    opened = scd2.open_versions(batch.rows, spec, run_time)
+    content = _write_versions(target, opened, spec, VERSION_PARTITIONS)
     rows = content.row_count
-    return content, MergeCounts(**intake.get, inserted=rows, target_rows=rows)
+    return content, MergeCounts(**batch.intake, inserted=rows, target_rows=rows)
+
+
+def _write_versions(
+    target: VersionedTable, rows: DataFrame, spec: MergeSpec, partition_by: Sequence[str]
+) -> Content:
+    """Write versions in ranges of keys. Checksums do not compress, so they follow the shuffle."""
+    ranged = in_ranges(rows.drop(CHECKSUM), [named(name) for name in (*partition_by, *spec.keys)])
+    return target.write_files(scd2.with_checksum(ranged, spec.tracked), partition_by, spec.keys)
 
 
 def _merge(
@@ -149,30 +157,31 @@ def _merge(
     run_time: datetime,
     renew_all: bool,
 ) -> tuple[Content, MergeCounts]:
-    """Write the files that the batch changes, and return the table's content with them."""
+    """Write the ranges that the batch changes, and return the table's content with them."""
     spark = target.spark
     stored = replace(before, schema=widen(before.schema, batch.rows.schema))
     nearby = stored.read(spark, with_file=True).where(batch.in_range)
+    nearby = nearby.withColumn(DATA_FILE, folder_of(DATA_FILE))
     offered = joins.broadcast_if_small(batch.rows, batch.size_bytes)
 
     with cached(scd2.compare(nearby, offered, spec)) as compared:
         matches = _measured_matches(compared)
         counts = _counts(batch.intake, matches.outcome, stored.row_count)
         if renew_all:
-            touched, untouched = stored.parts, []
+            touched, untouched = stored.folders, []
         elif counts.added or counts.closed or len(stored.schema) > len(before.schema):
-            touched, untouched = stored.split(spark, matches.files)
+            touched, untouched = stored.split(spark, matches.folders)
         else:
             return before, counts
 
         rows = _closed(stored.read(spark, touched), batch, matches, spec, run_time)
         if renew_all:
-            rows = scd2.with_checksum(rows, spec.tracked)
-            stored = replace(stored, partition_by=stored.partition_by or VERSION_PARTITIONS)
+            partition_by = stored.partition_by or VERSION_PARTITIONS
+            stored = replace(stored, partition_by=partition_by, sort_by=tuple(spec.keys))
         known = joins.broadcast_if_small(matches.rows, matches.size_bytes)
         opened = scd2.new_versions(batch.rows, known, spec, run_time)
         rows = rows.unionByName(opened, allowMissingColumns=True)
-        written = target.write_files(rows, stored.partition_by)
+        written = _write_versions(target, rows, spec, stored.partition_by)
     return stored.keeping(untouched, written.row_count - counts.added).plus(written), counts
 
 
@@ -204,8 +213,8 @@ def _measured_matches(matches: DataFrame) -> _Matches:
         F.coalesce(F.sum(F.when(once, F.col(scd2.CLOSES))), F.lit(0)).alias("closed"),
     )
     size = joins.size_in_bytes([name for name in matches.columns if name != scd2.CLOSES_IN])
-    per_file = matches.select("*", F.posexplode_outer(scd2.CLOSES_IN).alias("_position", "_file"))
-    counts, uris, size_bytes = per_file.agg(outcome, F.collect_set("_file"), size).first()
+    per_leaf = matches.select("*", F.posexplode_outer(scd2.CLOSES_IN).alias("_position", "_leaf"))
+    counts, uris, size_bytes = per_leaf.agg(outcome, F.collect_set("_leaf"), size).first()
     return _Matches(matches, counts.asDict(), [unquote(uri) for uri in uris], size_bytes)
 
 

@@ -1,6 +1,7 @@
 """Plain Parquet datasets in a data folder, and small frames of summary values."""
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,16 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def arrow_table(rows: Iterable[Mapping], schema: str) -> pa.Table:
+    """A few rows as an Arrow table with a schema in DDL."""
+    return pa.Table.from_pylist([dict(row) for row in rows], to_arrow_schema(_parsed(schema)))
+
+
 def summary_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A frame of a few report rows. It goes through Arrow, so it needs no Python workers."""
-    fields = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(row) for row in rows], to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields).coalesce(1)
+    return spark.createDataFrame(arrow_table(rows, schema), _parsed(schema)).coalesce(1)
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)

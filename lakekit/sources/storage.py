@@ -1,10 +1,7 @@
 """Sizes and small control files, on whichever file system Spark reads a path from."""
 
-import json
 import re
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -44,16 +41,13 @@ class Storage:
         summary = self._fs.getContentSummary(self._path(folder))
         return summary.getLength(), summary.getFileCount()
 
-    def read_text(self, path: str) -> str:
+    def read(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        self.publish(path, text.encode())
-
     def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         folder, _, name = path.rpartition("/")
@@ -70,46 +64,3 @@ class Storage:
     def delete(self, path: str, with_content: bool = False) -> None:
         """Delete a file; or a folder, if `with_content` says that all in it may go."""
         self._fs.delete(self._path(path), with_content)
-
-
-class Ledger:
-    """JSON records in a folder, numbered from 0. Records are added, never changed or removed."""
-
-    def __init__(self, storage: Storage, folder: str):
-        self._storage = storage
-        self._folder = folder
-        self._seen = 0
-
-    def _file(self, number: int) -> str:
-        return f"{self._folder}/{number:012d}.json"
-
-    def __len__(self) -> int:
-        """Found by probing past the last known record, so long ledgers are never listed."""
-
-        def missing(number: int) -> bool:
-            return not self._storage.exists(self._file(number))
-
-        low = high = self._seen
-        while not missing(high):
-            low, high = high + 1, 2 * high - self._seen + 1
-        self._seen = bisect_left(range(high), True, lo=low, key=missing)
-        return self._seen
-
-    def __iter__(self) -> Iterator[dict]:
-        return map(self.read, range(len(self)))
-
-    def read(self, number: int) -> dict:
-        return json.loads(self._storage.read_text(self._file(number)))
-
-    def written_millis(self, number: int) -> int:
-        return self._storage.written_millis(self._file(number))
-
-    def last(self) -> dict | None:
-        """The newest record, or None if there is none. Any other failure is raised."""
-        count = len(self)
-        return self.read(count - 1) if count else None
-
-    def append(self, record: dict, number: int | None = None) -> None:
-        """Add a record; with `number`, raise FileExistsError if another writer took it first."""
-        number = len(self) if number is None else number
-        self._storage.publish_text(self._file(number), json.dumps(record))

@@ -1,28 +1,26 @@
 """Parquet tables whose writes become visible all at once, and whose older versions stay readable.
 
-Spark writes each change into a new folder under `<location>/data`. One small record under
-`<location>/_versions` then names the folders of the new version. A job that dies before that record
-exists has changed nothing that a reader can see. A table has one writer at a time.
+Spark writes each change into a new snapshot folder under `<location>/data`. A row in the Parquet
+table `<location>/_control/history` then names the folders of the new version. A job that dies before
+that row exists has changed nothing that a reader can see. A table has one writer at a time.
 """
 
 import uuid
-from bisect import bisect_right
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakekit.functions.times import utc_now
-from lakekit.sources.datasets import summary_frame
-from lakekit.sources.storage import Ledger, Storage, without_globbing
-from lakekit.sources.versions import Batch, Content, DataFile, DataFolder, Version, list_files
-
-HISTORY_SCHEMA = """
-    version bigint, position int, committed_at timestamp_ntz, operation string, rows_added bigint,
-    row_count bigint, num_files bigint, size_bytes bigint, details map<string,string>
-"""
+from lakekit.columns import named
+from lakekit.functions.times import time_literal, utc_now
+from lakekit.session import default_settings
+from lakekit.sources.ranges import RANGE_FOLDER, RANGE_WRITES, in_ranges
+from lakekit.sources.records import RecordTable
+from lakekit.sources.storage import Storage, without_globbing
+from lakekit.sources.versions import HISTORY_SCHEMA, Batch, Content, Folder, Version, list_files
 
 # Write folders are named like partitions, so that Spark finds the real partitions below them.
 WRITE_FOLDER = "_write"
@@ -53,14 +51,18 @@ class VersionedTable:
         self.location = self.storage.qualify(location)
         self.name = self.location.rpartition("/")[2]
         self.data_folder = f"{self.location}/data"
-        self._expiries = self.ledger("expiries")
-        self._versions = self.ledger("versions")
+        self._expiries = self.records("expiries", "first_kept bigint, at timestamp_ntz")
+        self._versions = self.records("history", HISTORY_SCHEMA)
         self._latest: Version | None = None
-        self._own_folders: set[str] = set()
+        self._own_writes: set[str] = set()
 
-    def ledger(self, name: str) -> Ledger:
+    def control_folder(self, name: str) -> str:
+        """A place beside the table's data for what jobs keep about it."""
+        return f"{self.location}/_control/{name}"
+
+    def records(self, name: str, schema: str) -> RecordTable:
         """Control records that are kept beside the table's data."""
-        return Ledger(self.storage, f"{self.location}/_{name}")
+        return RecordTable(self.spark, self.control_folder(name), schema)
 
     def companion(self, name: str) -> "VersionedTable":
         """A working table that a job keeps beside this one."""
@@ -84,11 +86,14 @@ class VersionedTable:
             raise NoSuchVersionError(f"{self.name} has versions 0 to {latest.number}, not {number}")
         return Version.from_record(self._versions.read(number))
 
+    def versions(self) -> DataFrame:
+        """The whole history, a row for each version. The table must exist."""
+        return self._versions.rows().where(F.col("version") <= self.version().number)
+
     def number_at(self, moment: datetime) -> int | None:
         """The highest version committed at or before `moment`, if there is one."""
-        numbers = range(self.version().number + 1)
-        count = bisect_right(numbers, moment, key=lambda number: self.version(number).committed_at)
-        return count - 1 if count else None
+        earlier = self.versions().where(F.col("committed_at") <= time_literal(moment))
+        return earlier.agg(F.max("version")).first()[0]
 
     def first_readable(self) -> int:
         """The lowest version that has not expired."""
@@ -97,7 +102,7 @@ class VersionedTable:
 
     def expire_before(self, number: int, at: datetime) -> None:
         """Make the versions below `number` unreadable for good."""
-        self._expiries.append({"first_kept": number, "at": at.isoformat()})
+        self._expiries.append({"first_kept": number, "at": at})
 
     def readable(self, number: int | None = None, as_of: datetime | None = None) -> Version:
         """A version that has not expired: by number, else by time, else the newest."""
@@ -131,28 +136,34 @@ class VersionedTable:
 
     def history(self, limit: int = 10) -> DataFrame:
         """The latest versions with their operations, rows and files; position 1 is the newest."""
-        newest_first = map(self.version, range(self.version().number, -1, -1)[:limit])
-        rows = [
-            {
-                "version": version.number,
-                "position": position,
-                "committed_at": version.committed_at,
-                "operation": version.operation,
-                "rows_added": version.rows_added,
-                "row_count": version.content.row_count,
-                "num_files": version.content.file_count,
-                "size_bytes": version.content.size_bytes,
-                "details": version.details,
-            }
-            for position, version in enumerate(newest_first, start=1)
-        ]
-        return summary_frame(self.spark, rows, HISTORY_SCHEMA)
+
+        def total(field: str) -> Column:
+            return F.aggregate(f"folders.{field}", F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+        position = (self.version().number + 1 - F.col("version")).cast("int")
+        newest_first = self.versions().where(position <= limit).orderBy(position).limit(limit)
+        return newest_first.select(
+            "version",
+            position.alias("position"),
+            "committed_at",
+            "operation",
+            "rows_added",
+            "row_count",
+            total("file_count").alias("num_files"),
+            total("size").alias("size_bytes"),
+            "details",
+        )
 
     def create(
-        self, schema: StructType, *, partition_by: Sequence[str] = (), at: datetime | None = None
+        self,
+        schema: StructType,
+        *,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        at: datetime | None = None,
     ) -> Version:
         """Start the table without rows, unless it exists. Returns its newest version."""
-        empty = Content(schema.toNullable(), tuple(partition_by))
+        empty = Content(schema.toNullable(), tuple(partition_by), tuple(sort_by))
         return self.latest() or self.commit(None, empty, "create", at=at)
 
     def append(
@@ -167,7 +178,8 @@ class VersionedTable:
         base = self.latest()
         if self.holds(batch):
             return base
-        added = self.write_files(rows, base.content.partition_by if base else partition_by)
+        layout = (base.content.partition_by, base.content.sort_by) if base else (partition_by,)
+        added = self.write_files(rows, *layout)
         content = base.content.plus(added) if base else added
         return self.commit(base, content, "append", rows_added=added.row_count, at=at, batch=batch)
 
@@ -176,15 +188,16 @@ class VersionedTable:
         rows: DataFrame,
         *,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         at: datetime | None = None,
         batch: Batch | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> Version:
-        """Replace the rows, the schema and the partitioning. `rows` may read the table itself."""
+        """Replace the rows, the schema and the layout. `rows` may read the table itself."""
         base = self.latest()
         if self.holds(batch):
             return base
-        content = self.write_files(rows, partition_by)
+        content = self.write_files(rows, partition_by, sort_by)
         return self.commit(
             base,
             content,
@@ -196,16 +209,19 @@ class VersionedTable:
         )
 
     def adopt(self, path: str, *, at: datetime | None = None) -> Version:
-        """Take an existing Parquet file or folder as the content; it is not copied or changed."""
+        """Take an existing Parquet file or folder as the content; it is not copied or changed.
+
+        Files that are written into the folder later do not become part of the table.
+        """
         rows = self.spark.read.parquet(without_globbing(path))
         source = Storage(self.spark, path)
-        base = source.qualify(path)
-        if source.is_file(path):
-            base = base.rpartition("/")[0]
-        files = list_files(self.spark, base, [path])
-        folders = files[0].name.split("/")[:-1]
-        partition_by = tuple(folder.partition("=")[0] for folder in folders if "=" in folder)
-        content = Content(rows.schema, partition_by, rows.count(), single_files=tuple(files))
+        found = source.qualify(path)
+        base = found.rpartition("/")[0] if source.is_file(path) else found
+        facts = F.min("path"), F.sum("size"), F.count("path"), F.max("written_millis") + 1
+        example, *totals = list_files(self.spark, [Folder(base, found)]).agg(*facts).first()
+        names = example.removeprefix(base).split("/")[:-1]
+        partition_by = tuple(name.partition("=")[0] for name in names if "=" in name)
+        content = Content(rows.schema, partition_by, (), rows.count(), (Folder(base, found, *totals),))
         return self.commit(
             self.latest(),
             content,
@@ -236,26 +252,37 @@ class VersionedTable:
         )
 
     def write_files(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "rows"
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        label: str = "rows",
     ) -> Content:
         """Write rows into a new folder of the table, where no reader finds them until `commit`.
 
-        `label` becomes part of the folder's name; see `has_label`.
+        With `sort_by` they are put `in_ranges`, unless they are already. `label` becomes part of
+        the folder's name; see `has_label`.
         """
-        name = f"{WRITE_FOLDER}={label}-{uuid.uuid4().hex[:16]}"
-        path = f"{self.data_folder}/{name}"
+        if sort_by and RANGE_FOLDER not in rows.columns:
+            rows = in_ranges(rows, [named(name) for name in (*partition_by, *sort_by)])
+        nothing = Content(rows.drop(RANGE_FOLDER).schema, tuple(partition_by), tuple(sort_by))
+        path = f"{self.data_folder}/{WRITE_FOLDER}={label}-{uuid.uuid4().hex[:16]}"
         written = Observation()
         counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        # The version record tells that the write is complete, so only data files are wanted.
+        # The history tells that the write is complete, so only data files are wanted.
         writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*partition_by).parquet(path)
+        if sort_by:
+            with default_settings(rows.sparkSession, RANGE_WRITES):
+                writer.partitionBy(RANGE_FOLDER, *partition_by).parquet(path)
+        else:
+            writer.partitionBy(*partition_by).parquet(f"{path}/{RANGE_FOLDER}=0")
         row_count = written.get["rows"]
         if row_count == 0:
             self.storage.delete(path, with_content=True)
-            return Content(rows.schema, tuple(partition_by))
-        self._own_folders.add(path)
-        folder = DataFolder(self.data_folder, name, *self.storage.usage(path))
-        return Content(rows.schema, tuple(partition_by), row_count, (folder,))
+            return nothing
+        self._own_writes.add(path)
+        folder = Folder(self.data_folder, path, *self.storage.usage(path))
+        return replace(nothing, row_count=row_count, folders=(folder,))
 
     def commit(
         self,
@@ -299,28 +326,30 @@ class VersionedTable:
         self._latest = version
         return version
 
-    def settled_files(self) -> list[DataFile]:
+    def settled_files(self) -> DataFrame:
         """The files that the table wrote before its newest commit, whether in use or not.
 
         Those that no version names by now never will be: their write has lost to that commit.
+        Each has the folder of its `write`, which `is_own` if it came through this very object.
         """
         committed = self._versions.written_millis(self.version().number)
-        if not self.storage.exists(self.data_folder):
-            return []
-        files = list_files(self.spark, self.data_folder, [self.data_folder], committed)
-        return [file for file in files if file.name.startswith(f"{WRITE_FOLDER}=")]
+        data = Folder(self.data_folder, self.data_folder, before_millis=committed)
+        files = list_files(self.spark, [data] if self.storage.exists(data.path) else [])
+        write = F.substring_index("path", "/", data.path.count("/") + 2)
+        own = files.where(write.startswith(f"{data.path}/{WRITE_FOLDER}="))
+        return own.withColumns({"write": write, "is_own": write.isin(sorted(self._own_writes))})
 
-    def delete_own(self, files: Iterable[DataFile]) -> set[DataFile]:
-        """Delete those of `files` that were written through this very object, and return them.
+    def delete_own(self, folders: Iterable[str]) -> None:
+        """Delete folders that were written through this very object; any other is refused.
 
         Files from earlier runs, adopted files and other tables' files are never deleted.
         """
-        own = {file for file in files if file.folder in self._own_folders}
-        for file in own:
-            self.storage.delete(file.path)
-        return own
+        for folder in folders:
+            if not folder.startswith(tuple(f"{write}/" for write in self._own_writes)):
+                raise TableError(f"{folder} was not written in this run")
+            self.storage.delete(folder, with_content=True)
 
 
-def has_label(file: DataFile, label: str) -> bool:
-    """Whether the file was written under this label."""
-    return file.name.startswith(f"{WRITE_FOLDER}={label}-")
+def has_label(folder: Folder, label: str) -> bool:
+    """Whether the folder was written under this label."""
+    return folder.path.startswith(f"{folder.base}/{WRITE_FOLDER}={label}-")

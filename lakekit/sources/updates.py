@@ -1,4 +1,4 @@
-"""Replace some rows of a versioned table, rewriting only the files that hold them."""
+"""Replace some rows of a versioned table, rewriting only the leaf folders that hold them."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -10,7 +10,7 @@ from lakekit.columns import DATA_FILE
 from lakekit.operators.joins import KeySet
 from lakekit.session import SPREAD_PARTITION_WRITES, default_settings
 from lakekit.sources.table import VersionedTable
-from lakekit.sources.versions import Batch, Content, Version
+from lakekit.sources.versions import Batch, Content, Version, folder_of
 
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -59,12 +59,13 @@ def _replace(
         return base
 
     spark, content = table.spark, base.content
-    hits = dict(replaced(content.read(spark, with_file=True)).groupBy(DATA_FILE).count().collect())
+    by_leaf = replaced(content.read(spark, with_file=True)).groupBy(folder_of(DATA_FILE))
+    hits = dict(by_leaf.count().collect()) if content.folders else {}
     touched, untouched = content.split(spark, map(unquote, hits))
     outdated = content.read(spark, touched)
     written = _write(table, rows.unionByName(kept(outdated), allowMissingColumns=True), content)
     result = content.keeping(untouched, outdated.count() if touched else 0).plus(written)
-    rows_replaced = sum(hits.values())
+    rows_replaced, files = sum(hits.values()), sum(folder.file_count for folder in touched)
     return table.commit(
         base,
         result,
@@ -72,13 +73,13 @@ def _replace(
         rows_added=result.row_count - content.row_count + rows_replaced,
         at=at,
         batch=batch,
-        details={"rows_replaced": rows_replaced, "files_rewritten": len(hits)},
+        details={"rows_replaced": rows_replaced, "files_rewritten": files},
     )
 
 
 def _write(table: VersionedTable, rows: DataFrame, like: Content) -> Content:
-    """Write the rows in the table's layout. They are shuffled only to gather its partitions."""
-    if not like.partition_by:
-        return table.write_files(rows)
-    with default_settings(table.spark, SPREAD_PARTITION_WRITES):
+    """Write the rows in the table's layout; only its ranges or partitions call for a shuffle."""
+    if like.sort_by or not like.partition_by:
+        return table.write_files(rows, like.partition_by, like.sort_by)
+    with default_settings(rows.sparkSession, SPREAD_PARTITION_WRITES):
         return table.write_files(rows.hint("rebalance", *like.partition_by), like.partition_by)

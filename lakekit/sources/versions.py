@@ -1,22 +1,40 @@
-"""What a version of a table consists of, and how it is read."""
+"""What a version of a table consists of, and how it is read.
 
-from collections import Counter, defaultdict
+A version names folders, never the files in them. A write fills `_write=<id>`, with a `_range=<n>`
+for each range of keys, and the table's partitions below that. A version names a whole write until
+some of it is replaced, and from then on those of its innermost folders, its *leaves*, that remain.
+"""
+
+import json
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakekit.columns import DATA_FILE, named
+from lakekit.functions.times import EPOCH
 from lakekit.session import default_settings, listing_settings
 from lakekit.sources.datasets import empty_frame
 from lakekit.sources.schemas import conflicts, widen
 from lakekit.sources.storage import without_globbing
 
+HISTORY_SCHEMA = """
+    version bigint, committed_at timestamp_ntz, operation string, rows_added bigint,
+    row_count bigint, details map<string,string>, properties map<string,string>,
+    batches map<string,bigint>, schema string, partition_by array<string>, sort_by array<string>,
+    folders array<struct<
+        base: string, path: string, size: bigint, file_count: bigint, before_millis: bigint>>
+"""
+_LISTING_SCHEMA = """
+    base string, folder string, path string, size bigint, written_millis bigint, before_millis bigint
+"""
+
 
 class Batch(NamedTuple):
     """A micro-batch of one stream. Tables remember it, so that a replay is not written twice."""
@@ -25,165 +43,130 @@ class Batch(NamedTuple):
     number: int
 
 
-class DataFile(NamedTuple):
-    """A Parquet file. `name` is its path below `base`, partition folders included."""
-
-    base: str
-    name: str
-    size: int
-
-    @property
-    def path(self) -> str:
-        return f"{self.base}/{self.name}"
-
-    @property
-    def folder(self) -> str:
-        """The path of the `DataFolder` that a write has put the file into."""
-        return f"{self.base}/{self.name.partition('/')[0]}"
-
+class Folder(NamedTuple):
+    """The Parquet files at or under `path`. Partition folders begin below `base`.
 
-class DataFolder(NamedTuple):
-    """The folder that one write has filled, as long as all of its files are in use."""
+    With `before_millis`, only files count that were written before that time of the storage's clock.
+    """
 
     base: str
-    name: str
-    size: int
-    file_count: int
-
-    @property
-    def path(self) -> str:
-        return f"{self.base}/{self.name}"
-
+    path: str
+    size: int = 0
+    file_count: int = 0
+    before_millis: int | None = None
 
-Part = DataFolder | DataFile
 
+def folder_of(file: str) -> Column:
+    """The folder of the path or URI in a column."""
+    return F.left(file, F.length(file) - F.length(F.substring_index(file, "/", -1)) - 1)
 
-def list_files(
-    spark: SparkSession, base: str, paths: Sequence[str], before_millis: int | None = None
-) -> list[DataFile]:
-    """The data files at or under `paths`, which lie below the qualified path `base`.
 
-    `before_millis` leaves out those written at or after that time of the storage's own clock.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    with default_settings(spark, listing_settings(spark)):
-        files = reader.load([without_globbing(path) for path in paths])
-    if before_millis is not None:
-        files = files.where(F.unix_millis("modificationTime") < before_millis)
-    found = files.select("path", "length").coalesce(spark.sparkContext.defaultParallelism).collect()
-    return sorted(DataFile(base, path[len(base) + 1 :], size) for path, size in found)
+def list_files(spark: SparkSession, folders: Iterable[Folder]) -> DataFrame:
+    """A row for each data file in the folders: its `path`, `size` and leaf `folder`."""
+    listings = [empty_frame(spark, StructType.fromDDL(_LISTING_SCHEMA))]
+    for (base, before_millis), paths in _read_together(folders).items():
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        # An adopted single file is a leaf by itself.
+        leaf = F.when(F.col("path") == paths[0], paths[0]).otherwise(folder_of("path"))
+        facts = "path", "length", F.unix_millis("modificationTime"), F.lit(before_millis)
+        listings.append(_load(spark, reader, paths, before_millis).select(F.lit(base), leaf, *facts))
+    return reduce(DataFrame.union, listings).coalesce(spark.sparkContext.defaultParallelism)
 
 
-def files_of(spark: SparkSession, parts: Collection[Part]) -> list[DataFile]:
-    """The single files among `parts`, and the files in its folders."""
-    folders = _paths_by_base(part for part in parts if isinstance(part, DataFolder))
-    listed = [file for base, paths in folders.items() for file in list_files(spark, base, paths)]
-    return [part for part in parts if isinstance(part, DataFile)] + listed
+def leaves(spark: SparkSession, folders: Collection[Folder]) -> list[Folder]:
+    """The innermost folders: at most one per write, range of keys and partition."""
+    if not folders:
+        return []
+    totals = F.sum("size"), F.count("path"), F.max("before_millis")
+    by_leaf = list_files(spark, folders).groupBy("base", "folder").agg(*totals)
+    return sorted(Folder(*row) for row in by_leaf.collect())
 
 
-def _paths_by_base(parts: Iterable[Part]) -> dict[str, list[str]]:
+def _read_together(folders: Iterable[Folder]) -> dict[tuple[str, int | None], list[str]]:
     paths = defaultdict(list)
-    for part in parts:
-        paths[part.base].append(part.path)
+    for folder in folders:
+        paths[folder.base, folder.before_millis].append(folder.path)
     return paths
 
 
+def _load(
+    spark: SparkSession, reader: DataFrameReader, paths: list[str], before_millis: int | None
+) -> DataFrame:
+    if before_millis is not None:
+        moment = EPOCH + timedelta(milliseconds=before_millis)
+        reader = reader.options(modifiedBefore=moment.isoformat(), timeZone="UTC")
+    with default_settings(spark, listing_settings(spark)):
+        return reader.load([without_globbing(path) for path in paths])
+
+
 @dataclass(frozen=True)
 class Content:
-    """Parquet folders and single files that are read as one table.
-
-    A write counts as one folder however many files it has, so a version record stays small and
-    Spark lists the files itself. Only a folder that has lost some files is named file by file.
-    """
+    """Parquet folders that are read as one table. Writes keep the rows in ranges of `sort_by`."""
 
     schema: StructType
-    partition_by: tuple[str, ...]
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     row_count: int = 0
-    folders: tuple[DataFolder, ...] = ()
-    single_files: tuple[DataFile, ...] = ()
-
-    @property
-    def parts(self) -> tuple[Part, ...]:
-        return self.folders + self.single_files
+    folders: tuple[Folder, ...] = ()
 
     @property
     def size_bytes(self) -> int:
-        return sum(part.size for part in self.parts)
+        return sum(folder.size for folder in self.folders)
 
     @property
     def file_count(self) -> int:
-        return sum(folder.file_count for folder in self.folders) + len(self.single_files)
-
-    def files(self, spark: SparkSession) -> list[DataFile]:
-        """Every file, found by listing the folders."""
-        return files_of(spark, self.parts)
-
-    def partitions(self, spark: SparkSession) -> dict[tuple[str, ...], list[DataFile]]:
-        """The files by their `column=value` folders; one group if the table is unpartitioned."""
-        groups = defaultdict(list)
-        for file in self.files(spark):
-            groups[tuple(file.name.split("/")[-1 - len(self.partition_by) : -1])].append(file)
-        return dict(groups)
+        return sum(folder.file_count for folder in self.folders)
 
     def plus(self, added: "Content") -> "Content":
         """This content and `added`. New columns join the schema and are null in older files."""
         problems = conflicts(self.schema, added.schema)
         if problems:
             raise TypeError("the rows do not fit the table: " + "; ".join(problems))
-        return Content(
-            widen(self.schema, added.schema),
-            self.partition_by,
-            self.row_count + added.row_count,
-            self.folders + added.folders,
-            self.single_files + added.single_files,
-        )
-
-    def split(self, spark: SparkSession, paths: Iterable[str]) -> tuple[list[Part], list[Part]]:
-        """The parts that the files at `paths` make up, and all other parts.
-
-        Only a folder that has files on both sides is listed and taken apart.
-        """
-        chosen = set(paths)
-        chosen_in = Counter(path.rsplit("/", 1 + len(self.partition_by))[0] for path in chosen)
-        divided = {f for f in self.folders if 0 < chosen_in[f.path] < f.file_count}
-        parts = [part for part in self.parts if part not in divided] + files_of(spark, divided)
-        chosen.update(chosen_in)
-        return [p for p in parts if p.path in chosen], [p for p in parts if p.path not in chosen]
-
-    def keeping(self, parts: Sequence[Part], rows_dropped: int) -> "Content":
-        """This content with only `parts` left; the others held `rows_dropped` rows."""
         return replace(
             self,
-            row_count=self.row_count - rows_dropped,
-            folders=tuple(part for part in parts if isinstance(part, DataFolder)),
-            single_files=tuple(part for part in parts if isinstance(part, DataFile)),
+            schema=widen(self.schema, added.schema),
+            row_count=self.row_count + added.row_count,
+            folders=self.folders + added.folders,
         )
 
+    def split(self, spark: SparkSession, paths: Iterable[str]) -> tuple[list[Folder], list[Folder]]:
+        """The leaves at `paths`, and all the rest. Only writes with such a leaf are taken apart."""
+        chosen = set(paths)
+        levels = range(1, len(self.partition_by) + 2)
+        above = {path.rsplit("/", level)[0] for path in chosen for level in levels}
+        divided = [folder for folder in self.folders if folder.path in above]
+        touched, others = [], []
+        for folder in [f for f in self.folders if f.path not in above] + leaves(spark, divided):
+            # The rows of an adopted single file name the folder that it lies in.
+            (others if chosen.isdisjoint((folder.path, folder.base)) else touched).append(folder)
+        return touched, others
+
+    def keeping(self, folders: Sequence[Folder], rows_dropped: int) -> "Content":
+        """This content with only `folders` left; the others held `rows_dropped` rows."""
+        return replace(self, row_count=self.row_count - rows_dropped, folders=tuple(folders))
+
     def read(
-        self, spark: SparkSession, parts: Sequence[Part] | None = None, with_file: bool = False
+        self, spark: SparkSession, folders: Sequence[Folder] | None = None, with_file: bool = False
     ) -> DataFrame:
-        """All rows or those of some parts; `with_file` adds the URI of each as `_data_file`."""
-        paths = _paths_by_base(self.parts if parts is None else parts)
-        if not paths:
+        """All rows or those of some folders; `with_file` adds the URI of each as `_data_file`."""
+        groups = _read_together(self.folders if folders is None else folders)
+        if not groups:
             nothing = empty_frame(spark, self.schema)
             return nothing.withColumn(DATA_FILE, F.lit("")) if with_file else nothing
 
         columns = [named(name) for name in self.schema.names]
         if with_file:
             columns.append(F.col("_metadata.file_path").alias(DATA_FILE))
-        with default_settings(spark, listing_settings(spark)):
-            scans = [self._scan(spark, *group).select(*columns) for group in paths.items()]
+        scans = []
+        for (base, before_millis), paths in groups.items():
+            reader = spark.read.format("parquet").schema(self.schema).option("basePath", base)
+            scans.append(_load(spark, reader, paths, before_millis).select(*columns))
         return reduce(DataFrame.union, scans)
 
-    def _scan(self, spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
-        options = {"basePath": base} if self.partition_by else {}
-        reader = spark.read.schema(self.schema).options(**options)
-        return reader.parquet(*map(without_globbing, paths))
-
 
 @dataclass(frozen=True)
 class Version:
-    """One entry in a table's history."""
+    """One row of a table's history."""
 
     number: int
     committed_at: datetime
@@ -195,18 +178,16 @@ class Version:
     batches: dict[str, int]
 
     def to_record(self) -> dict:
-        content = {**vars(self.content), "schema": self.content.schema.jsonValue()}
-        return {**vars(self), "committed_at": self.committed_at.isoformat(), "content": content}
+        schema = self.content.schema.json()
+        return {**vars(self), **vars(self.content), "version": self.number, "schema": schema}
 
     @classmethod
     def from_record(cls, record: dict) -> "Version":
-        stored = record["content"]
         content = Content(
-            StructType.fromJson(stored["schema"]),
-            tuple(stored["partition_by"]),
-            stored["row_count"],
-            tuple(DataFolder(*folder) for folder in stored["folders"]),
-            tuple(DataFile(*file) for file in stored["single_files"]),
+            StructType.fromJson(json.loads(record.pop("schema"))),
+            tuple(record.pop("partition_by")),
+            tuple(record.pop("sort_by")),
+            record.pop("row_count"),
+            tuple(Folder(**folder) for folder in record.pop("folders")),
         )
-        committed_at = datetime.fromisoformat(record["committed_at"])
-        return cls(**{**record, "committed_at": committed_at, "content": content})
+        return cls(number=record.pop("version"), content=content, **record)

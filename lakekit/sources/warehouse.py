@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakekit.session import work_folder
 from lakekit.sources.datasets import dataset_path
-from lakekit.sources.storage import Ledger, Storage
+from lakekit.sources.records import RecordTable
 from lakekit.sources.table import NoSuchVersionError, VersionedTable
 
 _NAME = re.compile(r"[A-Za-z0-9][\w-]*(\.[A-Za-z0-9][\w-]*)*")
@@ -55,9 +55,9 @@ class Warehouse:
         """Where the stream that fills the table `name` keeps its progress."""
         return self.folder(f"checkpoints.{name}")
 
-    def ledger(self, name: str) -> Ledger:
-        """Control records of this name, such as the journal of a run."""
-        return Ledger(Storage(self.spark, self.location), f"{self.folder(name)}/_records")
+    def records(self, name: str, schema: str) -> RecordTable:
+        """Control records of this name, such as the outcomes of a run."""
+        return RecordTable(self.spark, f"{self.folder(name)}/records", schema)
 
     def adopt(self, data_dir: str, name: str, at: datetime | None = None) -> VersionedTable:
         """The table `name`, started from the Parquet dataset of that name without copying it."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakekit.sources.storage import Ledger, Storage
+from lakekit.sources.records import RecordTable
 from lakekit.sources.table import VersionedTable
 from lakekit.sources.versions import Batch
 
@@ -38,7 +38,7 @@ def start_batches(
     """
     spark = stream.sparkSession
     # Batch numbers start over with a new checkpoint, so the stream's identity is kept inside it.
-    identity = Ledger(Storage(spark, checkpoint), f"{checkpoint}/identity")
+    identity = RecordTable(spark, f"{checkpoint}/identity", "stream string")
     if identity.last() is None:
         identity.append({"stream": uuid.uuid4().hex})
     stream_id = identity.read(0)["stream"]

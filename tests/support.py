@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from lakekit.sources.datasets import summary_frame
 from lakekit.sources.table import VersionedTable
+from lakekit.sources.versions import list_files
 
 _SQL_TYPES = {
     "VARCHAR": "string",
@@ -136,7 +137,8 @@ def plan_of(rows: DataFrame) -> str:
 
 def paths_of(table: VersionedTable, number: int | None = None) -> set[str]:
     """The data files of a version; by default the newest."""
-    return {file.path for file in table.version(number).content.files(table.spark)}
+    files = list_files(table.spark, table.version(number).content.folders)
+    return {file.path for file in files.collect()}
 
 
 def land(folder: Path, name: str, *lines: str | dict) -> None:

@@ -49,7 +49,7 @@ def test_tables_are_described_copied_maintained_and_restored(spark, lakekit, war
     assert [row["operation"] for row in history] == ["restore", "cluster"]
     assert [row["row_count"] for row in lakekit("stats numbers backup")] == [10, 10]
     (report,) = lakekit("vacuum numbers --retain-hours 0")
-    assert (report["expired"], len(report["released"])) == ([0, 1], 1)
+    assert (report["expired"], report["released"]) == ([0, 1], 1)
 
 
 def test_gold_tables_and_signals_are_built_from_adopted_files(lakekit, warehouse, data_dir):

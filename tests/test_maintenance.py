@@ -14,8 +14,9 @@ from lakekit.maintenance.layout import cluster, compact, merge_fragments
 from lakekit.maintenance.retention import vacuum
 from lakekit.maintenance.stats import file_ranges, partition_stats, table_stats
 from lakekit.sources.datasets import read_dataset
-from lakekit.sources.table import ExpiredVersionError, VersionedTable
+from lakekit.sources.table import ExpiredVersionError, TableError, VersionedTable
 from lakekit.sources.updates import replace_where
+from lakekit.sources.versions import list_files
 from tests.support import assert_rows, at, frame, paths_of
 
 DAY = timedelta(days=1)
@@ -32,6 +33,11 @@ def points(spark, count, files=4):
     return spark.range(count, numPartitions=files).select("id", x.alias("x"), y.alias("y"))
 
 
+def freed(report, deleted=True):
+    """The paths that a clean-up has deleted, or else those that it has released."""
+    return {file.path for file in report.files.collect() if file.deleted == deleted}
+
+
 def test_compaction_leaves_one_file_per_partition_and_the_same_rows(spark, table):
     rows = points(spark, 120).withColumn("part", F.nullif(F.col("id") % 3, F.lit(0)))
     table.append(rows, partition_by=["part"])
@@ -54,7 +60,7 @@ def test_compaction_gives_even_files_from_a_mix_of_sizes(spark, table):
     medium = table.append(points(spark, 120_000, files=12)).content.size_bytes // 12
     table.append(points(spark, 60, files=60))
     compact(table, target_bytes=3 * medium)
-    sizes = [file.size for file in table.version().content.files(spark)]
+    sizes = [file.size for file in list_files(spark, table.version().content.folders).collect()]
     assert len(sizes) <= 6 and max(sizes) <= 7 * medium
     assert table.read().count() == table.row_count() == 120_060
 
@@ -154,7 +160,7 @@ def test_a_version_expires_once_it_was_replaced_longer_ago_than_the_retention(re
     table, first_files = rewritten_daily, paths_of(rewritten_daily, 0)
     assert not vacuum(table, 24, at=START + 2 * DAY).expired
     report = vacuum(table, 24, at=START + 3 * DAY)
-    assert (list(report.expired), set(report.deleted)) == ([0], first_files)
+    assert (list(report.expired), freed(report)) == ([0], first_files)
     assert not any(map(table.storage.exists, first_files))
     assert table.read(1).count() == 2
     for use in (table.read, table.restore):
@@ -172,30 +178,34 @@ def test_the_newest_version_and_the_files_it_has_restored_stay(rewritten_daily):
 
 def test_a_dry_run_changes_nothing(rewritten_daily):
     report = vacuum(rewritten_daily, 0, at=START + 9 * DAY, dry_run=True)
-    assert (len(report.released), report.deleted, rewritten_daily.read(0).count()) == (2, (), 1)
+    assert (report.released, report.deleted, rewritten_daily.read(0).count()) == (2, 0, 1)
 
 
 def test_files_of_an_earlier_run_are_released_but_not_deleted(spark, rewritten_daily):
     later_run = VersionedTable(spark, rewritten_daily.location)
     report = vacuum(later_run, 0, at=START + 9 * DAY)
-    assert (len(report.released), report.deleted) == (2, ())
-    assert all(map(later_run.storage.exists, report.released))
+    assert (report.released, report.deleted) == (2, 0)
+    assert all(map(later_run.storage.exists, freed(report, deleted=False)))
+    listed = spark.read.parquet(report.listing).collect()
+    assert {file.path for file in listed} == paths_of(later_run, 0) | paths_of(later_run, 1)
+    with pytest.raises(TableError):
+        later_run.delete_own([listed[0].folder])
 
 
 def test_files_of_a_crashed_write_are_freed_but_not_those_of_a_running_one(spark, table):
-    (crashed,) = table.write_files(points(spark, 1, files=1)).files(spark)
+    (crashed,) = list_files(spark, table.write_files(points(spark, 1, files=1)).folders).collect()
     base = table.append(points(spark, 2))
     running = table.write_files(points(spark, 3))
-    assert vacuum(table).deleted == (crashed.path,)
+    assert freed(vacuum(table)) == {crashed.path}
     table.commit(base, base.content.plus(running), "append")
     assert table.read().count() == 5
 
 
 def test_a_folder_keeps_the_files_that_a_later_version_still_has(spark, table):
-    rows = points(spark, 40)
-    table.append(rows, at=START)
+    rows = points(spark, 40).withColumn("part", F.floor(F.col("id") / 10))
+    table.append(rows, partition_by=["part"], at=START)
     replace_where(table, F.col("id") == 0, rows.limit(0), at=START)
-    assert len(vacuum(table, 0, at=START + DAY).deleted) == 1
+    assert vacuum(table, 0, at=START + DAY).deleted == 1
     assert_rows(table.read(), rows.where("id > 0"))
 
 
@@ -204,7 +214,7 @@ def test_adopted_files_are_never_freed(spark, table, tmp_path):
     table.adopt(str(tmp_path / "given"), at=START)
     compact(table, at=START)
     report = vacuum(table, 0, at=START + DAY)
-    assert (list(report.expired), report.deleted, report.released) == ([0], (), ())
+    assert (list(report.expired), report.deleted, report.released) == ([0], 0, 0)
 
 
 def test_a_deep_clone_outlives_the_files_of_its_source(spark, warehouse, table):
@@ -233,8 +243,8 @@ def test_a_shallow_clone_shares_files_until_neither_side_needs_them(spark, wareh
     assert [each.read().count() for each in (table, copy, copy_of_copy)] == [1, 2, 8]
 
     copy_of_copy.overwrite(points(spark, 1), at=START)
-    assert not shared & set(vacuum(copy_of_copy, 0, at=START + DAY).deleted)
-    assert set(vacuum(table, 0, at=START + DAY).deleted) == shared
+    assert not shared & freed(vacuum(copy_of_copy, 0, at=START + DAY))
+    assert freed(vacuum(table, 0, at=START + DAY)) == shared
 
 
 def test_statistics_describe_only_the_newest_version(spark, table, tmp_path):

@@ -7,10 +7,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakekit.operators.joins import KeySet
+from lakekit.sources import ranges
+from lakekit.sources.catalog import publish_by_name
 from lakekit.sources.table import ConcurrentWriteError, NoSuchVersionError, VersionedTable
 from lakekit.sources.updates import replace_keys, replace_where
 from lakekit.sources.versions import Batch
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, frame, paths_of
 
 SCHEMA = "id int, part string"
 
@@ -61,21 +63,22 @@ def test_a_missing_table_is_told_from_a_damaged_one(spark, table):
     with pytest.raises(NoSuchVersionError):
         table.read()
     # A deliberately corrupted record, made up for the test.
-    table.storage.publish_text(f"{table.location}/_versions/{0:012d}.json", "{cut off")
+    table.storage.publish(table.control_folder(f"history/{0:012d}.parquet"), b"PAR1 cut off")
     with pytest.raises(ValueError):
         table.latest()
 
 
-def test_a_ledger_finds_its_length_whoever_has_added_to_it(warehouse):
-    writer, reader = warehouse.ledger("journal"), warehouse.ledger("journal")
+def test_control_records_find_their_number_whoever_has_added_to_them(warehouse):
+    writer, reader = (warehouse.records("runs", "number int") for _ in range(2))
+    assert reader.rows().isEmpty()
     for number in range(20):
-        assert len(warehouse.ledger("journal")) == number
+        assert len(warehouse.records("runs", "number int")) == number
         writer.append({"number": number})
         if number % 7 == 0:
             assert reader.last() == {"number": number}
     with pytest.raises(FileExistsError):
-        reader.append({"number": "taken"}, 19)
-    assert [record["number"] for record in reader] == list(range(20))
+        reader.append({"number": -1}, 19)
+    assert_rows(reader.rows(), [(number,) for number in range(20)])
 
 
 def test_a_failed_write_changes_nothing(spark, table):
@@ -126,7 +129,7 @@ def test_an_append_without_rows_is_a_version_without_files(spark, table):
 
 def test_a_write_is_recorded_as_one_folder_however_many_files_it_has(spark, table):
     content = table.append(spark.range(40, numPartitions=20)).content
-    assert (len(content.parts), content.file_count, len(content.files(spark))) == (1, 20, 20)
+    assert (len(content.folders), content.file_count, len(paths_of(table))) == (1, 20, 20)
 
 
 def test_adopted_files_are_pinned_and_left_alone(spark, table, tmp_path):
@@ -144,11 +147,11 @@ def test_adopted_files_are_pinned_and_left_alone(spark, table, tmp_path):
 def test_replacing_rewrites_only_the_files_that_hold_a_replaced_row(spark, table):
     odd = "a/b=c %20:é"
     rows = [(1, odd), (None, odd), (2, "kept"), (1, None), (3, None)]
-    before = table.append(frame(spark, SCHEMA, rows), partition_by=["part"]).content
+    table.append(frame(spark, SCHEMA, rows), partition_by=["part"])
     version = replace_where(table, F.col("id") == 1, frame(spark, SCHEMA, [(9, "new")]))
     assert_rows(table.read(), [(None, odd), (2, "kept"), (3, None), (9, "new")])
-    (untouched,) = set(before.files(spark)) & set(version.content.files(spark))
-    assert "part=kept" in untouched.name
+    (untouched,) = paths_of(table, 0) & paths_of(table)
+    assert "part=kept" in untouched
     assert (version.rows_added, version.content.row_count) == (1, 4)
 
 
@@ -175,7 +178,34 @@ def test_a_name_is_looked_up_in_the_warehouse_and_then_in_the_catalog(spark, war
         warehouse.read("shop.silver.missing")
 
 
-@pytest.mark.parametrize("name", ["", "../other", "a/b", "a..b", "_versions"])
+@pytest.mark.parametrize("name", ["", "../other", "a/b", "a..b", "_control"])
 def test_a_name_cannot_lead_out_of_its_folder(warehouse, name):
     with pytest.raises(ValueError):
         warehouse.table(name)
+
+
+def test_a_version_names_a_bounded_number_of_folders_however_many_files_it_has(
+    spark, table, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(ranges, "MAX_RANGES", 2)
+    assert table.overwrite(spark.range(800), sort_by=["id"]).content.file_count == 8
+    replace_where(table, F.col("id") == 5, spark.range(0))
+    assert len(table.version().content.folders) == 2
+    assert len(paths_of(table, 0) & paths_of(table)) == 4
+    assert table.read().count() == table.row_count() == 799
+
+
+def test_plain_sql_reads_the_version_that_was_published_last(spark, table):
+    def published():
+        publish_by_name(table, "shop")
+        return spark.sql("SELECT * FROM shop.orders")
+
+    rows = frame(spark, SCHEMA, [(1, "a"), (2, None)])
+    table.create(rows.schema, partition_by=["part"])
+    assert published().dtypes == rows.dtypes and published().isEmpty()
+    table.append(rows)
+    assert_rows(published(), rows)
+    assert table.version().operation == "append"
+    replace_where(table, F.col("part") == "a", frame(spark, SCHEMA, [(3, "b")]))
+    assert_rows(spark.table("shop.orders"), rows)
+    assert_rows(published(), [(3, "b"), (2, None)])
