@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakekit.llm.corpus import KEY_FIELD, keyed_texts, labelled_sample
 from lakekit.llm.fitting import minimize, sigmoid
 from lakekit.llm.line_features import FEATURE_COUNT, Lines
-from lakekit.llm.tasks import Columns, map_batches, prepare_workers, utf8
+from lakekit.llm.tasks import Columns, bounded_slices, map_batches, prepare_workers, utf8
 from lakekit.llm.words import offsets
 from lakekit.session import spread
 
@@ -166,6 +166,7 @@ def _labelled_lines(batch: pa.RecordBatch) -> Columns:
 def _score(model: LineModel) -> Column:
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(utf8(texts.fill_null(""))))
+        scores = [model.scores(utf8(some)) for some in bounded_slices(texts.fill_null(""))]
+        return pa.array(np.concatenate([[], *scores]))
 
     return quality(F.col("text").cast("string"))

@@ -55,7 +55,7 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _bounded(batch):
+            for part in bounded_slices(batch):
                 yield pa.RecordBatch.from_pydict(function(part), fields)
 
     return rows.mapInArrow(run, schema)
@@ -74,10 +74,11 @@ def map_groups(
     return rows.groupBy(*by).applyInArrow(run, schema)
 
 
-def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def bounded_slices[Rows: (pa.RecordBatch, pa.Array)](batch: Rows) -> Iterator[Rows]:
+    """The rows in slices of at most `BATCH_BYTES`, or else of one row."""
     if len(batch) > 1 and batch.nbytes > BATCH_BYTES:
-        yield from _bounded(batch[: len(batch) // 2])
-        yield from _bounded(batch[len(batch) // 2 :])
+        yield from bounded_slices(batch[: len(batch) // 2])
+        yield from bounded_slices(batch[len(batch) // 2 :])
     elif len(batch):
         yield batch
 
