@@ -1,8 +1,8 @@
 """From raw documents to token ids: quality, near duplicates, benchmarks, personal data, encoding.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder, which
-holds `documents`, `labels` and `benchmark`. All stages but the last return the columns that they
-were given, whatever their names. No documents in gives no documents out.
+Each stage takes the session, the documents that the stage before it kept, and the data folder,
+which holds `documents`, `labels` and `benchmark`. All stages but the last return the columns that
+they were given, whatever their names. No documents in gives no documents out.
 """
 
 from pyspark.sql import DataFrame, SparkSession

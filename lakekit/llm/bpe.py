@@ -112,8 +112,8 @@ class Codec:
             return None
         if agreed_right < _AGREEING_TOKENS and len(head) < len(right.text):
             return None
-        kept_left, mended = left.ids[: len(left.ids) - stale_left], across[leading:]
-        return np.concatenate([kept_left, mended[: len(mended) - trailing], right.ids[stale_right:]])
+        kept_left, kept_right = left.ids[: len(left.ids) - stale_left], right.ids[stale_right:]
+        return np.concatenate([kept_left, across[leading : len(across) - trailing], kept_right])
 
 
 def encode(
@@ -137,8 +137,8 @@ def encode(
         leaves = leaves.sort_by("number")
         ids = (own.values.to_numpy() for own in leaves["ids"])
         parts = list(map(Encoded, leaves["text"].to_pylist(), ids))
-        whole = _codec(definition.value).concatenate(parts)
-        return {"key": leaves["key"][:1], "copies": leaves["copies"][:1], "ids": _lists([whole.ids])}
+        whole = _lists([_codec(definition.value).concatenate(parts).ids])
+        return {"key": leaves["key"][:1], "copies": leaves["copies"][:1], "ids": whole}
 
     cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{leaf_characters}}}+\p{{M}}*+"), 0)
     # Counting the copies of repeated rows also deals a text's leaves out to different tasks.

@@ -1,12 +1,12 @@
 """Scores documents by their marginal probability under a unigram model of subwords.
 
 The pieces come from an existing vocabulary and are never changed. Its scores are the prior of their
-probabilities, which the training texts then adjust. A document's probability is the sum over all its
-segmentations, found by a forward recursion in log space. An add-one unigram model of whole words is
-scored alongside, as the baseline to compare with.
+probabilities, which the training texts then adjust. A document's probability is the sum over all
+its segmentations, found by a forward recursion in log space. An add-one unigram model of whole
+words is scored alongside, as the baseline to compare with.
 
-Word counts cover all training texts and stay in a table. A bounded number of the most frequent words
-is broadcast. All other words are joined with the table, and that join has no hot key left.
+Word counts cover all training texts and stay in a table. A bounded number of the most frequent
+words is broadcast. All other words are joined with the table, and that join has no hot key left.
 """
 
 import math
@@ -58,7 +58,9 @@ class LanguageModel:
     documents: int
 
 
-def fit_language_model(documents: DataFrame, vocabulary_path: str, passes: int = 1) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, vocabulary_path: str, passes: int = 1
+) -> LanguageModel:
     """Count the words of all documents, and adjust a SentencePiece vocabulary's scores to them.
 
     Each of the `passes` is a step of expectation maximisation over the distinct words. With none,
@@ -115,7 +117,7 @@ def score_likelihood(
 
 
 class _Scorer:
-    """Scores texts as far as the frequent words allow, and lists the words whose counts it lacks."""
+    """Scores texts as far as the frequent words allow, and lists the others for the join."""
 
     def __init__(self, subwords: Subwords, frequent: pa.Table):
         self._subwords = subwords
@@ -134,7 +136,8 @@ class _Scorer:
         likelihoods = self._likelihoods[numbers]
         likelihoods[rare] = self._subwords.log_likelihoods(rare_words)
         owners = np.repeat(np.arange(len(batch)), counts)
-        totals = np.bincount(owners, likelihoods, len(batch)) + self._subwords.log_probabilities[END]
+        of_end = self._subwords.log_probabilities[END]
+        totals = np.bincount(owners, likelihoods, len(batch)) + of_end
         rare_bounds = np.searchsorted(rare, offsets(counts))
         return {
             "doc_id": batch["key"].field("doc_id"),

@@ -3,7 +3,8 @@
 Every k-gram of a document is joined by hash with the k-grams of the templates. A hit votes for a
 diagonal: its position in the document less its position in the template. A quotation puts its votes
 on one diagonal, and each inserted or missing word moves them to a neighbouring one. Neighbouring
-diagonals are merged into a span, which is verified by aligning its words with the template in order.
+diagonals are merged into a span, which is verified by aligning its words with the template in
+order.
 """
 
 import re
@@ -44,13 +45,13 @@ def scan_licenses(
         F.broadcast(summary_frame(documents.sparkSession, grams, _TEMPLATE_GRAMS)),
         F.col("hash") == F.xxhash64(F.split("expected", " ")),
     )
-    span = F.struct("start", "end", "template", "label", "score")
-    spans = _verified(_bands(_diagonals(votes))).groupBy("key").agg(F.collect_list(span).alias("all"))
+    listed = F.sort_array(F.collect_list(F.struct("start", "end", "template", "label", "score")))
+    spans = _verified(_bands(_diagonals(votes))).groupBy("key").agg(listed.alias("spans"))
     n_words = F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words")
     return (
         texts.select("key", n_words)
         .join(spans, "key", "left")
-        .select("key.doc_id", "n_words", F.sort_array(F.coalesce("all", F.array())).alias("spans"))
+        .select("key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
     )
 
 

@@ -63,7 +63,8 @@ def _own_features(
 ) -> np.ndarray:
     firsts, word_counts = word_bounds[:-1], np.diff(word_bounds)
     kinds = np.frombuffer(words.data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
-    by_kind = [np.add.reduceat(kinds == kind, starts, dtype=np.int32) for kind in range(len(_KINDS))]
+    masks = (kinds == kind for kind in range(len(_KINDS)))
+    by_kind = [np.add.reduceat(mask, starts, dtype=np.int32) for mask in masks]
     characters = np.maximum(sum(by_kind), 1)
 
     def share_of_repeats(values: np.ndarray) -> np.ndarray:

@@ -66,7 +66,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers by kind, all spans to hide, and a digest of the sanitised text."""
+    """Each document's identifiers by kind, all spans to hide, and a digest of what is left."""
     found = find_personal_data(read_dataset(spark, data_dir, "documents"))
 
     def of_kinds(*kinds: str) -> Column:
@@ -139,7 +139,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scores, TOXICITY_HOLDOUT, toxicity.MIN_SCORE)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     path = tokenizer_path(BPE_TOKENIZER, tokenizer_dir)
     encoded = bpe.encode(read_dataset(spark, data_dir, "documents"), path)

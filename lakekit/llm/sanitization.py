@@ -6,7 +6,8 @@ term conveys. It is 1 for a term that occurs nowhere else, and about 0 for one t
 A term that discloses too much is generalised to its first characters. If that form discloses too
 much as well, the term is removed. Everything is a DataFrame function.
 
-See Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
+See Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization"
+(2016).
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,7 +62,8 @@ def _with_spans(documents: DataFrame, max_disclosure: float, reach: int) -> Data
         # One character more shows whether the outermost word is whole.
         identifiers = store(find_identifiers(texts, reach + 1))
         nearby = store(_nearby_terms(identifiers, reach))
-        revealing = store(_disclosures(texts, nearby, store).where(F.col("share") >= max_disclosure))
+        disclosures = _disclosures(texts, nearby, store)
+        revealing = store(disclosures.where(F.col("share") >= max_disclosure))
         masks = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
         masked = identifiers.select("key", "kind", "start", "end", masks)
         spans = stored(_in_order(masked.unionByName(_term_spans(nearby, revealing))))
@@ -146,7 +148,7 @@ def _term_spans(nearby: DataFrame, revealing: DataFrame) -> DataFrame:
 
 
 def _in_order(spans: DataFrame) -> DataFrame:
-    """Each document's `spans`, which also tell how far those before them have `covered` the text."""
+    """Each document's `spans`, each telling how far those before it have `covered` the text."""
     rank = F.array_position(F.lit([*KINDS, TERM]), F.col("kind"))
     earlier = Window.partitionBy("key").orderBy("start", rank)
     covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,8 +1,8 @@
 """A gap-weighted subsequence kernel between words.
 
 Two words are alike if they hold the same three characters in the same order, even with others in
-between. Each skipped character lowers the weight of such a subsequence, and those with wide gaps are
-pruned, which keeps the work linear in the length of a word. See Lodhi, Saunders, Shawe-Taylor,
+between. Each skipped character lowers the weight of such a subsequence, and those with wide gaps
+are pruned, which keeps the work linear in the length of a word. See Lodhi, Saunders, Shawe-Taylor,
 Cristianini and Watkins, "Text Classification using String Kernels" (2002).
 """
 
@@ -60,7 +60,7 @@ class SubsequenceKernel:
 
 
 def _subsequences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For some words of one length at a time: their numbers, subsequences, and those's weights."""
+    """For some words of one length at a time: their numbers, their subsequences and the weights."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     for length in np.unique(lengths).tolist():
         places, weights = _patterns(length + 2)
@@ -78,8 +78,8 @@ def _subsequences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray
 def _patterns(length: int) -> tuple[np.ndarray, np.ndarray]:
     """The three places of each subsequence in a string of this length, and its weight."""
     steps = range(1, MAX_GAP + 2)
-    triples = [(at, at + one, at + one + two) for at, one, two in product(range(length), steps, steps)]
-    places = np.array([triple for triple in triples if triple[2] < length]).T
+    triples = np.cumsum(list(product(range(length), steps, steps)), axis=1)
+    places = triples[triples[:, 2] < length].T
     return places, (DECAY ** (places[2] - places[0] - 2)).astype(np.float32)
 
 

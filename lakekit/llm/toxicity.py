@@ -153,7 +153,7 @@ def _stems(word: Column) -> Column:
 
 
 def _stem_evidence(sample: DataFrame) -> DataFrame:
-    """The stems whose texts' labels are likelier if they are insults than by chance, and how much."""
+    """By how much a stem explains its texts' labels better as an insult than as chance."""
     texts, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     chance = min(toxic / texts, _INSULT_PRECISION) if toxic else _INSULT_PRECISION
     in_toxic = math.log(_INSULT_PRECISION / chance)

@@ -104,7 +104,8 @@ def top_k(
         raise ValueError("k must be at least 1")
     grid, queries = file.grid, stored(_usable(queries))
     whole = {_number_type(file.rows), _number_type(queries)} == {"bigint"}
-    schema = f"query_id bigint, query bigint, vec_id bigint, score {'bigint' if whole else 'double'}"
+    score_type = "bigint" if whole else "double"
+    schema = f"query_id bigint, query bigint, vec_id bigint, score {score_type}"
     fields = arrow_schema(schema)
 
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
