@@ -4,7 +4,7 @@ A sentence is as toxic as its worst word, so the machine learns from labelled se
 of words: no word of a clean sentence is an insult, and one word of a toxic sentence is. The kernel
 is approximated with Nyström landmarks, and still knows an insult with characters put into it.
 Signs and spaces between the letters of a word are taken out beforehand. A logistic curve turns the
-two highest margins of a text into its score. Scoring needs no shuffle.
+highest margins of a text into its score. Scoring needs no shuffle.
 """
 
 import math
@@ -13,6 +13,7 @@ import string
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ _VARIANT_WEIGHT = 0.1
 _SVM_PENALTY = 0.05
 _CURVE_PENALTY = 0.3
 _STEPS = 150
+_MEASURES = ("highest", "worst_mean")
 
 
 class InsultMachine:
@@ -60,23 +62,27 @@ class InsultMachine:
         firsts = offsets([(len(word) + size - 1) // size for word in words])[:-1]
         return np.maximum.reduceat(margins, firsts).clip(-1, 1)
 
-    def worst_two(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The second highest and the highest margin in each text; -1 where a word is lacking."""
+    def measures(self, texts: Sequence[bytes]) -> np.ndarray:
+        """Each text's highest margin, and the mean margin of its worst hundredth of words.
+
+        That mean takes at least two words; -1 stands in for those that a text lacks.
+        """
         split = [text.split() for text in texts]
         margins = np.array(self._known(list(chain.from_iterable(split))))
         by_text = np.split(margins, offsets([len(words) for words in split])[1:-1])
-        return np.array([np.partition(np.append(own, [-1, -1]), -2)[-2:] for own in by_text])
+        worst = (np.sort(np.append(own, [-1, -1]))[-2 - len(own) // 100 :] for own in by_text)
+        return np.array([(own[-1], own.mean()) for own in worst])
 
     @cached_property
     def _known(self) -> Memo:
         return Memo(lambda words: self.margins([word.decode() for word in words]).tolist())
 
 
-class ToxicityModel:
-    """The machine, and the logistic `curve` over a text's two highest margins and a constant."""
+class ToxicityModel(NamedTuple):
+    """The machine, and the weights of the logistic `curve` over its measures and a constant."""
 
-    def __init__(self, machine: InsultMachine, curve: np.ndarray):
-        self.machine, self.curve = machine, curve
+    machine: InsultMachine
+    curve: np.ndarray
 
 
 def fit_toxicity_model(
@@ -107,8 +113,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     they may be null or repeated.
     """
     texts = keyed_texts(spread(documents)).select("key.doc_id", "text")
-    second, highest, constant = model.curve.tolist()
-    log_odds = second * F.col("second") + highest * F.col("highest") + constant
+    highest, worst_mean, constant = model.curve.tolist()
+    log_odds = highest * F.col("highest") + worst_mean * F.col("worst_mean") + constant
     score = 1 / (1 + F.exp(-log_odds))
     return _with_margins(texts, model.machine).select("doc_id", score.alias("score"))
 
@@ -122,7 +128,7 @@ def label_sentences(sample: DataFrame) -> DataFrame:
     """
     sentences = sample.select(
         "key", "label", F.posexplode(F.split("text", r"[.!?]\s|\n")).alias("sentence", "text")
-    ).select("key", "label", "sentence", _words().alias("words"))
+    ).select("key", "label", "sentence", F.array_distinct(_words()).alias("words"))
     best = F.max(F.struct("evidence", "word"))
     toxic = (
         sentences.where("label = 1")
@@ -169,16 +175,16 @@ def _stem_evidence(sample: DataFrame) -> DataFrame:
 
 
 def _with_margins(texts: DataFrame, machine: InsultMachine) -> DataFrame:
-    """The rows with the `highest` and the `second` margin in the place of their `text`."""
+    """The rows with the `highest` margin and the `worst_mean` in the place of their `text`."""
     shared = texts.sparkSession.sparkContext.broadcast(machine)
     others = texts.drop("text")
     names = others.columns
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        second, highest = shared.value.worst_two(utf8(batch["text"])).T
-        return {**{name: batch[name] for name in names}, "second": second, "highest": highest}
+        measures = shared.value.measures(utf8(batch["text"])).T
+        return {name: batch[name] for name in names} | dict(zip(_MEASURES, measures))
 
-    schema = ", ".join([*map(" ".join, others.dtypes), "second double", "highest double"])
+    schema = ", ".join([*map(" ".join, others.dtypes), *(f"{name} double" for name in _MEASURES)])
     return map_batches(texts.withColumn("text", _plain_text()), measure, schema)
 
 
@@ -230,8 +236,8 @@ def _nystroem_projection(kernel: SubsequenceKernel) -> np.ndarray:
 
 
 def _fit_curve(margins: pa.Table) -> np.ndarray:
-    """Logistic regression of `label` on the two margins, with one wordless text added as clean."""
-    names = ["second", "highest", "label"]
+    """Logistic regression of `label` on the measures, with one wordless text added as clean."""
+    names = [*_MEASURES, "label"]
     ordered = margins.sort_by([(name, "ascending") for name in names])
     rows = np.vstack([np.column_stack([ordered[name] for name in names]), [-1, -1, 0]])
     features, labels = np.column_stack([rows[:, :2], np.ones(len(rows))]), rows[:, 2]
