@@ -38,8 +38,7 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _INSULT_PRECISION = 0.95
 _NEAREST_CLEAN_WORDS = 20_000
 _MAX_INSULTS = 5_000
-_VARIANTS = 4
-_VARIANT_WEIGHT = 0.1
+_VARIANT_WEIGHT = 0.5
 _SVM_PENALTY = 0.05
 _CURVE_PENALTY = 0.3
 _STEPS = 150
@@ -224,7 +223,7 @@ def _fit_machine(counted: pa.Table, landmarks: int) -> InsultMachine:
 def _with_inserted_letters(insults: Sequence[str]) -> list[str]:
     """Further examples, which teach the machine that a stray letter changes nothing."""
     chance = random.Random(0)
-    places = [(word, chance.randint(1, len(word))) for word in insults for _ in range(_VARIANTS)]
+    places = [(word, at) for word in insults for at in range(1, len(word))]
     return [word[:at] + chance.choice(string.ascii_lowercase) + word[at:] for word, at in places]
 
 

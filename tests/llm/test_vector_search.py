@@ -25,7 +25,7 @@ def test_ties_copies_and_outliers_over_many_blocks(spark, bits):
     vectors = [[chance.randint(-3, 3) for _ in range(6)] for _ in range(200)]
     vectors += [vectors[0]] * 100 + [[0] * 6, [], [5, 5], [10**9 + 1] * 6, [-(10**9)] * 6]
     rows = list(enumerate(vectors))
-    asking = [*rows[::7], *rows[-5:], (-1, [1] * 9)]
+    asking = [*rows[:-5:7], *rows[-5:], (-1, [1] * 9)]
     file = build_approximations(frame(spark, WHOLE, rows + rows[:20]), bits, sample_size=50)
     found = top_k(file, frame(spark, WHOLE, asking), k=5, block_values=240)
     assert_rows(found, brute_force.best_products(rows, asking, 5))
