@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, FractionalType, StringType, StructType
 
 from lakekit.columns import CHECKSUM, DATA_FILE, IS_CURRENT, named
 from lakekit.operators import joins, scd2
@@ -76,18 +78,20 @@ def merge_into(
 ) -> MergeCounts:
     """Merge each key's latest record into `target`, as one new version of the table.
 
-    Records with a null or empty key are rejected. A missing target is created, new columns are
-    added to an existing one, and a merge that changes nothing writes nothing.
+    Records with a null or empty key, or with a value that the table's type cannot hold, are counted
+    as rejected. A missing target is created, new columns are added to an existing one, and a merge
+    that changes nothing writes nothing.
 
-    The table is kept in ranges of its keys. Only current rows within the batch's range are compared,
-    only ranges with a row to close are rewritten, and closed rows are only ever added. While the
-    batch is small enough to broadcast, the rest of the target is not shuffled. A table that came from
-    elsewhere, or tracks other columns now, is rewritten once, for its ranges and checksums.
+    The table is kept in ranges of its keys. Only current rows within the batch's range are
+    compared, only ranges with a row to close are rewritten, and closed rows are only ever added.
+    While the batch is small enough to broadcast, the rest of the target is not shuffled. A table
+    that came from elsewhere, or tracks other columns now, is rewritten once, for its ranges and
+    checksums.
     """
     base = target.latest()
     properties = {**(base.properties if base else {}), **checksum_property(spec)}
     if base:
-        records = _typed_like(records, base.content.schema)
+        records = _typed_like(records, base.content.schema, spec.keys[0])
     latest = latest_per_key(records, spec.keys, spec.latest_by, count_as=_RECORDS)
 
     with default_settings(target.spark, SPLIT_HOT_JOIN_KEYS), cached(latest):
@@ -111,15 +115,28 @@ def merge_into(
     return counts
 
 
-def _typed_like(records: DataFrame, stored: StructType) -> DataFrame:
-    """The records in the table's types; a value that does not convert becomes null."""
+def _typed_like(records: DataFrame, stored: StructType, key: str) -> DataFrame:
+    """The records in the table's types. One with a value that does not fit loses its `key`."""
     types = {field.name.lower(): field.dataType for field in stored}
-    casts = {
-        field.name: named(field.name).try_cast(types[field.name.lower()])
-        for field in records.schema
-        if conflicts(types.get(field.name.lower(), field.dataType), field.dataType)
-    }
-    return records.withColumns(casts)
+    casts, fits = {}, F.lit(True)
+    for field in records.schema:
+        wanted = types.get(field.name.lower(), field.dataType)
+        if conflicts(wanted, field.dataType):
+            casts[field.name] = named(field.name).try_cast(wanted)
+            fits &= _converts(named(field.name), field.dataType, wanted)
+    return records.withColumns({**casts, key: F.when(fits, casts.get(key, named(key)))})
+
+
+def _converts(value: Column, given: DataType, wanted: DataType) -> Column:
+    """Whether nothing is lost in the wanted type, but the spelling of a text or a last digit."""
+    converted = value.try_cast(wanted)
+    if isinstance(given, StringType) or isinstance(wanted, FractionalType | StringType):
+        return value.isNull() | converted.isNotNull()
+    if isinstance(wanted, StructType):
+        pairs = zip(given.fields, wanted.fields)
+        inner = (_converts(value[old.name], old.dataType, new.dataType) for old, new in pairs)
+        return reduce(and_, inner)
+    return converted.try_cast(given).cast("string").eqNullSafe(value.cast("string"))
 
 
 def _intake_counts(keyed: Column) -> list[Column]:

@@ -189,3 +189,18 @@ def caught_up_transactions(spark: SparkSession, data_dir: str, batches: int = 4)
     run_times = (RUN_TIME + timedelta(minutes=number) for number in count(1))
     job.catch_up(lambda: next(run_times))
     return job.versions().select(*TRANSACTION_COLUMNS, *_PERIOD)
+
+
+def reloaded_transactions(
+    spark: SparkSession, data_dir: str, first_night: datetime = datetime(2025, 6, 28)
+) -> DataFrame:
+    """The transaction versions after a second run has been undone and its rows loaded again."""
+    job = _job(spark, data_dir, "transactions_bronze", TRANSACTION_VERSIONS)
+    job.run(first_night + timedelta(hours=2), before=first_night)
+    # If the first run found no rows, there has to be an empty version to go back to.
+    after_first = job.target.create(job.versions().schema, at=first_night)
+    job.run(RUN_TIME)
+    job.target.restore(after_first.number, at=RUN_TIME)
+    for hours in (1, 2):
+        job.run(RUN_TIME + timedelta(hours=hours))
+    return job.versions().select(*TRANSACTION_COLUMNS, *_PERIOD)

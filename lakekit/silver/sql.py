@@ -248,3 +248,13 @@ WITH RECURSIVE times AS (
 )
 FROM {_after_batches(4)}
 """
+
+RELOADED_TRANSACTIONS = _merged_transactions(
+    first_load(
+        latest("transactions_bronze", "transaction_id", "_ingestion_timestamp < '2025-06-28'"),
+        _TRANSACTION,
+        "TIMESTAMP '2025-06-28 02:00:00'",
+    ),
+    "_ingestion_timestamp >= '2025-06-28'",
+    "TIMESTAMP '2025-07-01 03:00:00'",
+)

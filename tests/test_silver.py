@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakekit.functions.hashing import fingerprint
+from lakekit.maintenance.job import Upkeep, maintain
 from lakekit.operators.scd2 import MergeSpec, apply_changes
 from lakekit.silver import queries, sql
 from lakekit.silver.audit import broken_histories
@@ -56,6 +57,7 @@ SPEC = MergeSpec(["id"], ["state"], latest_by=["arrival"])
         queries.merged_transactions: sql.MERGED_TRANSACTIONS,
         queries.transaction_merge_counts: sql.TRANSACTION_MERGE_COUNTS,
         queries.caught_up_transactions: sql.CAUGHT_UP_TRANSACTIONS,
+        queries.reloaded_transactions: sql.RELOADED_TRANSACTIONS,
     }
 )
 def test_queries_return_what_their_sql_states(spark, any_dir, query, statement):
@@ -132,6 +134,35 @@ def test_a_merge_rewrites_only_files_with_rows_to_close_and_is_repeatable(spark,
     assert paths_of(table, 1) & paths_of(table, 2) == paths_of(table, 0)
 
 
+def test_neighbouring_keys_lie_in_few_files_also_after_maintenance(
+    spark, warehouse, tmp_path, many_partitions
+):
+    columns = ("id", "'loaded' AS state", "hash(id) AS age", "0 AS arrival")
+    spark.range(200_000).selectExpr(*columns).repartition(8).write.parquet(str(tmp_path / "given"))
+    records, table = spark.read.parquet(str(tmp_path / "given")), warehouse.table("versions")
+    spec = replace(SPEC, tracked=["state", "age"])
+    merge_into(table, records.selectExpr("*", "sha2(string(id), 256) AS note"), spec, START)
+    for state, first in (("merged", 199_950), ("maintained", 70_000)):
+        before = paths_of(table)
+        changes = records.where(F.col("id").between(first, first + 49))
+        counts = merge_into(table, changes.withColumn("state", F.lit(state)), spec, START)
+        rewritten = before - paths_of(table)
+        assert counts.closed == 50 and len(before) >= 8 and 1 <= len(rewritten) <= 2
+        assert all("_is_current=true" in path for path in rewritten)
+        maintain(warehouse, {"versions": Upkeep(["age", "state"])})
+    assert table.read().count() == table.row_count() == 200_100
+
+
+def test_a_value_that_the_table_cannot_hold_is_rejected_and_closes_nothing(spark, warehouse):
+    table, spec = warehouse.table("versions"), MergeSpec(["id"], ["n"], latest_by=["n"])
+    merge_into(table, frame(spark, "id int, n int", [(key, 1) for key in range(4)]), spec, START)
+    offered = [("0", 5e9), ("1", 1.5), ("02", 7.0), ("3", None), ("x", 1.0)]
+    counts = merge_into(table, frame(spark, "id string, n double", offered), spec, START + DAY)
+    assert (counts.rejected_rows, counts.updated) == (3, 2)
+    current = table.read().where("_is_current").select("id", "n")
+    assert_rows(current, [(0, 1), (1, 1), (2, 7), (3, None)])
+
+
 def test_a_new_column_joins_the_table_even_if_no_row_changes(spark, warehouse):
     table, records = warehouse.table("versions"), frame(spark, RECORDS, [("a", "x", 1, 1)])
     merge_into(table, records, SPEC, START)
@@ -192,6 +223,21 @@ def test_a_crash_before_the_commit_or_before_the_mark_loses_and_doubles_nothing(
     assert_rows(job.versions().select("_valid_from"), [(START,), (START,), (START + 2 * DAY,)])
 
 
+def test_the_mark_goes_back_and_forth_with_a_restored_table(job):
+    def catch_up(first_day):
+        nights = (START + day * DAY + NIGHTLY_DELAY for day in range(first_day, 3))
+        return len(job.catch_up(lambda: next(nights)))
+
+    catch_up(0)
+    undisturbed = job.versions()
+    # Version 3 is itself the restore of version 0.
+    for number, days in ((0, 0), (2, 2), (3, 0)):
+        job.target.restore(number)
+        assert job.mark.read() == START + days * DAY
+    assert (catch_up(1), job.run()) == (2, None)
+    assert_rows(job.versions(), undisturbed)
+
+
 def test_without_rows_no_table_is_created(job):
     assert job.run(before=START) is None
     assert (job.target.latest(), job.mark.read(), job.versions().count()) == (None, None, 0)
