@@ -9,21 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from lakekit.functions.times import utc_now
 from lakekit.gold import kpis
 from lakekit.gold.job import stamped
+from lakekit.gold.revenue import DAY
 from lakekit.operators.history import current_rows
-from lakekit.session import default_settings
+from lakekit.operators.joins import KeySet
+from lakekit.session import cached
 from lakekit.sources.datasets import empty_frame
 from lakekit.sources.table import VersionedTable
 from lakekit.sources.versions import Batch
-from lakekit.streaming.batches import (
-    DEFAULT_TRIGGER_INTERVAL,
-    LARGE_STATE,
-    first_seen,
-    start_batches,
-)
+from lakekit.streaming.batches import DEFAULT_TRIGGER_INTERVAL, start_batches
 
 # The running totals behind the figures, stored in the same row so that both change together.
 TOTALS = "_totals"
 
+_CUSTOMER = "customer_id"
+
 
 def maintain_kpis(
     transactions: DataFrame,
@@ -34,27 +33,49 @@ def maintain_kpis(
 ) -> StreamingQuery:
     """Replace the one-row summary of a snapshot in `target` after every batch.
 
-    Each batch adds its own totals to the stored ones. A customer counts in the batch that first
-    brings them, which keeps the number exact without going over earlier customers again.
+    Totals per day and customer are kept beside the target. A batch adds its own totals to the
+    summary's, and looks up only its own customers to tell which are new to the window. A start
+    with another snapshot date first adds the summary up anew from the days of its window.
     """
-    sales = kpis.in_window(current_rows(transactions), snapshot_date, snapshot_date)
-    newcomers = first_seen(sales, ["customer_id"])
-    both = sales.select("transaction_id", "amount", "status").unionByName(
-        newcomers, allowMissingColumns=True
-    )
-
-    def write(rows: DataFrame, batch: Batch | None) -> None:
-        totals = rows.agg(*kpis.sales_totals(), F.count("customer_id").alias("customers"))
-        if target.latest():
-            totals = totals.unionByName(target.read().select(f"{TOTALS}.*")).coalesce(1)
+    sales = current_rows(transactions).where(F.col(DAY).isNotNull())
+    activity = target.companion("activity")
+    nothing = _by_day_and_customer(empty_frame(target.spark, sales.schema))
+    activity.create(nothing.schema, sort_by=[DAY, _CUSTOMER])
+
+    def in_window(days: DataFrame) -> DataFrame:
+        return kpis.in_window(days, snapshot_date, snapshot_date)
+
+    def basis() -> dict[str, str]:
+        return {"snapshot_date": str(snapshot_date), "activity": str(activity.version().number)}
+
+    def publish(totals: DataFrame, batch: Batch | None = None) -> None:
         summary = totals.agg(*kpis.summed_totals()).select(
             F.lit(snapshot_date.isoformat()).alias("snapshot_date"),
             *kpis.figures(),
             F.struct("*").alias(TOTALS),
         )
-        target.overwrite(stamped(summary, utc_now()), batch=batch)
+        target.overwrite(stamped(summary, utc_now()), batch=batch, properties=basis())
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        earlier = in_window(activity.read())
+        with cached(_by_day_and_customer(rows)) as days:
+            activity.append(days, batch=batch)
+            known = KeySet.of(in_window(days), [_CUSTOMER]).matching(earlier)
+            added = _with_new_customers(in_window(days), known)
+            publish(added.unionByName(target.read().select(f"{TOTALS}.*")), batch)
+
+    # This also takes in a batch whose days were stored just before a crash.
+    if target.latest() is None or target.version().properties != basis():
+        publish(_with_new_customers(in_window(activity.read()), nothing))
+    return start_batches(sales, write, activity, checkpoint, trigger_interval)
+
+
+def _by_day_and_customer(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(DAY, _CUSTOMER).agg(*kpis.sales_totals())
+
 
-    if target.latest() is None:
-        write(empty_frame(target.spark, both.schema), None)
-    with default_settings(transactions.sparkSession, LARGE_STATE):
-        return start_batches(both, write, target, checkpoint, trigger_interval, "update")
+def _with_new_customers(days: DataFrame, known: DataFrame) -> DataFrame:
+    """The days' totals, and a row that adds one to `customers` for each who is not known."""
+    buyers = days.select(_CUSTOMER).dropna().distinct()
+    new = buyers.join(known, _CUSTOMER, "left_anti").select(F.lit(1).alias("customers"))
+    return days.drop(DAY, _CUSTOMER).unionByName(new, allowMissingColumns=True)

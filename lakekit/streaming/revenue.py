@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakekit.gold.refresh import latest_corrections, refresh_daily_revenue
-from lakekit.gold.revenue import OUTLET_DIMENSIONS, daily_revenue
+from lakekit.gold.revenue import DAY, OUTLET_DIMENSIONS, daily_revenue
 from lakekit.operators.joins import KeySet
 from lakekit.session import cached
 from lakekit.sources.table import VersionedTable
@@ -29,15 +29,20 @@ def maintain_daily_revenue(
 
     The latest rows are kept beside the target. A batch recomputes the dates that its ids have or
     had, which takes back what a corrected row contributed and keeps distinct customers exact. The
-    target is written first, so a replay after a crash still finds the dates that the ids had.
+    target is written first, so a replay after a crash still finds the dates that the ids had. It is
+    partitioned by date and the latest rows lie in ranges of ids, so all others stay untouched.
     """
     latest = target.companion("latest")
-    latest.create(bronze.schema)
-    target.create(_outlet_revenue(latest.read()).schema)
+    latest.create(bronze.schema, sort_by=["transaction_id"])
+    target.create(_outlet_revenue(latest.read()).schema, partition_by=[DAY])
 
     def write(rows: DataFrame, batch: Batch) -> None:
         known, ids = latest.read(), KeySet.of(rows, ["transaction_id"])
-        with cached(latest_corrections(ids.matching(known).unionByName(rows))) as winners:
+        # The refresh looks the same ids up again, and then finds them in the cache.
+        with (
+            cached(ids.matching(known)) as earlier,
+            cached(latest_corrections(earlier.unionByName(rows))) as winners,
+        ):
             refresh_daily_revenue(target, known, winners, _outlet_revenue, ids=ids, batch=batch)
             replace_keys(latest, ids, winners, batch=batch)
 

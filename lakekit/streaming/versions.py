@@ -28,11 +28,13 @@ def maintain_versions(
     The result does not depend on the order of arrival. A late row can split a version, so that a
     row which once changed nothing starts one after all. All rows are therefore kept as sightings
     beside the target, and each batch derives anew the history of just the keys that it touches.
+    Both tables lie in ranges of keys, so the ranges far from a batch are neither read nor written.
     """
     keyed = bronze.where(has_key(bronze, spec.keys)).withColumn(VALID_FROM, F.col(INGESTED_AT))
     sightings = target.companion("sightings")
-    sightings.create(keyed.schema)
-    target.create(versions_from_sightings(sightings.read(), spec, split=False).schema)
+    sightings.create(keyed.schema, sort_by=spec.keys)
+    history = versions_from_sightings(sightings.read(), spec, split=False)
+    target.create(history.schema, sort_by=spec.keys)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         sightings.append(rows, batch=batch)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lakekit.fraud.model import Trainer, TreeParams
+from lakekit.gold.kpis import operational_kpis
 from lakekit.gold.sql import OPERATIONAL_KPIS
 from lakekit.operators.scd2 import MergeSpec
 from lakekit.retail import EVENT_RULES, SNAPSHOT_DATE
@@ -21,7 +22,15 @@ from lakekit.streaming.redeliveries import drop_redeliveries
 from lakekit.streaming.revenue import maintain_daily_revenue
 from lakekit.streaming.scoring import score_stream
 from lakekit.streaming.versions import maintain_versions
-from tests.support import Crash, assert_matches_sql, assert_rows, at, frame, labelled_signals
+from tests.support import (
+    Crash,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    labelled_signals,
+    paths_of,
+)
 
 
 class CrashingTable(VersionedTable):
@@ -152,6 +161,50 @@ def test_the_live_summary_ends_as_that_of_the_whole_table(spark, odd_dir, delive
     assert_matches_sql(last.drop(*hidden), OPERATIONAL_KPIS, odd_dir)
 
 
+def take(job, warehouse, rows):
+    """Let a job take one more wave, and return its table."""
+    arrivals, target = warehouse.folder("arrivals"), warehouse.table("target")
+    rows.write.mode("append").parquet(arrivals)
+    stream = file_stream(warehouse.spark, arrivals, rows.schema)
+    job(stream, target, warehouse.checkpoint("target"), trigger_interval=None).awaitTermination()
+    return target
+
+
+def test_the_live_summary_follows_a_snapshot_date_that_moves(spark, data_dir, warehouse):
+    sales = read_dataset(spark, data_dir, "transactions_silver").where("_is_current")
+    wave = F.pmod(F.hash("*"), F.lit(3))
+    for number, day in enumerate((15, 30, 30, 1)):
+        snapshot = date(2025, 6, day)
+        job = partial(maintain_kpis, snapshot_date=snapshot)
+        summary = take(job, warehouse, sales.where(wave == number)).read()
+        expected = operational_kpis(sales.where(wave <= number), snapshot)
+        assert_rows(summary.select(expected.columns), expected)
+
+
+@pytest.mark.parametrize(
+    "job, companion",
+    [
+        (partial(maintain_versions, spec=MergeSpec(["transaction_id"], ["amount"])), "sightings"),
+        (maintain_daily_revenue, "latest"),
+    ],
+)
+def test_a_small_batch_leaves_the_files_of_other_keys_and_dates_alone(
+    spark, warehouse, many_partitions, job, companion
+):
+    def wave(ids, amount):
+        schema = "transaction_id int, transaction_date date, amount decimal(18,2), customer_id int"
+        rows = [(key, date(2025, 6, 1 + key // 100), Decimal(amount), 7, amount) for key in ids]
+        same = dict.fromkeys(("region", "channel", "status"), F.lit("same"))
+        return bronze(spark, schema, *rows).withColumns(same)
+
+    target = take(job, warehouse, wave(range(800), 1))
+    before = {table: paths_of(table) for table in (target, target.companion(companion))}
+    take(job, warehouse, wave([750], 2))
+    for table, paths in before.items():
+        assert len(paths) >= 8 and len(paths - paths_of(table)) <= 1
+        assert paths != paths_of(table)
+
+
 def test_the_monitor_counts_rows_of_any_hour_however_late_they_come(spark, deliver):
     wave = partial(bronze, spark, "id string, event_time timestamp_ntz, amount double")
     in_time, too_late = at("2025-06-01 08:30"), at("2025-06-01 08:29:59.999999")
