@@ -11,7 +11,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
-from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,8 @@ from pyspark.sql import types as T
 
 from lakekit.bronze.schema import (
     FIELDS,
-    MAX_COLUMNS,
     MISFITS,
+    PARSED,
     READABLE,
     SHAPE,
     describe_json_fields,
@@ -55,15 +54,12 @@ def _json_unless_empty(values: Column) -> Column:
 class Decoder(ABC):
     """Reads one format. `declared` fixes the types of some or all fields."""
 
-    # Whether `discover` reads the parsed records, so that they are worth keeping for `records`.
-    reads_twice: ClassVar[bool] = False
-
     def __init__(self, declared: T.StructType | str | None = None):
         schema = T.StructType.fromDDL(declared) if isinstance(declared, str) else declared
         self.declared = schema or T.StructType()
 
     @abstractmethod
-    def parse(self, batch: DataFrame) -> DataFrame:
+    def parse(self, batch: DataFrame, known: T.StructType) -> DataFrame:
         """One row per record, in the form that the other two steps take."""
 
     @abstractmethod
@@ -81,58 +77,67 @@ class Decoder(ABC):
 class JsonDecoder(Decoder):
     """One JSON object per line. Fields that are not declared are inferred from all records.
 
-    Only a record whose shape does not fit the stored schema is taken apart field by field.
+    A line is parsed once, as a variant. Its `_shape` is kept only if it does not fit the known
+    schema, and only such a record is later checked field by field.
     """
 
-    reads_twice = True
-
-    def parse(self, batch: DataFrame) -> DataFrame:
+    def parse(self, batch: DataFrame, known: T.StructType) -> DataFrame:
         lines = spread(batch).where(~is_blank(F.col(LINE)))
-        return lines.withColumn(SHAPE, F.schema_of_variant(json_values.parse_whole(F.col(LINE))))
+        return (
+            lines.withColumn(PARSED, json_values.parse_whole(F.col(LINE)))
+            .withColumn(SHAPE, F.schema_of_variant(PARSED))
+            .withColumn(SHAPE, F.when(~json_values.fits(F.col(SHAPE), known), F.col(SHAPE)))
+        )
 
     def discover(self, parsed: DataFrame, known: T.StructType) -> Iterable[T.StructField]:
-        unusual = parsed.where(~json_values.fits(F.col(SHAPE), known))
+        unusual = parsed.where(F.col(SHAPE).isNotNull())
         # Records of one shape tell the same about the types, so one of them speaks for all.
         examples = unusual.withColumn(SHAPE, F.xxhash64(SHAPE)).dropDuplicates([SHAPE])
         return json_columns(describe_json_fields(examples))
 
     def records(self, parsed: DataFrame, schema: T.StructType) -> DataFrame:
-        line, sent, misfits = F.col(LINE), F.col(FIELDS), F.col(MISFITS)
-        is_record = json_values.is_object(F.col(SHAPE))
-        usual = json_values.fits(F.col(SHAPE), schema) & sent[LINE].isNull()
-        columns = {field.name: self._column(sent[field.name], field.dataType) for field in schema}
+        sent, misfits = F.col(FIELDS), F.col(MISFITS)
+        is_record = sent.isNotNull()
+        # A shape does not tell whether a number is too large for a narrow type.
+        narrow = (T.ByteType, T.ShortType, T.IntegerType, T.DecimalType)
+        has_narrow = any(isinstance(field.dataType, narrow) for field in schema)
+        unusual = F.lit(True) if has_narrow else ~json_values.fits(F.col(SHAPE), schema)
+        columns = {field.name: self._column(field) for field in schema}
         fitting = {
             name: misfits[name].isNull() & (sent[name].isNull() | named(name).isNotNull())
             for name in self.declared.names
         }
         return (
-            parsed.withColumn(FIELDS, F.when(is_record, self._values(line, schema)))
-            .withColumn(MISFITS, F.when(is_record & ~usual, self._misfits(line, schema)))
+            parsed.withColumn(FIELDS, self._values(schema))
+            .withColumn(MISFITS, F.when(is_record & unusual, self._misfits(schema)))
             .withColumns({**columns, RESCUED: _json_unless_empty(misfits)})
             .withColumn(READABLE, is_record & self._declared_fit(fitting))
         )
 
     @staticmethod
-    def _values(line: Column, schema: T.StructType) -> Column:
-        """The fields, with times still as text. The extra field `_line` is set if one failed."""
+    def _values(schema: T.StructType) -> Column:
+        """The fields, with times still as text; null unless the line is an object."""
         as_sent = T.StructType([T.StructField(LINE, T.StringType())])
         for field in schema:
             is_time = field.dataType in JSON_TIME_FORMATS
             as_sent.add(field.name, T.StringType() if is_time else field.dataType)
-        options = {"columnNameOfCorruptRecord": LINE, "allowNonNumericNumbers": "false"}
-        return F.from_json(line, as_sent, options)
+        return F.col(PARSED).try_cast(as_sent)
 
     @staticmethod
-    def _column(value: Column, data_type: T.DataType) -> Column:
-        if data_type not in JSON_TIME_FORMATS:
+    def _column(field: T.StructField) -> Column:
+        """A field's column. Text can stand for any value; other types take only their own kind."""
+        value, data_type = F.col(FIELDS)[field.name], field.dataType
+        if data_type == T.StringType():
             return value
+        if data_type not in JSON_TIME_FORMATS:
+            return F.when(F.col(MISFITS)[field.name].isNull(), value)
         moment = parse_time(value, JSON_TIME_FORMATS[data_type])
         if data_type == T.TimestampType():
             return F.timestamp_micros(epoch_micros(moment))
         return moment.cast(data_type)
 
     @staticmethod
-    def _misfits(line: Column, schema: T.StructType) -> Column:
+    def _misfits(schema: T.StructType) -> Column:
         """The values, by name, that have no column, are of another kind, or are too large."""
         names_of = defaultdict(list)
         for field in schema:
@@ -148,13 +153,13 @@ class JsonDecoder(Decoder):
             fit = [F.when(name.isin(names), fits(value, kind)) for kind, names in names_of.items()]
             return ~json_values.is_absent(value) & ~F.coalesce(*fit, F.lit(False))
 
-        return F.map_filter(json_values.members(json_values.parse_whole(line)), is_misfit)
+        return F.map_filter(json_values.members(F.col(PARSED)), is_misfit)
 
 
 class CsvDecoder(Decoder):
     """CSV whose columns are all declared, in order. Each file's first line is skipped unread."""
 
-    def parse(self, batch: DataFrame) -> DataFrame:
+    def parse(self, batch: DataFrame, known: T.StructType) -> DataFrame:
         lines = batch.where((F.col(SOURCE_LINE) != 1) & ~is_blank(F.col(LINE)))
         return lines.withColumn(FIELDS, csv_values.split_fields(F.col(LINE)))
 
@@ -186,9 +191,7 @@ class CsvDecoder(Decoder):
 class HeaderCsvDecoder(CsvDecoder):
     """CSV whose columns are named by each file's own header, and typed by their values."""
 
-    reads_twice = True
-
-    def parse(self, batch: DataFrame) -> DataFrame:
+    def parse(self, batch: DataFrame, known: T.StructType) -> DataFrame:
         names = F.col("_names")
         headers = batch.where(F.col(SOURCE_LINE) == 1).select(
             SOURCE_FILE, csv_values.split_fields(F.col(LINE)).alias("_names")
@@ -197,7 +200,7 @@ class HeaderCsvDecoder(CsvDecoder):
         complete = usable & (F.array_size(FIELDS) == F.array_size(names))
         return (
             super()
-            .parse(batch)
+            .parse(batch, known)
             .join(broadcast_if_small(checkpointed(headers)), SOURCE_FILE, "left")
             .withColumn(FIELDS, F.when(complete, F.map_from_arrays(names, FIELDS)))
             .drop("_names")
@@ -210,7 +213,6 @@ class HeaderCsvDecoder(CsvDecoder):
             .groupBy("name")
             .agg(csv_values.common_type_name(F.col("text")), F.min("place").alias("place"))
             .orderBy("place", "name")
-            .limit(MAX_COLUMNS)
         )
         return [T.StructField(name, T.DataType.fromDDL(kind)) for name, kind, _ in found.collect()]
 
@@ -232,7 +234,7 @@ class HeaderCsvDecoder(CsvDecoder):
 class TextDecoder(Decoder):
     """Plain lines, kept as the column `value`."""
 
-    def parse(self, batch: DataFrame) -> DataFrame:
+    def parse(self, batch: DataFrame, known: T.StructType) -> DataFrame:
         return batch
 
     def discover(self, parsed: DataFrame, known: T.StructType) -> Iterable[T.StructField]:
@@ -247,7 +249,7 @@ class TextDecoder(Decoder):
 class RowDecoder(Decoder):
     """Rows that come typed. A column whose type has changed is converted to the stored one."""
 
-    def parse(self, batch: DataFrame) -> DataFrame:
+    def parse(self, batch: DataFrame, known: T.StructType) -> DataFrame:
         return batch
 
     def discover(self, parsed: DataFrame, known: T.StructType) -> Iterable[T.StructField]:

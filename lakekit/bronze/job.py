@@ -38,7 +38,7 @@ log = logging.getLogger(__name__)
 SCHEMA_RULE = "schema"
 
 # A value that a rule cannot convert must fail that rule, not the whole stream.
-_BATCH_SETTINGS = {**JSON_SETTINGS, **WRITE_UNSORTED, "spark.sql.ansi.enabled": "false"}
+BATCH_SETTINGS = {**JSON_SETTINGS, **WRITE_UNSORTED, "spark.sql.ansi.enabled": "false"}
 
 
 class BronzeJob:
@@ -96,29 +96,27 @@ class BronzeJob:
         # Each batch gets a later time than the last, so a high-water mark cannot skip one.
         last = self.bronze.version()
         now = max(self.clock(), last.committed_at + MICROSECOND) if last.batches else self.clock()
-        with default_settings(rows.sparkSession, _BATCH_SETTINGS), ExitStack() as caches:
-            parsed = self.decoder.parse(self.feed.unpack(rows))
-            if self.decoder.reads_twice:
+        known = self.schemas.load()
+        with default_settings(rows.sparkSession, BATCH_SETTINGS), ExitStack() as caches:
+            parsed = self.decoder.parse(self.feed.unpack(rows), known)
+            # Lines are parsed once for all steps; typed files are cheaper to read again.
+            if LINE in parsed.columns:
                 caches.enter_context(cached(parsed))
-            schema = self.schemas.grow(self.decoder.discover(parsed, self.schemas.load()))
+            schema = self.schemas.grow(self.decoder.discover(parsed, known))
             judged = self._judged(self.decoder.records(parsed, schema), schema)
-            # Lines are decoded once for both tables; typed files are cheaper to read again.
-            if LINE in judged.columns:
-                caches.enter_context(cached(judged))
             valid, rejected = self._split(judged, schema, now)
             quarantined = self.quarantine.append(rejected, at=now, batch=batch).rows_added
             accepted = self.bronze.append(valid, at=now, batch=batch).rows_added
         log.info("%s: %d accepted, %d quarantined", self.source_name, accepted, quarantined)
 
     def _judged(self, records: DataFrame, schema: StructType) -> DataFrame:
-        """The columns that are stored, the rules that each record breaks, and a reject's text."""
+        """The columns that are stored, the rules that each record breaks, and its text."""
         failed = F.when(F.col(READABLE), broken_rules(self.rules)).otherwise(F.lit([SCHEMA_RULE]))
         origin = [name for name in (*PROVENANCE, LINE) if name in records.columns]
         fields = map(named, schema.names)
-        judged = records.select(*fields, RESCUED, *origin, failed.alias(FAILED_RULES))
-        if LINE in origin:
-            judged = judged.withColumn(LINE, F.when(F.size(FAILED_RULES) > 0, F.col(LINE)))
-        return judged
+        # A filter cannot pass a generator, so Spark does not copy the decoding into it.
+        verdict = F.explode_outer(F.array(failed)).alias(FAILED_RULES)
+        return records.select(*fields, RESCUED, *origin, verdict)
 
     def _split(self, judged: DataFrame, schema: StructType, now: datetime) -> Split:
         """The rows for the bronze table and those for the quarantine."""
@@ -143,13 +141,15 @@ def ingest(
     trigger_interval: str | None = DEFAULT_TRIGGER_INTERVAL,
     options: Mapping[str, str] | None = None,
     max_files: int = MAX_FILES_PER_BATCH,
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
     """Start the bronze job on a folder of json, csv, text, parquet, orc or xml files.
 
     `rules` are pairs of a name and a SQL condition. `schema` declares field types: for CSV all
     columns in order, otherwise any of the fields. `options` go to the reader of parquet, orc or
     xml files. With `trigger_interval` None the query ends once the present files are in. A batch
-    of lines is kept on the executors while it is written; lower `max_files` if files are large.
+    of lines is kept on the executors while it is written; for large files give `max_bytes`, which
+    then limits such a batch in place of `max_files`.
     """
     line_decoders = {
         "json": decoders.JsonDecoder,
@@ -161,6 +161,6 @@ def ingest(
     elif options:
         raise ValueError(f"{file_format} files are read line by line, and take no reader options")
     else:
-        feed = LineFiles(source_path, max_files)
+        feed = LineFiles(source_path, max_files, max_bytes)
     decoder = line_decoders.get(file_format, decoders.RowDecoder)(schema)
     return BronzeJob(feed, decoder, target, source_name, rules).start(trigger_interval)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from lakekit.bronze.decoders import HeaderCsvDecoder, JsonDecoder, RowDecoder
 from lakekit.bronze.job import BronzeJob
 from lakekit.bronze.lineage import redeliveries, with_ingestion_metadata
+from lakekit.bronze.replay import replay_quarantine
 from lakekit.bronze.schema import SchemaStore, describe_json_fields, json_columns
 from lakekit.columns import (
     FAILED_RULES,
     QUARANTINE_REASON,
     RAW_PAYLOAD,
     RECORD_HASH,
+    RELEASED_AT,
     SOURCE_FILE,
     SOURCE_NAME,
     named,
@@ -28,13 +30,32 @@ from lakekit.sources.feeds import LineArchive, RecordFiles
 from lakekit.sources.warehouse import Warehouse
 
 
-def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed event lines that ingestion rejects, with their text and the rules they broke."""
+def _drained_events(spark: SparkSession, data_dir: str) -> BronzeJob:
     feed = LineArchive(dataset_path(data_dir, "landing_events"))
     warehouse = Warehouse.scratch(spark, "bronze")
     job = BronzeJob(feed, JsonDecoder(EVENT_FIELDS), warehouse, "events", EVENT_RULES)
     job.drain()
-    return job.quarantine.read().select(SOURCE_FILE, RAW_PAYLOAD, FAILED_RULES, QUARANTINE_REASON)
+    return job
+
+
+def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed event lines that ingestion rejects, with their text and the rules they broke."""
+    rejected = _drained_events(spark, data_dir).quarantine.read()
+    return rejected.select(SOURCE_FILE, RAW_PAYLOAD, FAILED_RULES, QUARANTINE_REASON)
+
+
+def replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each landed event is after the rule on amounts is dropped and two replays have run."""
+    job = _drained_events(spark, data_dir)
+    relaxed = [rule for rule in EVENT_RULES if rule.name != "amount"]
+    for _ in range(2):
+        replay_quarantine(job.quarantine, job.bronze, relaxed)
+    bronze = job.bronze.read()
+    moved = F.col(RELEASED_AT).isNotNull() if RELEASED_AT in bronze.columns else F.lit(False)
+    outcome = F.when(moved, "released").otherwise("ingested").alias("outcome")
+    accepted = bronze.select(outcome, SOURCE_FILE, "id", "event_time", "amount")
+    rejected = job.quarantine.read().select(F.lit("quarantined").alias("outcome"), SOURCE_FILE)
+    return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
 def inferred_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:

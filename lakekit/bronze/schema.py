@@ -14,12 +14,10 @@ from lakekit.sources.ranges import RANGE_FOLDER
 from lakekit.sources.schemas import widen
 from lakekit.sources.table import WRITE_FOLDER, VersionedTable
 
-# Further fields get no column; their values are kept in `_rescued`.
-MAX_COLUMNS = 1000
-
 # The working columns of the decoders.
 FIELDS = "_fields"
 SHAPE = "_shape"
+PARSED = "_parsed"
 MISFITS = "_misfits"
 READABLE = "_readable"
 
@@ -36,10 +34,12 @@ RESERVED_NAMES = frozenset(
         columns.FAILED_RULES,
         columns.QUARANTINE_REASON,
         columns.QUARANTINED_AT,
+        columns.RELEASED_AT,
         columns.DATA_FILE,
         LINE,
         FIELDS,
         SHAPE,
+        PARSED,
         MISFITS,
         READABLE,
         WRITE_FOLDER,
@@ -65,7 +65,7 @@ class SchemaStore:
         """Append the fields that are new, at any depth, and return the schema now stored."""
         stored = self.load()
         allowed = [field for field in found if field.name.lower() not in RESERVED_NAMES]
-        wider = StructType(widen(stored, StructType(allowed)).fields[:MAX_COLUMNS])
+        wider = widen(stored, StructType(allowed))
         if wider != stored:
             self._records.append({"schema": wider.json()})
         return wider
@@ -76,7 +76,8 @@ def describe_json_fields(lines: DataFrame) -> DataFrame:
 
     Every record counts; nothing is sampled. `variant_schema` also covers the nested fields.
     """
-    fields = json_values.members(json_values.parse_whole(F.col(LINE)))
+    parsed = F.col(PARSED) if PARSED in lines.columns else json_values.parse_whole(F.col(LINE))
+    fields = json_values.members(parsed)
     return (
         lines.select(F.explode(fields).alias("field_name", "value"), columns.ARRIVED_AT)
         .groupBy("field_name")
@@ -90,9 +91,9 @@ def describe_json_fields(lines: DataFrame) -> DataFrame:
 
 
 def json_columns(description: DataFrame) -> list[StructField]:
-    """The columns for the most used fields in a result of `describe_json_fields`."""
-    most_used = description.orderBy(F.desc("value_count"), "field_name").limit(MAX_COLUMNS)
+    """A column for each field in a result of `describe_json_fields`, the most used first."""
+    fields = sorted(description.collect(), key=lambda field: (-field.value_count, field.field_name))
     return [
         StructField(field.field_name, json_values.column_type(field.variant_schema))
-        for field in most_used.collect()
+        for field in fields
     ]

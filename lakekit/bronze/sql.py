@@ -49,6 +49,15 @@ FROM ({JUDGED_EVENTS})
 WHERE len(failed) > 0
 """
 
+REPLAYED_EVENTS = f"""
+SELECT CASE failed WHEN [] THEN 'ingested' WHEN ['amount'] THEN 'released' ELSE 'quarantined' END
+           AS outcome,
+       source_file AS _source_file, if(outcome = 'quarantined', NULL, id) AS id,
+       if(outcome = 'quarantined', NULL, event_time) AS event_time,
+       if(outcome = 'quarantined', NULL, amount) AS amount
+FROM ({JUDGED_EVENTS})
+"""
+
 INFERRED_EVENT_FIELDS = f"""
 WITH named AS (
     SELECT ingestion_date, doc, unnest(list_distinct(json_keys(doc))) AS field_name

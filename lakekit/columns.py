@@ -20,6 +20,9 @@ FAILED_RULES = "_failed_rules"
 QUARANTINE_REASON = "_quarantine_reason"
 QUARANTINED_AT = "_quarantine_timestamp"
 
+# When a replay moved a record from the quarantine to bronze.
+RELEASED_AT = "_released_at"
+
 # The period in which a version of a row holds; the end is exclusive, and null while open.
 VALID_FROM = "_valid_from"
 VALID_TO = "_valid_to"

@@ -2,7 +2,7 @@
 
 `from_json` takes numbers for strings, and ignores unknown fields and whatever follows the first
 value. A variant keeps each value's JSON kind. Its *shape*, such as `OBJECT<id: STRING, n: BIGINT>`,
-tells with one regular expression whether `from_json` reads a whole record as it was sent.
+tells with one regular expression whether a schema holds a whole record as it was sent.
 """
 
 import re
@@ -13,11 +13,8 @@ from pyspark.sql import types as T
 
 from lakekit.functions.parsing import matches_whole
 
-# The last value of a repeated name counts, and a misfitting value does not void its whole record.
-JSON_SETTINGS = {
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.json.enablePartialResults": "true",
-}
+# The last value of a repeated name counts.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def parse_whole(text: Column) -> Column:
@@ -36,11 +33,6 @@ def parse_whole(text: Column) -> Column:
     return F.transform(F.array(sealed), unsealed)[0]
 
 
-def is_object(shape: Column) -> Column:
-    """Whether a shape is that of a JSON object; false for null."""
-    return shape.startswith("OBJECT").eqNullSafe(True)
-
-
 def members(value: Column) -> Column:
     """A variant's members by name; null unless it is an object."""
     return F.try_variant_get(value, "$", "map<string,variant>")

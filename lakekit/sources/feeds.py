@@ -39,13 +39,19 @@ def file_stream(
     schema: StructType | str,
     file_format: str = "parquet",
     max_files: int = MAX_FILES_PER_BATCH,
+    max_bytes: int | None = None,
+    **options: str,
 ) -> DataFrame:
-    """The rows of the files at or below `path`, oldest first, at most `max_files` per batch."""
+    """The rows of the files at or below `path`, oldest first, read with the given `options`.
+
+    A batch takes files up to `max_bytes`, but at least one; or else at most `max_files`.
+    """
     if Storage(spark, path).is_file(path):
         # Spark streams folders and patterns, so a single file is named by a pattern.
         path = f"{without_globbing(path[:-1])}[{without_globbing(path[-1])}]"
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(maxFilesPerTrigger=max_files, **_EVERY_FILE).load(path)
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {"maxFilesPerTrigger": max_files}
+    return reader.options(**limit, **_EVERY_FILE, **options).load(path)
 
 
 def parquet_stream(
@@ -65,17 +71,23 @@ def _file_provenance() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class LineFiles:
-    """Text files with one record per line, such as JSON Lines or CSV."""
+    """Text files with one record per line, such as JSON Lines or CSV.
+
+    Only a line feed ends a line. A carriage return is dropped just before it, and kept elsewhere.
+    """
 
     path: str
     max_files: int = MAX_FILES_PER_BATCH
+    max_bytes: int | None = None
 
     columns: ClassVar[str] = _LINE_COLUMNS
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        lines = file_stream(spark, self.path, f"{LINE} string", "text", self.max_files)
-        split = F.col("_metadata.file_block_start")
-        return lines.withColumns({**_file_provenance(), "_split": split})
+        limits = self.max_files, self.max_bytes
+        lines = file_stream(spark, self.path, f"{LINE} string", "text", *limits, lineSep="\n")
+        line, split = F.col(LINE), F.col("_metadata.file_block_start")
+        bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        return lines.withColumns({**_file_provenance(), "_split": split, LINE: bare})
 
     def unpack(self, batch: DataFrame) -> DataFrame:
         """The batch's lines, numbered from 1 in each file without shuffling them.

@@ -12,6 +12,7 @@ from lakekit.bronze import queries, sql
 from lakekit.bronze.decoders import JsonDecoder
 from lakekit.bronze.fields import field_as
 from lakekit.bronze.job import BronzeJob, ingest
+from lakekit.bronze.replay import replay_quarantine
 from lakekit.bronze.schema import describe_json_fields
 from lakekit.functions.json_values import JSON_SETTINGS
 from lakekit.retail import EVENT_FIELDS, EVENT_RULES
@@ -19,6 +20,7 @@ from lakekit.session import default_settings
 from lakekit.sources.feeds import LineFiles
 from lakekit.sources.warehouse import Warehouse
 from tests.support import (
+    Crash,
     assert_matches_sql,
     assert_rows,
     at,
@@ -35,6 +37,7 @@ VALID = {"id": "a", "event_time": "2025-06-18T14:05:00Z", "amount": 1}
 @each_query(
     {
         queries.quarantined_events: sql.QUARANTINED_EVENTS,
+        queries.replayed_events: sql.REPLAYED_EVENTS,
         queries.inferred_event_fields: sql.INFERRED_EVENT_FIELDS,
         queries.ingested_activity: sql.INGESTED_ACTIVITY,
         queries.transaction_hashes: sql.TRANSACTION_HASHES,
@@ -281,3 +284,52 @@ def test_without_rules_the_quarantine_is_empty_but_has_all_its_columns(spark, dr
     assert (bronze.count(), quarantine.count()) == (3, 0)
     verdict = {"_failed_rules", "_quarantine_reason", "_quarantine_timestamp"}
     assert set(quarantine.columns) == {*bronze.columns, *verdict}
+
+
+def test_only_a_line_feed_ends_a_record(drain, landing):
+    (landing / "events.json").write_bytes(b'{"id": "a",\r"n": 1}\r\ncut\roff\r\n{"id": "b"}')
+    bronze, quarantine = drain()
+    assert_rows(bronze.select("id", "n", "_source_line"), [("a", 1, 1), ("b", None, 3)])
+    assert_rows(quarantine.select("raw_payload"), [("cut\roff",)])
+
+
+def test_every_field_gets_a_column_however_many_there_are(drain, landing):
+    land(landing, "wide.json", {f"f{number:04}": "x" for number in range(1000)}, {"last": "y"})
+    bronze, _ = drain()
+    assert_rows(bronze.select("f0999", "last", "_rescued"), [("x", None, None), (None, "y", None)])
+
+
+def test_a_declared_narrow_number_must_fit(drain, landing):
+    land(landing, "events.json", {"n": 5}, {"n": 2**31})
+    bronze, quarantine = drain(schema="n int")
+    assert_rows(bronze.select("n"), [(5,)])
+    assert_rows(quarantine.select("_failed_rules"), [(["schema"],)])
+
+
+def test_batches_can_be_limited_by_bytes(drain, landing):
+    for name in "abcd":
+        land(landing, f"{name}.txt", name * 99)
+    bronze, _ = drain("text", max_bytes=250)
+    assert_rows(bronze.groupBy("_ingestion_timestamp").count().select("count"), [(2,), (2,)])
+
+
+def test_a_replay_moves_each_passing_record_once_even_after_a_crash(drain, warehouse, landing):
+    refund, nameless = {**VALID, "amount": -1, "note": "kept"}, {**VALID, "id": "", "amount": -1}
+    land(landing, "events.json", VALID, refund, refund, nameless, "cut off")
+    (first,) = drain(rules=EVENT_RULES, schema=EVENT_FIELDS)[0].collect()
+    tables = quarantine, bronze = warehouse.table("feed_quarantine"), warehouse.table("feed_bronze")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(quarantine, "commit", crash)
+        replay_quarantine(*tables, EVENT_RULES[:2], at("2001-01-01"))
+    assert replay_quarantine(*tables, EVENT_RULES[:2]) == 0
+
+    released = bronze.read().where("_released_at IS NOT NULL").collect()
+    assert [(row.amount, row.note) for row in released] == [(-1, "kept")] * 2
+    assert all(row._ingestion_timestamp > first._ingestion_timestamp for row in released)
+    assert_rows(
+        quarantine.read().select("raw_payload", "_failed_rules"),
+        [(json.dumps(nameless), ["id"]), ("cut off", ["schema"])],
+    )
+    versions = [table.version().number for table in tables]
+    replay_quarantine(*tables, EVENT_RULES[:2])
+    assert [table.version().number for table in tables] == versions
