@@ -11,21 +11,26 @@ from fractions import Fraction
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.columns import named
 from lakekit.functions.parsing import matches_whole
-from lakekit.quality.targets import CONVERSIONS, estimated_distinct
+from lakekit.quality.targets import CONVERSIONS, estimated_distinct, rows_with_repeated_key
 
 Expectation = Mapping[str, Any]
 
 
 class Verdict(NamedTuple):
-    """Whether a check passed, and the figure that it went by."""
+    """Whether a check passed, and the figure that it went by.
+
+    A check of single rows also tells how many failed, and their share of those it looked at.
+    """
 
     success: bool
     observed: float | None
+    failing_rows: int | None = None
+    failing_share: float | None = None
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,7 @@ class Check:
     counts: conditions whose rows are counted. Counts of separate loads can be added up.
     aggregates: any other aggregates over the rows.
     by_key: whether it needs the figures of `duplicate_keys` for its columns.
+    failing: picks the rows that fail it, if it is a check of single rows.
     """
 
     judge: Callable[[Mapping[str, Any]], Verdict]
@@ -44,6 +50,7 @@ class Check:
     counts: Mapping[str, Column] = field(default_factory=dict)
     aggregates: Mapping[str, Column] = field(default_factory=dict)
     by_key: bool = False
+    failing: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _in_range(observed: Any, min_value: Any, max_value: Any) -> Verdict:
@@ -55,7 +62,8 @@ def _in_range(observed: Any, min_value: Any, max_value: Any) -> Verdict:
 
 
 def _few_enough(bad: int, considered: int, mostly: float) -> Verdict:
-    return Verdict(considered - bad >= Fraction(str(mostly)) * considered, float(bad))
+    success = considered - bad >= Fraction(str(mostly)) * considered
+    return Verdict(success, float(bad), bad, bad / max(considered, 1))
 
 
 def _between(value: Column, min_value: Any, max_value: Any) -> Column:
@@ -73,6 +81,7 @@ def _each_value(column: str, is_good: Column, mostly: float) -> Check:
         lambda seen: _few_enough(seen["bad"], seen["values"], mostly),
         (column,),
         counts={"values": present, "bad": present & ~is_good},
+        failing=lambda rows: rows.where(present & ~is_good),
     )
 
 
@@ -85,6 +94,7 @@ def _not_null(column: str, mostly: float = 1) -> Check:
         lambda seen: _few_enough(seen["nulls"], seen["rows"], mostly),
         (column,),
         counts={"rows": F.lit(True), "nulls": named(column).isNull()},
+        failing=lambda rows: rows.where(named(column).isNull()),
     )
 
 
@@ -124,6 +134,7 @@ def _unique_together(column_list: Sequence[str], mostly: float = 1) -> Check:
         lambda seen: _few_enough(seen["duplicate_rows"], _rows_with_key(seen), mostly),
         tuple(column_list),
         by_key=True,
+        failing=lambda rows: rows_with_repeated_key(rows, column_list),
     )
 
 

@@ -57,6 +57,14 @@ def profile_numeric(rows: DataFrame) -> DataFrame:
     return profiles.select(F.inline("profiles")).withColumns(percentiles).drop("sketch")
 
 
+def wide_profile(rows: DataFrame) -> DataFrame:
+    """`profile_numeric` as one row, with columns such as `amount_mean_value`."""
+    columns = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    profiles = profile_numeric(rows)
+    statistics = [F.first(name).alias(name) for name in profiles.columns[1:]]
+    return profiles.groupBy().pivot("column_name", columns).agg(*statistics)
+
+
 def monthly_amount_profile(sales: DataFrame, dimensions: Sequence[str] = ("channel",)) -> DataFrame:
     """The spread of the amounts per month and dimension, in which drift shows.
 

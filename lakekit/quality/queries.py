@@ -11,7 +11,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.columns import INGESTED_AT, INGESTION_DATE, IS_CURRENT, VALID_FROM
+from lakekit.columns import (
+    INGESTED_AT,
+    INGESTION_DATE,
+    IS_CURRENT,
+    RECORD_HASH,
+    SOURCE_FILE,
+    VALID_FROM,
+)
 from lakekit.operators.history import current_rows
 from lakekit.quality import profile, targets
 from lakekit.quality.expectations import expect
@@ -126,10 +133,34 @@ def suite_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.reports.read()
 
 
+def failing_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze and silver event that fails the standard suite, with its check's figures."""
+    job = _job(spark)
+
+    def failing(name: str, events: DataFrame) -> DataFrame:
+        failed = job.validate(events, name, at=RUN_TIME).failing_rows(events)
+        return failed.selectExpr(
+            "_check_no AS check_no",
+            "id",
+            "event_time",
+            "double(amount) AS amount",
+            SOURCE_FILE,
+            RECORD_HASH,
+            "_failing_rows AS failing_rows",
+            "_failing_share AS failing_share",
+        )
+
+    names = "events_bronze", "events_silver"
+    return _per_table({name: read_dataset(spark, data_dir, name) for name in names}, failing)
+
+
 def gated_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze events day by day, and take back each day after which the table fails."""
-    events = read_dataset(spark, data_dir, "events_bronze")
     warehouse = Warehouse.scratch(spark, "quality")
+    # The source is scanned once. Each load then opens only the folder of its own date.
+    by_date = warehouse.table("arrivals")
+    by_date.append(read_dataset(spark, data_dir, "events_bronze"), partition_by=[INGESTION_DATE])
+    events = by_date.read()
     job = QualityJob(warehouse.table(REPORTS_TABLE))
     loader = GatedLoader(warehouse.table("events"), DAILY_LOAD_SUITE, job)
     loads = []

@@ -31,6 +31,25 @@ WITH figures AS (
 SELECT *, bool_and(success OR check_no = 9) OVER () AS gate_passed FROM checks
 """
 
+# The standard suite's checks of single rows: which rows each looks at, and which of them fail.
+_ROW_CHECKS = {
+    2: ("true", "id IS NULL"),
+    3: ("id IS NOT NULL", "count(*) OVER (PARTITION BY id) > 1"),
+    5: ("true", "event_time IS NULL"),
+    6: ("amount IS NOT NULL", "amount NOT BETWEEN 0 AND 1000000"),
+}
+
+FAILING_EVENTS = _stacked(
+    f"""
+    SELECT '{table}' AS table_name, {number} AS check_no, id, event_time, amount::DOUBLE AS amount,
+           _source_file, _record_hash, count(*) OVER () AS failing_rows,
+           count(*) OVER () / checked AS failing_share
+    FROM (SELECT *, {fails} AS fails, count(*) OVER () AS checked FROM {table} WHERE {looked_at})
+    WHERE fails"""
+    for table in ("events_bronze", "events_silver")
+    for number, (looked_at, fails) in _ROW_CHECKS.items()
+)
+
 GATED_DAILY_LOADS = """
 WITH RECURSIVE loads AS (
     SELECT row_number() OVER (ORDER BY _ingestion_date) AS turn, _ingestion_date AS load_date,

@@ -5,6 +5,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -21,6 +22,8 @@ class CheckResult(NamedTuple):
     expectation: Expectation
     success: bool
     observed: float | None
+    failing_rows: int | None = None
+    failing_share: float | None = None
 
     def as_json(self) -> dict[str, Any]:
         known = self.observed is not None and math.isfinite(self.observed)
@@ -28,7 +31,11 @@ class CheckResult(NamedTuple):
             "name": self.expectation["expectation"],
             "arguments": arguments_of(self.expectation),
             "success": self.success,
-            "result": {"observed": self.observed if known else None},
+            "result": {
+                "observed": self.observed if known else None,
+                "failing_rows": self.failing_rows,
+                "failing_share": self.failing_share,
+            },
         }
 
 
@@ -49,6 +56,24 @@ class SuiteResult:
     def passed(self) -> bool:
         return not self.failures
 
+    def failing_rows(self, rows: DataFrame) -> DataFrame:
+        """Every one of the checked `rows` that fails a check, whole and once for each such check.
+
+        `_check_no` counts the suite's checks from 1; `_failing_rows` and `_failing_share` are the
+        check's figures. Only the checks that some row has failed are run again.
+        """
+
+        def marked(failed: DataFrame, number: int, count: int, share: float) -> DataFrame:
+            figures = {"_failing_rows": F.lit(count).cast("bigint"), "_failing_share": F.lit(share)}
+            return failed.withColumns({"_check_no": F.lit(number), **figures})
+
+        found = [
+            marked(build_check(entry).failing(rows), number, count, share)
+            for number, (entry, _, _, count, share) in enumerate(self.checks, start=1)
+            if count
+        ]
+        return reduce(DataFrame.union, found, marked(rows.limit(0), 0, 0, 0.0))
+
     def report_row(self) -> dict[str, Any]:
         """The run as a row of the monitoring table."""
         passed = len(self.checks) - len(self.failures)

@@ -64,6 +64,14 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def rows_with_repeated_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key, without a null in it, occurs in another row too."""
+    copies = rows.groupBy(*map(named, key)).agg(F.count(F.lit(1)).alias("_copies"))
+    # Dealt out anew, because Spark splits a hot key only if both sides come from a shuffle.
+    repeated = copies.where(F.col("_copies") > 1).hint("rebalance")
+    return rows.join(repeated, list(key), "left_semi").select(*map(named, rows.columns))
+
+
 def estimated_distinct(value: Column) -> Column:
     """The number of distinct non-null values to well within 1%, without shuffling the values."""
     return F.least(estimate(sketch_of(value, _SKETCH_BITS)), F.count(value))

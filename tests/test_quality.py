@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakekit.quality import queries, sql, targets
 from lakekit.quality.expectations import expect
 from lakekit.quality.job import REPORTS_TABLE, GatedLoader, QualityGateError, QualityJob
-from lakekit.quality.profile import profile_numeric
+from lakekit.quality.profile import profile_numeric, wide_profile
 from lakekit.quality.registry import LayoutError, compare_layout, require_layout
 from lakekit.quality.suite import Suite
 from lakekit.sources.datasets import read_dataset
@@ -33,6 +33,7 @@ NOON = at("2025-06-01 12:00")
     {
         queries.event_checks: sql.EVENT_CHECKS,
         queries.transaction_checks: sql.TRANSACTION_CHECKS,
+        queries.failing_events: sql.FAILING_EVENTS,
         queries.gated_daily_loads: sql.GATED_DAILY_LOADS,
         queries.layer_freshness: sql.LAYER_FRESHNESS,
         queries.key_completeness: sql.KEY_COMPLETENESS,
@@ -111,6 +112,28 @@ def test_the_gate_fails_only_after_all_checks_have_run_and_been_stored(spark, jo
     assert [check["success"] for check in details] == [True] * 3 + [False] * 3 + [True] * 2
 
 
+def test_the_report_and_the_failing_rows_say_what_failed(spark, job):
+    notes = [("a", "x"), ("a", "y"), (None, "z"), ("b", None)]
+    rows = frame(spark, "id string, note string", notes)
+    suite = [
+        expect("column_values_to_not_be_null", column="id", mostly=0.5),
+        expect("column_values_to_be_unique", column="id"),
+        expect("column_values_to_be_unique", column="note"),
+        expect("column_values_to_be_unique", column="absent"),
+    ]
+    result = job.validate(rows, "notes", suite)
+    stored = [check["result"] for check in json.loads(job.reports.read().first().details)]
+    figures = [(check["failing_rows"], check["failing_share"]) for check in stored]
+    assert figures == [(1, 1 / 4), (2, 2 / 3), (0, 0), (None, None)]
+    expected = [(None, "z", 1, 1, 1 / 4), ("a", "x", 2, 2, 2 / 3), ("a", "y", 2, 2, 2 / 3)]
+    assert_rows(result.failing_rows(rows), expected)
+
+
+def test_the_wide_profile_is_one_row_of_the_same_figures(spark):
+    (profile,) = wide_profile(frame(spark, "n int, x double", [(1, None), (3, 0.5)])).collect()
+    assert (profile.n_mean_value, profile.x_null_count, profile.x_p95) == (2, 1, 0.5)
+
+
 def test_the_monitoring_table_has_the_standard_suite_of_each_table(spark, any_dir):
     def standard_suite(rows):
         ids, times, amounts = ([row.get(c) for row in rows] for c in ("id", "event_time", "amount"))
