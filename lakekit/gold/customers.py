@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.operators.joins import left_join_spreading_nulls
 from lakekit.operators.ranking import Ranking, with_tiles
 
 QUARTILES = 4
@@ -54,7 +55,7 @@ def rfm_scores(sales: DataFrame, snapshot_date: date) -> DataFrame:
 
 def customer_360(sales: DataFrame, customers: DataFrame, snapshot_date: date) -> DataFrame:
     """Every row of `customers` with its RFM figures, which are null for those who never bought."""
-    return customers.join(rfm_scores(sales, snapshot_date), "customer_id", "left")
+    return left_join_spreading_nulls(customers, rfm_scores(sales, snapshot_date), ["customer_id"])
 
 
 def segment_migration(sales: DataFrame, earlier: date, later: date) -> DataFrame:

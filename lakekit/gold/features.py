@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lakekit.columns import IS_CURRENT, VALID_FROM, VALID_TO
 from lakekit.gold import measures
 from lakekit.operators.dedup import latest_per_key
-from lakekit.operators.history import day_blocks, with_version_of_day
+from lakekit.operators.history import current_rows, day_blocks, with_version_of_day
+from lakekit.operators.joins import left_join_spreading_nulls
 
 # The customer tiers, from lowest to highest.
 TIERS = ("basic", "plus", "premium", "business")
@@ -42,9 +43,8 @@ def transaction_features(
         name="buyer",
         blocks=day_blocks(sales, _DAY),
     )
-    joined = orders.join(customer_days, ["customer_id", _DAY], "left").join(
-        _history(orders, "merchant"), ["merchant_id", _DAY], "left"
-    )
+    joined = left_join_spreading_nulls(orders, customer_days, ["customer_id", _DAY])
+    joined = left_join_spreading_nulls(joined, _history(orders, "merchant"), ["merchant_id", _DAY])
 
     amount, buyer = F.col("amount").cast("double"), F.col("buyer")
     tier_level = F.nullif(F.array_position(F.lit(list(TIERS)), buyer["tier"]), F.lit(0))
@@ -78,6 +78,12 @@ def transaction_features(
     return features if labels is None else features.join(labels, "transaction_id", "left")
 
 
+def latest_labels(versions: DataFrame, label: str) -> DataFrame:
+    """One row for each transaction with a current version: its id and its newest `label`."""
+    current = current_rows(versions).select("transaction_id", label, VALID_FROM)
+    return latest_per_key(current, ["transaction_id"], [VALID_FROM]).drop(VALID_FROM)
+
+
 def _tidy(text: Column) -> Column:
     return F.lower(F.trim(text))
 

@@ -13,7 +13,7 @@ from lakekit.functions.times import time_literal, utc_now
 from lakekit.gold.customers import customer_360
 from lakekit.gold.kpis import operational_kpis
 from lakekit.gold.products import product_performance
-from lakekit.gold.revenue import daily_revenue
+from lakekit.gold.revenue import DAY, daily_revenue
 from lakekit.maintenance.layout import merge_fragments
 from lakekit.operators.history import current_rows
 from lakekit.session import (
@@ -35,6 +35,9 @@ GOLD_TABLES = {
     "operational_kpis": ("revenue_30d", "orders_30d"),
 }
 
+# Daily revenue is stored by date, so that a refresh rewrites only the dates that it corrects.
+_PARTITIONS = {"daily_revenue_summary": [DAY]}
+
 # Each task gets enough rows for a file worth opening, so the table need not be written twice.
 _SIZED_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "6m"}
 
@@ -81,11 +84,14 @@ def build_gold(
     }
 
     def build(name: str) -> int:
-        return publish(builders[name](), target.table(name), refreshed_at)
+        partition_by = _PARTITIONS.get(name, ())
+        return publish(builders[name](), target.table(name), refreshed_at, partition_by)
 
-    # Set once for all builds, or the first to finish would take the settings from the others.
+    # Builds that run together share their settings, and those of a partitioned table differ.
+    counts = {name: build(name) for name in _PARTITIONS}
+    others = [name for name in builders if name not in counts]
     with default_settings(target.spark, {**_SIZED_WRITES, **SPLIT_HOT_JOIN_KEYS}):
-        return dict(zip(builders, side_by_side(target.spark, build, builders)))
+        return counts | dict(zip(others, side_by_side(target.spark, build, others)))
 
 
 def control_totals(gold: Warehouse) -> DataFrame:

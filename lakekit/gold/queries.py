@@ -3,14 +3,16 @@
 The datasets are only read. Tables are written to a scratch warehouse, and read back from there.
 """
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.columns import GOLD_UPDATED_AT
+from lakekit.columns import GOLD_UPDATED_AT, VALID_FROM
+from lakekit.fraud.features import LABEL
 from lakekit.functions.times import time_literal
-from lakekit.gold import customers, features, job, kpis, products, refresh, revenue
+from lakekit.gold import customers, dashboards, features, job, kpis, products, refresh, revenue
 from lakekit.operators.history import current_rows
 from lakekit.quality.registry import require_layout
 from lakekit.retail import FIRST_DATE, RUN_TIME, SNAPSHOT_DATE
@@ -132,7 +134,24 @@ def revenue_by_tier_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk signals of every transaction, as they were known on the day of the sale."""
+    """Every transaction's risk signals as known on the day of the sale, and its fraud label."""
     customer_versions = read_dataset(spark, data_dir, "customers_silver")
-    signals = features.transaction_features(_sales(spark, data_dir), customer_versions)
+    labels = features.latest_labels(read_dataset(spark, data_dir, "transactions_features"), LABEL)
+    signals = features.transaction_features(_sales(spark, data_dir), customer_versions, labels)
     return _published(signals, "transaction_signals")
+
+
+def dashboard_after_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    earlier: date = date(2025, 5, 31),
+    later: date = SNAPSHOT_DATE,
+) -> DataFrame:
+    """What plain SQL finds under the published names, after an earlier build has been replaced."""
+    transactions = read_dataset(spark, data_dir, "transactions_silver")
+    customer_versions = read_dataset(spark, data_dir, "customers_silver")
+    known_earlier = transactions.where(F.col(VALID_FROM).cast("date") <= earlier)
+    gold, schema = Warehouse.scratch(spark, "gold"), f"gold_{uuid.uuid4().hex[:12]}"
+    for known, snapshot_date in ((known_earlier, earlier), (transactions, later)):
+        dashboards.publish_gold(known, customer_versions, gold, schema, snapshot_date, RUN_TIME)
+    return dashboards.regional_months(spark, schema)

@@ -219,6 +219,23 @@ SELECT transaction_id, customer_id, merchant_id, transaction_date, channel, amou
        amount::DOUBLE / nullif(credit_amount, 0) AS amount_to_credit,
        (lower(trim(region, ' ')) <> lower(trim(home_region, ' ')))::INT AS away_from_home,
        {_history_signals("customer")}, {_history_signals("merchant")},
-       _valid_from, NULL::TIMESTAMP AS _valid_to, true AS _is_current
+       _valid_from, NULL::TIMESTAMP AS _valid_to, true AS _is_current,
+       (SELECT is_fraud FROM transactions_features labelled
+        WHERE labelled._is_current AND labelled.transaction_id = sale.transaction_id
+        ORDER BY labelled._valid_from DESC LIMIT 1) AS is_fraud
 FROM sale {_VERSION_AT_SALE}
 """
+
+DASHBOARD_AFTER_REBUILD = f"""
+WITH regions AS (
+    SELECT {_MONTH} AS year_month, region, sum(amount) AS revenue,
+           count(transaction_id) AS order_count
+    FROM {_SALES} GROUP BY ALL
+)
+SELECT *, sum(revenue) OVER (PARTITION BY year_month) AS month_revenue,
+       (SELECT count(*) FROM customers_silver customer
+        WHERE _is_current AND customer.region IS NOT DISTINCT FROM regions.region)
+           AS region_customers,
+       '2025-06-30' AS snapshot_date, 2::BIGINT AS quality_runs
+FROM regions
+"""

@@ -93,7 +93,7 @@ def _exchanged(
 def _write_groups(
     table: VersionedTable, content: Content, groups: list[list[Folder]], target_bytes: int
 ) -> Content:
-    """Write each partition's leaves as full files, with a shuffle only where the layout needs one."""
+    """Write each partition's leaves as full files, shuffled only where the layout needs it."""
     spark = table.spark
     files = [ceil(sum(leaf.size for leaf in group) / target_bytes) for group in groups]
     rows = content.read(spark, list(chain(*groups)), with_file=True)
@@ -110,8 +110,9 @@ def _write_groups(
         places = summary_frame(spark, shares, "_leaf string, _first int, _files int")
         file = (F.col("_first") + F.col("_turn") % F.col("_files")).cast("int")
         marks = {"_leaf": folder_of(DATA_FILE), "_turn": F.monotonically_increasing_id()}
-        dealt = rows.withColumns(marks).join(places, "_leaf", "left").repartitionById(sum(files), file)
-        return table.write_files(dealt.drop(DATA_FILE, *marks, *places.columns), content.partition_by)
+        placed = rows.withColumns(marks).join(places, "_leaf", "left")
+        dealt = placed.repartitionById(sum(files), file).drop(DATA_FILE, *marks, *places.columns)
+        return table.write_files(dealt, content.partition_by)
 
     # The scan fills its tasks by bytes alone, so that a mix of sizes still gives even files.
     by_bytes = {
@@ -171,7 +172,7 @@ def cluster(
 
 
 def _lookup_keys(content: Content) -> list[Column]:
-    """The keys of the rows that can still change; null for closed versions in files of their own."""
+    """The keys of the rows that can still change; null for closed versions kept apart."""
     keys = [named(name) for name in content.sort_by]
     if IS_CURRENT not in content.partition_by:
         return keys

@@ -72,7 +72,8 @@ def vacuum(
 
 def _unneeded_files(table: VersionedTable, first_kept: int) -> DataFrame:
     """The table's files in no folder that one of its kept versions, or of its clones', names."""
-    kept = [(table, first_kept), *((other, other.first_readable()) for other in shallow_clones(table))]
+    kept = [(table, first_kept)]
+    kept += [(other, other.first_readable()) for other in shallow_clones(table)]
     histories = (each.versions().where(F.col("version") >= first) for each, first in kept)
     needed = reduce(DataFrame.union, histories).select(F.explode("folders.path")).distinct()
     return (

@@ -59,9 +59,9 @@ def partition_stats(table: VersionedTable, number: int | None = None) -> DataFra
     def value(place: int, name: str) -> Column:
         escaped = F.substring_index(F.split("partition", "/")[place], "=", -1)
         text = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        return F.nullif(text, F.lit(_NULL_PARTITION)).cast(content.schema[name].dataType).alias(name)
+        return F.nullif(text, F.lit(_NULL_PARTITION)).cast(content.schema[name].dataType)
 
-    values = [value(place, name) for place, name in enumerate(content.partition_by)]
+    values = [value(place, name).alias(name) for place, name in enumerate(content.partition_by)]
     return _partition_sizes(table, content).select(*values, "num_files", "size_in_bytes")
 
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,3 +85,11 @@ class KeySet:
 
     def _joined(self, table: DataFrame, how: str) -> DataFrame:
         return table.join(self.keys, self.keys.columns, how).select(*map(named, table.columns))
+
+
+def left_join_spreading_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that deals out the rows with a null key, which match nothing but hash alike."""
+    incomplete = reduce(or_, (named(key).isNull() for key in keys))
+    lane = F.when(incomplete, F.spark_partition_id()).otherwise(0)
+    left, right = (side.withColumn("_lane", lane) for side in (rows, other))
+    return left.join(right, [*keys, "_lane"], "left").drop("_lane")

@@ -14,14 +14,14 @@ def publish_by_name(table: VersionedTable, schema: str, name: str | None = None)
     every change, and before the version that the view shows expires.
     """
     content = _as_one_write(table)
-    columns = ", ".join(
-        f"CAST({quoted(field.name) if content.folders else 'NULL'} AS {field.dataType.simpleString()})"
-        f" AS {quoted(field.name)}"
-        for field in content.schema
-    )
-    source = "WHERE false"
+    values, source = ["NULL"] * len(content.schema), "WHERE false"
     if content.folders:
+        values = list(map(quoted, content.schema.names))
         source = f"FROM parquet.{quoted(without_globbing(content.folders[0].path))}"
+    columns = ", ".join(
+        f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        for value, field in zip(values, content.schema)
+    )
     view = f"{quoted(schema)}.{quoted(name or table.name)}"
     table.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
     table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} {source}")

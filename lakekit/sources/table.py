@@ -1,8 +1,8 @@
 """Parquet tables whose writes become visible all at once, and whose older versions stay readable.
 
 Spark writes each change into a new snapshot folder under `<location>/data`. A row in the Parquet
-table `<location>/_control/history` then names the folders of the new version. A job that dies before
-that row exists has changed nothing that a reader can see. A table has one writer at a time.
+table `<location>/_control/history` then names the folders of the new version. A job that dies
+before that row exists has changed nothing that a reader can see. A table has one writer at a time.
 """
 
 import uuid
@@ -221,7 +221,8 @@ class VersionedTable:
         example, *totals = list_files(self.spark, [Folder(base, found)]).agg(*facts).first()
         names = example.removeprefix(base).split("/")[:-1]
         partition_by = tuple(name.partition("=")[0] for name in names if "=" in name)
-        content = Content(rows.schema, partition_by, (), rows.count(), (Folder(base, found, *totals),))
+        folders = (Folder(base, found, *totals),)
+        content = Content(rows.schema, partition_by, row_count=rows.count(), folders=folders)
         return self.commit(
             self.latest(),
             content,

@@ -32,7 +32,8 @@ HISTORY_SCHEMA = """
         base: string, path: string, size: bigint, file_count: bigint, before_millis: bigint>>
 """
 _LISTING_SCHEMA = """
-    base string, folder string, path string, size bigint, written_millis bigint, before_millis bigint
+    base string, folder string, path string, size bigint, written_millis bigint,
+    before_millis bigint
 """
 
 
@@ -46,7 +47,8 @@ class Batch(NamedTuple):
 class Folder(NamedTuple):
     """The Parquet files at or under `path`. Partition folders begin below `base`.
 
-    With `before_millis`, only files count that were written before that time of the storage's clock.
+    With `before_millis`, only files count that were written before that time of the storage's
+    clock.
     """
 
     base: str
@@ -69,7 +71,8 @@ def list_files(spark: SparkSession, folders: Iterable[Folder]) -> DataFrame:
         # An adopted single file is a leaf by itself.
         leaf = F.when(F.col("path") == paths[0], paths[0]).otherwise(folder_of("path"))
         facts = "path", "length", F.unix_millis("modificationTime"), F.lit(before_millis)
-        listings.append(_load(spark, reader, paths, before_millis).select(F.lit(base), leaf, *facts))
+        files = _load(spark, reader, paths, before_millis)
+        listings.append(files.select(F.lit(base), leaf, *facts))
     return reduce(DataFrame.union, listings).coalesce(spark.sparkContext.defaultParallelism)
 
 

@@ -41,6 +41,7 @@ NOON = at("2025-06-30 12:00")
         queries.segment_migration: sql.SEGMENT_MIGRATION,
         queries.revenue_by_tier_at_sale: sql.REVENUE_BY_TIER_AT_SALE,
         queries.feature_table: sql.FEATURE_TABLE,
+        queries.dashboard_after_rebuild: sql.DASHBOARD_AFTER_REBUILD,
     }
 )
 def test_queries_return_what_their_sql_states(spark, any_dir, query, statement):
