@@ -56,13 +56,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
-    path = tokenizer_path(BPE_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, path), path).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(docs, tokenizer_path(BPE_TOKENIZER), ["n_tokens", "ids", "decoded"])
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,6 +28,10 @@ from lakekit.session import spread
 
 LEAF_CHARACTERS = 16_384
 
+# What `encode` can return for a text. `packed` is the ids as training loaders read them:
+# little-endian unsigned 32-bit integers in a row. `decoded` is what `decode` makes of the ids.
+OUTPUT_TYPES = {"n_tokens": "bigint", "ids": "array<int>", "packed": "binary", "decoded": "string"}
+
 # Wider than any special token, so that one which a cut has torn is seen whole.
 _FIRST_WINDOW = 64
 _AGREEING_TOKENS = 4
@@ -87,6 +91,16 @@ class Codec:
         tokens = self._tokens.take(ids.flatten())
         return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=ids.is_null()), " ")
 
+    def outputs(self, ids: Sequence[np.ndarray], names: Sequence[str]) -> Columns:
+        """Some of the `OUTPUT_TYPES`, for texts with these ids."""
+        makers = {
+            "n_tokens": lambda: [len(own) for own in ids],
+            "ids": lambda: _lists(ids),
+            "packed": lambda: [own.astype("<u4").tobytes() for own in ids],
+            "decoded": lambda: self.decode(_lists(ids)),
+        }
+        return {name: makers[name]() for name in names}
+
     @cached_property
     def _tokens(self) -> pa.Array:
         numbers = range(max(self._tokenizer.get_vocab().values()) + 1)
@@ -117,28 +131,33 @@ class Codec:
 
 
 def encode(
-    documents: DataFrame, tokenizer_path: str, leaf_characters: int = LEAF_CHARACTERS
+    documents: DataFrame,
+    tokenizer_path: str,
+    outputs: Sequence[str] = ("ids",),
+    leaf_characters: int = LEAF_CHARACTERS,
 ) -> DataFrame:
-    """`doc_id` and the token `ids` of the whole text, for each row.
+    """`doc_id` and the `outputs` of the whole text, by default its token ids, for each row.
 
     The ids are those that the tokenizer gives the text in one piece, without added special
     tokens, truncation or padding. Its file is read where the job is submitted, and broadcast.
     A null or empty text has no ids. Ids of documents may be null or repeated.
+
+    All outputs are made by the worker that encodes; a later `decode` would need one of its own.
     """
     definition = _definition(documents.sparkSession, tokenizer_path)
     texts = keyed_texts(spread(documents))
     is_long = F.length("text") > leaf_characters
 
-    def with_ids(batch: pa.RecordBatch) -> Columns:
-        ids = _codec(definition.value).encode(utf8(batch["text"]))
-        return {**dict(zip(batch.column_names, batch.columns)), "ids": _lists(ids)}
+    def encoded(names: Sequence[str], batch: pa.RecordBatch) -> Columns:
+        codec, given = _codec(definition.value), dict(zip(batch.column_names, batch.columns))
+        return given | codec.outputs(codec.encode(utf8(batch["text"])), names)
 
     def concatenated(leaves: pa.Table) -> Columns:
-        leaves = leaves.sort_by("number")
+        codec, leaves = _codec(definition.value), leaves.sort_by("number")
         ids = (own.values.to_numpy() for own in leaves["ids"])
-        parts = list(map(Encoded, leaves["text"].to_pylist(), ids))
-        whole = _lists([_codec(definition.value).concatenate(parts).ids])
-        return {"key": leaves["key"][:1], "copies": leaves["copies"][:1], "ids": whole}
+        whole = codec.concatenate(list(map(Encoded, leaves["text"].to_pylist(), ids)))
+        given = {"key": leaves["key"][:1], "copies": leaves["copies"][:1]}
+        return given | codec.outputs([whole.ids], outputs)
 
     cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{leaf_characters}}}+\p{{M}}*+"), 0)
     # Counting the copies of repeated rows also deals a text's leaves out to different tasks.
@@ -148,12 +167,12 @@ def encode(
         .groupBy("key", "number", "text")
         .agg(F.count("*").alias("copies"))
     )
-    schema = f"{KEY_FIELD}, ids array<int>"
-    encoded_leaves = map_batches(leaves, with_ids, _LEAVES)
+    schema = ", ".join([KEY_FIELD, *(f"{name} {OUTPUT_TYPES[name]}" for name in outputs)])
+    encoded_leaves = map_batches(leaves, partial(encoded, ["ids"]), _LEAVES)
     long = map_groups(encoded_leaves, ["key"], concatenated, f"{schema}, copies bigint")
     each_copy = long.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    short = map_batches(texts.where(~is_long), with_ids, schema)
-    return short.select("key.doc_id", "ids").union(each_copy.select("key.doc_id", "ids"))
+    short = map_batches(texts.where(~is_long), partial(encoded, outputs), schema)
+    return short.select("key.doc_id", *outputs).union(each_copy.select("key.doc_id", *outputs))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -172,19 +191,6 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decoded("ids"))
 
 
-def packed(ids: Column) -> Column:
-    """Token ids as training loaders read them: little-endian unsigned 32-bit integers in a row."""
-
-    @F.arrow_udf("binary")
-    def little_endian(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().astype("<u4")
-        bounds = offsets(lists.value_lengths().fill_null(0))
-        rows = [values[first:end].tobytes() for first, end in pairwise(bounds)]
-        return pc.if_else(lists.is_valid(), pa.array(rows, pa.binary()), None)
-
-    return little_endian(ids)
-
-
 def _definition(spark: SparkSession, tokenizer_path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 

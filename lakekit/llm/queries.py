@@ -144,11 +144,11 @@ def token_digests(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     path = tokenizer_path(BPE_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(read_dataset(spark, data_dir, "documents"), path)
-    return bpe.decode(encoded, path).select(
+    documents = read_dataset(spark, data_dir, "documents")
+    return bpe.encode(documents, path, ["n_tokens", "packed", "decoded"]).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed(F.col("ids")), 256).alias("ids_sha256"),
+        "n_tokens",
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -89,9 +90,12 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 class Memo:
-    """Remembers the results of a function over many words, and starts afresh when it is full."""
+    """Remembers the results of a function over many words.
 
-    def __init__(self, compute: Callable[[list], Iterable], capacity: int = 600_000):
+    When it is full, it keeps the half that came first, where the frequent words are.
+    """
+
+    def __init__(self, compute: Callable[[list], Iterable], capacity: int = 300_000):
         self._compute = compute
         self._capacity = capacity
         self._known: dict = {}
@@ -99,7 +103,7 @@ class Memo:
     def __call__(self, words: Sequence[Hashable]) -> list:
         """The result for each word; those not seen before are computed in one call."""
         if len(self._known) > self._capacity:
-            self._known.clear()
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
         if new := list(set(words).difference(self._known)):
             self._known.update(zip(new, self._compute(new), strict=True))
         return list(map(self._known.__getitem__, words))

@@ -39,10 +39,10 @@ def test_odd_rows_get_the_ids_and_the_decoded_text_of_the_tokenizer(spark):
     path = queries.tokenizer_path(WORD_TOKENIZER)
     tokenizer = Tokenizer.from_file(path)
     rows = [*odd_rows(), (1, "a" + "\u0316" * 900 + "\u0301"), (2, "😀a" * 900)]
-    encoded = bpe.encode(documents(spark, rows), path, leaf_characters=301)
+    encoded = bpe.encode(documents(spark, rows), path, ["ids", "decoded"], leaf_characters=301)
     ids = [(doc_id, whole_ids(tokenizer, text)) for doc_id, text in rows]
     expected = [(*row, tokenizer.decode(row[1], skip_special_tokens=False)) for row in ids]
-    assert_rows(bpe.decode(encoded, path), expected)
+    assert_rows(encoded, expected)
 
 
 def test_a_byte_level_tokenizer_gives_every_text_back(spark):
@@ -55,10 +55,7 @@ def test_no_documents_and_null_ids(spark):
     path = queries.tokenizer_path(WORD_TOKENIZER)
     assert bpe.encode(documents(spark, []), path).count() == 0
     lists = frame(spark, "ids array<int>", [(None,), ([],), ([49407],)])
-    assert_rows(
-        bpe.decode(lists, path).select("decoded", bpe.packed(lists["ids"])),
-        [(None, None), ("", b""), ("<|endoftext|>", b"\xff\xc0\x00\x00")],
-    )
+    assert_rows(bpe.decode(lists, path), [(None, None), ([], ""), ([49407], "<|endoftext|>")])
 
 
 def test_the_query_digests_ids_and_decoded_texts(spark, data_dir):

@@ -32,15 +32,12 @@ def test_runs_of_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes)))
 
 
-def test_a_memo_computes_each_word_once_until_it_is_full():
+def test_a_full_memo_forgets_the_words_that_came_last():
     asked = []
     memo = Memo(lambda words: asked.extend(words) or map(len, words), capacity=2)
-    assert [memo(words) for words in (["a", "bb", "a"], ["bb", "ccc"], ["a"])] == [
-        [1, 2, 1],
-        [2, 3],
-        [1],
-    ]
-    assert sorted(asked) == ["a", "a", "bb", "ccc"]
+    for words in (["a", "a"], ["a", "bb"], ["bb", "ccc"], ["a", "bb"]):
+        assert memo(words) == [len(word) for word in words]
+    assert asked == ["a", "bb", "ccc", "bb"]
 
 
 def test_the_optimiser_solves_a_least_squares_problem():
