@@ -5,10 +5,10 @@ from argparse import Namespace
 from lakekit.cli.command import MODEL_VERSION, SILVER_TABLES, argument, command, print_record
 from lakekit.fraud.features import LABEL
 from lakekit.fraud.job import train
-from lakekit.fraud.model import MIN_IMPROVEMENT
+from lakekit.fraud.model import MAX_FIT_ROWS
 from lakekit.fraud.search import DEFAULT_TRIALS
 from lakekit.fraud.tracking import ModelStore
-from lakekit.gold.features import transaction_features
+from lakekit.gold.features import latest_labels, transaction_features
 from lakekit.gold.job import publish
 from lakekit.operators.history import current_rows
 from lakekit.sources.warehouse import Warehouse
@@ -18,12 +18,13 @@ from lakekit.sources.warehouse import Warehouse
     "features",
     argument("target"),
     *SILVER_TABLES,
-    argument("--labels", help="a table with one row of labels per transaction_id"),
+    argument("--labels", help="a table of versions that has a label for some transactions"),
+    argument("--label", default=LABEL),
 )
 def _features(warehouse: Warehouse, options: Namespace) -> None:
     """Build a table of risk signals per transaction."""
     sales = current_rows(warehouse.read(options.transactions))
-    labels = warehouse.read(options.labels) if options.labels else None
+    labels = options.labels and latest_labels(warehouse.read(options.labels), options.label)
     signals = transaction_features(sales, warehouse.read(options.customers), labels)
     publish(signals, warehouse.table(options.target))
 
@@ -34,12 +35,7 @@ def _features(warehouse: Warehouse, options: Namespace) -> None:
     argument("--label", default=LABEL),
     argument("--features", nargs="+", help="default: the numeric columns that are no ids"),
     argument("--trials", type=int, default=DEFAULT_TRIALS),
-    argument(
-        "--min-improvement",
-        type=float,
-        default=MIN_IMPROVEMENT,
-        help="the share of the validation loss that a further tree has to save",
-    ),
+    argument("--max-rows", type=int, default=MAX_FIT_ROWS, help="the most labelled rows to fit"),
 )
 def _train(warehouse: Warehouse, options: Namespace) -> None:
     """Search parameters, then fit, evaluate, log and save the fraud model."""
@@ -51,7 +47,7 @@ def _train(warehouse: Warehouse, options: Namespace) -> None:
         label=options.label,
         trials=options.trials,
         features=options.features,
-        min_improvement=options.min_improvement,
+        max_rows=options.max_rows,
     )
     print_record({"run_id": run.run_id, "model_version": run.model_version, **run.metrics})
 

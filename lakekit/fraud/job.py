@@ -19,7 +19,7 @@ from lakekit.fraud.features import (
     stratified_split,
 )
 from lakekit.fraud.metrics import METRICS, class_report, evaluate
-from lakekit.fraud.model import MIN_IMPROVEMENT, SCORE, FraudModel, Trainer
+from lakekit.fraud.model import MAX_FIT_ROWS, SCORE, FraudModel, Trainer
 from lakekit.fraud.search import DEFAULT_TRIALS, best_trial, search
 from lakekit.fraud.tracking import MODEL_NAME, ModelStore, Run, log_run
 from lakekit.session import cached
@@ -48,17 +48,18 @@ def train(
     features: Sequence[str] | None = None,
     key: Sequence[str] = ROW_KEY,
     model_name: str | None = MODEL_NAME,
-    min_improvement: float = MIN_IMPROVEMENT,
+    max_rows: int = MAX_FIT_ROWS,
 ) -> TrainingResult:
     """Train on the feature table called `data_source`, and keep the outcome in `warehouse`.
 
     A fifth of each label is held out and used for nothing but the final metrics. The best trial's
-    setting is fitted again on all other rows, validation rows included, with the number of trees
-    that early stopping found. With `model_name` None, the run is logged but no model is saved.
+    setting is fitted again on the other rows, validation rows included, with the number of trees
+    that early stopping found. At most `max_rows` rows are fitted; all are scored and evaluated.
+    With `model_name` None, or without labelled rows, the run is logged but no model is saved.
     """
     features = features or feature_columns(table.schema, label)
     rows = stratified_split(labelled_rows(table, label), label, key)
-    trainer = Trainer(side(rows, TRAIN), features, label, key[0], min_improvement=min_improvement)
+    trainer = Trainer(side(rows, TRAIN), features, label, key, max_rows=max_rows)
     tried = search(warehouse.spark, trainer, trials)
     best = best_trial(tried)
     model = trainer.fit(replace(best.params, n_estimators=best.tree_count), stop_early=False)
@@ -73,7 +74,8 @@ def train(
     }
     run = Run(asdict(best.params), metrics, model.importances(), tags)
     log_run(warehouse, run, tried)
-    version = ModelStore(warehouse, model_name).save(model, run.run_id) if model_name else None
+    worth_saving = model_name and trainer.row_count
+    version = ModelStore(warehouse, model_name).save(model, run.run_id) if worth_saving else None
     log.info("%s finished with %s", run.run_id, metrics)
     return TrainingResult(run.run_id, metrics, model, version, scored)
 

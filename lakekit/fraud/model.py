@@ -1,4 +1,4 @@
-"""Gradient-boosted trees with log loss, fitted by Spark ML over all training rows."""
+"""Gradient-boosted trees with log loss, fitted by Spark ML."""
 
 import math
 from collections.abc import Sequence
@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.columns import named
-from lakekit.fraud.features import LABEL, ROW_KEY, SEED, Scaler, in_hash_share
+from lakekit.fraud.features import LABEL, ROW_KEY, SEED, Scaler, in_hash_share, stratified_sample
 from lakekit.session import checkpointed
 
 SCORE = "score"
@@ -18,14 +18,13 @@ PREDICTION = "prediction"
 THRESHOLD = 0.5
 VALIDATION_SHARE = 0.2
 
-# Fitting stops at the first tree that lowers the validation loss by less than this share. Every
-# level of every tree is a pass over the data, so trees that gain next to nothing are dear.
-MIN_IMPROVEMENT = 0.005
+# Every level of every tree is a pass over the labelled rows, so no more than these are fitted.
+MAX_FIT_ROWS = 1_000_000
 
 # A split that gains less than this has found only floating-point error.
 _NOISE_GAIN = 1e-12
 
-_FEWEST_PER_TASK, _MOST_PER_TASK = 25_000, 1_000_000
+_ROWS_PER_TASK = 10_000
 
 _VECTOR, _LABEL, _HELD_OUT = "_vector", "_label", "_held_out"
 
@@ -60,6 +59,13 @@ def _vector(scaler: Scaler) -> Column:
     return vector.alias(_VECTOR, metadata={"ml_attr": {"num_attrs": len(scaler.features)}})
 
 
+def _one_of_each_label(spark: SparkSession, features: int) -> DataFrame:
+    """Two examples that cancel out, since Spark ML refuses to fit none."""
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), features))
+    rows = spark.range(2).select(zeros, F.col("id").cast("int"), F.lit(False), "id")
+    return rows.toDF(_VECTOR, _LABEL, _HELD_OUT, "_place")
+
+
 def _scored(trees: GBTClassificationModel, vectors: DataFrame) -> DataFrame:
     score = vector_to_array(F.col(trees.getProbabilityCol()))[1]
     kept = [named(name) for name in vectors.columns if name not in (_VECTOR, SCORE)]
@@ -93,7 +99,10 @@ class FraudModel:
 class Trainer:
     """Training rows, scaled and divided once into fitting and validation rows, for many fits.
 
-    The division goes by `id_column`, so that no transaction is on both sides.
+    The division goes by the first column of `key`, so that no transaction is on both sides. Of more
+    than `max_rows` rows, so many are drawn by a seeded hash within each label; the scaling is
+    learnt from all. A model depends on the rows and the seed alone, not on their order or on the
+    cluster. Without rows, a model knows nothing and gives every row the score 0.5.
     """
 
     def __init__(
@@ -101,33 +110,36 @@ class Trainer:
         rows: DataFrame,
         features: Sequence[str],
         label: str = LABEL,
-        id_column: str = ROW_KEY[0],
+        key: Sequence[str] = ROW_KEY,
         seed: int = SEED,
-        min_improvement: float = MIN_IMPROVEMENT,
+        max_rows: int = MAX_FIT_ROWS,
     ):
         self.seed = seed
-        self.min_improvement = min_improvement
-        self.scaler = Scaler.fit(rows, features)
-        held_out = in_hash_share(id_column, VALIDATION_SHARE, f"validation:{seed}")
-        examples = rows.select(
+        self.scaler = Scaler.fit(rows, features).rounded()
+        held_out = in_hash_share(key[0], VALIDATION_SHARE, f"validation:{seed}")
+        examples = stratified_sample(rows, max_rows, label, key, f"sample:{seed}").select(
             _vector(self.scaler),
             named(label).cast("int").alias(_LABEL),
             held_out.eqNullSafe(True).alias(_HELD_OUT),
+            F.xxhash64(*map(named, (*key, label, *features))).alias("_place"),
         )
         self.row_count, self._held_out_count, self._fraud_rate = examples.agg(
-            F.count(F.lit(1)), F.count_if(_HELD_OUT), F.avg(_LABEL)
+            F.count(F.lit(1)), F.count_if(_HELD_OUT), F.zeroifnull(F.avg(_LABEL))
         ).first()
         if self.row_count == 0:
-            raise ValueError("there are no labelled rows to train on")
-        # Hundreds of passes follow, so the rows are evened out once, however the files cut them.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        rows_per_task = min(max(self.row_count / cores, _FEWEST_PER_TASK), _MOST_PER_TASK)
-        tasks = max(round(self.row_count / rows_per_task), 1)
-        self._examples = checkpointed(examples.repartition(tasks))
+            examples = _one_of_each_label(rows.sparkSession, len(features))
+        # Spark ML draws its subsamples task by task, so the rows' own hashes decide where they lie.
+        tasks = max(math.ceil(self.row_count / _ROWS_PER_TASK), 1)
+        placed = examples.repartition(tasks, "_place").sortWithinPartitions("_place")
+        self._examples = checkpointed(placed.drop("_place"))
 
     def fit(self, params: TreeParams = TreeParams(), stop_early: bool = True) -> FraudModel:
-        """Fit until the validation rows stop improving; or, without `stop_early`, on all rows."""
+        """Fit until a tree raises the validation loss; or, without `stop_early`, on all rows."""
         row_weight = self._fraud_rate * (1 - self._fraud_rate) or 1
+        leaf_rows = max(1, math.ceil(params.min_child_weight / row_weight))
+        if self._fraud_rate in (0, 1) or self.row_count < 2 * leaf_rows:
+            # No tree can split, so one leaf says all that there is to learn.
+            params = TreeParams(n_estimators=1)
         classifier = GBTClassifier(
             featuresCol=_VECTOR,
             labelCol=_LABEL,
@@ -138,9 +150,9 @@ class Trainer:
             stepSize=params.learning_rate,
             subsamplingRate=params.subsample,
             featureSubsetStrategy=str(float(params.colsample)),
-            minInstancesPerNode=max(1, math.ceil(params.min_child_weight / row_weight)),
+            minInstancesPerNode=leaf_rows,
             minInfoGain=_NOISE_GAIN,
-            validationTol=self.min_improvement,
+            validationTol=0.0,
             seed=self.seed,
         )
         classifier.setRawPredictionCol("").setProbabilityCol("_probability")

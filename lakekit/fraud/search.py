@@ -81,20 +81,22 @@ def search(
 ) -> list[Trial]:
     """Fit and evaluate `trials` settings, numbered from 1.
 
-    Each trial is a distributed fit over all rows. `at_once` of them run together; by default, as
-    many as the cluster has room for.
+    Each trial is a distributed fit. `at_once` of them run together; by default, as many as the
+    cluster has room for. Those with a low learning rate grow the most trees, and so start first.
     """
     if trials < 1:
         raise ValueError("a search needs at least one trial")
     settings = dict(enumerate(draw_settings(trials, trainer.seed), start=1))
-    room = _ROWS_PER_CORE * spark.sparkContext.defaultParallelism // trainer.row_count
+    room = _ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(trainer.row_count, 1)
     at_once = at_once or min(max(room, _FEWEST_AT_ONCE), _MOST_AT_ONCE)
 
     def fit(number: int) -> tuple[int, DataFrame]:
         model = trainer.fit(settings[number])
         return model.tree_count, trainer.validation_scores(model).withColumn("trial", F.lit(number))
 
-    tree_counts, scores = zip(*side_by_side(spark, fit, settings, at_once))
+    slowest_first = sorted(settings, key=lambda number: settings[number].learning_rate)
+    fits = dict(zip(slowest_first, side_by_side(spark, fit, slowest_first, at_once)))
+    tree_counts, scores = zip(*map(fits.get, settings))
     metrics = evaluate(checkpointed(reduce(DataFrame.union, scores)), by="trial")
     return [
         Trial(number, params, tree_count, metrics.get(number, dict.fromkeys(METRICS)))

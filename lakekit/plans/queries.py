@@ -6,6 +6,7 @@ The datasets are only read. Tables are written to a scratch warehouse, and read
 from pyspark.sql import DataFrame, SparkSession
 
 from lakekit.columns import GOLD_UPDATED_AT
+from lakekit.fraud.search import DEFAULT_TRIALS
 from lakekit.plans.landing import EventFlow, reconcile
 from lakekit.plans.nightly import INPUT_TABLES, NightlyRun
 from lakekit.retail import RUN_TIME
@@ -27,8 +28,8 @@ def retail_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def nightly_outcomes(spark: SparkSession, data_dir: str, trials: int = 4) -> DataFrame:
-    """The status and row count of each stage of one whole night, with a short parameter search."""
+def nightly_outcomes(spark: SparkSession, data_dir: str, trials: int = DEFAULT_TRIALS) -> DataFrame:
+    """The status and row count of each stage of one whole night."""
     night = NightlyRun(event_feed(data_dir), retail_warehouse(spark, data_dir), RUN_TIME, trials)
     night.start()
     return night.outcomes().select("stage", "status", "row_count")

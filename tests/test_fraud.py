@@ -15,6 +15,7 @@ from lakekit.fraud.job import train
 from lakekit.fraud.model import Trainer, TreeParams
 from lakekit.fraud.search import SEARCH_SPACE, OneOf, Trial, best_trial, draw_settings
 from lakekit.fraud.tracking import RUNS_TABLE, ModelStore
+from lakekit.gold.queries import feature_table
 from lakekit.sources.datasets import read_dataset
 from tests.support import (
     assert_matches_sql,
@@ -103,7 +104,7 @@ def test_weighted_metrics_agree_with_spark_ml(spark):
 def test_the_model_ranks_held_out_fraud_above_the_rest(spark, enough_fraud):
     rows = queries.held_out_scores(spark, enough_fraud).collect()
     assert pairwise_auc((row.is_fraud, row.score) for row in rows) >= 0.75
-    assert all(row.prediction == (row.score > 0.5) and 1 < row.tree_count <= 100 for row in rows)
+    assert all(row.prediction == (row.score > 0.5) and 20 < row.tree_count <= 100 for row in rows)
 
 
 def test_a_loaded_model_scores_every_current_row(spark, enough_fraud):
@@ -181,5 +182,41 @@ def test_rows_of_one_label_give_a_model_that_never_splits(spark):
     model = Trainer(rows, ["risk", "noise"]).fit(TreeParams(n_estimators=2))
     assert model.importances() == {"noise": 0, "risk": 0}
     assert_rows(model.score(rows).select("prediction").distinct(), [(0,)])
-    with pytest.raises(ValueError, match="no labelled rows"):
-        Trainer(rows.where("is_fraud = 1"), ["risk"])
+
+
+def test_without_labelled_rows_nothing_is_learnt_or_saved(spark, warehouse):
+    rows = labelled_signals(spark, 50).withColumn("is_fraud", F.lit(None).cast("int"))
+    result = train(rows, warehouse, "undecided", trials=2)
+    assert result.scored.isEmpty() and result.model_version is None
+    assert_rows(result.model.score(rows).select("score", "prediction").distinct(), [(0.5, 0)])
+
+
+def test_a_model_does_not_depend_on_the_cores_or_on_the_order_of_the_rows(spark, monkeypatch):
+    def scores(rows, cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        params = TreeParams(n_estimators=3, max_depth=3, subsample=0.6)
+        trainer = Trainer(rows, ["risk", "noise"], max_rows=21_000)
+        assert trainer.row_count == 21_000
+        return trainer.fit(params).score(rows.where("transaction_id < 500"))
+
+    rows = labelled_signals(spark, 30_000)
+    assert_rows(scores(rows, 1), scores(rows.repartition(7), 64))
+
+
+def test_a_low_learning_rate_keeps_dozens_of_trees(spark):
+    trainer = Trainer(labelled_signals(spark, 1500), ["risk", "noise"])
+    assert trainer.fit(TreeParams(n_estimators=40, max_depth=2, learning_rate=0.01)).tree_count > 24
+
+
+def test_the_job_with_its_default_search_ranks_fraud_and_scores_every_row(spark, enough_fraud):
+    scored = queries.trained_model_scores(spark, enough_fraud).collect()
+    assert len(scored) == queries.training_rows(spark, enough_fraud).count()
+    assert pairwise_auc((row.is_fraud, row.score) for row in scored if row.split == "test") >= 0.75
+
+
+def test_a_model_trains_on_the_gold_feature_table_and_scores_it(spark, data_dir, warehouse):
+    table = feature_table(spark, data_dir)
+    result = train(table, warehouse, "transaction_signals", trials=1)
+    assert 0 < result.scored.count() == table.where("is_fraud IS NOT NULL").count()
+    scored = result.model.score(table).where("score BETWEEN 0 AND 1")
+    assert scored.count() == table.select("transaction_id").distinct().count()

@@ -5,7 +5,7 @@ from collections import Counter
 from lakekit.plans import queries, sql
 from lakekit.plans.landing import EventFlow
 from lakekit.plans.nightly import STAGES
-from lakekit.plans.stages import run_stages
+from lakekit.plans.stages import OUTCOME_SCHEMA, run_stages
 from lakekit.quality.job import QualityGateError
 from lakekit.quality.suite import SuiteResult
 from lakekit.sources.feeds import LineFiles
@@ -18,13 +18,17 @@ NIGHT = at("2025-07-01 02:00")
     {
         queries.landed_event_revenue: sql.LANDED_EVENT_REVENUE,
         queries.landed_line_accounts: sql.LANDED_LINE_ACCOUNTS,
-        queries.nightly_outcomes: sql.NIGHTLY_OUTCOMES,
     }
 )
 def test_queries_return_what_their_sql_states(spark, any_dir, query, statement):
     assert_matches_sql(query(spark, any_dir), statement, any_dir)
 
 
+def test_a_night_with_a_short_search_has_the_outcomes_that_its_sql_states(spark, any_dir):
+    outcomes = queries.nightly_outcomes(spark, any_dir, trials=4)
+    assert_matches_sql(outcomes, sql.NIGHTLY_OUTCOMES, any_dir)
+
+
 def test_a_rerun_doubles_nothing_and_takes_what_has_landed_since(warehouse, tmp_path):
     def run():
         flow = EventFlow(LineFiles(str(tmp_path / "landing")), warehouse, NIGHT)
@@ -53,7 +57,7 @@ def test_a_repair_runs_only_what_has_not_succeeded(warehouse):
         return 7
 
     def start():
-        outcomes = run_stages(STAGES, run, warehouse.ledger("night"))
+        outcomes = run_stages(STAGES, run, warehouse.records("night", OUTCOME_SCHEMA))
         return [(outcome.status, outcome.attempts, outcome.row_count) for outcome in outcomes]
 
     fine, reused, skipped = ("succeeded", 1, 7), ("reused", 0, 7), ("skipped", 0, None)
