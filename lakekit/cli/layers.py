@@ -6,7 +6,10 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from lakekit.bronze.job import ingest
+from lakekit.bronze.replay import replay_quarantine
 from lakekit.cli.command import (
     RULES,
     SILVER_TABLES,
@@ -23,6 +26,7 @@ from lakekit.cli.command import (
 from lakekit.columns import INGESTED_AT, INGESTION_ORDER
 from lakekit.fraud.search import DEFAULT_TRIALS
 from lakekit.functions.parsing import STANDARD_TIME_FORMAT
+from lakekit.gold.dashboards import publish_gold
 from lakekit.gold.job import build_gold, control_totals
 from lakekit.operators.cleanse import standardize_types
 from lakekit.operators.history import current_rows
@@ -45,6 +49,7 @@ from lakekit.sources.warehouse import Warehouse
     argument("--schema", help="declared fields, such as 'id string, amount double'"),
     argument("--option", type=pair, action="append", default=[], metavar="NAME=VALUE"),
     argument("--max-files", type=int, default=MAX_FILES_PER_BATCH, help="per batch"),
+    argument("--max-bytes", type=int, help="per batch of lines, in place of --max-files"),
     RULES,
     *TRIGGER,
 )
@@ -60,9 +65,17 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
         trigger_interval=trigger_interval(options),
         options=dict(options.option),
         max_files=options.max_files,
+        max_bytes=options.max_bytes,
     ).awaitTermination()
 
 
+@command("replay", argument("source", help="the feed's name"), RULES)
+def _replay(warehouse: Warehouse, options: Namespace) -> None:
+    """Move the quarantined records that pass the given rules into bronze."""
+    tables = (warehouse.table(f"{options.source}_{name}") for name in ("quarantine", "bronze"))
+    print_record({"released": replay_quarantine(*tables, options.rule)})
+
+
 @command(
     "merge",
     argument("source"),
@@ -103,19 +116,34 @@ def _merge(warehouse: Warehouse, options: Namespace) -> None:
     "gold",
     *SILVER_TABLES,
     argument("--snapshot-date", type=date.fromisoformat, help="default: today"),
+    argument("--schema", help="publish them and a quality report in this catalog schema"),
 )
 def _gold(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the four gold tables and print their control totals."""
     silver = (warehouse.read(name) for name in (options.transactions, options.customers))
-    build_gold(*silver, warehouse, options.snapshot_date)
+    if options.schema:
+        publish_gold(*silver, warehouse, options.schema, options.snapshot_date)
+    else:
+        build_gold(*silver, warehouse, options.snapshot_date)
     print_report(control_totals(warehouse))
 
 
-@command(
-    "check",
+_CHECKED = (
     argument("table"),
     argument("--suite", type=Path, help="a JSON list of expectations; default: the silver suite"),
     argument("--current-only", action="store_true", help="leave out closed versions"),
+)
+
+
+def _rows_and_suite(warehouse: Warehouse, options: Namespace) -> tuple[DataFrame, list]:
+    rows = warehouse.read(options.table)
+    suite = json.loads(options.suite.read_text()) if options.suite else list(SILVER_SUITE)
+    return current_rows(rows) if options.current_only else rows, suite
+
+
+@command(
+    "check",
+    *_CHECKED,
     argument("--time-column", help="also check the freshness of this column"),
     argument("--max-lag-minutes", type=int, default=DEFAULT_MAX_LAG_MINUTES),
     argument("--at", type=moment, help="the time of the check; default: now"),
@@ -123,9 +151,7 @@ def _gold(warehouse: Warehouse, options: Namespace) -> None:
 )
 def _check(warehouse: Warehouse, options: Namespace) -> None:
     """Run a suite of checks on a table and store the report."""
-    rows = warehouse.read(options.table)
-    rows = current_rows(rows) if options.current_only else rows
-    suite = json.loads(options.suite.read_text()) if options.suite else SILVER_SUITE
+    rows, suite = _rows_and_suite(warehouse, options)
     job = QualityJob(warehouse.table(REPORTS_TABLE))
     settings = {"suite": suite, "at": options.at, "fail_on_error": options.fail_on_error}
     if options.time_column:
@@ -136,6 +162,15 @@ def _check(warehouse: Warehouse, options: Namespace) -> None:
         print_record(job.validate(rows, options.table, **settings).report_row())
 
 
+@command("failures", *_CHECKED, argument("target"))
+def _failures(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a suite of checks on a table, and store all rows that fail one in another."""
+    rows, suite = _rows_and_suite(warehouse, options)
+    result = QualityJob(warehouse.table(REPORTS_TABLE)).validate(rows, options.table, suite)
+    warehouse.table(options.target).overwrite(result.failing_rows(rows))
+    print_record(result.report_row())
+
+
 @command(
     "nightly",
     argument("path", help="the landing folder of the payment events"),
@@ -154,4 +189,4 @@ def _nightly(warehouse: Warehouse, options: Namespace) -> int:
     return int(any(outcome.status == FAILED for outcome in outcomes))
 
 
-COMMANDS = (_ingest, _merge, _gold, _check, _nightly)
+COMMANDS = (_ingest, _replay, _merge, _gold, _check, _failures, _nightly)

@@ -8,6 +8,7 @@ from lakekit.maintenance.job import Upkeep, maintain
 from lakekit.maintenance.retention import DEFAULT_RETAIN_HOURS, vacuum
 from lakekit.maintenance.stats import describe_tables
 from lakekit.quality.profile import profile_numeric
+from lakekit.sources.catalog import publish_by_name
 from lakekit.sources.warehouse import Warehouse
 
 _TABLE, _TABLES = argument("table"), argument("tables", nargs="+")
@@ -67,4 +68,11 @@ def _clone(warehouse: Warehouse, options: Namespace) -> None:
     clone(warehouse.table(options.source), warehouse.table(options.target), options.deep)
 
 
-COMMANDS = (_adopt, _profile, _history, _stats, _maintain, _vacuum, _restore, _clone)
+@command("publish", _TABLES, argument("--schema", required=True))
+def _publish(warehouse: Warehouse, options: Namespace) -> None:
+    """Let plain SQL read the tables' newest versions, as views in a schema of Spark's catalog."""
+    for name in options.tables:
+        publish_by_name(warehouse.table(name), options.schema)
+
+
+COMMANDS = (_adopt, _profile, _history, _stats, _maintain, _vacuum, _restore, _clone, _publish)

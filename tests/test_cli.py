@@ -36,6 +36,10 @@ def test_a_feed_is_ingested_merged_and_checked(lakekit, warehouse, tmp_path):
     current = "check orders_silver --current-only --time-column _valid_from"
     (report,) = lakekit(current, "--suite", suite)
     assert (report["pass_rate"], report["is_fresh"]) == (1, True)
+    lakekit("failures orders_silver failed --suite", suite)
+    lakekit("publish failed --schema reviews")
+    assert_rows(warehouse.spark.sql("SELECT id, _check_no FROM reviews.failed"), [("a", 1)] * 2)
+    assert lakekit("replay orders --rule", "amount=amount >= -1") == [{"released": 2}]
 
 
 def test_tables_are_described_copied_maintained_and_restored(spark, lakekit, warehouse):
