@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 from pathlib import Path
 
@@ -20,6 +20,7 @@ BATCH_BYTES = 1024**2
 
 _TRANSFER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * BATCH_BYTES)}
 _ARCHIVE = "lakekit-code.zip"
+_SHORT_WORD_BYTES = 32
 
 Columns = dict[str, Sequence | np.ndarray | pa.Array]
 
@@ -92,18 +93,23 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 class Memo:
     """Remembers the results of a function over many words.
 
-    When it is full, it keeps the half that came first, where the frequent words are.
+    A long word takes the room of several. When the memo is full, it keeps the short words of the
+    half that came first, where the frequent ones are.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], capacity: int = 300_000):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], capacity: int = 300_000):
         self._compute = compute
         self._capacity = capacity
-        self._known: dict = {}
+        self._known: dict[bytes, object] = {}
+        self._used = 0
 
-    def __call__(self, words: Sequence[Hashable]) -> list:
+    def __call__(self, words: Sequence[bytes]) -> list:
         """The result for each word; those not seen before are computed in one call."""
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
+        if self._used > self._capacity:
+            first = islice(self._known.items(), self._capacity // 2)
+            self._known = {word: result for word, result in first if len(word) < _SHORT_WORD_BYTES}
+            self._used = len(self._known)
         if new := list(set(words).difference(self._known)):
             self._known.update(zip(new, self._compute(new), strict=True))
+            self._used += max(len(new), sum(map(len, new)) // _SHORT_WORD_BYTES)
         return list(map(self._known.__getitem__, words))

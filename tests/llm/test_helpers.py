@@ -32,12 +32,12 @@ def test_runs_of_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes)))
 
 
-def test_a_full_memo_forgets_the_words_that_came_last():
-    asked = []
+def test_a_full_memo_forgets_long_words_and_those_that_came_last():
+    asked, long = [], b"x" * 100
     memo = Memo(lambda words: asked.extend(words) or map(len, words), capacity=2)
-    for words in (["a", "a"], ["a", "bb"], ["bb", "ccc"], ["a", "bb"]):
-        assert memo(words) == [len(word) for word in words]
-    assert asked == ["a", "bb", "ccc", "bb"]
+    for text in (long, long, b"a a", b"a bb", b"bb ccc", b"a bb"):
+        assert memo(text.split()) == [len(word) for word in text.split()]
+    assert asked == [long, long, b"a", b"bb", b"ccc", b"bb"]
 
 
 def test_the_optimiser_solves_a_least_squares_problem():
