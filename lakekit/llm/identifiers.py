@@ -33,6 +33,10 @@ def _phone_number(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(10, 15), _digits(value))
 
 
+def _any_number(value: Column) -> Column:
+    return F.when(value.startswith("+"), _phone_number(value)).otherwise(_card_number(value))
+
+
 class _Kind(NamedTuple):
     """What a candidate looks like, and its normal form, which is null if it fails the check."""
 
@@ -50,8 +54,15 @@ _KINDS = {
     "ip": _Kind(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _address),
     "card": _Kind(r"[0-9](?:[ -]?[0-9])++", _card_number),
     "phone": _Kind(r"\+[0-9][ ().0-9-]+[0-9]", _phone_number),
+    # Numbers that stand side by side run together above and fail. In a usual format, each is found.
+    "number": _Kind(
+        r"(?:(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})"
+        r"|\+(?:[0-9][ ().-]{0,2}){9,14}[0-9])(?![0-9])",
+        _any_number,
+    ),
 }
 KINDS = tuple(_KINDS)
+MAIN_KINDS = KINDS[:-1]
 
 
 def find_identifiers(texts: DataFrame, context: int) -> DataFrame:
@@ -86,7 +97,7 @@ def _candidates(name: str, context: int) -> Column:
                 number=number,
                 gap=F.length(gaps[number]),
                 length=F.length(value),
-                entity=F.concat(F.lit(f"{name}:"), normal_form(value)),
+                entity=normal_form(value),
                 before=F.right(gaps[number], F.lit(context)),
                 after=F.left(gaps[number + 1], F.lit(context)),
             ),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakekit.llm import bpe, quality, toxicity
 from lakekit.llm.corpus import in_fold
 from lakekit.llm.decontamination import flag_contamination
-from lakekit.llm.identifiers import KINDS
+from lakekit.llm.identifiers import MAIN_KINDS
 from lakekit.llm.language_model import fit_language_model, score_likelihood
 from lakekit.llm.license_templates import KEY_PHRASES
 from lakekit.llm.licenses import scan_licenses
@@ -78,8 +78,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in MAIN_KINDS),
+        F.sha2(listed(of_kinds(*MAIN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("sanitized_sha256"),
     )

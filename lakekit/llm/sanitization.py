@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakekit.llm.corpus import keyed_rows, keyed_texts
 from lakekit.llm.expressions import bind, matches, record
-from lakekit.llm.identifiers import KINDS, find_identifiers
+from lakekit.llm.identifiers import KINDS, MAIN_KINDS, find_identifiers
 from lakekit.llm.staging import Store, join_totals, scratch_tables, small_side, stored
 from lakekit.session import spread
 
@@ -36,9 +36,10 @@ def find_personal_data(
 ) -> DataFrame:
     """`doc_id`, the `spans` of personal data and the sanitised `text`, for each row.
 
-    A span has a `kind` (email, ip, card, phone, or term for a revealing word within `reach`
-    characters of one), `start` and `end` in code points, and its `replacement`. Spans are ordered
-    by start and then by kind; where they overlap, all their text goes.
+    A span has a `kind`, `start` and `end` in code points, and its `replacement`. The kinds are
+    email, ip, card and phone; number, for a card or phone that other digits adjoin; and term, for
+    a revealing word within `reach` characters of any of these. Spans are ordered by start and then
+    by kind. Where they overlap, all their text goes.
 
     A text without identifiers has no spans and is never changed, and a null text stays null. Ids
     may be null or repeated: each row gets the spans of its own text, and counts in the statistics.
@@ -156,7 +157,7 @@ def _in_order(spans: DataFrame) -> DataFrame:
     ranked = F.collect_list(record(start=F.col("start"), rank=rank, span=span))
     return (
         spans.withColumn("covered", F.coalesce(covered, F.lit(0)))
-        .where((F.col("kind") != TERM) | (F.col("start") >= F.col("covered")))
+        .where(F.col("kind").isin(*MAIN_KINDS) | (F.col("end") > F.col("covered")))
         .groupBy("key")
         .agg(F.sort_array(ranked)["span"].alias("spans"))
     )

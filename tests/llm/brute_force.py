@@ -16,6 +16,8 @@ _IDENTIFIERS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Without its sign a pattern cannot match, but would take minutes to find that out in a long word.
+_SIGNS = {"email": "@", "ip": "."}
 
 
 def words(text: str | None) -> list[str]:
@@ -67,12 +69,21 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
     found = [
         (kind, *match.span())
         for kind, pattern in _IDENTIFIERS.items()
+        if _SIGNS.get(kind, "") in (text or "")
         for match in re.finditer(pattern, text or "")
         if _is_valid(kind, match[0])
     ]
     return sorted(found, key=lambda span: span[1])
 
 
+def is_impersonal(text: str | None) -> bool:
+    """Whether there is no identifier, not even in a usual format between other digits."""
+    usual = r"(?<!\d)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)|\+(?:\d[ ().-]{0,2}){9,14}\d(?!\d)"
+    numbers = re.findall(usual, text or "", re.ASCII)
+    valid = [_is_valid("phone" if number[0] == "+" else "card", number) for number in numbers]
+    return not identifiers(text) and not any(valid)
+
+
 def _is_valid(kind: str, value: str) -> bool:
     digits = [int(digit) for digit in reversed(re.findall("[0-9]", value))]
     if kind == "ip":

@@ -6,8 +6,8 @@ import random
 import pytest
 
 from lakekit.llm import queries
-from lakekit.llm.identifiers import KINDS
-from lakekit.llm.sanitization import TERM, find_personal_data, sanitize
+from lakekit.llm.identifiers import MAIN_KINDS
+from lakekit.llm.sanitization import find_personal_data, sanitize
 from tests.llm import brute_force
 from tests.llm.support import digest, documents, odd_rows, sample_rows
 from tests.support import assert_rows, in_order
@@ -30,10 +30,10 @@ def test_identifiers_are_those_that_the_plain_patterns_find(spark):
     jumbled = ["".join(chance.choices(parts, k=60)) for _ in range(400)]
     rows = [*odd_rows(), *enumerate(TRICKY + jumbled), (0, TRICKY[0]), (None, TRICKY[1])]
     found = find_personal_data(documents(spark, rows)).collect()
-    spans = [(row.doc_id, [span[:3] for span in row.spans if span.kind != TERM]) for row in found]
+    spans = [(row.doc_id, [at[:3] for at in row.spans if at.kind in MAIN_KINDS]) for row in found]
     assert in_order(spans) == in_order((key, brute_force.identifiers(text)) for key, text in rows)
     unchanged = [(row.doc_id, row.text) for row in found if not row.spans]
-    assert in_order(unchanged) == in_order(r for r in rows if not brute_force.identifiers(r[1]))
+    assert in_order(unchanged) == in_order(row for row in rows if brute_force.is_impersonal(row[1]))
 
 
 def test_revealing_words_are_generalised_or_else_removed(spark):
@@ -41,11 +41,13 @@ def test_revealing_words_are_generalised_or_else_removed(spark):
     rows = [
         (100, "write to doctor Zyx at jo@example.org today"),
         (101, "\ufeff😀 the Hospice Qwertz: JO@example.org,\ufeff 10.0.0.1@a.b"),
+        (102, "+1 (555) 010-9999 4111111111111111 at 4111 1111 1111 1111"),
         (None, None),
     ]
     expected = [
         (100, "write to doctor [REMOVED] at [EMAIL] today"),
         (101, "\ufeff😀 the Hos* [REMOVED]: [EMAIL],\ufeff [EMAIL]"),
+        (102, "[NUMBER] [NUMBER] at [CARD]"),
         (None, None),
     ]
     cleaned = sanitize(documents(spark, ordinary + rows))
@@ -72,7 +74,7 @@ def test_the_query_counts_and_digests_the_identifiers(spark, data_dir):
     def summary(text):
         spans = brute_force.identifiers(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        return *(sum(span[0] == kind for span in spans) for kind in KINDS), digest(listed)
+        return *(sum(span[0] == kind for span in spans) for kind in MAIN_KINDS), digest(listed)
 
     found = queries.personal_data(spark, data_dir)
     expected = [(doc_id, *summary(text)) for doc_id, text in sample_rows(spark, data_dir)]
