@@ -24,7 +24,7 @@ MAX_FIT_ROWS = 1_000_000
 # A split that gains less than this has found only floating-point error.
 _NOISE_GAIN = 1e-12
 
-_ROWS_PER_TASK = 10_000
+_ROWS_PER_TASK = 50_000
 
 _VECTOR, _LABEL, _HELD_OUT = "_vector", "_label", "_held_out"
 

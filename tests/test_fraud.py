@@ -195,11 +195,12 @@ def test_a_model_does_not_depend_on_the_cores_or_on_the_order_of_the_rows(spark,
     def scores(rows, cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         params = TreeParams(n_estimators=3, max_depth=3, subsample=0.6)
-        trainer = Trainer(rows, ["risk", "noise"], max_rows=21_000)
-        assert trainer.row_count == 21_000
+        trainer = Trainer(rows, ["risk", "noise"], max_rows=2100)
+        assert trainer.row_count == 2100
         return trainer.fit(params).score(rows.where("transaction_id < 500"))
 
-    rows = labelled_signals(spark, 30_000)
+    monkeypatch.setattr("lakekit.fraud.model._ROWS_PER_TASK", 1000)
+    rows = labelled_signals(spark, 3000)
     assert_rows(scores(rows, 1), scores(rows.repartition(7), 64))
 
 
