@@ -37,8 +37,14 @@ log = logging.getLogger(__name__)
 # The rule that a record fails, alone, if it is malformed or breaks a declared type.
 SCHEMA_RULE = "schema"
 
-# A value that a rule cannot convert must fail that rule, not the whole stream.
-BATCH_SETTINGS = {**JSON_SETTINGS, **WRITE_UNSORTED, "spark.sql.ansi.enabled": "false"}
+BATCH_SETTINGS = {
+    **JSON_SETTINGS,
+    **WRITE_UNSORTED,
+    # A value that a rule cannot convert must fail that rule, not the whole stream.
+    "spark.sql.ansi.enabled": "false",
+    # Lines compress well and are costly to decode, so a task is worth it for few shuffled bytes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 class BronzeJob:
