@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakekit.llm.corpus import keyed_rows, keyed_texts
 from lakekit.llm.expressions import bind, matches, record
 from lakekit.llm.identifiers import KINDS, MAIN_KINDS, find_identifiers
-from lakekit.llm.staging import Store, join_totals, scratch_tables, small_side, stored
+from lakekit.llm.staging import Store, scratch_tables, small_side, stored
 from lakekit.session import spread
 
 TERM = "term"
@@ -63,8 +63,7 @@ def _with_spans(documents: DataFrame, max_disclosure: float, reach: int) -> Data
         # One character more shows whether the outermost word is whole.
         identifiers = store(find_identifiers(texts, reach + 1))
         nearby = store(_nearby_terms(identifiers, reach))
-        disclosures = _disclosures(texts, nearby, store)
-        revealing = store(disclosures.where(F.col("share") >= max_disclosure))
+        revealing = _disclosures(texts, nearby, store).where(F.col("share") >= max_disclosure)
         masks = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
         masked = identifiers.select("key", "kind", "start", "end", masks)
         spans = stored(_in_order(masked.unionByName(_term_spans(nearby, revealing))))
@@ -128,7 +127,9 @@ def _disclosures(texts: DataFrame, nearby: DataFrame, store: Store) -> DataFrame
     information = F.log(F.lit(all_terms) / F.col("context"))
     mutual_information = information + F.log(F.col("together") / F.col("anywhere"))
     return (
-        join_totals(together.where(~is_total).join(anywhere, "form"), contexts, "entity")
+        together.where(~is_total)
+        .join(anywhere, "form")
+        .join(contexts, "entity")
         .where(information > 0)
         .select("entity", "form", F.try_divide(mutual_information, information).alias("share"))
     )
@@ -136,14 +137,15 @@ def _disclosures(texts: DataFrame, nearby: DataFrame, store: Store) -> DataFrame
 
 def _term_spans(nearby: DataFrame, revealing: DataFrame) -> DataFrame:
     """The revealing words, generalised if that is safe for all entities near them."""
-    as_terms = revealing.select("entity", F.col("form").alias("term"))
-    unsafe = F.max("share").isNotNull() | (F.length("word") <= _GENERAL_LENGTH)
+    as_written = F.col("form") == F.col("term")
+    unsafe = F.bool_or(~as_written) | (F.length("word") <= _GENERAL_LENGTH)
+    replacement = F.when(unsafe, REMOVED).otherwise(_generalised("word"))
     return (
-        nearby.join(as_terms, ["entity", "term"], "left_semi")
-        .withColumn("form", _generalised("term"))
-        .join(revealing, ["entity", "form"], "left")
+        nearby.withColumn("form", F.explode(F.array("term", _generalised("term"))))
+        .join(revealing, ["entity", "form"])
         .groupBy("key", "start", "end", "word")
-        .agg(F.when(unsafe, REMOVED).otherwise(_generalised("word")).alias("replacement"))
+        .agg(F.bool_or(as_written).alias("reveals"), replacement.alias("replacement"))
+        .where("reveals")
         .select("key", F.lit(TERM).alias("kind"), "start", "end", "replacement")
     )
 
