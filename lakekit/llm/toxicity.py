@@ -38,11 +38,10 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _INSULT_PRECISION = 0.95
 _NEAREST_CLEAN_WORDS = 20_000
 _MAX_INSULTS = 5_000
-_VARIANT_WEIGHT = 0.5
 _SVM_PENALTY = 0.05
 _CURVE_PENALTY = 0.3
 _STEPS = 150
-_MEASURES = ("highest", "worst_mean")
+_MEASURES = ("highest", "worst_mean", "chances")
 
 
 class InsultMachine:
@@ -62,15 +61,17 @@ class InsultMachine:
         return np.maximum.reduceat(margins, firsts).clip(-1, 1)
 
     def measures(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Each text's highest margin, and the mean margin of its worst hundredth of words.
+        """Each text's highest margin, the mean of its worst hundredth of words, and its chances.
 
-        That mean takes at least two words; -1 stands in for those that a text lacks.
+        That mean takes at least two words; -1 stands in for those that a text lacks. Every distinct
+        word is a chance to resemble a known insult by accident; they are counted on a log scale.
         """
         split = [text.split() for text in texts]
         margins = np.array(self._known(list(chain.from_iterable(split))))
         by_text = np.split(margins, offsets([len(words) for words in split])[1:-1])
         worst = (np.sort(np.append(own, [-1, -1]))[-2 - len(own) // 100 :] for own in by_text)
-        return np.array([(own[-1], own.mean()) for own in worst])
+        chances = [len(set(words)) if self.kernel.landmarks else 0 for words in split]
+        return np.column_stack([[(own[-1], own.mean()) for own in worst], np.log1p(chances) / 4])
 
     @cached_property
     def _known(self) -> Memo:
@@ -108,12 +109,12 @@ def fit_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id` and `score`, from 0 (clean) to 1 (toxic), for each row and its whole text.
 
-    A null text, or one without words, scores like the cleanest text. Ids are only passed on, so
+    A null text, or one without words, scores like a short clean one. Ids are only passed on, so
     they may be null or repeated.
     """
     texts = keyed_texts(spread(documents)).select("key.doc_id", "text")
-    highest, worst_mean, constant = model.curve.tolist()
-    log_odds = highest * F.col("highest") + worst_mean * F.col("worst_mean") + constant
+    *weights, constant = model.curve.tolist()
+    log_odds = constant + sum(weight * F.col(name) for weight, name in zip(weights, _MEASURES))
     score = 1 / (1 + F.exp(-log_odds))
     return _with_margins(texts, model.machine).select("doc_id", score.alias("score"))
 
@@ -174,7 +175,7 @@ def _stem_evidence(sample: DataFrame) -> DataFrame:
 
 
 def _with_margins(texts: DataFrame, machine: InsultMachine) -> DataFrame:
-    """The rows with the `highest` margin and the `worst_mean` in the place of their `text`."""
+    """The rows with the machine's measures in the place of their `text`."""
     shared = texts.sparkSession.sparkContext.broadcast(machine)
     others = texts.drop("text")
     names = others.columns
@@ -201,13 +202,13 @@ def _fit_machine(counted: pa.Table, landmarks: int) -> InsultMachine:
     clean = clean.iloc[np.argsort(-likeness, kind="stable")[:_NEAREST_CLEAN_WORDS]]
     kernel = SubsequenceKernel(list(dict.fromkeys([*frequent, *clean["word"]]))[:landmarks])
 
-    variants = _with_inserted_letters(frequent)
-    examples = [*clean["word"], *insults["word"], *variants]
+    counts = [*clean["count"], *insults["count"]]
+    examples = list(zip([*clean["word"], *insults["word"]], np.sqrt(counts)))
+    examples += _with_inserted_letters(examples[len(clean) :][: len(frequent)])
     signs = np.where(np.arange(len(examples)) < len(clean), -1, 1)
-    costs = np.sqrt([*clean["count"], *insults["count"]])
-    costs = np.append(costs, np.full(len(variants), _VARIANT_WEIGHT))
+    costs = np.array([cost for _, cost in examples])
     projection = _nystroem_projection(kernel)
-    features = kernel(examples) @ projection
+    features = kernel([word for word, _ in examples]) @ projection
 
     def hinge_loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = parameters[:-1], parameters[-1]
@@ -220,11 +221,14 @@ def _fit_machine(counted: pa.Table, landmarks: int) -> InsultMachine:
     return InsultMachine(kernel, projection @ parameters[:-1], float(parameters[-1]))
 
 
-def _with_inserted_letters(insults: Sequence[str]) -> list[str]:
-    """Further examples, which teach the machine that a stray letter changes nothing."""
+def _with_inserted_letters(insults: Sequence[tuple[str, float]]) -> list[tuple[str, float]]:
+    """Each insult with a stray letter at every place; together these weigh as much as it does."""
     chance = random.Random(0)
-    places = [(word, at) for word in insults for at in range(1, len(word))]
-    return [word[:at] + chance.choice(string.ascii_lowercase) + word[at:] for word, at in places]
+    return [
+        (word[:at] + chance.choice(string.ascii_lowercase) + word[at:], cost / (len(word) - 1))
+        for word, cost in insults
+        for at in range(1, len(word))
+    ]
 
 
 def _nystroem_projection(kernel: SubsequenceKernel) -> np.ndarray:
@@ -238,8 +242,8 @@ def _fit_curve(margins: pa.Table) -> np.ndarray:
     """Logistic regression of `label` on the measures, with one wordless text added as clean."""
     names = [*_MEASURES, "label"]
     ordered = margins.sort_by([(name, "ascending") for name in names])
-    rows = np.vstack([np.column_stack([ordered[name] for name in names]), [-1, -1, 0]])
-    features, labels = np.column_stack([rows[:, :2], np.ones(len(rows))]), rows[:, 2]
+    rows = np.vstack([np.column_stack([ordered[name] for name in names]), [-1, -1, 0, 0]])
+    features, labels = np.column_stack([rows[:, :-1], np.ones(len(rows))]), rows[:, -1]
 
     def log_loss(curve: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = features @ curve
