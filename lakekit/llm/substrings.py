@@ -55,8 +55,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     walks = map_batches(texts.join(stretches, "key"), partial(_walks, window), _WALKS)
     paths = _path_coordinates(walks, _path_ends(walks))
     occurrences = map_batches(texts.join(paths, "key"), partial(_digests, window), _OCCURRENCES)
-    marked = texts.join(copies, "key", "left").join(_later_occurrences(occurrences), "key", "left")
-    return map_batches(marked, partial(_cut, window), _RESULT)
+    marks = _later_occurrences(occurrences).unionByName(copies, allowMissingColumns=True)
+    return map_batches(texts.join(marks, "key", "left"), partial(_cut, window), _RESULT)
 
 
 def _not_first(rows: DataFrame) -> DataFrame:
