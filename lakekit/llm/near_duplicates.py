@@ -2,36 +2,28 @@
 
 1. Documents with the same shingle set become one node, so exact copies cost nothing further.
 2. The forest's neighbours are chained into families of candidates.
-3. A family is cut into blocks of bounded size, and links are confirmed on the full sets, a block or
-   two at a time. Only a spanning forest of the links leaves a task.
-4. In a family of many blocks, the texts that are still outside its largest class are checked
-   against all its blocks. No link is lost because a region of the forest was crowded.
-
-The work is linear in the corpus, except that step 4 takes stragglers times family size.
+3. Within each family, `families` finds the exact classes on the full sets. No link is lost because
+   a region of the forest was crowded.
 """
 
-from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.llm.components import connected_components, local_roots, relabelled
+from lakekit.llm.components import connected_components, relabelled
 from lakekit.llm.corpus import KEY_FIELD, keyed_rows, keyed_texts
+from lakekit.llm.families import Confirmation
 from lakekit.llm.lsh_forest import Forest
-from lakekit.llm.staging import Store, join_totals, scratch_tables, small_side, stored
-from lakekit.llm.tasks import Columns, map_batches, map_groups, utf8
-from lakekit.llm.words import Words, offsets, ranges
+from lakekit.llm.shingles import shingle_sets
+from lakekit.llm.staging import join_totals, scratch_tables, small_side, stored
+from lakekit.llm.tasks import Columns, map_batches
 from lakekit.session import spread
 
 BLOCK_SHINGLES = 400_000
 
-# A small set weighs this much in its block, which bounds the number of sets there.
-_MIN_WEIGHT = 500
-_MATRIX_CELLS = 2_000_000
 _SKETCHES = f"{KEY_FIELD}, n_shingles bigint, digest binary, signature array<bigint>"
 
 
@@ -86,12 +78,11 @@ def _classes(documents: DataFrame, width: int, threshold: float, block_shingles:
             .withColumn("node", F.monotonically_increasing_id())
         )
         families = connected_components(forest.similar_pairs(sets), store)
-        weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight")
         candidates = store(
-            sets.join(families, "node").select("key", "node", F.col("root").alias("family"), weight)
+            sets.join(families, "node").selectExpr("key", "node", "root AS family", "n_shingles")
         )
         members = store(texts.join(small_side(candidates), "key").drop("key"))
-        roots = _Confirmation(width, threshold, block_shingles, store).roots(members)
+        roots = Confirmation(width, threshold, block_shingles, store).roots(members)
         rooted = relabelled(sets.select("digest", "key", "node"), "node", roots)
         keepers = rooted.groupBy("node").agg(_first_key().alias("keeper"))
         by_digest = join_totals(rooted, keepers, "node").select("digest", "keeper")
@@ -102,109 +93,11 @@ def _first_key() -> Column:
     return F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
 
 
-class _Confirmation:
-    """Finds the exact classes within families, in tiles of at most two blocks."""
-
-    def __init__(self, width: int, threshold: float, block_shingles: int, store: Store):
-        share = Fraction(threshold).limit_denominator(10_000)
-        self._confirm = partial(_spanning_links, width, share)
-        self._block_shingles = block_shingles
-        self._store = store
-
-    def roots(self, members: DataFrame) -> DataFrame:
-        """`node` and the `root` of its class, for members with `family`, `weight` and `text`."""
-        sizes = members.groupBy("family").agg(self._blocks(F.sum("weight")).alias("blocks"))
-        sizes = self._store(sizes)
-        members = members.join(sizes, "family").withColumn("root", F.col("node"))
-        # Each block shares a tile with the next, which is enough to unite a tight family.
-        block, last_tile = _block_among("blocks"), F.greatest(F.col("blocks") - 2, F.lit(0))
-        chain = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, last_tile))
-        roots = self._linked(members.withColumn("tile", F.explode(chain)))
-        if sizes.where("blocks > 2").isEmpty():
-            return roots
-        crowded = self._store(relabelled(members.where("blocks > 2"), "root", roots))
-        mergers = self._linked(self._straggler_tiles(crowded))
-        classes = relabelled(members.select("node", "root"), "root", roots)
-        return self._store(relabelled(classes, "root", mergers))
-
-    def _straggler_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles in which each text outside its family's largest class meets all the others."""
-        weights = members.groupBy("family", "root").agg(F.sum("weight").alias("weight"))
-        layouts = weights.groupBy("family").agg(
-            F.max(F.struct("weight", "root"))["root"].alias("core"),
-            self._blocks(F.max("weight")).alias("inner"),
-            self._blocks(F.sum("weight") - F.max("weight")).alias("outer"),
-        )
-        # The stragglers' blocks are numbered first, then those of the core.
-        in_core, outer = F.col("root") == F.col("core"), F.col("outer")
-        block = F.when(in_core, outer + _block_among("inner")).otherwise(_block_among("outer"))
-        partners = F.when(in_core, outer).otherwise(outer + F.col("inner"))
-        return (
-            join_totals(members, layouts.where(outer > 0), "family")
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .where(F.col("partner") != block)
-            .withColumn("tile", F.sort_array(F.array(block, "partner")))
-        )
-
-    def _linked(self, tiled: DataFrame) -> DataFrame:
-        tiles = tiled.select("family", "tile", "root", "text")
-        links = map_groups(tiles, ["family", "tile"], self._confirm, "a bigint, b bigint")
-        return connected_components(links, self._store)
-
-    def _blocks(self, weight: Column) -> Column:
-        return F.ceil(weight / self._block_shingles)
-
-
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1)))
-
-
-def _shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
-    """For each text, the 64-bit hashes of its distinct shingles in ascending order."""
-    words = Words([text.lower() for text in utf8(texts)])
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    lengths = np.repeat(np.minimum(words.counts, width), counts)
-    shingles = words.run_hashes(ranges(words.bounds[:-1], counts), lengths)
-    ordered = map(np.sort, np.split(shingles, offsets(counts)[1:-1]))
-    return [np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]) for own in ordered]
-
-
 def _sketches(forest: Forest, width: int, batch: pa.RecordBatch) -> Columns:
-    sets = _shingle_sets(batch["text"], width)
+    sets = shingle_sets(batch["text"], width)
     return {
         "key": batch["key"],
         "n_shingles": [len(shingles) for shingles in sets],
         "digest": [blake2b(shingles, digest_size=16).digest() for shingles in sets],
         "signature": forest.signatures(sets),
     }
-
-
-def _spanning_links(width: int, share: Fraction, tile: pa.Table) -> Columns:
-    """Just enough links between the roots of a tile's texts to connect all that are similar."""
-    sets = _shingle_sets(tile["text"], width)
-    sizes = np.array([len(shingles) for shingles in sets])
-    common = _intersection_sizes(np.concatenate(sets), sizes)
-    # common / (size + size - common) >= share, in whole numbers.
-    common *= share.numerator + share.denominator
-    similar = common >= np.add.outer(sizes * share.numerator, sizes * share.numerator)
-    own = tile["root"].to_numpy()
-    reached = own[local_roots(len(sets), *np.nonzero(np.tril(similar, -1)))]
-    return {"a": own[own != reached], "b": reached[own != reached]}
-
-
-def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The number of shingles that two different sets share, by products of 0/1 matrices."""
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-    opens = np.append(True, shingles[1:] != shingles[:-1])
-    shared = ~(opens & np.roll(opens, -1))
-    owners, columns = owners[shared], np.cumsum(opens[shared]) - 1
-    total = np.count_nonzero(opens & shared)
-    step = max(_MATRIX_CELLS // len(sizes), 1)
-    common = np.zeros((len(sizes), len(sizes)), np.int64)
-    for first in range(0, total, step):
-        cells = slice(*np.searchsorted(columns, [first, first + step]))
-        matrix = np.zeros((len(sizes), min(step, total - first)), np.float32)
-        matrix[owners[cells], columns[cells] - first] = 1
-        common += (matrix @ matrix.T).astype(np.int32)
-    return common

@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 
 from lakekit.llm import queries, sql
+from lakekit.llm.families import Confirmation
 from lakekit.llm.lsh_forest import Forest
 from lakekit.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from lakekit.llm.staging import stored
 from tests.llm import brute_force
 from tests.llm.support import documents, edited, odd_rows, passage, prose
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 def test_the_query_returns_what_its_sql_states(spark, data_dir):
@@ -34,6 +36,30 @@ def test_a_loose_family_of_many_blocks_loses_no_link(spark, many_partitions):
     assert_rows(near_duplicate_classes(documents(spark, rows), 2, block_shingles=15_000), expected)
 
 
+def test_pages_of_one_template_keep_their_links_to_twins_and_to_shorter_pages(spark):
+    template = prose("template", 200)
+    pages = [edited(template[: 200 - number % 30], number, number % 9) for number in range(260)]
+    twins = [f"{page} once more" for page in pages[8::9]]
+    rows = list(enumerate(pages + twins))
+    expected = brute_force.duplicate_classes(rows, 5)
+    assert 60 < sum(kept for *_, kept in expected) < 200
+    assert_rows(near_duplicate_classes(documents(spark, rows), block_shingles=8_000), expected)
+
+
+def test_a_text_is_set_aside_exactly_when_it_has_too_much_of_its_own(spark):
+    def member(family, node, shared, own):
+        words = [f"{family}s{n}" for n in range(shared)] + [f"{node}o{n}" for n in range(own)]
+        return family, node, len(words), " ".join(words)
+
+    # Against the bare template, 80 of 100 words are just enough. Two pages may have 10 each.
+    with_template = [member(1, 1, 80, 0), member(1, 2, 80, 20), member(1, 3, 80, 21)]
+    without = [member(2, 4, 80, 10), member(2, 5, 80, 10), member(2, 6, 80, 11)]
+    schema = "family bigint, node bigint, n_shingles bigint, text string"
+    members = frame(spark, schema, [*with_template, *without, member(3, 7, 0, 50)])
+    linkable = Confirmation(1, 0.8, 1000, stored).linkable(members)
+    assert_rows(linkable.select("node"), [(1,), (2,), (4,), (5,)])
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text, other = passage("text", 60), passage("other", 60)
     unlike = [(3, text), (None, other), (5, ""), (6, "")]
