@@ -14,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.llm.tasks import Columns, map_batches
+from lakekit.llm.components import local_roots
+from lakekit.llm.staging import Store
+from lakekit.llm.tasks import Columns, map_batches, map_groups
 from lakekit.llm.words import mixed, offsets, sliding
 
 DEPTH = 8
@@ -24,15 +26,22 @@ _SEED = 20_050_510
 _MISS_CHANCE = 1e-5
 # By how many standard deviations the signatures may underrate such a pair.
 _LEEWAY = 5
+_BRANCH = ["tree", "prefix"]
+_LINKS = "a bigint, b bigint"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A forest tuned to find the pairs with a Jaccard similarity of `threshold` or more."""
+    """A forest tuned to find the pairs with a Jaccard similarity of `threshold` or more.
+
+    Up to `crowd_size` sets with one prefix are compared by their signatures in one task. More are
+    all passed on as candidates, so that bound moves work and loses no pair.
+    """
 
     threshold: float = 0.8
     trees: int = 24
     leaf_size: int = 4
+    crowd_size: int = 512
 
     @property
     def min_depth(self) -> int:
@@ -50,24 +59,28 @@ class Forest:
         labels = mixed(minima.astype(np.uint64)).astype(np.uint8).ravel().view(np.int64)
         return pa.ListArray.from_arrays(offsets((sizes > 0) * self.trees), labels)
 
-    def similar_pairs(self, sets: DataFrame) -> DataFrame:
-        """Neighbours `a` and `b` in some tree, whose whole signatures are alike too.
+    def candidate_links(self, sets: DataFrame, store: Store) -> DataFrame:
+        """Links `a`-`b` that connect any two sets which share a branch and have alike signatures.
 
-        `sets` has a unique `node` and its `signature`. The trees are sorted by ranges, so a crowded
-        region is spread over tasks, and a set has fewer than `leaf_size` pairs per tree. Neighbours
-        that the border between two ranges parts meet in the other trees.
+        `sets` has a unique `node` and its `signature`. A branch holds the sets of one tree with the
+        same prefix of `min_depth`. If it overfills a leaf, unlike sets may stand between similar
+        ones. All its pairs are then compared, or beyond `crowd_size` all its sets are connected.
         """
-        order = ["tree", "label", "node"]
-        pairs = (
-            sets.select("node", F.posexplode("signature").alias("tree", "label"))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .mapInArrow(self._walk, "a bigint, b bigint")
-            .distinct()
+        entries = sets.select("node", F.posexplode("signature").alias("tree", "label"))
+        entries = entries.withColumn("prefix", F.shiftright("label", 8 * (DEPTH - self.min_depth)))
+        overfull = store(
+            entries.groupBy(*_BRANCH)
+            .agg(F.count("*").alias("size"), F.min("node").alias("first"))
+            .where(F.col("size") > self.leaf_size)
         )
-        for end in ("a", "b"):
-            pairs = pairs.join(sets.select("node", "signature").toDF(end, f"signature_{end}"), end)
-        return map_batches(pairs, self._alike, "a bigint, b bigint")
+        crowded = F.col("size") > self.crowd_size
+        crowds = overfull.where(crowded)
+        whole = entries.join(crowds, _BRANCH).select("first", "node")
+        signed = entries.join(overfull.where(~crowded), _BRANCH, "left_semi")
+        signed = signed.join(sets.select("node", "signature"), "node")
+        compared = map_groups(signed, _BRANCH, self._alike_in_branch, _LINKS)
+        in_leaves = self._leaf_links(entries.join(crowds, _BRANCH, "left_anti"), sets)
+        return in_leaves.union(compared).union(whole).distinct()
 
     def neighbours(self, trees: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of positions in a sorted order: those side by side, and those in the same leaf.
@@ -86,6 +99,18 @@ class Forest:
         rights = [left + apart for apart, left in enumerate(lefts, 1)]
         return np.concatenate(lefts), np.concatenate(rights)
 
+    def _leaf_links(self, entries: DataFrame, sets: DataFrame) -> DataFrame:
+        """The `neighbours` whose whole signatures are alike. No branch is parted between tasks."""
+        pairs = (
+            entries.repartition(*_BRANCH)
+            .sortWithinPartitions("tree", "label", "node")
+            .mapInArrow(self._walk, _LINKS)
+            .distinct()
+        )
+        for end in ("a", "b"):
+            pairs = pairs.join(sets.select("node", "signature").toDF(end, f"signature_{end}"), end)
+        return map_batches(pairs, self._alike, _LINKS)
+
     def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.empty((3, 0), np.int64)
         for batch in batches:
@@ -98,6 +123,21 @@ class Forest:
     def _alike(self, pairs: pa.RecordBatch) -> Columns:
         a, b = (pairs[f"signature_{end}"].flatten().to_numpy().view(np.uint8) for end in "ab")
         agreement = (a == b).reshape(len(pairs), -1).mean(axis=1)
-        deviation = math.sqrt(self.threshold * (1 - self.threshold) / (self.trees * DEPTH))
-        alike = pairs.filter(agreement >= self.threshold - _LEEWAY * deviation)
+        alike = pairs.filter(agreement >= self._min_agreement)
         return {"a": alike["a"], "b": alike["b"]}
+
+    def _alike_in_branch(self, branch: pa.Table) -> Columns:
+        """Just enough links to connect all the sets of a branch whose signatures are alike."""
+        nodes = branch["node"].to_numpy()
+        labels = branch["signature"].combine_chunks().flatten().to_numpy()
+        values = labels.view(np.uint8).reshape(len(nodes), -1)
+        agreement = [(values[:at] == values[at]).mean(axis=1) for at in range(1, len(nodes))]
+        alike = np.concatenate(agreement) >= self._min_agreement
+        a, b = np.tril_indices(len(nodes), -1)
+        reached = nodes[local_roots(len(nodes), a[alike], b[alike])]
+        return {"a": nodes[nodes != reached], "b": reached[nodes != reached]}
+
+    @property
+    def _min_agreement(self) -> float:
+        deviation = math.sqrt(self.threshold * (1 - self.threshold) / (self.trees * DEPTH))
+        return self.threshold - _LEEWAY * deviation

@@ -1,7 +1,7 @@
 """Groups near-duplicate documents: an LSH forest proposes, and the full shingle sets decide.
 
 1. Documents with the same shingle set become one node, so exact copies cost nothing further.
-2. The forest's neighbours are chained into families of candidates.
+2. Alike sets in a branch of the forest are chained into families. A crowded branch joins whole.
 3. Within each family, `families` finds the exact classes on the full sets. No link is lost because
    a region of the forest was crowded.
 """
@@ -77,7 +77,7 @@ def _classes(documents: DataFrame, width: int, threshold: float, block_shingles:
             .agg(_first_key().alias("key"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        families = connected_components(forest.similar_pairs(sets), store)
+        families = connected_components(forest.candidate_links(sets, store), store)
         candidates = store(
             sets.join(families, "node").selectExpr("key", "node", "root AS family", "n_shingles")
         )

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from lakekit.llm import queries, sql
+from lakekit.llm.components import connected_components
 from lakekit.llm.families import Confirmation
 from lakekit.llm.lsh_forest import Forest
 from lakekit.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -46,6 +47,31 @@ def test_pages_of_one_template_keep_their_links_to_twins_and_to_shorter_pages(sp
     assert_rows(near_duplicate_classes(documents(spark, rows), block_shingles=8_000), expected)
 
 
+def test_pairs_are_found_among_many_texts_that_share_their_passage(spark):
+    def page(name, own):
+        return " ".join([*(f"s{n}" for n in range(80)), *(f"{name}o{n}" for n in range(own))])
+
+    # Two pages of the crowd have a similarity of 80/160, and the last two pages one of 80/100.
+    crowd = 30_000
+    rows = [(number, page(number, 40)) for number in range(crowd)]
+    rows += [(crowd, page("left", 10)), (crowd + 1, page("right", 10))]
+    found = near_duplicate_classes(documents(spark, rows), shingle_words=1)
+    assert_rows(found.where("NOT kept"), [(crowd + 1, 90, crowd, False)])
+
+
+@pytest.mark.parametrize("crowd, family", [(30, 2), (600, 602)])
+def test_unlike_sets_between_two_alike_ones_do_not_part_them(spark, many_partitions, crowd, family):
+    def signature(fifth, rest):
+        return [int.from_bytes(bytes([1, 1, 1, 1, fifth, *rest]))] * Forest().trees
+
+    # All share four values of each label. The pair shares three more, but sorts first and last.
+    rows = [(-1, signature(0, [0, 0, 0])), (-2, signature(255, [0, 0, 0]))]
+    rows += [(n, signature(1 + n % 250, [1 + n % 250] * 3)) for n in range(crowd)]
+    sets = frame(spark, "node bigint, signature array<bigint>", rows)
+    roots = dict(connected_components(Forest().candidate_links(sets, stored), stored).collect())
+    assert roots[-1] == roots[-2] and len(roots) == family
+
+
 def test_a_text_is_set_aside_exactly_when_it_has_too_much_of_its_own(spark):
     def member(family, node, shared, own):
         words = [f"{family}s{n}" for n in range(shared)] + [f"{node}o{n}" for n in range(own)]
