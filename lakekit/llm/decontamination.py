@@ -3,7 +3,8 @@
 Both sides are rewritten as templates, with a typed placeholder for each such slot. Windows of the
 templates are joined by hash. Windows at the same offset between document and item form an
 alignment, which counts only if its slots are filled consistently: what the item calls by one value,
-the document must call by one value too, and different names must stay different.
+the document must call by one value too, and different names must stay different. An item that
+is too short for this, or has too few plain words, is looked for whole and word for word.
 
 Everything is a DataFrame function. The benchmark is broadcast if its measured size allows.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakekit.llm.corpus import keyed_rows, keyed_texts
 from lakekit.llm.expressions import bind, matches, record
-from lakekit.llm.staging import scratch_tables, small_side, stored
+from lakekit.llm.staging import Store, scratch_tables, small_side, stored
 from lakekit.session import spread
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -72,8 +73,9 @@ def flag_contamination(
     `coverage` of the item, and how many of its slots were given other values (`changed_slots`).
     Punctuation and white space are ignored, and so is a change to all lower or all upper case.
 
-    A text or an item that is null, or shorter than a window, matches nothing. Repeated items count
-    once. Ids of documents and items may be null or repeated; each row is judged by its own text.
+    An item whose windows cannot cover enough of it is found where all its tokens stand unchanged.
+    A text or an item that is null, or has no tokens, matches nothing. Repeated items count once.
+    Ids of documents and items may be null or repeated; each row is judged by its own text.
     """
     leaks = small_side(_leaks(documents, benchmark, sensitivity))
     rows = keyed_texts(documents).join(leaks, "key", "left")
@@ -111,15 +113,15 @@ def _is_slot(form: Column) -> Column:
     return form.isin(NUMBER, NAME, UNIT)
 
 
-def _window_hashes(text: Column, width: int) -> Column:
-    """A hash of every `width` consecutive template tokens, built by doubling the width."""
+def _window_hashes(tokens: Column, width: int) -> Column:
+    """A hash of every `width` consecutive tokens, built by doubling the width."""
 
     def widened(step: int, hashes: Column) -> Column:
         count = F.greatest(F.size(hashes) - step, F.lit(0))
         pairs = F.slice(hashes, 1, count), F.slice(hashes, step + 1, count)
         return F.zip_with(*pairs, lambda left, right: F.xxhash64(left, right))
 
-    hashes = F.transform(template(text), lambda form: F.xxhash64(form))
+    hashes = F.transform(tokens, lambda token: F.xxhash64(token))
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
@@ -138,33 +140,63 @@ def _with_tokens(text: Column, windows: Column, width: int) -> Column:
     return F.inline(bind(tokens, lambda bound: F.transform(windows, lambda at: read(bound, at))))
 
 
-def _item_windows(benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """The windows of every item, as written and in lower case, where names do not show."""
+def _readings(benchmark: DataFrame) -> DataFrame:
+    """Every item as written and in lower case, where names do not show."""
+    readings = F.explode(F.array(F.col("text").cast("string"), F.lower("text")))
+    return benchmark.select("item_id", readings.alias("text")).distinct()
+
+
+def _item(text: Column) -> Column:
+    size = F.size(matches(text, _TOKEN))
+    return record(item_id=F.col("item_id"), reading=F.xxhash64(text), size=size).alias("item")
+
+
+def _item_windows(readings: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The windows of every reading that have enough plain words."""
     text, width = F.col("text"), sensitivity.window
-    readings = F.explode(F.array(text.cast("string"), F.lower(text))).alias("text")
     windows = F.transform(
-        _window_hashes(text, width), lambda value, at: record(position=at, hash=value)
+        _window_hashes(template(text), width), lambda value, at: record(position=at, hash=value)
     )
-    size = F.size(matches(text, _TOKEN))
-    item = record(item_id=F.col("item_id"), reading=F.xxhash64(text), size=size)
     literals = F.filter("tokens", lambda token: ~_is_slot(_canonical(token)))
     return (
-        benchmark.select("item_id", readings)
-        .distinct()
-        .select(item.alias("item"), _with_tokens(text, windows, width))
+        readings.select(_item(text), _with_tokens(text, windows, width))
         .where(F.size(literals) >= sensitivity.min_literals)
         .withColumnsRenamed({"position": "item_position", "tokens": "item_tokens"})
     )
 
 
+def _uncovered_items(
+    readings: DataFrame, windows: DataFrame, sensitivity: Sensitivity
+) -> DataFrame:
+    """Each `item` of which the windows would miss even a copy, with its `tokens` in lower case."""
+    first = F.col("item_position")
+    places = F.explode(F.sequence(first, first + sensitivity.window - 1))
+    covered = (
+        windows.select("item", places.alias("place"))
+        .groupBy("item")
+        .agg(F.size(F.collect_set("place")).alias("matched_tokens"))
+        .where(_covers_enough(sensitivity))
+        .select("item.reading")
+    )
+    lower = F.lower("text")
+    return (
+        readings.withColumn("reading", F.xxhash64("text"))
+        .join(covered, "reading", "left_anti")
+        .select(_item(lower), matches(lower, _TOKEN).alias("tokens"))
+        .where(F.size("tokens") > 0)
+        .distinct()
+    )
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """`key` and `leaks` of the contaminated documents."""
     texts, text, width = keyed_texts(documents), F.col("text"), sensitivity.window
+    readings, hashes = _readings(benchmark), _window_hashes(template(text), width)
     with scratch_tables(documents.sparkSession) as store:
-        items = store(_item_windows(benchmark, sensitivity))
+        items = store(_item_windows(readings, sensitivity))
         hits = store(
             spread(texts)
-            .select("key", F.posexplode(_window_hashes(text, width)).alias("position", "hash"))
+            .select("key", F.posexplode(hashes).alias("position", "hash"))
             .join(small_side(items.select("hash")), "hash", "left_semi")
             .groupBy("key")
             .agg(F.collect_set(F.struct("position", "hash")).alias("windows"))
@@ -175,8 +207,46 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity)
             .select("key", _with_tokens(text, F.col("windows"), width))
             .join(small_side(items), "hash")
         )
-        consistent = _alignments(windows).where(_consistency() >= sensitivity.min_consistency)
-        return stored(_covered_items(consistent, sensitivity))
+        found = _alignments(windows).where(_consistency() >= sensitivity.min_consistency)
+        uncovered = store(_uncovered_items(readings, items, sensitivity))
+        if not uncovered.isEmpty():
+            found = found.drop("offset").unionByName(_copies(texts, uncovered, width, store))
+        return stored(_covered_items(found, sensitivity))
+
+
+def _copies(texts: DataFrame, items: DataFrame, window: int, store: Store) -> DataFrame:
+    """`key`, `item` and the `pairs` of tokens for each item that stands whole in a text.
+
+    Items are looked up by their opening of at most a window, which bounds the widths to hash.
+    """
+    width = F.least(F.size("tokens"), F.lit(window))
+    widths = sorted(row[0] for row in items.select(width).distinct().collect())
+    opening = F.coalesce(*(F.get(_window_hashes(F.col("tokens"), n), 0) for n in reversed(widths)))
+    openings = items.select(opening.alias("hash"), "item.size").distinct()
+    tokens = matches(F.lower("text"), _TOKEN)
+    hashes = bind(tokens, lambda bound: F.array(*(_window_hashes(bound, n) for n in widths)))
+    hits = store(
+        spread(texts)
+        .select("key", F.explode(hashes).alias("hashes"))
+        .select("key", F.posexplode("hashes").alias("position", "hash"))
+        .join(small_side(openings), "hash")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("position", "size")).alias("runs"))
+    )
+
+    def read(bound: Column) -> Column:
+        return F.transform("runs", lambda run: F.slice(bound, run["position"] + 1, run["size"]))
+
+    def pair(token: Column, place: Column) -> Column:
+        return record(place=place, form=_canonical(token), given=token, found=token)
+
+    return (
+        texts.join(small_side(hits), "key")
+        .select("key", F.explode(bind(tokens, read)).alias("tokens"))
+        .distinct()
+        .join(small_side(items), "tokens")
+        .select("key", "item", F.transform("tokens", pair).alias("pairs"))
+    )
 
 
 def _alignments(windows: DataFrame) -> DataFrame:
@@ -213,13 +283,16 @@ def _consistency() -> Column:
     return 1 - (split + merged) / F.greatest(F.size(slots), F.lit(1))
 
 
+def _covers_enough(sensitivity: Sensitivity) -> Column:
+    matched = F.col("matched_tokens")
+    coverage = matched / F.col("item.size")
+    return (matched >= sensitivity.min_tokens) | (coverage >= sensitivity.min_coverage)
+
+
 def _covered_items(alignments: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """Unite the alignments with an item, which an inserted or a missing word sets apart."""
     changed = F.when(F.col("given") != F.col("found"), F.col("place"))
     measures = ["matched_tokens", "coverage", "changed_slots"]
-    enough = (F.col("matched_tokens") >= sensitivity.min_tokens) | (
-        F.col("coverage") >= sensitivity.min_coverage
-    )
     return (
         alignments.select("key", "item", F.inline("pairs"))
         .groupBy("key", "item")
@@ -228,7 +301,7 @@ def _covered_items(alignments: DataFrame, sensitivity: Sensitivity) -> DataFrame
             F.size(F.collect_set(changed)).alias("changed_slots"),
         )
         .withColumn("coverage", F.col("matched_tokens") / F.col("item.size"))
-        .where(enough)
+        .where(_covers_enough(sensitivity))
         .groupBy("key", "item.item_id")
         .agg(F.max(F.struct("coverage", "matched_tokens", "changed_slots")).alias("best"))
         .select("key", "item_id", "best.*")

@@ -18,6 +18,7 @@ QUESTION = STORY.format("Ann", "Bob", "Ann", "Bob", 3, 12, "miles", "two")
 RENAMED = STORY.format("Mary Lou", "Émile", "Mary Lou", "Émile", 4.5, "1,200", "km", 9)
 CONFUSED = STORY.format("Ann", "Ann", "Eve", "Eve", 3, 12, "miles", "two")
 SHORT = "what colour is the mane of a grown zebra"
+CHANT = (1007, "la " * 3000)
 
 
 @pytest.fixture
@@ -47,10 +48,11 @@ def test_copies_and_new_parameters_are_caught_but_nothing_else(
         re.sub(r"\W+", "\n", QUESTION.lower()),
         QUESTION.replace("along the", "along the old"),
         f"so, {SHORT}?",
+        " ".join(map(str, range(40))),
     ]
-    clean = [CONFUSED, QUESTION[:50], " ".join(map(str, range(40)))]
-    rows = [*enumerate(leaking), (0, QUESTION), (None, QUESTION)]
-    others = [*odd_rows(), *enumerate(clean)]
+    clean = [CONFUSED, QUESTION[:50], " ".join(map(str, range(2, 42))), "la la lo " * 1000]
+    rows = [*enumerate(leaking), (0, QUESTION), (None, QUESTION), CHANT]
+    others = [*(row for row in odd_rows() if row != CHANT), *enumerate(clean)]
     found = flag_contamination(documents(spark, rows + others), benchmark)
     expected = [(row[0], True) for row in rows] + [(row[0], False) for row in others]
     assert_rows(found.select("doc_id", "contaminated"), expected)
@@ -60,9 +62,30 @@ def test_copies_and_new_parameters_are_caught_but_nothing_else(
     assert (renamed.item_id, renamed.coverage, renamed.changed_slots) == (1, 1, 11)
 
 
+def test_items_with_too_few_plain_words_are_found_word_for_word(spark):
+    items = [
+        "What is the capital of New South Wales?",
+        "What is 15% of 240 dollars?",
+        "Ann 3 kg, Bob 12 kg, Eve 7 kg, Joe 9 kg, Sue 4 kg",
+        "Now sort these numbers: " + " ".join(map(str, range(50, 20, -1))),
+        "Photosynthesis",
+    ]
+    benchmark = frame(spark, "item_id bigint, text string", [*enumerate(items), (9, "?!")])
+    copies = [
+        (number, text)
+        for number, item in enumerate(items)
+        for text in (item, item.upper(), f"{passage(1, 40)} Quiz {item} {passage(2, 9)} {item}")
+    ]
+    others = ["What is 15% of 240", items[2].replace("4 kg", "5 kg"), "photosynthesise", None]
+    rows = copies + [(-1, text) for text in others]
+    found = flag_contamination(documents(spark, rows), benchmark)
+    expected = [(number, [number], [1.0]) for number, _ in copies] + [(-1, [], [])] * len(others)
+    assert_rows(found.select("doc_id", "leaks.item_id", "leaks.coverage"), expected)
+
+
 def test_clean_rows_stay_as_they_are(spark, benchmark):
     kept = drop_contaminated(documents(spark, [*odd_rows(), (1001, RENAMED)]), benchmark)
-    assert_rows(kept, documents(spark, odd_rows()))
+    assert_rows(kept, documents(spark, [row for row in odd_rows() if row != CHANT]))
 
 
 def test_either_table_may_be_empty(spark, benchmark):
