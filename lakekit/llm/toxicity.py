@@ -31,13 +31,11 @@ from lakekit.session import spread
 
 MIN_SCORE = 0.3
 
-# Longer runs of letters are judged in pieces of this length.
+# Longer runs of letters are judged in pieces of this length, which overlap by half.
 _WORD_CHARACTERS = 32
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # The share of the texts with an insult that are expected to be labelled toxic.
 _INSULT_PRECISION = 0.95
-_NEAREST_CLEAN_WORDS = 20_000
-_MAX_INSULTS = 5_000
 _SVM_PENALTY = 0.05
 _CURVE_PENALTY = 0.3
 _STEPS = 150
@@ -52,12 +50,13 @@ class InsultMachine:
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """The margin of each word, or of its worst piece, cut off at -1 and 1."""
-        size = _WORD_CHARACTERS
-        pieces = [word[at : at + size] for word in words for at in range(0, len(word), size)]
+        size, step = _WORD_CHARACTERS, _WORD_CHARACTERS // 2
+        starts = [range(0, max(len(word) - step, 1), step) for word in words]
+        pieces = [word[at : at + size] for word, own in zip(words, starts) for at in own]
         margins = np.empty(len(pieces))
         for numbers, block in self.kernel.blocks(pieces):
             margins[numbers] = np.einsum("wl,l->w", block, self.coefficients) + self.bias
-        firsts = offsets([(len(word) + size - 1) // size for word in words])[:-1]
+        firsts = offsets([len(own) for own in starts])[:-1]
         return np.maximum.reduceat(margins, firsts).clip(-1, 1)
 
     def measures(self, texts: Sequence[bytes]) -> np.ndarray:
@@ -91,17 +90,22 @@ def fit_toxicity_model(
     landmarks: int = 256,
     max_documents: int = 8_000,
     max_bytes: int = 32 * 1024**2,
+    max_insults: int | None = 5_000,
+    max_clean_words: int | None = 20_000,
 ) -> ToxicityModel:
     """Fit the model on a bounded `labelled_sample` of sentences or longer texts; 1 means toxic.
 
     Up to half of the `landmarks` are the most frequent insults, and the rest the clean words most
     like them. Unless both labels occur, the model knows no insults and gives all texts one score.
+
+    The machine learns from the sample's `max_insults` most frequent insults and from the
+    `max_clean_words` clean words most like them. None lifts either bound.
     """
     with scratch_tables(documents.sparkSession) as store:
         sample = store(labelled_sample(documents, labels, max_documents, max_bytes))
         words = label_sentences(sample).select("label", F.explode("words").alias("word"))
         counted = words.groupBy("label", "word").count().toArrow()
-        machine = _fit_machine(counted, landmarks)
+        machine = _fit_machine(counted, landmarks, max_insults, max_clean_words)
         margins = _with_margins(sample.select("label", "text"), machine).toArrow()
     return ToxicityModel(machine, _fit_curve(margins))
 
@@ -188,10 +192,12 @@ def _with_margins(texts: DataFrame, machine: InsultMachine) -> DataFrame:
     return map_batches(texts.withColumn("text", _plain_text()), measure, schema)
 
 
-def _fit_machine(counted: pa.Table, landmarks: int) -> InsultMachine:
+def _fit_machine(
+    counted: pa.Table, landmarks: int, max_insults: int | None, max_clean_words: int | None
+) -> InsultMachine:
     """The machine for words with a `label` and a `count`, trained with the squared hinge loss."""
     words = counted.sort_by([("count", "descending"), ("word", "ascending")]).to_pandas()
-    insults, clean = words[words["label"] == 1][:_MAX_INSULTS], words[words["label"] == 0]
+    insults, clean = words[words["label"] == 1][:max_insults], words[words["label"] == 0]
     if insults.empty or clean.empty:
         return InsultMachine(SubsequenceKernel([]), np.zeros(0), -1.0)
     # Clean words unlike any insult lie beyond the margin and would be no support vectors.
@@ -199,7 +205,7 @@ def _fit_machine(counted: pa.Table, landmarks: int) -> InsultMachine:
     likeness = np.empty(len(clean))
     for numbers, block in SubsequenceKernel(frequent).blocks(clean["word"].tolist()):
         likeness[numbers] = block.max(axis=1)
-    clean = clean.iloc[np.argsort(-likeness, kind="stable")[:_NEAREST_CLEAN_WORDS]]
+    clean = clean.iloc[np.argsort(-likeness, kind="stable")[:max_clean_words]]
     kernel = SubsequenceKernel(list(dict.fromkeys([*frequent, *clean["word"]]))[:landmarks])
 
     counts = [*clean["count"], *insults["count"]]

@@ -67,6 +67,20 @@ def test_disguised_insults_are_caught_and_similar_words_and_odd_rows_are_not(spa
     )
 
 
+def test_an_insult_is_compared_whole_wherever_it_stands_in_a_long_run():
+    machine = toxicity.InsultMachine(SubsequenceKernel(["worthless"]), np.ones(1), 0.0)
+    margins = machine.margins([("z" * at + "worthless").ljust(96, "z") for at in range(8, 72)])
+    uncut = machine.margins([("z" * at + "worthless").ljust(32, "z") for at in range(24)])
+    assert margins.min() >= uncut.min() > 0
+
+
+@pytest.mark.parametrize("max_insults, known", [(2, 2), (None, 4)])
+def test_the_caller_bounds_the_words_to_learn_from(labelled, max_insults, known):
+    model = toxicity.fit_toxicity_model(*labelled, max_insults=max_insults, max_clean_words=10)
+    landmarks = set(model.machine.kernel.landmarks)
+    assert (len(landmarks & set(INSULTS)), len(landmarks - set(INSULTS))) == (known, 10)
+
+
 @pytest.mark.parametrize("marks", [[], [(-5, 1), (1001, 0), (1003, 0), (1005, 0)]])
 def test_a_model_that_has_seen_no_insult_gives_all_texts_one_score(spark, marks):
     table = documents(spark, odd_rows())
