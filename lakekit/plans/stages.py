@@ -5,10 +5,12 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.quality.job import QualityGateError
-from lakekit.sources.records import RecordTable
+from lakekit.sources.datasets import summary_frame
+from lakekit.sources.storage import Storage, without_globbing
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +45,25 @@ class Outcome:
     error: str | None = None
 
 
+class OutcomeTable:
+    """A plain Parquet folder of outcomes, which Spark appends to and reads."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def rows(self) -> DataFrame:
+        if not Storage(self._spark, self._folder).exists(self._folder):
+            return summary_frame(self._spark, [], OUTCOME_SCHEMA)
+        return self._spark.read.schema(OUTCOME_SCHEMA).parquet(without_globbing(self._folder))
+
+    def append(self, outcome: Outcome) -> None:
+        row = summary_frame(self._spark, [asdict(outcome)], OUTCOME_SCHEMA)
+        row.write.mode("append").parquet(self._folder)
+
+
 def run_stages(
-    stages: Iterable[Stage], run: Callable[[str], int], stored: RecordTable
+    stages: Iterable[Stage], run: Callable[[str], int], stored: OutcomeTable
 ) -> list[Outcome]:
     """Run each stage that has not succeeded yet, provided that the one it needs has.
 
@@ -65,7 +84,7 @@ def run_stages(
             outcome = _attempt(stage, run, start_no)
         if outcome.status == SUCCEEDED:
             done[stage.name] = outcome.row_count
-        stored.append(asdict(outcome))
+        stored.append(outcome)
         outcomes.append(outcome)
     return outcomes
 

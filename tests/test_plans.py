@@ -4,8 +4,8 @@ from collections import Counter
 
 from lakekit.plans import queries, sql
 from lakekit.plans.landing import EventFlow
-from lakekit.plans.nightly import STAGES
-from lakekit.plans.stages import OUTCOME_SCHEMA, run_stages
+from lakekit.plans.nightly import STAGES, NightlyRun
+from lakekit.plans.stages import OutcomeTable, run_stages
 from lakekit.quality.job import QualityGateError
 from lakekit.quality.suite import SuiteResult
 from lakekit.sources.feeds import LineFiles
@@ -45,6 +45,16 @@ def test_a_rerun_doubles_nothing_and_takes_what_has_landed_since(warehouse, tmp_
     assert_rows(warehouse.table("event_revenue").read().select("total_revenue"), [(5,)])
 
 
+def test_a_night_resumes_from_outcomes_that_spark_wrote(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(NightlyRun, "run_stage", lambda night, name: 7)
+    for _ in range(2):
+        night = NightlyRun(LineFiles(str(tmp_path / "landing")), warehouse, NIGHT)
+        night.start()
+    counts = night.outcomes().groupBy("start_no", "status").count()
+    assert_rows(counts, [(1, "succeeded", len(STAGES)), (2, "reused", len(STAGES))])
+    assert {file.rpartition("/")[2][:5] for file in night.outcomes().inputFiles()} == {"part-"}
+
+
 def test_a_repair_runs_only_what_has_not_succeeded(warehouse):
     calls = Counter()
 
@@ -57,7 +67,7 @@ def test_a_repair_runs_only_what_has_not_succeeded(warehouse):
         return 7
 
     def start():
-        outcomes = run_stages(STAGES, run, warehouse.records("night", OUTCOME_SCHEMA))
+        outcomes = run_stages(STAGES, run, OutcomeTable(warehouse.spark, warehouse.folder("night")))
         return [(outcome.status, outcome.attempts, outcome.row_count) for outcome in outcomes]
 
     fine, reused, skipped = ("succeeded", 1, 7), ("reused", 0, 7), ("skipped", 0, None)
