@@ -4,7 +4,8 @@ Each identifier is a protected entity c. Counts over the whole corpus tell how m
 reveals: the disclosure is PMI(c; t) / IC(c), the share of the entity's information content that the
 term conveys. It is 1 for a term that occurs nowhere else, and about 0 for one that occurs anywhere.
 A term that discloses too much is generalised to its first characters. If that form discloses too
-much as well, the term is removed. Everything is a DataFrame function.
+much as well, the term is removed. A term that stands near an entity once goes with it throughout
+that document: all its mentions there are counted, and masked. Everything is a DataFrame function.
 
 See Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization"
 (2016).
@@ -38,8 +39,8 @@ def find_personal_data(
 
     A span has a `kind`, `start` and `end` in code points, and its `replacement`. The kinds are
     email, ip, card and phone; number, for a card or phone that other digits adjoin; and term, for
-    a revealing word within `reach` characters of any of these. Spans are ordered by start and then
-    by kind. Where they overlap, all their text goes.
+    every mention of a revealing word that the text has within `reach` characters of any of these.
+    Spans are ordered by start and then by kind. Where they overlap, all their text goes.
 
     A text without identifiers has no spans and is never changed, and a null text stays null. Ids
     may be null or repeated: each row gets the spans of its own text, and counts in the statistics.
@@ -63,10 +64,12 @@ def _with_spans(documents: DataFrame, max_disclosure: float, reach: int) -> Data
         # One character more shows whether the outermost word is whole.
         identifiers = store(find_identifiers(texts, reach + 1))
         nearby = store(_nearby_terms(identifiers, reach))
-        revealing = _disclosures(texts, nearby, store).where(F.col("share") >= max_disclosure)
+        mentions = store(_mentions(keyed_texts(documents), nearby))
+        disclosures = _disclosures(texts, nearby, mentions, store)
+        terms = _term_spans(nearby, mentions, disclosures.where(F.col("share") >= max_disclosure))
         masks = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
         masked = identifiers.select("key", "kind", "start", "end", masks)
-        spans = stored(_in_order(masked.unionByName(_term_spans(nearby, revealing))))
+        spans = stored(_in_order(masked.unionByName(terms)))
     return keyed_rows(documents).join(small_side(spans), "key", "left")
 
 
@@ -97,6 +100,29 @@ def _nearby_terms(identifiers: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def _mentions(texts: DataFrame, nearby: DataFrame) -> DataFrame:
+    """Every place at which a document has one of its `nearby` terms."""
+    # A piece is a word with the signs after it, so the pieces' lengths add up to positions.
+    letter, sign = f"[{_TERM_CHARACTERS}]", f"[^{_TERM_CHARACTERS}]"
+    pieces = matches(F.col("text"), f"{letter}++{sign}*+|{sign}++")
+    so_far = Window.partitionBy("key").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    start = (F.sum(F.length("piece")).over(so_far) - F.length("piece")).cast("int")
+    word = F.regexp_extract("piece", f"^{letter}*+", 0)
+    columns = ["key", "term", "word", "start", "end"]
+    return (
+        texts.join(small_side(nearby.select("key").distinct()), "key", "left_semi")
+        .dropDuplicates(["key"])
+        .select("key", F.posexplode(pieces).alias("number", "piece"))
+        .select("key", word.alias("word"), start.alias("start"))
+        .withColumns({"term": F.lower("word"), "end": F.col("start") + F.length("word")})
+        .join(small_side(nearby.select("key", "term").distinct()), ["key", "term"], "left_semi")
+        .select(columns)
+        # These include the words that are run together with an identifier.
+        .union(nearby.select(columns))
+        .distinct()
+    )
+
+
 def _generalised(word: str) -> Column:
     return F.concat(F.left(word, F.lit(_GENERAL_LENGTH)), F.lit(_ANY_TERM))
 
@@ -106,12 +132,20 @@ def _forms() -> Column:
     return F.explode(F.array("term", _generalised("term"), F.lit(_ANY_TERM))).alias("form")
 
 
-def _disclosures(texts: DataFrame, nearby: DataFrame, store: Store) -> DataFrame:
-    """For each `entity` and `form` of a term near it, the `share` of the entity that it reveals."""
+def _disclosures(
+    texts: DataFrame, nearby: DataFrame, mentions: DataFrame, store: Store
+) -> DataFrame:
+    """For each `entity` and `form` of a term near it, the `share` of the entity that it reveals.
+
+    The entity's own information content follows from the words within its reach alone.
+    """
     together = store(
-        nearby.select("entity", _forms(), "copies")
+        nearby.select("key", "entity", "term", "copies")
+        .distinct()
+        .join(mentions.groupBy("key", "term").count(), ["key", "term"])
+        .select("entity", _forms(), "copies", "count")
         .groupBy("entity", "form")
-        .agg(F.sum("copies").alias("together"))
+        .agg(F.sum(F.col("copies") * F.col("count")).alias("together"))
     )
     anywhere = store(
         texts.select(F.explode(matches(F.col("text"), f"[{_TERM_CHARACTERS}]++")).alias("word"))
@@ -123,7 +157,7 @@ def _disclosures(texts: DataFrame, nearby: DataFrame, store: Store) -> DataFrame
     )
     is_total = F.col("form") == _ANY_TERM
     all_terms = anywhere.where(is_total).agg(F.sum("anywhere")).first()[0] or 0
-    contexts = together.where(is_total).select("entity", F.col("together").alias("context"))
+    contexts = store(nearby.groupBy("entity").agg(F.sum("copies").alias("context")))
     information = F.log(F.lit(all_terms) / F.col("context"))
     mutual_information = information + F.log(F.col("together") / F.col("anywhere"))
     return (
@@ -135,18 +169,19 @@ def _disclosures(texts: DataFrame, nearby: DataFrame, store: Store) -> DataFrame
     )
 
 
-def _term_spans(nearby: DataFrame, revealing: DataFrame) -> DataFrame:
-    """The revealing words, generalised if that is safe for all entities near them."""
+def _term_spans(nearby: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
+    """All mentions of revealing words, generalised if that is safe for all entities near any."""
     as_written = F.col("form") == F.col("term")
-    unsafe = F.bool_or(~as_written) | (F.length("word") <= _GENERAL_LENGTH)
+    unsafe = F.col("form_reveals") | (F.length("word") <= _GENERAL_LENGTH)
     replacement = F.when(unsafe, REMOVED).otherwise(_generalised("word"))
     return (
         nearby.withColumn("form", F.explode(F.array("term", _generalised("term"))))
         .join(revealing, ["entity", "form"])
-        .groupBy("key", "start", "end", "word")
-        .agg(F.bool_or(as_written).alias("reveals"), replacement.alias("replacement"))
+        .groupBy("key", "term")
+        .agg(F.bool_or(as_written).alias("reveals"), F.bool_or(~as_written).alias("form_reveals"))
         .where("reveals")
-        .select("key", F.lit(TERM).alias("kind"), "start", "end", "replacement")
+        .join(mentions, ["key", "term"])
+        .select("key", F.lit(TERM).alias("kind"), "start", "end", replacement.alias("replacement"))
     )
 
 

@@ -55,6 +55,15 @@ def test_revealing_words_are_generalised_or_else_removed(spark):
     assert_rows(cleaned, documents(spark, ordinary + expected))
 
 
+def test_a_revealing_word_is_counted_and_masked_throughout_its_document(spark):
+    filler = "write to the doctor at the hospital today " * 3
+    letter = "😀 {1}, " + filler + "{0} at {2} " + (filler + "{0}! ") * 20
+    ordinary = [(number, filler) for number in range(100)] + [(100, "doctor Zyx")]
+    rows = [(100, letter.format("Zyx", "ZYX", "jo@example.org"))] * 2
+    expected = [(100, letter.format("[REMOVED]", "[REMOVED]", "[EMAIL]"))] * 2
+    assert_rows(sanitize(documents(spark, ordinary + rows)), documents(spark, ordinary + expected))
+
+
 @pytest.mark.parametrize("margin, expected", [(-1e-6, "[REMOVED] [IP]"), (1e-6, "ada [IP]")])
 def test_the_threshold_applies_to_mutual_information_over_information_content(
     spark, margin, expected
