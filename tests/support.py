@@ -4,9 +4,10 @@ import io
 import json
 import math
 import random
+import uuid
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -61,6 +62,18 @@ def labelled_signals(spark: SparkSession, count: int) -> DataFrame:
     return signals.selectExpr("*", *period)
 
 
+@contextmanager
+def spark_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the ids of the jobs that were run in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
 class Crash(Exception):
     """Stands for a job that dies."""
 
