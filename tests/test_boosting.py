@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from lakekit.fraud.model import Trainer, TreeParams
 from lakekit.fraud.search import search
 from tests.support import assert_rows, labelled_signals, spark_jobs
@@ -16,6 +18,21 @@ def test_a_search_takes_about_one_job_for_each_tree_of_its_longest_trial(spark):
     assert len(jobs) <= max(trial.tree_count for trial in trials) + 40
 
 
+def test_trees_that_do_not_overlap_are_those_of_spark_ml(spark):
+    # With so few values, both learners have a bin for each.
+    coarse = {name: F.round(name, 1) for name in FEATURES}
+    rows = labelled_signals(spark, 1500).withColumns(coarse)
+    trainer = Trainer(rows, FEATURES)
+    stumps = TreeParams(n_estimators=20, max_depth=1, learning_rate=0.6, scale_pos_weight=2.5)
+    deep = TreeParams(n_estimators=1, max_depth=5, min_child_weight=5, scale_pos_weight=3)
+    for params in (stumps, deep):
+        model, expected = trainer.refit(params), trainer.fit(params, stop_early=False)
+        scores = expected.score(model.score(rows).withColumnRenamed("score", "own"))
+        assert scores.agg(F.max(F.abs(F.col("own") - F.col("score")))).first()[0] < 1e-6
+        assert abs(model.importances()["risk"] - expected.importances()["risk"]) < 1e-6
+    assert trainer.try_out([stumps])[0] == [trainer.fit(stumps).tree_count]
+
+
 def test_a_trial_depends_neither_on_the_other_trials_nor_on_the_tasks(spark, monkeypatch):
     rows = labelled_signals(spark, 2000)
     params = TreeParams(n_estimators=12, max_depth=6, subsample=0.7, scale_pos_weight=1.7)

@@ -24,6 +24,7 @@ from tests.support import (
     frame,
     labelled_signals,
     pairwise_auc,
+    spark_jobs,
 )
 
 
@@ -177,6 +178,15 @@ def test_the_training_job_logs_its_run_and_saves_a_model_that_scores_alike(spark
         ModelStore(warehouse).load(2)
 
 
+def test_the_final_fit_takes_about_one_job_for_each_tree(spark, warehouse, monkeypatch):
+    best = Trial(1, TreeParams(max_depth=6), 50, {"roc_auc": 0.9})
+    monkeypatch.setattr("lakekit.fraud.job.search", lambda *_: [best])
+    with spark_jobs(spark) as jobs:
+        result = train(labelled_signals(spark, 1500), warehouse, "made_up")
+    assert result.model.tree_count == 50 and result.metrics["roc_auc"] > 0.85
+    assert len(jobs) <= 50 + 100
+
+
 def test_rows_of_one_label_give_a_model_that_never_splits(spark):
     rows = labelled_signals(spark, 50).withColumn("is_fraud", F.lit(0))
     model = Trainer(rows, ["risk", "noise"]).fit(TreeParams(n_estimators=2))
