@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from lakekit.fraud.tracking import RUNS_TABLE
 from lakekit.plans import queries, sql
 from lakekit.plans.landing import EventFlow
 from lakekit.plans.nightly import STAGES, NightlyRun
@@ -9,7 +10,16 @@ from lakekit.plans.stages import OutcomeTable, run_stages
 from lakekit.quality.job import QualityGateError
 from lakekit.quality.suite import SuiteResult
 from lakekit.sources.feeds import LineFiles
-from tests.support import Crash, assert_matches_sql, assert_rows, at, each_query, land
+from tests.support import (
+    Crash,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    each_query,
+    labelled_signals,
+    land,
+    spark_jobs,
+)
 
 NIGHT = at("2025-07-01 02:00")
 
@@ -29,6 +39,16 @@ def test_a_night_with_a_short_search_has_the_outcomes_that_its_sql_states(spark,
     assert_matches_sql(outcomes, sql.NIGHTLY_OUTCOMES, any_dir)
 
 
+def test_the_thirty_trials_of_a_night_share_their_jobs(spark, warehouse, tmp_path):
+    warehouse.table("transactions_features").append(labelled_signals(spark, 300))
+    night = NightlyRun(LineFiles(str(tmp_path / "landing")), warehouse, NIGHT)
+    with spark_jobs(spark) as jobs:
+        assert night.train_model() == 300
+    trials = warehouse.table(RUNS_TABLE).read().where("trial_no IS NOT NULL").collect()
+    longest = max(trial.metrics["tree_count"] for trial in trials)
+    assert len(trials) == 30 and len(jobs) <= 2 * longest + 150
+
+
 def test_a_rerun_doubles_nothing_and_takes_what_has_landed_since(warehouse, tmp_path):
     def run():
         flow = EventFlow(LineFiles(str(tmp_path / "landing")), warehouse, NIGHT)
