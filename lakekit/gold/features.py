@@ -27,6 +27,8 @@ def transaction_features(
     `transaction_id`, is joined on if given.
 
     Histories are windows over daily totals, so the busiest customer or merchant has one row a day.
+    The labels join while the rows still lie by transaction, and the widest signals join last, so
+    that finished rows are never shuffled.
     """
     identified = sales.where(F.col("transaction_id").isNotNull())
     orders = latest_per_key(
@@ -34,21 +36,17 @@ def transaction_features(
         ["transaction_id"],
         [VALID_FROM, *_DETAILS],
     )
-    customer_days = with_version_of_day(
-        _history(orders, "customer"),
-        customer_versions,
-        key="customer_id",
-        day=_DAY,
-        attributes=["tier", "region", "signup_date", "credit_amount"],
-        name="buyer",
-        blocks=day_blocks(sales, _DAY),
-    )
-    joined = left_join_spreading_nulls(orders, customer_days, ["customer_id", _DAY])
+    label_names = [] if labels is None else labels.drop("transaction_id").columns
+    carried = {name: f"_label_{number}" for number, name in enumerate(label_names)}
+    joined = orders
+    if labels is not None:
+        joined = orders.join(labels.withColumnsRenamed(carried), "transaction_id", "left")
+    customer_days = _customer_days(orders, customer_versions, day_blocks(sales, _DAY))
     joined = left_join_spreading_nulls(joined, _history(orders, "merchant"), ["merchant_id", _DAY])
+    joined = left_join_spreading_nulls(joined, customer_days, ["customer_id", _DAY])
 
-    amount, buyer = F.col("amount").cast("double"), F.col("buyer")
-    tier_level = F.nullif(F.array_position(F.lit(list(TIERS)), buyer["tier"]), F.lit(0))
-    features = joined.select(
+    amount = F.col("amount").cast("double")
+    return joined.select(
         "transaction_id",
         "customer_id",
         "merchant_id",
@@ -56,10 +54,10 @@ def transaction_features(
         "channel",
         "amount",
         (F.weekday(_DAY) + 1).alias("day_of_week"),
-        F.datediff(_DAY, buyer["signup_date"]).alias("account_age_days"),
-        tier_level.cast("int").alias("tier_level"),
-        F.try_divide(amount, buyer["credit_amount"]).alias("amount_to_credit"),
-        (_tidy(F.col("region")) != _tidy(buyer["region"])).cast("int").alias("away_from_home"),
+        F.datediff(_DAY, "signup_date").alias("account_age_days"),
+        "tier_level",
+        F.try_divide(amount, "credit_amount").alias("amount_to_credit"),
+        (_tidy(F.col("region")) != F.col("home_region")).cast("int").alias("away_from_home"),
         *(
             signal
             for party in ("customer", "merchant")
@@ -74,8 +72,8 @@ def transaction_features(
         VALID_FROM,
         F.lit(None).cast(orders.schema[VALID_FROM].dataType).alias(VALID_TO),
         F.lit(True).alias(IS_CURRENT),
+        *(F.col(stand_in).alias(name) for name, stand_in in carried.items()),
     )
-    return features if labels is None else features.join(labels, "transaction_id", "left")
 
 
 def latest_labels(versions: DataFrame, label: str) -> DataFrame:
@@ -88,6 +86,29 @@ def _tidy(text: Column) -> Column:
     return F.lower(F.trim(text))
 
 
+def _customer_days(orders: DataFrame, versions: DataFrame, blocks: list[int]) -> DataFrame:
+    """The customers' histories, with what the signals need of each day's customer version."""
+    days = with_version_of_day(
+        _history(orders, "customer"),
+        versions,
+        key="customer_id",
+        day=_DAY,
+        attributes=["tier", "region", "signup_date", "credit_amount"],
+        name="buyer",
+        blocks=blocks,
+        one_per_day=True,
+    )
+    buyer = F.col("buyer")
+    tier_level = F.nullif(F.array_position(F.lit(list(TIERS)), buyer["tier"]), F.lit(0))
+    needed = {
+        "tier_level": tier_level.cast("int"),
+        "home_region": _tidy(buyer["region"]),
+        "signup_date": buyer["signup_date"],
+        "credit_amount": buyer["credit_amount"],
+    }
+    return days.withColumns(needed).drop("buyer")
+
+
 def _history(orders: DataFrame, party: str) -> DataFrame:
     """For each customer or merchant and each day with a sale, what their earlier days add up to."""
     key = f"{party}_id"

@@ -46,6 +46,15 @@ def test_no_large_step_runs_in_one_task_in_python_or_over_all_pairs(spark, data_
         assert not re.search("SinglePartition|EvalPython|Cartesian|NestedLoop", plan_of(step))
 
 
+def test_finished_signals_are_not_shuffled_again(spark, data_dir, sales, either_join):
+    customers = read_dataset(spark, data_dir, "customers_silver")
+    labels = spark.range(9).selectExpr("id AS transaction_id", "id % 2 AS is_fraud")
+    plan = plan_of(transaction_features(sales, customers, labels))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert sum("customer_spend_30d" in columns for columns in shuffled) <= 1
+    assert shuffled and not any("amount_to_credit" in columns for columns in shuffled)
+
+
 def test_the_summary_reads_only_its_dates_and_columns(sales):
     plan = plan_of(operational_kpis(sales, SNAPSHOT_DATE))
     assert "GreaterThanOrEqual(transaction_date,2025-05-31)" in plan
