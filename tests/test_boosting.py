@@ -1,11 +1,20 @@
 """Boosting many settings in shared passes over the rows."""
 
+import gc
 from dataclasses import replace
+from threading import Barrier
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from lakekit.fraud import boosting
+from lakekit.fraud.histograms import BinnedRows, added, summable
 from lakekit.fraud.model import Trainer, TreeParams
 from lakekit.fraud.search import search
+from lakekit.fraud.trees import Bins, Tree
+from lakekit.session import default_settings
+from lakekit.workers import freeze_imports, ship_package
 from tests.support import assert_rows, labelled_signals, spark_jobs
 
 FEATURES = ["risk", "noise"]
@@ -44,3 +53,57 @@ def test_a_trial_depends_neither_on_the_other_trials_nor_on_the_tasks(spark, mon
     tree_counts, together = Trainer(rows.repartition(5), FEATURES).try_out([params, other])
     assert tree_counts[0] == tree_count > 1
     assert_rows(together.where("trial = 1"), alone)
+
+
+def test_the_longest_trials_run_beside_the_rest_with_the_same_scores(spark, monkeypatch):
+    rows = labelled_signals(spark, 2000)
+    settings = [TreeParams(n_estimators=3, max_depth=3, subsample=share) for share in (0.6, 0.9)]
+    expected_counts, expected = Trainer(rows, FEATURES).try_out(settings)
+    both, summed = Barrier(2, timeout=60), boosting._summed
+
+    def once_both_ask(totals, tasks):
+        both.wait()
+        return summed(totals, tasks)
+
+    monkeypatch.setattr(boosting, "_summed", once_both_ask)
+    for name, value in {"_TWO_JOB_WORK": 4000, "_MIN_TASK_ROWS": 700, "_BLOCK_ROWS": 200}.items():
+        monkeypatch.setattr(boosting, name, value)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        tree_counts, scores = Trainer(rows, FEATURES).try_out(settings)
+    assert tree_counts == expected_counts
+    assert_rows(scores, expected)
+
+
+@pytest.mark.parametrize("scale, cell_bytes", [(1, 12), (3000, 16)])
+def test_histograms_are_exact_and_no_wider_than_their_rows_need(scale, cell_bytes):
+    chance, count = np.random.default_rng(1), 60_000
+    bins = Bins([np.arange(31.0), np.arange(1.0), np.empty(0)])
+    values = chance.uniform(-1, 32, (3, count + 500))
+    trees = [Tree(chance.integers(-1, 32, 2**depth - 1)) for depth in range(8)]
+    drawn, fraud = chance.random(count) < 0.8, chance.random(count) < 0.1
+    residuals = scale * chance.uniform(-4, 1, count)
+    found = BinnedRows(bins.codes(values), bins).histograms(trees, drawn, residuals, fraud)
+
+    rows, expected = np.flatnonzero(drawn), []
+    totals = np.column_stack([summable(residuals), fraud, ~fraud])[rows]
+    for tree in trees:
+        places = np.zeros(len(rows), int)
+        for _ in range(tree.depth):
+            split = tree.splits[places]
+            places = 2 * places + 1 + (values[bins.feature[split], rows] > bins.upper[split])
+        cells = np.zeros((2**tree.depth, len(bins.upper), 3))
+        for start, line in zip(bins.starts, bins.codes(values)):
+            np.add.at(cells, (places - len(tree.splits), start + line[rows]), totals)
+        expected.append(cells[tree.leaves()])
+    assert np.array_equal(np.dstack(found), np.concatenate(expected))
+    assert np.array_equal(np.dstack(added(found, found)), 2 * np.concatenate(expected))
+    assert sum(each.itemsize for each in found) == cell_bytes
+
+
+def test_a_worker_leaves_its_libraries_out_of_garbage_collections(spark):
+    def is_still_visited(_):
+        freeze_imports()
+        return any(each is vars(np) for each in gc.get_objects())
+
+    ship_package(spark)
+    assert spark.sparkContext.parallelize([0], 1).map(is_still_visited).collect() == [False]
